@@ -140,7 +140,7 @@ def unannounced_submissions(
 
 def _publish_rejects(tables: Tables, topic: str, output_dir: str | None) -> DataFrame:
     submissions = tables.submissions(topic, answers=CHECKED_FIELDS)
-    rejected = rejected_answers(submissions, Lookups.read(tables, topic))
+    rejected = rejected_answers(submissions, Lookups(tables, topic))
     return publish_table(rejected, output_dir, f"rejected_{topic}_answers")
 
 

@@ -19,7 +19,7 @@ def observation_submission_context(
 ) -> DataFrame:
     """The names, defaults and dates that every answer record of an observation carries."""
     tables = Tables(spark, data_dir)
-    context = observation_context(tables.observations(), Lookups.read(tables, OBSERVATION), site)
+    context = observation_context(tables.observations(), Lookups(tables, OBSERVATION), site)
     return context.select(
         "submission_id",
         "observation_name",
@@ -53,8 +53,8 @@ def submission_entity_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_role_places(spark: SparkSession, data_dir: str, site: Site = Site()) -> DataFrame:
     """Each user's roles and places: by posting in the survey app, by profile in the other."""
-    lookups = Lookups.read(Tables(spark, data_dir), OBSERVATION)
-    return role_places(lookups.profiles, lookups.postings(), lookups.entities, site)
+    lookups = Lookups(Tables(spark, data_dir), OBSERVATION)
+    return role_places(lookups.profiles, lookups.postings, lookups.entities, site)
 
 
 def submission_evidence_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,13 @@ from pathlib import Path
 _TERM = re.compile(r"^(\w+) AS \(\n.*?\n\)$", re.MULTILINE | re.DOTALL)
 
 
+def statement_file(query: Callable) -> Path:
+    return Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
+
+
 def expected_sql(query: Callable) -> str:
     """The query's statement, preceded by the terms that it builds on."""
-    statement = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql").read_text()
+    statement = statement_file(query).read_text()
     needed: list[str] = []
     for term in reversed(list(_TERM.finditer(Path(__file__).with_name("terms.sql").read_text()))):
         if any(re.search(rf"(FROM|JOIN) {term[1]}\b", text) for text in (statement, *needed)):

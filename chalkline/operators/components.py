@@ -1,8 +1,8 @@
 """Connected components, for chains of any length.
 
 This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020). The graph loses a fixed share of its nodes in each pass, so the number of passes
-grows only with the logarithm of its size, and no node's neighbours are ever gathered in one place.
+analysis", 2020). Each fresh order costs the graph a fixed share of its nodes, so the number of
+passes grows with the logarithm of its size. No node's neighbours are ever gathered in one place.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from chalkline.operators.joins import join_summary
 from chalkline.workspace import materialize
 
+# Keeping an order for a few passes lets a hub, once it has an early leader, draw in all around it.
+_PASSES_PER_ORDER = 3
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each `node` in the columns `a` and `b`: its `component` and the component's `size`.
@@ -21,15 +24,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize(links.select(both_ways).distinct())
     passes: list[DataFrame] = []
     while not passes or not edges.isEmpty():
-        passes.append(materialize(_leaders(edges, seed=len(passes))))
+        passes.append(materialize(_leaders(edges, seed=len(passes) // _PASSES_PER_ORDER)))
         edges = materialize(_contract(edges, passes[-1]))
 
     labels = passes.pop()
     for earlier in reversed(passes):
-        later = labels.selectExpr("node AS leader", "leader AS final_leader")
-        labels = join_summary(earlier, later, "leader", "left").selectExpr(
-            "node", "coalesce(final_leader, leader) AS leader"
-        )
+        labels = _follow(earlier, labels)
     labels = materialize(labels)
     components = labels.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
@@ -38,14 +38,22 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node follows whichever of itself and its neighbours comes first in a hashed order."""
+    """Each node picks the first in a hashed order of itself and its neighbours, and follows its pick."""
 
     def lot(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     first = F.when(lot("a") <= lot("b"), F.col("a")).otherwise(F.col("b"))
     candidates = edges.select(F.col("a").alias("node"), first.alias("leader"))
-    return candidates.groupBy("node").agg(F.min_by("leader", lot("leader")).alias("leader"))
+    picks = candidates.groupBy("node").agg(F.min_by("leader", lot("leader")).alias("leader"))
+    return _follow(picks, picks)
+
+
+def _follow(leaders: DataFrame, onward: DataFrame) -> DataFrame:
+    """Replaces each leader by its own leader in `onward`, if it has one."""
+    onward = onward.selectExpr("node AS leader", "leader AS next_leader")
+    followed = join_summary(leaders, onward, "leader", "left")
+    return followed.selectExpr("node", "coalesce(next_leader, leader) AS leader")
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -19,15 +19,14 @@ def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     still not shuffled, and only their range goes into the scan. Beyond that both are shuffled.
     """
     (name,) = keys.columns
-    keys = keys.dropna().distinct()
+    keys = keys.dropna()
     size = F.sum(F.octet_length(name) + _ROW_OVERHEAD_BYTES)
     count, total_bytes, low, high = keys.agg(F.count(name), size, F.min(name), F.max(name)).first()
     if count == 0:
         return table.where(F.lit(False))
     if count <= MAX_PUSHED_KEYS and total_bytes <= MAX_PUSHED_BYTES:
-        return table.where(_is_one_of(name, [key for (key,) in keys.collect()]))
-    if total_bytes <= MAX_BROADCAST_BYTES:
-        keys = F.broadcast(keys)
+        return table.where(_is_one_of(name, sorted({key for (key,) in keys.collect()})))
+    keys = F.broadcast(keys) if total_bytes <= MAX_BROADCAST_BYTES else keys.distinct()
     return table.where(F.col(name).between(low, high)).join(keys, name, "left_semi")
 
 

@@ -22,7 +22,7 @@ def all_answer_records(tables: Tables, topic: str, site: Site) -> DataFrame:
     # The answers are shuffled this once, still nested and by a key that no two rows share. The
     # records keep that partitioning, so joining their context doesn't move them again.
     deliveries = _unannounced(reportable(submissions, topic)).repartition("submission_id")
-    records = answer_records(submissions, deliveries, Lookups.read(tables, topic), site)
+    records = answer_records(submissions, deliveries, Lookups(tables, topic), site)
     return records.drop("message_id")
 
 

@@ -1,13 +1,13 @@
-"""Taking in JSON exports of projects and of the user search index."""
+"""Taking in JSON exports of the database and of the user search index."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from chalkline.functions import arrays
 from chalkline.operators.shape import named
 from chalkline.operators.users import role_assignments
 from chalkline.sinks.published import Export
+from chalkline.sources.documents import document_reading
 from chalkline.sources.json_exports import read_json_lines, read_user_pages
 from chalkline.sources.schemas import table_schema
 
@@ -15,17 +15,14 @@ INTACT = "intact"
 QUARANTINE = "quarantine"
 
 
-def ingest_json_lines(
-    spark: SparkSession, lines_dir: str, schema: StructType, landing_dir: str
-) -> tuple[DataFrame, DataFrame]:
-    """Parse JSON lines into Parquet, and return `(documents, damaged_lines)`.
+def land(lines: DataFrame, landing_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Store parsed JSON lines as Parquet, and return `(documents, damaged_lines)`.
 
     A single pass fills the folders `part=intact` and `part=quarantine` of the landing table.
     """
     part = F.when(F.isnull("damaged_line"), INTACT).otherwise(QUARANTINE)
-    landing = Export(spark, landing_dir)
-    lines = read_json_lines(spark, lines_dir, schema).withColumn("part", part)
-    landing.replace(lines, partition_by=["part"])
+    landing = Export(lines.sparkSession, landing_dir)
+    landing.replace(lines.withColumn("part", part), partition_by=["part"])
     stored = landing.read()
     return (
         stored.where(F.col("part") == INTACT).select("document.*"),
@@ -33,9 +30,18 @@ def ingest_json_lines(
     )
 
 
+def import_documents(
+    spark: SparkSession, table: str, lines_dir: str, landing_dir: str
+) -> tuple[DataFrame, DataFrame]:
+    """`land` a collection as the database exports it, in the shape of the input table."""
+    reading = document_reading(table)
+    lines = read_json_lines(spark, lines_dir, reading.source_type)
+    return land(lines.withColumn("document", reading.convert(F.col("document"))), landing_dir)
+
+
 def ingest_projects(spark: SparkSession, lines_dir: str, landing_dir: str) -> DataFrame:
-    """Land exported projects, and list each intact one with the sizes of its nested lists."""
-    projects, _ = ingest_json_lines(spark, lines_dir, table_schema("projects"), landing_dir)
+    """`land` projects exported under the table's own field names, and list each one's size."""
+    projects, _ = land(read_json_lines(spark, lines_dir, table_schema("projects")), landing_dir)
     return projects.select(
         "project_id",
         "title",

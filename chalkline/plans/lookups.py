@@ -1,62 +1,99 @@
 """The tables that submissions are enriched from."""
 
-from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from chalkline.operators.joins import rows_with_keys
 from chalkline.operators.users import postings
-from chalkline.sources.tables import OBSERVATION, Tables
+from chalkline.sources.tables import Tables
+
+# Below this size on disk, using a table whole costs less than working out which rows are needed.
+NARROW_ABOVE_BYTES = 8 * 1024 * 1024
 
 
-@dataclass(frozen=True)
 class Lookups:
-    """`record_names` holds the names of the observations or of the surveys, as `topic` says."""
-
-    topic: str
-    solutions: DataFrame
-    questions: DataFrame
-    criteria: DataFrame
-    programs: DataFrame
-    role_names: DataFrame
-    record_names: DataFrame
-    profiles: DataFrame
-    user_roles: DataFrame
-    entities: DataFrame
-
-    @classmethod
-    def read(cls, tables: Tables, topic: str) -> "Lookups":
-        return cls(
-            topic=topic,
-            solutions=tables.read("solutions"),
-            questions=tables.read("questions"),
-            criteria=tables.read("criteria"),
-            programs=tables.read("programs"),
-            role_names=tables.names("roles"),
-            record_names=tables.names(f"{topic}s"),
-            profiles=tables.read("user_profiles"),
-            user_roles=tables.read("user_roles"),
-            entities=tables.read("entities"),
-        )
+    """The lookup tables for the submissions of one `topic`, each opened when it is first used."""
+
+    def __init__(self, tables: Tables, topic: str):
+        self.tables = tables
+        self.topic = topic
+
+    @cached_property
+    def solutions(self) -> DataFrame:
+        return self.tables.read("solutions")
+
+    @cached_property
+    def questions(self) -> DataFrame:
+        return self.tables.read("questions")
+
+    @cached_property
+    def criteria(self) -> DataFrame:
+        return self.tables.read("criteria")
+
+    @cached_property
+    def programs(self) -> DataFrame:
+        return self.tables.read("programs")
+
+    @cached_property
+    def record_names(self) -> DataFrame:
+        """The names of the observations or of the surveys."""
+        return self.tables.names(f"{self.topic}s")
+
+    @cached_property
+    def profiles(self) -> DataFrame:
+        return self.tables.read("user_profiles")
+
+    @cached_property
+    def user_roles(self) -> DataFrame:
+        return self.tables.read("user_roles")
+
+    @cached_property
+    def entities(self) -> DataFrame:
+        return self.tables.read("entities")
 
+    @cached_property
     def postings(self) -> DataFrame:
-        return postings(self.user_roles, self.role_names)
-
-    def narrowed_to(self, submissions: DataFrame) -> "Lookups":
-        """Only the users, names and entities that these submissions can refer to.
-
-        A micro-batch would otherwise reshape and shuffle these growing tables in full.
-        """
-        users = submissions.selectExpr("created_by AS user_id")
-        records = submissions.selectExpr(f"{self.topic}_id AS record_id")
-        narrowed = replace(
-            self,
-            profiles=rows_with_keys(self.profiles, users),
-            record_names=rows_with_keys(self.record_names, records),
-        )
-        if self.topic != OBSERVATION:
-            return narrowed
-        user_roles = rows_with_keys(self.user_roles, users)
-        posted_to = user_roles.selectExpr("explode(flatten(array_compact(roles.entities)))")
-        entities = rows_with_keys(self.entities, submissions.select("entity_id").union(posted_to))
-        return replace(narrowed, user_roles=user_roles, entities=entities)
+        return postings(self.user_roles, self.tables.names("roles"))
+
+
+class BatchLookups(Lookups):
+    """Only the users, names and entities that a few `submissions` can refer to.
+
+    Every micro-batch would otherwise reshape and shuffle these growing tables in full.
+    """
+
+    def __init__(
+        self,
+        tables: Tables,
+        topic: str,
+        submissions: DataFrame,
+        narrow_above_bytes: int = NARROW_ABOVE_BYTES,
+    ):
+        super().__init__(tables, topic)
+        self._submissions = submissions
+        self._creators = submissions.selectExpr("created_by AS user_id")
+        self._narrow_above_bytes = narrow_above_bytes
+
+    @cached_property
+    def record_names(self) -> DataFrame:
+        ids = self._submissions.selectExpr(f"{self.topic}_id AS record_id")
+        return self._narrowed("named_records", super().record_names, ids)
+
+    @cached_property
+    def profiles(self) -> DataFrame:
+        return self._narrowed("user_profiles", super().profiles, self._creators)
+
+    @cached_property
+    def user_roles(self) -> DataFrame:
+        return self._narrowed("user_roles", super().user_roles, self._creators)
+
+    @cached_property
+    def entities(self) -> DataFrame:
+        posted_to = self.user_roles.selectExpr("explode(flatten(array_compact(roles.entities)))")
+        ids = self._submissions.select("entity_id").union(posted_to)
+        return self._narrowed("entities", super().entities, ids)
+
+    def _narrowed(self, table: str, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        is_large = self.tables.size_in_bytes(table) > self._narrow_above_bytes
+        return rows_with_keys(rows, keys) if is_large else rows

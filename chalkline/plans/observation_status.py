@@ -71,7 +71,7 @@ def _creators_by_app(lookups: Lookups, site: Site) -> DataFrame:
         return lookups.profiles.select("user_id", F.lit(app).alias("app_name"), *described)
 
     indexed = telemetry_objects(lookups.entities).select("entity_id", *member_columns(PLACE_KEYS))
-    posted = lookups.postings().join(indexed, "entity_id").drop("entity_id").distinct()
+    posted = lookups.postings.join(indexed, "entity_id").drop("entity_id").distinct()
     return union_aligned(
         users_of(site.survey_app).join(posted, "user_id", "left"),
         users_of(
@@ -84,7 +84,7 @@ def _creators_by_app(lookups: Lookups, site: Site) -> DataFrame:
 
 
 def _build(tables: Tables, site: Site) -> DataFrame:
-    return status_rows(tables.observations(), Lookups.read(tables, OBSERVATION), site)
+    return status_rows(tables.observations(), Lookups(tables, OBSERVATION), site)
 
 
 STATUS_JOB = DailyJob(

@@ -53,7 +53,7 @@ def observation_context(submissions: DataFrame, lookups: Lookups, site: Site) ->
 def observation_context_by_role(submissions: DataFrame, lookups: Lookups, site: Site) -> DataFrame:
     """`observation_context` with the entity's places, once for each role of the creator."""
     placed = with_entity(observation_context(submissions, lookups, site), lookups.entities)
-    roles = role_places(lookups.profiles, lookups.postings(), lookups.entities, site)
+    roles = role_places(lookups.profiles, lookups.postings, lookups.entities, site)
     by_creator = roles.withColumnRenamed("user_id", "created_by")
     return placed.join(by_creator, ["created_by", "app_name"], "left")
 

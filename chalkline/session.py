@@ -13,7 +13,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Answer records have more fields than the default of 100 that generated code accepts.
     "spark.sql.codegen.maxFields": "300",
-    # Recording the Python call site of every column doubles the time to plan a micro-batch.
+    # Streams plan every micro-batch anew. These keep generated code from one batch to the next,
+    # and skip the bookkeeping that only interactive sessions need.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

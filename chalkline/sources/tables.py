@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.sources.schemas import table_schema
+from chalkline.storage import Storage
 
 OBSERVATION = "observation"
 SURVEY = "survey"
@@ -28,6 +29,9 @@ class Tables:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def size_in_bytes(self, table: str) -> int:
+        return Storage(self.spark, self.folder).size_in_bytes(self.path(table))
+
     def read(self, table: str, **nested: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(table_schema(table, nested)).parquet(self.path(table))
 

@@ -16,6 +16,9 @@ class Storage:
     def is_file(self, path: str) -> bool:
         return self._files.isFile(self._path(path))
 
+    def size_in_bytes(self, path: str) -> int:
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 

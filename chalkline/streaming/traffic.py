@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from chalkline.functions import times
 from chalkline.functions.documents import is_finished
 from chalkline.functions.text import blank_if_null, is_filled
-from chalkline.operators.joins import rows_with_keys
 from chalkline.operators.shape import named
 from chalkline.operators.users import with_profile
+from chalkline.plans.lookups import BatchLookups
 from chalkline.settings import Settings
 from chalkline.sinks.batch_folder import BatchFolder
 from chalkline.sources.tables import OBSERVATION, TOPICS, Tables
@@ -128,8 +128,7 @@ class SyncDelays(LiveTable):
     def facts(self, messages: DataFrame, tables: Tables) -> DataFrame:
         earliest = messages.groupBy("submission_id").agg(F.min("sent_at").alias("sent_at"))
         finished = fetch_named(messages, tables, self.topics).where(is_finished())
-        creators = finished.selectExpr("created_by AS user_id")
-        profiles = rows_with_keys(tables.read("user_profiles"), creators)
+        profiles = BatchLookups(tables, OBSERVATION, finished).profiles
         announced = finished.join(earliest, "submission_id")
         return with_profile(announced, profiles, "created_by", state="state", district="district")
 

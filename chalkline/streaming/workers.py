@@ -15,7 +15,7 @@ from chalkline.plans.answer_checks import REJECT_COLUMNS, rejected_answers
 from chalkline.plans.answer_records import answer_records
 from chalkline.plans.backfill import ANSWERS, EVIDENCE
 from chalkline.plans.evidence_records import EVIDENCE_FIELDS, evidence_records
-from chalkline.plans.lookups import Lookups
+from chalkline.plans.lookups import BatchLookups
 from chalkline.plans.message_format import read_records, to_messages
 from chalkline.settings import Settings
 from chalkline.sinks.batch_folder import BatchFolder
@@ -94,7 +94,7 @@ class AnswerWorker(Worker):
     def report(
         self, submissions: DataFrame, delivered: DataFrame, tables: Tables, batch_id: int
     ) -> None:
-        lookups = Lookups.read(tables, self.topic).narrowed_to(submissions)
+        lookups = BatchLookups(tables, self.topic, submissions)
         self._rejects.append(rejected_answers(submissions, lookups), batch_id)
         self.send(answer_records(submissions, delivered, lookups, self.settings.site), batch_id)
 

@@ -1,0 +1,78 @@
+"""The Spark session and the data folders that tests ask for."""
+
+import os
+from collections.abc import Callable, Iterator
+from itertools import count
+
+import pytest
+from pyspark.sql import SparkSession
+
+from chalkline.session import build_session
+from tests.support.hostile import hostile_tables
+from tests.support.tables import write_tables
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    conf = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "8g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # A zone with daylight saving, so that any result that depends on the session's zone fails.
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    session = build_session("chalkline tests", conf)
+    session.sparkContext.setLogLevel("OFF")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("hostile"), **hostile_tables(seed=2))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "hostile_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def make_tables(spark, tmp_path) -> Callable[..., str]:
+    numbers = count()
+    return lambda **rows: write_tables(tmp_path / f"tables-{next(numbers)}", **rows)
+
+
+@pytest.fixture
+def set_conf(spark) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Changes session settings until the end of the test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
