@@ -33,7 +33,9 @@ def school_strength_segments(
     }
     per_entity = scores.where(F.col("score").between(0, 100)).groupBy("entity_id").agg(*named(means))
     profiles = materialize(having(per_entity, *means))
-    if profiles.isEmpty():
+    # Spark's k-means fails when it is asked for more clusters than there are distinct points.
+    segments = profiles.select(*means).distinct().limit(segments).count()
+    if segments <= 1:
         return profiles.withColumn("segment", F.lit(0))
 
     points = profiles.withColumn("features", array_to_vector(F.array(*means)))

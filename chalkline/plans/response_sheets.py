@@ -29,7 +29,7 @@ def survey_response_sheets(
     output_dir: str | None = None,
     rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
-    """Publish one CSV sheet per survey solution, and return its rows.
+    """Publish one sheet of comma-separated text per survey solution, and return the rows.
 
     There is one row per finished submission, with `questions` and `cells` as lists that line up.
     A cell shows the labels that the user saw, or else the value; the instances of a matrix share
@@ -49,14 +49,7 @@ def survey_response_sheets(
     )
     rows = materialize(rows.select("solution_id", *LEADING_COLUMNS, "questions", "cells", "sheet_rows"))
     sheets = Export(spark, output_path(spark, output_dir, "survey_response_sheets"))
-    sheets.replace(
-        _csv_lines(rows, rows_per_file),
-        "csv",
-        ["solution_id", "file_no"],
-        quote="",
-        ignoreLeadingWhiteSpace="false",
-        ignoreTrailingWhiteSpace="false",
-    )
+    sheets.replace(_csv_lines(rows, rows_per_file), "text", ["solution_id", "file_no"])
     return rows.drop("sheet_rows")
 
 

@@ -41,7 +41,9 @@ def test_a_shared_account_is_split_in_the_status_job(spark, set_conf, large_samp
     tables = Tables(spark, large_sample_dir)
     account = tables.read("user_profiles").first().user_id
     creator = F.when(F.hash("submission_id") % 2 == 0, account).otherwise(F.col("created_by"))
-    rows = status_rows(tables.observations().withColumn("created_by", creator), Lookups(tables, "observation"), Site())
+    # Spark splits a partition between the tasks that wrote it, so there have to be several.
+    submissions = tables.observations().repartition(8).withColumn("created_by", creator)
+    rows = status_rows(submissions, Lookups(tables, "observation"), Site())
     plan = final_plan(rows)
     assert re.search(r"Join\(skew=true\) \[user_id#\d+, app_name", plan)
     assert "answers" not in plan

@@ -137,8 +137,9 @@ def test_a_worker_loses_and_repeats_nothing_after_a_crash(spark, hostile_dir, in
     statement = f"SELECT submission_id, file_name FROM ({expected_sql(workers.survey_evidence_stream)})"
     assert_same_rows(rows_of(worker.records("submission_id string, file_name string")), duckdb_rows(statement, hostile_dir))
     batches = dict(worker.ledger.read().groupBy("batch").count().collect())
-    assert list(sorted(batches)) == [0, 1, 2]
-    assert sum(batches.values()) == len(read_rows(hostile_dir, "submission_messages"))
+    topics = [message["topic"] for message in read_rows(hostile_dir, "submission_messages")]
+    assert sorted(batches) == [0, 1, 2]
+    assert sum(batches.values()) == topics.count("survey")
 
 
 def test_workers_write_what_the_backfill_writes(spark, hostile_dir, inbox):
