@@ -7,7 +7,7 @@ from chalkline.functions import arrays, files
 from chalkline.functions.documents import is_finished
 from chalkline.operators import forms, rubric
 from chalkline.operators.answers import LEAF_KEY, leaf_fields, leaves
-from chalkline.operators.places import with_entity_point, with_geotag_check
+from chalkline.operators.places import answer_point, geotag_columns, with_entity_point
 from chalkline.operators.shape import named
 from chalkline.settings import Site
 from chalkline.sources.tables import Tables
@@ -18,8 +18,8 @@ def answer_geo_validation(spark: SparkSession, data_dir: str, site: Site = Site(
     tables = Tables(spark, data_dir)
     submissions = tables.observations(answers=leaf_fields("gps_location"))
     answers = leaves(with_entity_point(submissions, tables.read("entities")))
-    checked = with_geotag_check(answers, site.geotag_radius_m)
-    return checked.select(*LEAF_KEY, "location_validated_with_geotag", "distance_in_meters")
+    located = answers.select("*", answer_point())
+    return located.select(*LEAF_KEY, *geotag_columns(site.geotag_radius_m))
 
 
 def answer_question_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def answer_question_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
         "criteria_name",
         "question_external_id",
         "section",
-        forms.question_sequence("section", "question_external_id").alias("question_sequence"),
+        forms.question_sequence().alias("question_sequence"),
     )
 
 
@@ -48,7 +48,7 @@ def survey_question_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
         *LEAF_KEY,
         "section",
         "question_external_id",
-        forms.question_sequence("section", "question_external_id").alias("question_sequence"),
+        forms.question_sequence().alias("question_sequence"),
     )
 
 
@@ -59,7 +59,7 @@ def matrix_answer_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     members = leaves(tables.observations(answers=fields), forms.PARENT_FIELDS).where("member_no > 0")
     members = forms.with_question(members, tables.read("questions"), forms.PARENT)
     members = forms.with_criterion(members, tables.read("criteria"), forms.PARENT)
-    sequence = forms.question_sequence("parent_section", "parent_question_external_id")
+    sequence = forms.question_sequence(forms.PARENT)
     return forms.with_form_layout(members, tables.read("solutions")).select(
         *LEAF_KEY,
         "question_id",

@@ -21,8 +21,12 @@ def last(items: ColumnOrName) -> Column:
 
 
 def last_with(items: ColumnOrName, field: str, value: Column) -> Column:
-    """The last element whose `field` equals `value`. Null equals nothing."""
-    return last(F.filter(items, lambda item: item[field] == value))
+    """The last element whose `field` equals `value`. Null equals nothing.
+
+    It takes no lambda, so it stays in generated code and the list isn't copied for every row.
+    """
+    items = as_column(items)
+    return F.get(items, F.size(items) - F.array_position(F.reverse(items[field]), value).cast("int"))
 
 
 def last_per_key(items: ColumnOrName, key: str) -> Column:

@@ -99,10 +99,10 @@ def with_criterion(leaves: DataFrame, criteria: DataFrame, prefix: str = "") ->
     return located.drop("section_by_question")
 
 
-def question_sequence(section: str, external_id: str) -> Column:
-    """Where a question stands in a section under the leaf's evidence method, counted from 1."""
-    listed = F.col("question_order")[F.col("evidence_method")][F.col(section)]
-    return arrays.position(listed, json_values.string_token(external_id))
+def question_sequence(prefix: str = "") -> Column:
+    """Where the question stands in its section under the leaf's evidence method, from 1."""
+    listed = F.expr(f"question_order[evidence_method][{prefix}section]")
+    return arrays.position(listed, json_values.string_token(f"{prefix}question_external_id"))
 
 
 def points_columns() -> list[Column]:

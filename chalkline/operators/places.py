@@ -80,23 +80,20 @@ def with_entity_point(rows: DataFrame, entities: DataFrame) -> DataFrame:
     return rows.join(located, "entity_id", "left")
 
 
-def with_geotag_check(leaves: DataFrame, radius_m: float) -> DataFrame:
-    """Adds the verdict on, and distance between, `gps_location` and `entity_point`."""
-    distance = F.col("exact_distance")
+def answer_point() -> Column:
+    return geo.point("gps_location").alias("answer_point")
+
+
+def geotag_columns(radius_m: float) -> list[Column]:
+    """The verdict on, and the whole metres between, `entity_point` and `answer_point`."""
+    distance = geo.distance_m("entity_point", "answer_point")
     verdict = (
-        F.when(F.col("entity_point").isNull(), geo.NO_ENTITY_LOCATION)
-        .when(distance.isNull(), geo.NO_ANSWER_LOCATION)
+        F.when(F.isnull("entity_point"), geo.NO_ENTITY_LOCATION)
+        .when(F.isnull("answer_point"), geo.NO_ANSWER_LOCATION)
         .when(distance <= radius_m, geo.VERIFIED)
         .otherwise(geo.NOT_VERIFIED)
     )
-    return (
-        leaves.withColumn("answer_point", geo.point("gps_location"))
-        .withColumn("exact_distance", geo.distance_m("entity_point", "answer_point"))
-        .withColumns(
-            {"location_validated_with_geotag": verdict, "distance_in_meters": F.floor(distance)}
-        )
-        .drop("answer_point", "exact_distance")
-    )
+    return named(location_validated_with_geotag=verdict, distance_in_meters=F.floor(distance))
 
 
 def _related(kind: str) -> Column:

@@ -29,23 +29,27 @@ RESULT_COLUMNS = ("child_name", "level", "criteria_score", "level_label", *SUGGE
 
 def with_criterion_result(leaves: DataFrame) -> DataFrame:
     """Replaces `criteria` by the level, score and last suggested project of the leaf's criterion."""
-    result = F.col("result")
-    labels = F.filter(result["rubric_levels"], lambda level: level["level"] == result["score"])
-    suggestion = arrays.last(result["improvement_projects"])
-    label = F.when(F.array_size("level_labels") > 0, arrays.last("level_labels"))
+    result, reached = F.col("result"), F.col("reached")
+    label = F.when(reached.isNotNull(), reached["label"]).when(result.isNotNull(), "")
+    parts = {
+        "reached": arrays.last_with(result["rubric_levels"], "level", result["score"]),
+        "suggestion": arrays.last(result["improvement_projects"]),
+    }
     described = (
         leaves.withColumn("result", arrays.last_with("criteria", "criteria_id", F.col("criteria_id")))
-        .withColumn("level_labels", labels["label"])
+        .withColumns(parts)
         .select(
             "*",
-            result["name"].alias("child_name"),
-            result["score"].alias("level"),
-            result["score_achieved"].alias("criteria_score"),
-            label.when(result.isNotNull(), "").alias("level_label"),
-            *named({name: suggestion[field] for name, field in SUGGESTION_FIELDS.items()}),
+            *named(
+                child_name="result.name",
+                level="result.score",
+                criteria_score="result.score_achieved",
+                level_label=label,
+            ),
+            *named({name: f"suggestion.{field}" for name, field in SUGGESTION_FIELDS.items()}),
         )
     )
-    return described.drop("criteria", "result", "level_labels")
+    return described.drop("criteria", "result", *parts)
 
 
 def with_domain(leaves: DataFrame, solutions: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ Both builders take the submissions twice. `submissions` holds each one once and
 answers; how it is partitioned decides how the heavy work is spread.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from chalkline.functions import arrays, files, json_values
 from chalkline.operators import forms
 from chalkline.operators.answers import LEAF_KEY, MATRIX, leaves
 from chalkline.operators.choices import fan_out
-from chalkline.operators.places import with_geotag_check
+from chalkline.operators.places import answer_point, geotag_columns
 from chalkline.operators.rubric import (
     DOMAIN_COLUMNS,
     RESULT_COLUMNS,
@@ -41,11 +43,12 @@ def answer_records(
 def _observation_records(
     submissions: DataFrame, deliveries: DataFrame, lookups: Lookups, site: Site
 ) -> DataFrame:
-    answers = _accepted_leaves(deliveries, lookups, site, "criteria", "themes")
+    count_files = files.legacy_total if site.legacy_evidence_total else files.direct_total
+    answers = _leaves(reportable(deliveries, OBSERVATION), count_files, "criteria", "themes")
     answers = with_domain(with_criterion_result(answers), lookups.solutions)
-    responses = _responses(answers, lookups).select(
+    responses = _accepted_responses(answers, lookups).select(
         *_response_columns(OBSERVATION, site),
-        "gps_location",
+        answer_point(),
         "criteria_description",
         "parent_section",
         *DOMAIN_COLUMNS,
@@ -53,26 +56,23 @@ def _observation_records(
         F.when(F.col("is_placed"), "criteria").alias("child_type"),
         F.when(F.col("is_placed"), F.col("criteria_id")).alias("child_external_id"),
     )
-    context = observation_context_by_role(submissions, lookups, site)
-    records = with_geotag_check(responses.join(context, "submission_id"), site.geotag_radius_m)
-    return records.drop("gps_location", "entity_point")
+    records = responses.join(observation_context_by_role(submissions, lookups, site), "submission_id")
+    located = records.select("*", *geotag_columns(site.geotag_radius_m))
+    return located.drop("answer_point", "entity_point")
 
 
 def _survey_records(
     submissions: DataFrame, deliveries: DataFrame, lookups: Lookups, site: Site
 ) -> DataFrame:
+    responses = _accepted_responses(_leaves(deliveries, files.direct_total), lookups)
     # A survey is taken to have one section: the first that its solution lists.
     sections = dict.fromkeys(("section", "parent_section"), arrays.first("section_codes"))
-    answers = _accepted_leaves(deliveries, lookups, site).withColumns(sections)
-    responses = _responses(answers, lookups).select(*_response_columns(SURVEY, site))
-    return responses.join(survey_context(submissions, lookups, site), "submission_id")
+    described = responses.withColumns(sections).select(*_response_columns(SURVEY, site))
+    return described.join(survey_context(submissions, lookups, site), "submission_id")
 
 
-def _accepted_leaves(deliveries: DataFrame, lookups: Lookups, site: Site, *also: str) -> DataFrame:
-    count_files = files.direct_total
-    if site.legacy_evidence_total and lookups.topic == OBSERVATION:
-        count_files = files.legacy_total
-    documents = reportable(deliveries, lookups.topic).select(
+def _leaves(deliveries: DataFrame, count_files: Callable[[str], Column], *also: str) -> DataFrame:
+    documents = deliveries.select(
         "message_id",
         "submission_id",
         "solution_id",
@@ -83,18 +83,15 @@ def _accepted_leaves(deliveries: DataFrame, lookups: Lookups, site: Site, *also:
         "answers",
         *also,
     )
-    answers = checked(leaves(documents, forms.PARENT_FIELDS), lookups).where("reason IS NULL")
-    answers = forms.with_question(answers, lookups.questions, forms.PARENT)
-    answers = forms.with_criterion(answers, lookups.criteria, forms.PARENT)
-    return forms.with_form_layout(answers, lookups.solutions)
+    return leaves(documents, forms.PARENT_FIELDS)
 
 
-def _responses(answers: DataFrame, lookups: Lookups) -> DataFrame:
-    sequences = {
-        "question_sequence": forms.question_sequence("section", "question_external_id"),
-        "parent_sequence": forms.question_sequence("parent_section", "parent_question_external_id"),
-    }
-    return fan_out(answers.withColumns(sequences), lookups.questions)
+def _accepted_responses(answers: DataFrame, lookups: Lookups) -> DataFrame:
+    """Leaves fan out while they are still narrow, and are described afterwards."""
+    responses = checked(fan_out(answers, lookups.questions), lookups).where("reason IS NULL")
+    responses = forms.with_question(responses, lookups.questions, forms.PARENT)
+    responses = forms.with_criterion(responses, lookups.criteria, forms.PARENT)
+    return forms.with_form_layout(responses, lookups.solutions)
 
 
 def _response_columns(topic: str, site: Site) -> list[Column | str]:
@@ -109,7 +106,6 @@ def _response_columns(topic: str, site: Site) -> list[Column | str]:
         "question_external_id",
         "evidence_method",
         "section",
-        "question_sequence",
         "criteria_id",
         "criteria_external_id",
         "criteria_name",
@@ -120,12 +116,13 @@ def _response_columns(topic: str, site: Site) -> list[Column | str]:
         "parent_criteria_id",
         "parent_criteria_external_id",
         "parent_criteria_name",
-        "parent_sequence",
         *named(
             parent_id="parent_question_id",
             parent_external_id="parent_question_external_id",
             parent_question=arrays.first("parent_question_texts"),
+            parent_sequence=forms.question_sequence(forms.PARENT),
             parent_response_type=F.when(F.col("member_no") > 0, MATRIX),
+            question_sequence=forms.question_sequence(),
             question_name=arrays.first("payload.question"),
             question_response_type="response_type",
             question_answer=json_values.plain_form("answer_json"),

@@ -11,8 +11,6 @@ RECOMMENDED_CONF = {
     # A shared account or a popular form can own a third of a join's rows. Split its partition
     # even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Answer records have more fields than the default of 100 that generated code accepts.
-    "spark.sql.codegen.maxFields": "300",
     # Streams plan every micro-batch anew. These keep generated code from one batch to the next,
     # and skip the bookkeeping that only interactive sessions need.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -36,7 +36,7 @@ class DailyTable(PublishedFolder):
     """Rows with an `updated_day`, in a folder per month and sorted by day within each file.
 
     Removing days and loading their successors is a single publication, so neither can happen
-    without the other.
+    without the other. Rows are written by the tasks that hold them, without a shuffle.
     """
 
     def reload(self, rows: DataFrame) -> Interval | None:
@@ -86,10 +86,8 @@ class DailyTable(PublishedFolder):
 
     def _write(self, base: Manifest, rows: DataFrame, removed: Interval | None) -> dict[str, Any]:
         load = {**self._new_load(base), "removed": removed.label() if removed else None}
-        # Rebalancing gathers quiet days into one file and splits a busy day over many tasks.
-        arranged = rows.hint("rebalance", DAY).withColumn(_MONTH, F.trunc(DAY, "month"))
-        writer = arranged.sortWithinPartitions(_MONTH, DAY).write.partitionBy(_MONTH)
-        writer.parquet(self._load_path(load))
+        arranged = rows.withColumn(_MONTH, F.trunc(DAY, "month")).sortWithinPartitions(_MONTH, DAY)
+        arranged.write.partitionBy(_MONTH).parquet(self._load_path(load))
         return load
 
 

@@ -22,6 +22,7 @@ ANY_SKEW_COUNTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
 
