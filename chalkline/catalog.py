@@ -1,9 +1,10 @@
-"""The queries that can be run by name: public functions of `(spark, data_dir)` giving a DataFrame."""
+"""The queries that can be run by name: public functions from `(spark, data_dir)` to a DataFrame."""
 
 import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,8 +14,12 @@ Query = Callable[..., DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
+    return queries_in(plans, streaming, details, audits, reports, models)
+
+
+def queries_in(*packages: ModuleType) -> dict[str, Query]:
     found = {}
-    for package in (plans, streaming, details, audits, reports, models):
+    for package in packages:
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             members = inspect.getmembers(importlib.import_module(entry.name), _is_query)
             found.update((name, query) for name, query in members if query.__module__ == entry.name)
@@ -25,4 +30,5 @@ def _is_query(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False
     signature = inspect.signature(member)
-    return [*signature.parameters][:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+    takes_folder = [*signature.parameters][:2] == ["spark", "data_dir"]
+    return takes_folder and signature.return_annotation is DataFrame

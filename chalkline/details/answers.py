@@ -7,7 +7,7 @@ from chalkline.functions import arrays, files
 from chalkline.functions.documents import is_finished
 from chalkline.operators import forms, rubric
 from chalkline.operators.answers import LEAF_KEY, leaf_fields, leaves
-from chalkline.operators.places import answer_point, geotag_columns, with_entity_point
+from chalkline.operators.places import GEOTAG_COLUMNS, with_entity_point, with_geotag
 from chalkline.operators.shape import named
 from chalkline.settings import Site
 from chalkline.sources.tables import Tables
@@ -18,8 +18,7 @@ def answer_geo_validation(spark: SparkSession, data_dir: str, site: Site = Site(
     tables = Tables(spark, data_dir)
     submissions = tables.observations(answers=leaf_fields("gps_location"))
     answers = leaves(with_entity_point(submissions, tables.read("entities")))
-    located = answers.select("*", answer_point())
-    return located.select(*LEAF_KEY, *geotag_columns(site.geotag_radius_m))
+    return with_geotag(answers, site.geotag_radius_m).select(*LEAF_KEY, *GEOTAG_COLUMNS)
 
 
 def answer_question_sequence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ once per location, and the poles and the date line need no special case.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chalkline.functions import ColumnOrName, as_column
+from chalkline.functions import ColumnOrName, arrays, as_column
 
 # The WGS-84 ellipsoid.
 EQUATOR_RADIUS_M = 6_378_137.0
@@ -25,14 +25,22 @@ _DEGREES = r" *-?[0-9]+(?:\.[0-9]+)? *"
 
 def point(location: ColumnOrName) -> Column:
     """The point that 'latitude,longitude' names; null for other text or degrees out of range."""
+    return arrays.bind(degrees(location), point_at)
+
+
+def degrees(location: ColumnOrName) -> Column:
+    """The two numbers in 'latitude,longitude'; null for other text."""
     location = as_column(location)
-    latitude = F.substring_index(location, ",", 1).try_cast("double")
-    longitude = F.substring_index(location, ",", -1).try_cast("double")
-    is_valid = (
-        location.rlike(rf"\A{_DEGREES},{_DEGREES}\z")
-        & (F.abs(latitude) <= 90)
-        & (F.abs(longitude) <= 180)
+    numbers = F.struct(
+        F.substring_index(location, ",", 1).try_cast("double").alias("latitude"),
+        F.substring_index(location, ",", -1).try_cast("double").alias("longitude"),
     )
+    return F.when(location.rlike(rf"\A{_DEGREES},{_DEGREES}\z"), numbers)
+
+
+def point_at(position: ColumnOrName) -> Column:
+    """The point at some `degrees`; null if they are out of range."""
+    latitude, longitude = (as_column(position)[name] for name in ("latitude", "longitude"))
     reduced = F.atan(F.tan(F.radians(latitude)) * (1 - FLATTENING))
     from_axis, east = F.cos(reduced), F.radians(longitude)
     vector = F.struct(
@@ -40,7 +48,7 @@ def point(location: ColumnOrName) -> Column:
         (from_axis * F.sin(east)).alias("y"),
         F.sin(reduced).alias("z"),
     )
-    return F.when(is_valid, vector)
+    return F.when((F.abs(latitude) <= 90) & (F.abs(longitude) <= 180), vector)
 
 
 def distance_m(start: ColumnOrName, end: ColumnOrName) -> Column:

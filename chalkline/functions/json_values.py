@@ -2,39 +2,48 @@
 
 Spark's JSON functions forgive single quotes and trailing text, and read 1 and "1" alike. These
 wrappers are strict, and treat text that doesn't parse as holding nothing.
+
+The functions that run once per answer avoid `from_json` and lambdas. Either would take the wide
+rows around it out of generated code.
 """
 
-from collections.abc import Mapping
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chalkline.functions import ColumnOrName, arrays, as_column
 
-# The scalars of RFC 8259. Possessive repeats keep very long strings off the regex stack.
+# The tokens of RFC 8259. Possessive repeats keep very long texts off the regex stack.
 _SPACE = r"[ \t\r\n]*+"
-_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_UNESCAPED = r'[^"\\\x00-\x1f]'
+_CONTENT = rf'(?:{_UNESCAPED}++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{{4}})*+'
 _INTEGER = r"-?(?:0|[1-9][0-9]*+)"
-_SCALAR = rf'"{_CONTENT}"|{_INTEGER}(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null'
-
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of the enclosed JSON text"
+_NUMBER = rf"{_INTEGER}(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_SCALAR = rf'"{_CONTENT}"|{_NUMBER}|true|false|null'
+_TOKENS = rf"(?:{_SPACE}(?:{_SCALAR}|[\[\]{{}},:]))++"
 
 
 def is_json(text: ColumnOrName) -> Column:
-    """Whether the text is one JSON value and nothing more. Never null."""
-    enclosed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    after_value = F.slice(F.from_json(enclosed, "array<string>", _STRICT), 2, 2)
-    parses = _is_exactly(text, _SCALAR) | (after_value == F.array(F.lit(_END_MARK)))
-    return F.coalesce(parses, F.lit(False))
-
+    """Whether the text is one JSON value and nothing more. Never null.
 
-def is_json_string(text: ColumnOrName) -> Column:
-    return _is_exactly(text, f'"{_CONTENT}"')
+    Only nested values need the parser. It would stop after the first value, so it is asked for a
+    mark behind the text, which no text can imitate.
+    """
+    mark = F.xxhash64(text).cast("string")
+    with_mark = F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]"))
+    is_flat = _is_exactly(text, rf"{_SCALAR}|\[{_comma_separated(_SCALAR)}\]")
+    is_nested = _is_exactly(text, _TOKENS) & (F.get_json_object(with_mark, "$[1]") == mark)
+    return F.coalesce(is_flat | is_nested, F.lit(False))
 
 
 def is_json_object(text: ColumnOrName) -> Column:
-    return as_column(text).rlike(rf"\A{_SPACE}\{{") & is_json(text)
+    return _opens_with(text, "{") & is_json(text)
+
+
+def opens_list(text: ColumnOrName) -> Column:
+    """Whether text that is known to be JSON is a list."""
+    return _opens_with(text, "[")
 
 
 def is_empty_string(text: ColumnOrName) -> Column:
@@ -49,9 +58,9 @@ def is_blank(text: ColumnOrName) -> Column:
 def string_content(text: ColumnOrName) -> Column:
     """What a JSON string says; null for any other text. Only escapes need the parser."""
     text = as_column(text)
-    decoded = arrays.first(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>"))
-    has_no_escapes = text.rlike(r'\A"[^"\\\x00-\x1f]*+"\z')
-    return F.when(has_no_escapes, F.btrim(text, F.lit('"'))).when(is_json_string(text), decoded)
+    has_no_escapes = text.rlike(rf'\A"{_UNESCAPED}*+"\z')
+    decoded = F.when(_is_exactly(text, f'"{_CONTENT}"'), F.try_parse_json(text).cast("string"))
+    return F.when(has_no_escapes, F.btrim(text, F.lit('"'))).otherwise(decoded)
 
 
 def plain_form(text: ColumnOrName) -> Column:
@@ -73,8 +82,8 @@ def scalar_token(text: ColumnOrName) -> Column:
 
 def element_tokens(text: ColumnOrName) -> Column:
     """The tokens of a JSON list's elements; null for any other text."""
-    marked = F.regexp_replace(text, f'"({_CONTENT})"', r'"\\"$1"')
-    return F.when(_is_json_list(text), F.from_json(marked, "array<string>"))
+    tokens = F.try_parse_json(_quote_numbers(_mark_strings(text))).cast("array<string>")
+    return F.when(opens_list(text) & is_json(text), tokens)
 
 
 def json_members(text: ColumnOrName) -> Column:
@@ -90,20 +99,36 @@ def json_members(text: ColumnOrName) -> Column:
 def json_objects(text: ColumnOrName) -> Column:
     """The elements of a JSON list as `json_members`, with null for any that is no object."""
 
-    def members(element: Column, token: Column) -> Column:
-        parsed = F.when(token.startswith("{"), F.from_json(element, "map<string,string>"))
-        return arrays.bind(parsed, _without_repeated_keys)
-
-    return F.zip_with(F.from_json(text, "array<string>"), element_tokens(text), members)
+    def members(element: Column, marked: Column) -> Column:
+        return F.when(marked.startswith("{"), F.from_json(element, "map<string,string>"))
+
+    # A list of objects that hold only scalars is read in one go, and numbers keep their spelling.
+    member = rf'"{_CONTENT}"{_SPACE}:{_SPACE}(?:{_SCALAR})'
+    flat_object = rf"\{{{_comma_separated(member)}\}}"
+    all_flat = _is_exactly(text, rf"\[{_comma_separated(flat_object)}\]")
+    in_one_go = F.from_json(_quote_numbers(text), "array<map<string,string>>")
+    one_by_one = F.zip_with(
+        F.from_json(text, "array<string>"),
+        F.from_json(_mark_strings(text), "array<string>"),
+        members,
+    )
+    objects = F.when(all_flat, in_one_go).when(opens_list(text) & is_json(text), one_by_one)
+    return F.transform(objects, _without_repeated_keys)
 
 
 def string_member(text: ColumnOrName, key: str) -> Column:
-    """The string that a JSON object holds under a top-level key; null for anything else."""
-    member = F.from_json(text, f"`{key}` variant")[key]
-    content = arrays.bind(
-        member, lambda value: F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-    )
-    return F.when(is_json_object(text), content)
+    """The string that a JSON object holds under a top-level key; null for anything else.
+
+    An object with nothing but this key, which is what most messages are, needs no parser.
+    """
+
+    def if_string(value: Column) -> Column:
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+    alone = _SPACE.join((r"\A", r"\{", f'"{re.escape(key)}"', ":", f'"({_UNESCAPED}*+)"', r"\}", r"\z"))
+    parsed = arrays.bind(F.from_json(text, f"`{key}` variant")[key], if_string)
+    matched = F.when(as_column(text).rlike(alone), F.regexp_extract(text, alone, 1))
+    return matched.when(is_json_object(text), parsed)
 
 
 def quoted(content: ColumnOrName) -> Column:
@@ -116,27 +141,31 @@ def one_line(text: ColumnOrName) -> Column:
     return F.when(is_json(text), F.regexp_replace(text, r"[\r\n]", " ")).otherwise("null")
 
 
-def json_line(record: Column, verbatim: Mapping[str, Column]) -> Column:
-    """A struct as a JSON object with its nulls, plus members that are JSON text already.
-
-    A `verbatim` member can differ in type from row to row, and is left out where it is null.
-    """
-    encoded = F.to_json(record, {"ignoreNullFields": "false"})
-    if not verbatim:
-        return encoded
-    members = [F.concat(F.lit(f'"{key}":'), text, F.lit(",")) for key, text in verbatim.items()]
-    return F.concat_ws("", F.lit("{"), *members, F.ltrim(encoded, F.lit("{")))
+def _comma_separated(item: str) -> str:
+    spaced = f"{_SPACE}(?:{item}){_SPACE}"
+    return f"(?:{spaced}(?:,{spaced})*+|{_SPACE})"
 
 
 def _is_exactly(text: ColumnOrName, pattern: str) -> Column:
     return as_column(text).rlike(rf"\A{_SPACE}(?:{pattern}){_SPACE}\z")
 
 
-def _is_json_list(text: ColumnOrName) -> Column:
-    return as_column(text).rlike(rf"\A{_SPACE}\[") & is_json(text)
+def _opens_with(text: ColumnOrName, bracket: str) -> Column:
+    return as_column(text).rlike(rf"\A{_SPACE}{re.escape(bracket)}")
+
+
+def _mark_strings(text: ColumnOrName) -> Column:
+    """Puts a quote at the start of every string's content, which survives parsing."""
+    return F.regexp_replace(text, f'"({_CONTENT})"', r'"\\"$1"')
+
+
+def _quote_numbers(text: ColumnOrName) -> Column:
+    """Turns numbers into strings, which the parser doesn't spell anew."""
+    return F.regexp_replace(text, rf'\G((?:"{_CONTENT}"|[^"0-9-]++)*+)({_NUMBER})', '$1"$2"')
 
 
 def _without_repeated_keys(members: Column) -> Column:
-    keys = F.array_distinct(F.map_keys(members))
-    last_entries = F.transform(keys, lambda key: arrays.last_with(F.map_entries(members), "key", key))
-    return F.when(F.size(keys) < F.size(members), F.map_from_entries(last_entries)).otherwise(members)
+    keys, entries = F.array_distinct(F.map_keys(members)), F.map_entries(members)
+    last_entries = F.transform(keys, lambda key: arrays.last_with(entries, "key", key))
+    has_repeats = F.size(keys) < F.size(members)
+    return F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(members)

@@ -1,9 +1,8 @@
 """Segments of entities with similar strengths and weaknesses."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from chalkline.operators.rubric import domain_scores
 from chalkline.operators.shape import having, named
 from chalkline.sources.tables import Tables
-from chalkline.workspace import materialize
+from chalkline.workspace import materialize, side_by_side
 
 DOMAINS = ("DOM1", "DOM2", "DOM3", "DOM4", "DOM5")
 RESTARTS = 5
@@ -48,9 +47,8 @@ def school_strength_segments(
 def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:
     """k-means can settle on a poor split, so several starts run side by side."""
 
-    @inheritable_thread_target(points.sparkSession)
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)
 
-    with ThreadPoolExecutor(RESTARTS) as pool:
-        return min(pool.map(fit, range(RESTARTS)), key=lambda model: model.summary.trainingCost)
+    models = side_by_side(points.sparkSession, [partial(fit, seed) for seed in range(RESTARTS)])
+    return min(models, key=lambda model: model.summary.trainingCost)

@@ -8,12 +8,17 @@ from chalkline.operators.shape import named
 
 
 def question_options(questions: DataFrame) -> DataFrame:
-    """`question_id` and `options`, each with the `token` that a value needs to pick it."""
-
-    def describe(option: Column) -> Column:
-        return option.withField("token", json_values.scalar_token(option["value"]))
-
-    return questions.select("question_id", F.transform("options", describe).alias("options"))
+    """One row per question and option, with the `token` that a value needs to pick it."""
+    options = questions.selectExpr("question_id", "posexplode(options) AS (index, option)")
+    return options.select(
+        "question_id",
+        *named(
+            option_no=F.col("index") + 1,
+            option_value="option.value",
+            option_label="option.label",
+            token=json_values.scalar_token("option.value"),
+        ),
+    )
 
 
 def picked_tokens(value: str) -> Column:
@@ -24,42 +29,30 @@ def picked_tokens(value: str) -> Column:
 def fan_out(leaves: DataFrame, questions: DataFrame) -> DataFrame:
     """One row per response in a leaf, with `answer_json` and `response_label`.
 
+    The leaves need `question_id`, `question_has_options`, `value` and `labels`.
+
     A free answer is one response if the device showed a label for it. A single value is one
     response per option that it equals, under the device's label. A list is one response per
     element and equal option, under that option's label. A skipped question, whose value is the
     empty string, gives one more response without a label.
     """
-
-    def response(answer_json: Column, label: Column) -> Column:
-        return F.struct(*named(answer_json=answer_json, response_label=label))
-
-    def options_equal_to(token: Column) -> Column:
-        return F.filter("options", lambda option: option["token"] == token)
-
-    def for_element(token: Column) -> Column:
-        return F.transform(
-            options_equal_to(token), lambda option: response(option["value"], option["label"])
-        )
-
-    value, has_options = F.col("value"), arrays.length("options") > 0
-    has_labels = arrays.length("payload.labels") > 0
-    as_given = response(value, arrays.first("payload.labels"))
-    tokens = {
-        "own_token": F.when(has_options, json_values.scalar_token(value)),
-        "list_tokens": F.when(has_options, json_values.element_tokens(value)),
-    }
-    responses = (
-        F.when(~has_options, F.when(has_labels, F.array(as_given)))
-        .when(F.col("list_tokens").isNotNull(), arrays.flat_map("list_tokens", for_element))
-        .otherwise(F.transform(options_equal_to(F.col("own_token")), lambda _: as_given))
+    has_options, is_skip = F.col("question_has_options"), F.col("is_skip")
+    has_labels = arrays.length("labels") > 0
+    twice_if_skipped = F.when(json_values.is_empty_string("value"), F.lit([False, True]))
+    options = question_options(questions)
+    matched = (
+        leaves.withColumn("is_skip", F.explode(twice_if_skipped.otherwise(F.lit([False]))))
+        .withColumn("token", F.explode_outer(F.when(has_options & ~is_skip, picked_tokens("value"))))
+        .join(options, ["question_id", "token"], "left")
     )
-    skipped = F.when(
-        json_values.is_empty_string(value), F.array(response(value, F.lit(None).cast("string")))
-    )
-    return (
-        leaves.join(question_options(questions), "question_id")
-        .withColumns(tokens)
-        .select("*", F.inline(arrays.concat_lists(F.array(responses, skipped))))
-        .withColumn("response_label", F.when(has_labels, F.col("response_label")).otherwise(""))
-        .drop("options", *tokens)
+
+    is_picked = F.isnotnull("option_no")
+    is_element = is_picked & json_values.opens_list("value")
+    label = (
+        F.when(~has_labels, "")
+        .when(is_element, F.col("option_label"))
+        .when(~is_skip, arrays.first("labels"))
     )
+    answer_json = F.when(is_element, F.col("option_value")).otherwise(F.col("value"))
+    responses = matched.where(is_picked | is_skip | (has_labels & ~has_options))
+    return responses.select(*leaves.columns, *named(answer_json=answer_json, response_label=label))

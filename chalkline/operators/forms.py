@@ -29,6 +29,11 @@ POINTS_COLUMNS = {
     "percentage_score": "percentage_score",
     "points_based_score_in_parent": "points_based_score_in_parent",
 }
+SUBMISSION_POINTS = (
+    "points_based_max_score",
+    "points_based_score_achieved",
+    "points_based_percentage_score",
+)
 
 
 def with_solution(rows: DataFrame, solutions: DataFrame) -> DataFrame:
@@ -67,6 +72,7 @@ def with_question(leaves: DataFrame, questions: DataFrame, prefix: str = "") ->
         f"true AS {prefix}question_known",
         f"external_id AS {prefix}question_external_id",
         f"get(question, 0) AS {prefix}question_text",
+        f"(array_size(options) > 0) IS TRUE AS {prefix}question_has_options",
     )
     return leaves.join(described, f"{prefix}question_id", "left")
 

@@ -1,4 +1,4 @@
-"""Joins for the two hard cases: a few keys against a huge table, and one key with most rows."""
+"""Joins for the hard cases: a few keys against a huge table, a hot key, and very wide rows."""
 
 from collections.abc import Sequence
 
@@ -41,6 +41,18 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def join_wide(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join of frames with dozens of columns each.
+
+    Beyond 100 columns Spark copies a joined row field by field, whereas it copies a struct whole.
+    """
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(key, F.struct(*rows.drop(key).columns).alias(name))
+
+    return packed(left, "left").join(packed(right, "right"), key).select(key, "left.*", "right.*")
+
+
 def newer_than_stored(changes: DataFrame, stored: DataFrame, key: str, version: str) -> DataFrame:
     """The changes whose key is new or whose version is strictly later, with `was_stored`."""
     versions = stored.groupBy(key).agg(

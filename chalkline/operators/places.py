@@ -15,6 +15,7 @@ _PLACE_FIELDS = {
     "external_id": "meta_information.external_id",
 }
 PLACE_COLUMNS = tuple(f"{kind}_{field}" for kind in PLACE_TYPES for field in _PLACE_FIELDS)
+GEOTAG_COLUMNS = ("location_validated_with_geotag", "distance_in_meters")
 
 _ITSELF = """struct(
     entity_id, entity_type,
@@ -43,29 +44,32 @@ def with_places(entities: DataFrame) -> DataFrame:
 
 
 def with_entity(rows: DataFrame, entities: DataFrame) -> DataFrame:
-    """Adds `PLACE_COLUMNS`, `other_places` and `entity_point` for the row's `entity_id`.
+    """Adds `PLACE_COLUMNS` and the remaining places for the row's `entity_id`.
 
-    Places of unforeseen types are listed in `other_places` as 'type=name', so that they need no
-    new columns.
+    Places of other types need no new columns. `other_places` lists them as 'type=name', and
+    `unforeseen_places` holds them whole.
     """
+
+    def is_unforeseen(place: Column) -> Column:
+        return is_filled(place["entity_type"]) & ~place["entity_type"].isin(*PLACE_TYPES)
+
+    def label(place: Column) -> Column:
+        name = blank_if_null(place["meta_information"]["name"])
+        return F.concat_ws("=", place["entity_type"], name)
+
     chain = arrays.concat_lists(F.array(F.array(F.expr(_ITSELF)), "related_entities"))
-    unforeseen = F.filter(
-        chain, lambda place: is_filled(place["entity_type"]) & ~place["entity_type"].isin(*PLACE_TYPES)
-    )
-    listed = F.transform(
-        arrays.bind(unforeseen, lambda places: arrays.last_per_key(places, "entity_type")),
-        lambda place: F.concat_ws(
-            "=", place["entity_type"], blank_if_null(place["meta_information"]["name"])
-        ),
+    unforeseen = arrays.bind(
+        F.filter(chain, is_unforeseen), lambda places: arrays.last_per_key(places, "entity_type")
     )
-    described = with_places(entities).select(
+    described = with_places(entities.withColumn("unforeseen_places", unforeseen)).select(
         "entity_id",
         *(
             F.expr(f"{kind}.{path} AS {kind}_{field}")
             for kind in PLACE_TYPES
             for field, path in _PLACE_FIELDS.items()
         ),
-        *named(other_places=F.sort_array(listed), entity_point=entity_point()),
+        F.sort_array(F.transform("unforeseen_places", label)).alias("other_places"),
+        "unforeseen_places",
     )
     placed = rows.join(described, "entity_id", "left")
     return placed.withColumn("other_places", F.coalesce("other_places", F.array()))
@@ -80,20 +84,21 @@ def with_entity_point(rows: DataFrame, entities: DataFrame) -> DataFrame:
     return rows.join(located, "entity_id", "left")
 
 
-def answer_point() -> Column:
-    return geo.point("gps_location").alias("answer_point")
-
-
-def geotag_columns(radius_m: float) -> list[Column]:
-    """The verdict on, and the whole metres between, `entity_point` and `answer_point`."""
-    distance = geo.distance_m("entity_point", "answer_point")
+def with_geotag(leaves: DataFrame, radius_m: float) -> DataFrame:
+    """Adds a verdict on, and the whole metres between, `entity_point` and `gps_location`."""
+    measured = (
+        leaves.withColumn("degrees", geo.degrees("gps_location"))
+        .withColumn("answer_point", geo.point_at("degrees"))
+        .withColumn("distance", geo.distance_m("entity_point", "answer_point"))
+    )
     verdict = (
         F.when(F.isnull("entity_point"), geo.NO_ENTITY_LOCATION)
         .when(F.isnull("answer_point"), geo.NO_ANSWER_LOCATION)
-        .when(distance <= radius_m, geo.VERIFIED)
+        .when(F.col("distance") <= radius_m, geo.VERIFIED)
         .otherwise(geo.NOT_VERIFIED)
     )
-    return named(location_validated_with_geotag=verdict, distance_in_meters=F.floor(distance))
+    results = dict(zip(GEOTAG_COLUMNS, (verdict, F.floor("distance")), strict=True))
+    return measured.withColumns(results).drop("degrees", "answer_point", "distance")
 
 
 def _related(kind: str) -> Column:

@@ -1,116 +1,126 @@
-"""Full-width answer records, one per answer and chosen option. Streams and backfills share them.
+"""Full-width answer records, one per answer and chosen option, as a table or as JSON messages.
 
-Both builders take the submissions twice. `submissions` holds each one once and gives the context.
-`deliveries` holds each as often as it is to be reported, under a `message_id`, and gives the
-answers; how it is partitioned decides how the heavy work is spread.
+A record has two halves. Its *context* is the same for all answers of a submission, and is built
+from the submission's small columns. Its *response* comes from unfolding the answers. The answers
+are shuffled only while they are still nested, and never by a key that many submissions share.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions import arrays, files, json_values
-from chalkline.operators import forms
+from chalkline.operators import forms, rubric
 from chalkline.operators.answers import LEAF_KEY, MATRIX, leaves
 from chalkline.operators.choices import fan_out
-from chalkline.operators.places import answer_point, geotag_columns
-from chalkline.operators.rubric import (
-    DOMAIN_COLUMNS,
-    RESULT_COLUMNS,
-    with_criterion_result,
-    with_domain,
-)
+from chalkline.operators.joins import join_wide
+from chalkline.operators.places import GEOTAG_COLUMNS, with_entity_point, with_geotag
 from chalkline.operators.shape import named
 from chalkline.plans.answer_checks import checked, reportable
 from chalkline.plans.lookups import Lookups
-from chalkline.plans.submission_context import observation_context_by_role, survey_context
+from chalkline.plans.message_format import MessageFormat
+from chalkline.plans.submission_context import answer_context
 from chalkline.settings import Site
 from chalkline.sources.tables import OBSERVATION, SURVEY
 
+# Gives documents the `message_ids` under which they are reported, and spreads them over the tasks.
+Deliver = Callable[[DataFrame], DataFrame]
+
 # The JSON that stands for the label of a number answer where the device showed none.
 _UNLABELLED_NUMBER = {OBSERVATION: "0", SURVEY: '""'}
 
 
-def answer_records(
-    submissions: DataFrame, deliveries: DataFrame, lookups: Lookups, site: Site
-) -> DataFrame:
+def answer_records(submissions: DataFrame, lookups: Lookups, site: Site) -> DataFrame:
     """The records of observations or of surveys, whichever `lookups` was read for."""
-    build = _observation_records if lookups.topic == OBSERVATION else _survey_records
-    return build(submissions, deliveries, lookups, site)
+    # The responses keep this partitioning, so joining their context doesn't move them.
+    documents = _documents(submissions, lookups, site).repartition("submission_id")
+    context = answer_context(submissions, lookups, site).drop("unforeseen_places")
+    return join_wide(_responses(documents, lookups, site), context, "submission_id")
+
+
+def answer_messages(
+    submissions: DataFrame,
+    deliver: Deliver,
+    lookups: Lookups,
+    site: Site,
+    blank_missing: bool = False,
+) -> DataFrame:
+    """The same records as messages. A context is encoded once, for all responses that share it."""
+    message_format = MessageFormat(lookups.topic, blank_missing)
+    context = message_format.encode_context(answer_context(submissions, lookups, site))
+    documents = deliver(_documents(submissions, lookups, site).join(context, "submission_id"))
+    responses = _responses(documents, lookups, site, carried=["message_ids", "context_json"])
+    return message_format.messages(responses)
 
 
-def _observation_records(
-    submissions: DataFrame, deliveries: DataFrame, lookups: Lookups, site: Site
-) -> DataFrame:
+def _documents(submissions: DataFrame, lookups: Lookups, site: Site) -> DataFrame:
+    """What the responses need of each reportable submission."""
+    due = reportable(submissions, lookups.topic)
+    shared = ["submission_id", "solution_id", *forms.SUBMISSION_POINTS, "answers"]
+    if lookups.topic == SURVEY:
+        return due.select(*shared, files.direct_total("answers").alias("total_evidences"))
+
     count_files = files.legacy_total if site.legacy_evidence_total else files.direct_total
-    answers = _leaves(reportable(deliveries, OBSERVATION), count_files, "criteria", "themes")
-    answers = with_domain(with_criterion_result(answers), lookups.solutions)
-    responses = _accepted_responses(answers, lookups).select(
-        *_response_columns(OBSERVATION, site),
-        answer_point(),
+    total = count_files("answers").alias("total_evidences")
+    located = with_entity_point(due.select("submission_id", "entity_id"), lookups.entities)
+    return due.select(*shared, total, "criteria", "themes").join(located, "submission_id")
+
+
+def _responses(
+    documents: DataFrame, lookups: Lookups, site: Site, carried: Sequence[str] = ()
+) -> DataFrame:
+    number_label = F.when(
+        arrays.length("labels") > 0, json_values.quoted("response_label")
+    ).otherwise(_UNLABELLED_NUMBER[lookups.topic])
+    shown = {
+        "question_answer": json_values.plain_form("answer_json"),
+        "number_label_json": F.when(F.col("question_response_type") == "number", number_label),
+    }
+    responses = fan_out(_described_leaves(documents, lookups, site, carried), lookups.questions)
+    return responses.withColumns(shown).drop("value", "labels", "question_has_options")
+
+
+def _described_leaves(
+    documents: DataFrame, lookups: Lookups, site: Site, carried: Sequence[str]
+) -> DataFrame:
+    answers = checked(leaves(documents, forms.PARENT_FIELDS), lookups).where("reason IS NULL")
+    answers = forms.with_question(answers, lookups.questions, forms.PARENT)
+    answers = forms.with_criterion(answers, lookups.criteria, forms.PARENT)
+    answers = forms.with_form_layout(answers, lookups.solutions)
+    columns = [*carried, *_leaf_columns(site)]
+    if lookups.topic == SURVEY:
+        # A survey is taken to have one section: the first that its solution lists.
+        sections = dict.fromkeys(("section", "parent_section"), arrays.first("section_codes"))
+        return answers.withColumns(sections).select(*columns)
+
+    rated = rubric.with_criterion_result(rubric.with_domain(answers, lookups.solutions))
+    return with_geotag(rated, site.geotag_radius_m).select(
+        *columns,
         "criteria_description",
         "parent_section",
-        *DOMAIN_COLUMNS,
-        *RESULT_COLUMNS,
+        *GEOTAG_COLUMNS,
+        *rubric.DOMAIN_COLUMNS,
+        *rubric.RESULT_COLUMNS,
         F.when(F.col("is_placed"), "criteria").alias("child_type"),
         F.when(F.col("is_placed"), F.col("criteria_id")).alias("child_external_id"),
     )
-    records = responses.join(observation_context_by_role(submissions, lookups, site), "submission_id")
-    located = records.select("*", *geotag_columns(site.geotag_radius_m))
-    return located.drop("answer_point", "entity_point")
-
-
-def _survey_records(
-    submissions: DataFrame, deliveries: DataFrame, lookups: Lookups, site: Site
-) -> DataFrame:
-    responses = _accepted_responses(_leaves(deliveries, files.direct_total), lookups)
-    # A survey is taken to have one section: the first that its solution lists.
-    sections = dict.fromkeys(("section", "parent_section"), arrays.first("section_codes"))
-    described = responses.withColumns(sections).select(*_response_columns(SURVEY, site))
-    return described.join(survey_context(submissions, lookups, site), "submission_id")
-
-
-def _leaves(deliveries: DataFrame, count_files: Callable[[str], Column], *also: str) -> DataFrame:
-    documents = deliveries.select(
-        "message_id",
-        "submission_id",
-        "solution_id",
-        "points_based_max_score",
-        "points_based_score_achieved",
-        "points_based_percentage_score",
-        count_files("answers").alias("total_evidences"),
-        "answers",
-        *also,
-    )
-    return leaves(documents, forms.PARENT_FIELDS)
-
-
-def _accepted_responses(answers: DataFrame, lookups: Lookups) -> DataFrame:
-    """Leaves fan out while they are still narrow, and are described afterwards."""
-    responses = checked(fan_out(answers, lookups.questions), lookups).where("reason IS NULL")
-    responses = forms.with_question(responses, lookups.questions, forms.PARENT)
-    responses = forms.with_criterion(responses, lookups.criteria, forms.PARENT)
-    return forms.with_form_layout(responses, lookups.solutions)
 
 
-def _response_columns(topic: str, site: Site) -> list[Column | str]:
+def _leaf_columns(site: Site) -> list[Column | str]:
     file_count = arrays.length("file_name")
-    label_json = F.when(
-        arrays.length("payload.labels") > 0, json_values.quoted("response_label")
-    ).otherwise(_UNLABELLED_NUMBER[topic])
     return [
-        "message_id",
         *LEAF_KEY,
         "question_id",
         "question_external_id",
+        "question_has_options",
+        "value",
+        "payload.labels",
         "evidence_method",
         "section",
         "criteria_id",
         "criteria_external_id",
         "criteria_name",
-        "answer_json",
-        "response_label",
         "remarks",
         "total_evidences",
         "parent_criteria_id",
@@ -125,8 +135,6 @@ def _response_columns(topic: str, site: Site) -> list[Column | str]:
             question_sequence=forms.question_sequence(),
             question_name=arrays.first("payload.question"),
             question_response_type="response_type",
-            question_answer=json_values.plain_form("answer_json"),
-            number_label_json=F.when(F.col("response_type") == "number", label_json),
             evidences=F.when(file_count > 0, files.links(site.evidence_base_url, "file_name")),
             evidence_count=F.when(file_count > 0, file_count),
         ),

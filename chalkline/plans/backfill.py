@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.plans.answer_checks import reportable
-from chalkline.plans.answer_records import answer_records
+from chalkline.plans.answer_records import answer_messages, answer_records
 from chalkline.plans.evidence_records import EVIDENCE_FIELDS, evidence_records
 from chalkline.plans.lookups import Lookups
-from chalkline.plans.message_format import to_messages
+from chalkline.plans.message_format import MessageFormat
 from chalkline.settings import Settings, Site
 from chalkline.sinks.published import Export
 from chalkline.sources.tables import OBSERVATION, SURVEY, Tables
@@ -18,27 +17,33 @@ EVIDENCE = "evidence"
 
 def all_answer_records(tables: Tables, topic: str, site: Site) -> DataFrame:
     """The answer records of every submission, as if each had been announced once."""
-    submissions = tables.submissions(topic)
-    # The answers are shuffled this once, still nested and by a key that no two rows share. The
-    # records keep that partitioning, so joining their context doesn't move them again.
-    deliveries = _unannounced(reportable(submissions, topic)).repartition("submission_id")
-    records = answer_records(submissions, deliveries, Lookups(tables, topic), site)
-    return records.drop("message_id")
+    return answer_records(tables.submissions(topic), Lookups(tables, topic), site)
 
 
 def all_evidence_records(tables: Tables, topic: str, site: Site) -> DataFrame:
     """The evidence records of every submission, as if each had been announced once."""
-    deliveries = _unannounced(tables.submissions(topic, answers=EVIDENCE_FIELDS))
-    return evidence_records(deliveries, tables.read("questions"), topic, site).drop("message_id")
+    submissions = tables.submissions(topic, answers=EVIDENCE_FIELDS)
+    return evidence_records(submissions, tables.read("questions"), topic, site)
+
+
+def all_messages(
+    tables: Tables, topic: str, kind: str, site: Site, blank_missing: bool = False
+) -> DataFrame:
+    """All 'answers' or 'evidence' records of a topic as JSON messages without a message id."""
+    if kind == ANSWERS:
+        lookups = Lookups(tables, topic)
+        submissions = tables.submissions(topic)
+        return answer_messages(submissions, _each_once, lookups, site, blank_missing)
+    records = _unannounced(all_evidence_records(tables, topic, site))
+    return MessageFormat(topic, blank_missing).messages(records)
 
 
 def export_backfill(spark: SparkSession, settings: Settings, topic: str, kind: str) -> Export:
-    """Publish all 'answers' or 'evidence' records of a topic as JSON messages."""
-    build = {ANSWERS: all_answer_records, EVIDENCE: all_evidence_records}[kind]
-    records = build(Tables(spark, settings.data_dir), topic, settings.site)
-    messages = to_messages(records, topic, settings.stream.blank_missing)
+    """Publish `all_messages` under `<output_dir>/backfills`."""
+    tables = Tables(spark, settings.data_dir)
+    messages = all_messages(tables, topic, kind, settings.site, settings.stream.blank_missing)
     export = Export(spark, f"{settings.output_dir}/backfills/{topic}_{kind}")
-    export.replace(messages, "text", compression=settings.json_compression)
+    export.replace(messages, "text", **settings.json_options())
     return export
 
 
@@ -64,5 +69,9 @@ def survey_evidence_backfill(spark: SparkSession, data_dir: str, site: Site = Si
     return all_evidence_records(Tables(spark, data_dir), SURVEY, site)
 
 
-def _unannounced(submissions: DataFrame) -> DataFrame:
-    return submissions.withColumn("message_id", F.lit(None).cast("long"))
+def _each_once(documents: DataFrame) -> DataFrame:
+    return _unannounced(documents.repartition("submission_id"))
+
+
+def _unannounced(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("message_ids", F.array(F.lit(None).cast("long")))

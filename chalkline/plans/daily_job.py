@@ -43,7 +43,7 @@ class DailyJob:
         table.reload(rows.withColumn(DAY, F.substring_index(self.updated, "T", 1).cast("date")))
         stored = table.read().drop(DAY)
         exported = stored.withColumnsRenamed(dict(self.export_keys))
-        self.export(spark, settings).replace(exported, "json", compression=settings.json_compression)
+        self.export(spark, settings).replace(exported, "json", **settings.json_options())
         return stored
 
     def summary(self, spark: SparkSession, settings: Settings) -> DataFrame:

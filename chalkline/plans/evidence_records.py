@@ -31,15 +31,14 @@ _OWN_COLUMNS = {
 
 
 def evidence_records(
-    deliveries: DataFrame, questions: DataFrame, topic: str, site: Site
+    submissions: DataFrame, questions: DataFrame, topic: str, site: Site
 ) -> DataFrame:
-    """One record per delivered submission and entry that has files.
+    """One record per submission and entry that has files.
 
     A matrix counts as one entry. An observation has to be finished, and its entry needs a
     question id.
     """
-    documents = reportable(deliveries, topic).select(
-        "message_id",
+    documents = reportable(submissions, topic).select(
         "submission_id",
         "created_by",
         "solution_id",

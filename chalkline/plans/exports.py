@@ -9,7 +9,7 @@ from chalkline.operators.activities import activities
 from chalkline.operators.answers import LEAF_KEY, leaf_fields, leaves
 from chalkline.operators.shape import named, once_per_project
 from chalkline.operators.users import with_profile
-from chalkline.plans.message_format import message
+from chalkline.plans.message_format import MessageFormat
 from chalkline.settings import Site
 from chalkline.sinks.published import publish_table
 from chalkline.sources.tables import SURVEY, Tables
@@ -94,7 +94,7 @@ def answer_message_encoding(
         ),
     )
     content = [name for name in records.columns if name not in ("answer_no", "member_no")]
-    outbox = records.select(*LEAF_KEY, message(content, SURVEY).alias("message"))
+    outbox = records.select(*LEAF_KEY, MessageFormat(SURVEY).message(content).alias("message"))
     return publish_table(outbox, output_dir, "answer_message_encoding")
 
 

@@ -1,6 +1,7 @@
 """Answer and evidence records as the JSON messages that the report store takes in."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,50 +96,96 @@ MESSAGE_KEYS = {
     "percentage_score": "percentageScore",
     "points_based_score_in_parent": "pointsBasedScoreInParent",
 }
+_UNRENAMED_RESPONSE_KEYS = ("section", "level", "remarks", "evidences")
 
 
-def message_key(column: str, topic: str) -> str:
-    return f"{topic}SubmissionId" if column == "submission_id" else MESSAGE_KEYS.get(column, column)
+@dataclass(frozen=True)
+class MessageFormat:
+    """How the records of one `topic` are written. A missing value is null, or '' if asked for."""
 
+    topic: str
+    blank_missing: bool = False
 
-def message(columns: Sequence[str], topic: str, blank_missing: bool = False) -> Column:
-    """A record's columns as one line of JSON, with null for a missing value or, if asked for, ''.
+    def key(self, column: str) -> str:
+        if column == "submission_id":
+            return f"{self.topic}SubmissionId"
+        return MESSAGE_KEYS.get(column, column)
 
-    In answer records the answer keeps its JSON type, the instance is a number inside a matrix and
-    '' outside, and only number answers have a number label.
-    """
-    verbatim = {}
-    if "answer_json" in columns:
+    def message(self, columns: Sequence[str]) -> Column:
+        """A record's columns as one line of JSON.
+
+        In answer records the answer keeps its JSON type, the instance is a number inside a matrix
+        and '' outside, and only number answers have a number label.
+        """
+        if "answer_json" not in columns:
+            return self._object(columns)
         instance = F.col("instance_no")
-        verbatim = {
+        mixed = {
             "question_answer": json_values.one_line("answer_json"),
             "instance_no": F.when(instance > 0, instance.cast("string")).otherwise('""'),
             "number_label_json": F.col("number_label_json"),
         }
-    value = "coalesce(CAST(`{}` AS VARIANT), CAST('' AS VARIANT))" if blank_missing else "`{}`"
-    members = [
-        f"{value.format(column)} AS `{message_key(column, topic)}`"
-        for column in columns
-        if column not in (*verbatim, "answer_json")
-    ]
-    return json_values.json_line(
-        F.expr(f"struct({', '.join(members)})"),
-        {message_key(column, topic): text for column, text in verbatim.items()},
-    )
-
-
-def to_messages(records: DataFrame, topic: str, blank_missing: bool = False) -> DataFrame:
-    """Whole records as messages, in the column `value` that text and Kafka sinks take."""
-    return records.select(message(records.columns, topic, blank_missing).alias("value"))
-
-
-def read_records(sink: BatchFolder, topic: str, columns: str) -> DataFrame:
-    """The declared record columns, and `batch`, read back from a folder of messages."""
-    wanted = StructType.fromDDL(columns)
-    keys = {field.name: f"`{message_key(field.name, topic)}`" for field in wanted}
-    messages = sink.read(", ".join(f"{key} string" for key in keys.values()), "json")
-    records = messages.selectExpr(
-        *(f"try_cast({keys[f.name]} AS {f.dataType.simpleString()}) AS {f.name}" for f in wanted),
-        "batch",
-    )
-    return records.fillna({"instance_no": 0}) if "instance_no" in keys else records
+        context = [F.col("context_json")] if "context_json" in columns else []
+        typed = [name for name in columns if name not in (*mixed, "answer_json", "context_json")]
+        members = [self._member(name, text) for name, text in mixed.items()]
+        return _with_members(self._object(typed), *context, *members)
+
+    def messages(self, records: DataFrame) -> DataFrame:
+        """Each record once for each of its `message_ids`, in the column that sinks take."""
+        content = self.message(records.drop("message_ids").columns)
+        encoded = records.select("message_ids", content.alias("record"))
+        # With a lambda in it, this explode yields its copies one by one instead of buffering all
+        # those of a submission.
+        ids = F.transform("message_ids", lambda id_: self._member("message_id", id_.cast("string")))
+        copies = encoded.select("record", F.explode(ids).alias("id"))
+        return copies.select(_with_members(F.col("record"), F.col("id")).alias("value"))
+
+    def encode_context(self, context: DataFrame) -> DataFrame:
+        """Replaces the context's columns by the part of a message they make: `context_json`."""
+        kept = [name for name in context.columns if name in ("submission_id", "entity_point")]
+        whole = self._object(context.drop(*kept, "unforeseen_places").columns)
+        members = F.concat(F.btrim(whole, F.lit("{}")), F.lit(","))
+        if "unforeseen_places" in context.columns:
+            members = F.concat_ws("", _place_members(context.columns), members)
+        return context.select(*kept, members.alias("context_json"))
+
+    def read(self, sink: BatchFolder, columns: str) -> DataFrame:
+        """The declared record columns, and `batch`, read back from a folder of messages."""
+        wanted = StructType.fromDDL(columns)
+        keys = {field.name: f"`{self.key(field.name)}`" for field in wanted}
+        messages = sink.read(", ".join(f"{key} string" for key in keys.values()), "json")
+        typed = [F.col(keys[field.name]).try_cast(field.dataType).alias(field.name) for field in wanted]
+        records = messages.select(*typed, "batch")
+        return records.fillna({"instance_no": 0}) if "instance_no" in keys else records
+
+    def _object(self, columns: Sequence[str]) -> Column:
+        value = "coalesce(`{}`::variant, ''::variant)" if self.blank_missing else "`{}`"
+        fields = ", ".join(f"{value.format(column)} AS `{self.key(column)}`" for column in columns)
+        return F.to_json(F.expr(f"struct({fields})"), {"ignoreNullFields": "false"})
+
+    def _member(self, column: str, json_text: Column) -> Column:
+        return F.concat(F.lit(f'"{self.key(column)}":'), json_text, F.lit(","))
+
+
+def _with_members(json_object: Column, *members: Column) -> Column:
+    """Puts members, each ending in a comma, at the start of an object. Null ones are left out."""
+    return F.concat_ws("", F.lit("{"), *members, F.ltrim(json_object, F.lit("{")))
+
+
+def _place_members(context_columns: Sequence[str]) -> Column:
+    """Keys like those of the usual places, such as `zone`, `zoneName` and `zoneExternalId`.
+
+    A type that would take a key of the message itself, such as 'program', gets none.
+    """
+    fixed = {*MESSAGE_KEYS.values(), *_UNRENAMED_RESPONSE_KEYS, *context_columns}
+    taken = {key.removesuffix(suffix) for key in fixed for suffix in ("", "Name", "ExternalId")}
+    taken_types = F.split(F.lit(" ".join(sorted(taken))), " ")
+
+    def members(place: Column) -> Column:
+        kind, described = place["entity_type"], place["meta_information"]
+        keys = F.array(kind, F.concat(kind, F.lit("Name")), F.concat(kind, F.lit("ExternalId")))
+        values = F.array(place["entity_id"], described["name"], described["external_id"])
+        text = F.btrim(F.to_json(F.map_from_arrays(keys, values)), F.lit("{}"))
+        return F.when(~F.array_contains(taken_types, kind), F.concat(text, F.lit(",")))
+
+    return F.transform("unforeseen_places", members)

@@ -1,6 +1,6 @@
 """The daily project report: improvement projects as flat rows, with their owner's place."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.documents import is_completed, project_created_type
@@ -41,8 +41,26 @@ def project_rows(projects: DataFrame, profiles: DataFrame, site: Site) -> DataFr
     much larger flat rows are made distinct without a shuffle.
     """
     owned = with_profile(projects, profiles, "user_id", job="user_sub_type", **_OWNER_FIELDS)
-    described = owned.dropDuplicates(["project_id"]).select(
+    # The project's own columns travel as one struct, which is copied whole instead of by the field.
+    described = owned.select(
         "project_id",
+        F.struct(*_project_columns(site)).alias("project"),
+        F.array_distinct("categories.name").alias("areas"),
+        "tasks",
+    )
+    unfolded = (
+        described.dropDuplicates(["project_id"])
+        .withColumn("task", F.explode_outer("tasks"))
+        .withColumn("path", F.explode_outer(F.array_distinct("task.attachments.source_path")))
+        .withColumn("child", F.explode_outer("task.children"))
+    )
+    distinct = unfolded.select("project_id", "project", "areas", *_task_columns(site)).distinct()
+    area = F.explode_outer("areas").alias("area_of_improvement")
+    return distinct.select("*", "project.*", area).drop("project", "areas")
+
+
+def _project_columns(site: Site) -> list[Column | str]:
+    return [
         "program_id",
         "program_external_id",
         *_OWNER_FIELDS,
@@ -65,40 +83,31 @@ def project_rows(projects: DataFrame, profiles: DataFrame, site: Site) -> DataFr
             created_by="user_id",
             designation=null_if_blank("job"),
             parent_channel=F.lit(site.parent_channel),
-            areas=F.array_distinct("categories.name"),
-            task_list="tasks",
-        ),
-    )
-    unfolded = (
-        described.withColumn("task", F.explode_outer("task_list"))
-        .withColumn("path", F.explode_outer(F.array_distinct("task.attachments.source_path")))
-        .withColumn("child", F.explode_outer("task.children"))
-    )
-    task_rows = unfolded.select(
-        "*",
-        *named(
-            task_id="task.task_id",
-            tasks="task.name",
-            task_assigned_to="task.assignee",
-            task_start_date="task.start_date",
-            task_end_date="task.end_date",
-            tasks_date="task.synced_at",
-            tasks_status="task.status",
-            task_remarks="task.remarks",
-            task_deleted_flag=flag_text("task.is_deleted"),
-            task_evidence=link(site.evidence_base_url, "path"),
-            task_evidence_status=F.isnotnull("path"),
-            sub_task_id="child.sub_task_id",
-            sub_task="child.name",
-            sub_task_status="child.status",
-            sub_task_date="child.synced_at",
-            sub_task_start_date="child.start_date",
-            sub_task_end_date="child.end_date",
-            sub_task_deleted_flag=flag_text("child.is_deleted"),
         ),
+    ]
+
+
+def _task_columns(site: Site) -> list[Column]:
+    return named(
+        task_id="task.task_id",
+        tasks="task.name",
+        task_assigned_to="task.assignee",
+        task_start_date="task.start_date",
+        task_end_date="task.end_date",
+        tasks_date="task.synced_at",
+        tasks_status="task.status",
+        task_remarks="task.remarks",
+        task_deleted_flag=flag_text("task.is_deleted"),
+        task_evidence=link(site.evidence_base_url, "path"),
+        task_evidence_status=F.isnotnull("path"),
+        sub_task_id="child.sub_task_id",
+        sub_task="child.name",
+        sub_task_status="child.status",
+        sub_task_date="child.synced_at",
+        sub_task_start_date="child.start_date",
+        sub_task_end_date="child.end_date",
+        sub_task_deleted_flag=flag_text("child.is_deleted"),
     )
-    distinct = task_rows.drop("task_list", "task", "path", "child").distinct()
-    return distinct.withColumn("area_of_improvement", F.explode_outer("areas")).drop("areas")
 
 
 def _build(tables: Tables, site: Site) -> DataFrame:

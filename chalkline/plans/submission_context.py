@@ -16,6 +16,13 @@ from chalkline.operators.shape import named
 from chalkline.operators.users import role_places, with_profile
 from chalkline.plans.lookups import Lookups
 from chalkline.settings import Site
+from chalkline.sources.tables import OBSERVATION
+
+
+def answer_context(submissions: DataFrame, lookups: Lookups, site: Site) -> DataFrame:
+    """The context of observations or of surveys, whichever `lookups` was read for."""
+    build = observation_context_by_role if lookups.topic == OBSERVATION else survey_context
+    return build(submissions, lookups, site)
 
 
 def observation_context(submissions: DataFrame, lookups: Lookups, site: Site) -> DataFrame:

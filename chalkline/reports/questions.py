@@ -25,10 +25,11 @@ def question_option_distribution(spark: SparkSession, data_dir: str) -> DataFram
     Equal values are counted first, so each distinct value is parsed and matched once.
     """
     tables = Tables(spark, data_dir)
-    choices = question_options(tables.read("questions").where(F.array_size("options") > 0))
-    answers = _finished_answers(tables, "value").join(choices, "question_id", "left_semi")
-    values = answers.groupBy("question_id", "value").count().join(choices, "question_id")
-    matched = F.array_compact(F.array_intersect(picked_tokens("value"), "options.token"))
+    options = question_options(tables.read("questions"))
+    offered = options.groupBy("question_id").agg(F.collect_set("token").alias("tokens"))
+    answers = _finished_answers(tables, "value").join(offered, "question_id", "left_semi")
+    values = answers.groupBy("question_id", "value").count().join(offered, "question_id")
+    matched = F.array_intersect(picked_tokens("value"), "tokens")
     picks = values.select("question_id", "count", F.posexplode(matched).alias("index", "token"))
     # An answer's first match also stands for the answer as a whole.
     per_token = picks.groupBy("question_id", "token").agg(
@@ -38,16 +39,14 @@ def question_option_distribution(spark: SparkSession, data_dir: str) -> DataFram
         F.map_from_entries(F.collect_list(F.struct("token", "picked"))).alias("picks"),
         F.sum("answers").alias("answered"),
     )
-    options = choices.join(per_question, "question_id", "left").selectExpr(
-        "*", "posexplode(options) AS (index, option)"
-    )
-    return options.selectExpr(
+    counted = options.join(per_question, "question_id", "left").selectExpr(
         "question_id",
-        "index + 1 AS option_no",
-        "option.label AS option_label",
-        "coalesce(picks[option.token], 0) AS picked",
+        "option_no",
+        "option_label",
+        "coalesce(picks[token], 0) AS picked",
         "coalesce(answered, 0) AS answered",
-    ).withColumn("share", F.try_divide("picked", "answered"))
+    )
+    return counted.withColumn("share", F.try_divide("picked", "answered"))
 
 
 def numeric_answer_stats(spark: SparkSession, data_dir: str) -> DataFrame:

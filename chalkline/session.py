@@ -11,6 +11,10 @@ RECOMMENDED_CONF = {
     # A shared account or a popular form can own a third of a join's rows. Split its partition
     # even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where all partitions of a join's smaller side are measured to fit, hash them and skip sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Lower-case text with the JVM's own tables. Building those of ICU costs each executor seconds.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Streams plan every micro-batch anew. These keep generated code from one batch to the next,
     # and skip the bookkeeping that only interactive sessions need.
     "spark.sql.codegen.cache.maxEntries": "2000",

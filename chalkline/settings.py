@@ -58,6 +58,10 @@ class Settings:
     site: Site = Site()
     stream: StreamSettings = field(default_factory=StreamSettings)
 
+    def json_options(self) -> dict[str, str]:
+        """Writer options for JSON files. Their lines are so alike that the fastest gzip will do."""
+        return {"compression": self.json_compression, "zlib.compress.level": "BEST_SPEED"}
+
     @classmethod
     def from_file(cls, path: str) -> "Settings":
         """Read a TOML file. A key that is misspelt or missing is an error."""

@@ -13,7 +13,12 @@ from chalkline.sinks.batch_folder import BatchFolder
 from chalkline.sources.tables import TOPICS, Tables
 
 OK = "ok"
-MESSAGES_PER_TASK = 100
+MIN_MESSAGES_PER_TASK = 100
+MAX_MESSAGES_PER_TASK = 20_000
+
+# A stretch is 1,024 messages in a row. Files and Kafka replay in the same order, so a task that is
+# run again cuts the same stretches.
+_STRETCH_BITS = 10
 
 _OBJECT_ID = r"\A[0-9a-f]{24}\z"
 
@@ -31,16 +36,27 @@ def fetch_named(
     return union_aligned(*map(of_topic, topics))
 
 
-def deliveries(messages: DataFrame, submissions: DataFrame) -> DataFrame:
-    """The submission of each message, under its `message_id`.
+def deliveries(messages: DataFrame, documents: DataFrame) -> DataFrame:
+    """The documents that messages name, with their `message_ids`, dealt out evenly over the tasks.
 
-    They are dealt out evenly, so that a submission which is announced over and over doesn't
-    leave all its records to one task.
+    The messages in one stretch of the log that name the same submission share a row. A submission
+    that is announced over and over is thus worked out once per stretch, each time by another task.
     """
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, math.ceil(messages.count() / MESSAGES_PER_TASK)))
-    ids = messages.select("message_id", "submission_id")
-    return ids.join(submissions, "submission_id").repartition(tasks)
+    stretch = F.shiftright(F.monotonically_increasing_id(), _STRETCH_BITS)
+    bundles = (
+        messages.withColumn("stretch", stretch)
+        .groupBy("submission_id", "stretch")
+        .agg(F.collect_list("message_id").alias("message_ids"))
+    )
+    delivered = bundles.join(documents, "submission_id")
+    return delivered.repartition(_task_count(messages), "submission_id", "stretch").drop("stretch")
+
+
+def _task_count(messages: DataFrame) -> int:
+    """Enough tasks to use the cores and keep each task small, but none with next to no work."""
+    count, cores = messages.count(), messages.sparkSession.sparkContext.defaultParallelism
+    worthwhile = math.ceil(count / MIN_MESSAGES_PER_TASK)
+    return max(1, min(cores, worthwhile), math.ceil(count / MAX_MESSAGES_PER_TASK))
 
 
 def with_outcome(messages: DataFrame, submissions: DataFrame, strict_ids: bool) -> DataFrame:

@@ -6,23 +6,24 @@ other. Every announcement counts: a submission announced twice is reported twice
 
 from abc import abstractmethod
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.operators.shape import named, union_aligned
 from chalkline.plans.answer_checks import REJECT_COLUMNS, rejected_answers
-from chalkline.plans.answer_records import answer_records
+from chalkline.plans.answer_records import Deliver, answer_messages
 from chalkline.plans.backfill import ANSWERS, EVIDENCE
 from chalkline.plans.evidence_records import EVIDENCE_FIELDS, evidence_records
 from chalkline.plans.lookups import BatchLookups
-from chalkline.plans.message_format import read_records, to_messages
+from chalkline.plans.message_format import MessageFormat
 from chalkline.settings import Settings
 from chalkline.sinks.batch_folder import BatchFolder
 from chalkline.sources.tables import OBSERVATION, SURVEY, Tables
 from chalkline.streaming.announcements import MessageLedger, deliveries, fetch_named, with_outcome
 from chalkline.streaming.runner import StreamJob, run_together
-from chalkline.workspace import cached, one_off_settings
+from chalkline.workspace import cached, one_off_settings, side_by_side
 
 _ANSWER_COLUMNS = """
     message_id bigint, submission_id string, answer_no int, instance_no int, member_no int,
@@ -42,33 +43,38 @@ class Worker(StreamJob):
     def __init__(self, spark: SparkSession, settings: Settings):
         super().__init__(spark, settings)
         self.topics = (self.topic,)
+        self.format = MessageFormat(self.topic, settings.stream.blank_missing)
         self.ledger = MessageLedger(spark, self.folder)
         self.sink = BatchFolder(spark, f"{self.folder}/records")
 
     def handle(self, messages: DataFrame, tables: Tables, batch_id: int) -> None:
-        with cached(fetch_named(messages, tables, self.topics, **self.fields_read)) as submissions:
+        def keep_ledger() -> None:
             self.ledger.append(with_outcome(messages, submissions, strict_ids=False), batch_id)
-            self.report(submissions, deliveries(messages, submissions), tables, batch_id)
+
+        def report() -> None:
+            self.report(submissions, partial(deliveries, messages), tables, batch_id)
+
+        with cached(fetch_named(messages, tables, self.topics, **self.fields_read)) as submissions:
+            # Filling the cache first lets Spark plan the joins by its real size.
+            submissions.count()
+            side_by_side(tables.spark, [report, keep_ledger])
 
     @abstractmethod
-    def report(
-        self, submissions: DataFrame, delivered: DataFrame, tables: Tables, batch_id: int
-    ) -> None:
-        """Build the batch's records and `send` them."""
+    def report(self, submissions: DataFrame, deliver: Deliver, tables: Tables, batch_id: int) -> None:
+        """Build the messages of the batch's submissions and `send` them."""
 
-    def send(self, records: DataFrame, batch_id: int) -> None:
+    def send(self, messages: DataFrame, batch_id: int) -> None:
         stream = self.settings.stream
-        messages = to_messages(records, self.topic, stream.blank_missing)
         if stream.sink == "kafka":
             topic = stream.output_topics.get(self.name, self.name)
             servers = {"kafka.bootstrap.servers": stream.kafka_servers}
             messages.write.format("kafka").options(topic=topic, **servers).save()
         else:
-            self.sink.append(messages, batch_id, "text", compression=self.settings.json_compression)
+            self.sink.append(messages, batch_id, "text", **self.settings.json_options())
 
     def records(self, columns: str) -> DataFrame:
         """The declared columns of all records in the worker's folder."""
-        return read_records(self.sink, self.topic, columns).drop("batch")
+        return self.format.read(self.sink, columns).drop("batch")
 
     def account(self) -> DataFrame:
         """One row: how many messages the worker has read, and how much is in its folder."""
@@ -91,12 +97,16 @@ class AnswerWorker(Worker):
         super().__init__(spark, settings)
         self._rejects = BatchFolder(spark, f"{self.folder}/rejected_answers")
 
-    def report(
-        self, submissions: DataFrame, delivered: DataFrame, tables: Tables, batch_id: int
-    ) -> None:
+    def report(self, submissions: DataFrame, deliver: Deliver, tables: Tables, batch_id: int) -> None:
+        def send_accepted() -> None:
+            site, blank_missing = self.settings.site, self.settings.stream.blank_missing
+            self.send(answer_messages(submissions, deliver, lookups, site, blank_missing), batch_id)
+
+        def keep_rejected() -> None:
+            self._rejects.append(rejected_answers(submissions, lookups), batch_id)
+
         lookups = BatchLookups(tables, self.topic, submissions)
-        self._rejects.append(rejected_answers(submissions, lookups), batch_id)
-        self.send(answer_records(submissions, delivered, lookups, self.settings.site), batch_id)
+        side_by_side(tables.spark, [send_accepted, keep_rejected])
 
     def rejects(self) -> DataFrame:
         """The answers that gave no record, with the reason, once for each batch that met them."""
@@ -107,11 +117,10 @@ class EvidenceWorker(Worker):
     kind = EVIDENCE
     fields_read = {"answers": EVIDENCE_FIELDS}
 
-    def report(
-        self, submissions: DataFrame, delivered: DataFrame, tables: Tables, batch_id: int
-    ) -> None:
+    def report(self, submissions: DataFrame, deliver: Deliver, tables: Tables, batch_id: int) -> None:
         questions = tables.read("questions")
-        self.send(evidence_records(delivered, questions, self.topic, self.settings.site), batch_id)
+        records = evidence_records(submissions, questions, self.topic, self.settings.site)
+        self.send(self.format.messages(deliver(records)), batch_id)
 
 
 class ObservationAnswers(AnswerWorker):

@@ -1,13 +1,20 @@
 import json
+from functools import partial
 
 import pytest
 
 from chalkline.details import answers as details
 from chalkline.operators.answers import LEAF_KEY
-from chalkline.plans.backfill import observation_answer_backfill, survey_answer_backfill
+from chalkline.plans.backfill import (
+    ANSWERS,
+    all_answer_records,
+    all_messages,
+    observation_answer_backfill,
+    survey_answer_backfill,
+)
 from chalkline.plans.exports import answer_message_encoding
 from chalkline.plans.lookups import BatchLookups, Lookups
-from chalkline.plans.message_format import to_messages
+from chalkline.plans.message_format import MessageFormat
 from chalkline.plans.submission_context import observation_context_by_role
 from chalkline.settings import Site
 from chalkline.sources.tables import Tables
@@ -58,7 +65,7 @@ def one_matrix_answer(make_tables):
         programs=[{"program_id": "p", "external_id": "P", "name": "Program", "description": "About"}],
         user_profiles=[{"user_id": "u", "root_org_id": "org", "org_name": "Org"}],
         user_roles=[{"user_id": "u", "roles": [{"role_id": "o", "entities": ["school", "school"]}]}],
-        entities=[{**place("school", "school", gps_location="18.25,77.5"), "related_entities": [place("north", "state"), place("z", "zone")]}],
+        entities=[{**place("school", "school", gps_location="18.25,77.5"), "related_entities": [place("north", "state"), place("z", "zone"), place("clash", "program")]}],
         named_records=[{"record_id": "o", "collection": name, "name": f"in {name}"} for name in ("observations", "surveys", "roles")],
     )
 
@@ -82,12 +89,18 @@ SHARED_MESSAGE = {
 }
 
 
-def messages_of(records, topic, **options):
-    return [json.loads(line) for (line,) in to_messages(records, topic, **options).collect()]
+def messages_of(spark, data_dir, topic, site=Site(), **options):
+    messages = all_messages(Tables(spark, data_dir), topic, ANSWERS, site, **options)
+    return [json.loads(line, object_pairs_hook=without_repeated_keys) for (line,) in messages.collect()]
+
+
+def without_repeated_keys(members):
+    assert len(dict(members)) == len(members)
+    return dict(members)
 
 
 def test_a_whole_observation_message(spark, one_matrix_answer):
-    (message,) = messages_of(observation_answer_backfill(spark, one_matrix_answer), "observation")
+    (message,) = messages_of(spark, one_matrix_answer, "observation")
     absent = ("district", "block", "cluster")
     assert message == {
         **SHARED_MESSAGE, "observationSubmissionId": "s", "observationId": "o", "observationName": "in observations",
@@ -100,7 +113,7 @@ def test_a_whole_observation_message(spark, one_matrix_answer):
         "state": "north", "stateName": "north name", "stateExternalId": "north ext",
         "school": "school", "schoolName": "school name", "schoolExternalId": "school ext",
         **{f"{kind}{part}": None for kind in absent for part in ("", "Name", "ExternalId")},
-        "otherPlaces": ["zone=z name"], "location_validated_with_geotag": "verified", "distance_in_meters": 110,
+        "zone": "z", "zoneName": "z name", "zoneExternalId": "z ext", "otherPlaces": ["program=clash name", "zone=z name"], "location_validated_with_geotag": "verified", "distance_in_meters": 110,
         "role_title": "in roles", "role_entity_id": "school", "user_stateName": "north name",
         **{f"user_{kind}Name": None for kind in absent},
         "user_schoolName": "school name", "user_schoolId": "school no", "user_schoolUDISE_code": "school ext",
@@ -111,15 +124,14 @@ def test_a_whole_observation_message(spark, one_matrix_answer):
 
 
 def test_a_whole_survey_message(spark, one_matrix_answer):
-    (message,) = messages_of(survey_answer_backfill(spark, one_matrix_answer), "survey")
+    (message,) = messages_of(spark, one_matrix_answer, "survey")
     own = {"surveySubmissionId": "s", "surveyId": "o", "surveyName": "in surveys"}
     assert message == {**SHARED_MESSAGE, **own, "instanceParentEcmSequence": 3}
 
 
 def test_settings_reach_the_message(spark, one_matrix_answer):
     site = Site(survey_app="fieldapp", geotag_radius_m=100, legacy_evidence_total=True)
-    records = observation_answer_backfill(spark, one_matrix_answer, site)
-    (message,) = messages_of(records, "observation", blank_missing=True)
+    (message,) = messages_of(spark, one_matrix_answer, "observation", site, blank_missing=True)
     expected = {
         "appName": "fieldapp", "role_title": "in roles", "location_validated_with_geotag": "not verified",
         "total_evidences": 0, "administrationTypes": "", "schoolTypes": ["primary"], "criteriaScore": 2.5,
@@ -127,6 +139,20 @@ def test_settings_reach_the_message(spark, one_matrix_answer):
     assert expected.items() <= message.items() and None not in message.values()
 
 
+@pytest.mark.parametrize("topic", ["observation", "survey"])
+def test_messages_say_what_the_table_of_records_says(spark, hostile_dir, topic):
+    records = all_answer_records(Tables(spark, hostile_dir), topic, Site())
+    encoded = records.select(MessageFormat(topic).message(records.columns))
+    expected = [json.loads(line) for (line,) in encoded.collect()]
+    open_keys = {f"{kind}{part}" for kind in ("zone", "hub") for part in ("", "Name", "ExternalId")}
+    sent = [
+        {key: value for key, value in message.items() if key not in open_keys}
+        for message in messages_of(spark, hostile_dir, topic)
+    ]
+    canonical = partial(json.dumps, sort_keys=True)
+    assert expected and sorted(map(canonical, sent)) == sorted(map(canonical, expected))
+
+
 FAN_OUT = [
     (answer("free", "hello"), [("hello", "shown")]),
     (answer("free", "hello", labels=[]), []),

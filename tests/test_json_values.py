@@ -13,6 +13,7 @@ AWKWARD = [
     *['"tab\there"', '"\\x"', '"open', "tru", "+1", ".5", "1.", "[", '{"a":}', "{a:1}", '"1"', '""'],
     *["1.50", "1e3", "-0", " 3 ", ' "a" ', "[ ]", '"\\u0020 "', '"\\t"', "0", "false", "[null]", " null"],
     *['{"a":1,"a":"x"}', '{"a":{"a":"inner"}}', '[1.0, "1", 1, [1], "a\\"b", "\\\\"]', "1" * 60],
+    *['{"a":"x"}', ' { "a" : "" } ', '{"a":"\\u0041"}', "[[1]],[2]", "[['a']]", '[["\t"]]', "[[1]"],
     json.dumps("word " * 50_000 + '"\n'),
 ]
 
@@ -71,6 +72,17 @@ def test_members_keep_their_order_and_the_last_of_a_repeated_key(spark):
     assert (keys, found) == (["z", "a", "m"], ["2", None, "[1]"])
 
 
+def test_numbers_in_flat_objects_keep_their_spelling(spark):
+    text = F.lit('[{"a": 1.50, "b-2": -1e3, "c": "x 7\\"", "d": true, "e": null, "a": 2.50}, {}]')
+    (found,) = spark.range(1).select(json_values.json_objects(text)).first()
+    assert found == [{"a": "2.50", "b-2": "-1e3", "c": 'x 7"', "d": "true", "e": None}, {}]
+
+
+def test_a_fraction_in_a_list_is_no_integer(spark):
+    (tokens,) = spark.range(1).select(json_values.element_tokens(F.lit('[1, 1.0, "1"]'))).first()
+    assert tokens == ["1", "1.0", '"1']
+
+
 def test_only_real_objects_count_in_a_list(spark):
     text = F.lit('[{"a":"1"}, "{\\"a\\":\\"1\\"}", 3, null, [], {}]')
     (found,) = spark.range(1).select(json_values.json_objects(text)).first()

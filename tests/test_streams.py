@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from itertools import count
@@ -15,6 +16,7 @@ from chalkline.plans.backfill import export_backfill
 from chalkline.settings import Settings, StreamSettings
 from chalkline.sources.topics import from_kafka_records
 from chalkline.streaming import results, traffic, workers
+from chalkline.streaming.announcements import deliveries
 from chalkline.streaming.current_answers import CurrentAnswers
 from chalkline.streaming.organisations import SurveyOrganisations
 from chalkline.streaming.runner import run_together
@@ -156,6 +158,20 @@ def test_workers_write_what_the_backfill_writes(spark, hostile_dir, inbox):
         assert sorted(map(json.dumps, streamed)) == sorted(json.dumps(json.loads(row.value)) for row in rebuilt.collect())
 
 
+def test_a_submission_announced_over_and_over_is_spread_over_the_tasks(spark):
+    messages = spark.range(30_000, numPartitions=2).selectExpr(
+        "id DIV 2 AS message_id", "string(if(id % 3 = 0, 0, id)) AS submission_id"
+    )
+    documents = spark.range(30_000).selectExpr("string(id) AS submission_id")
+    delivered = deliveries(messages, documents).selectExpr(
+        "explode(message_ids) AS message_id", "submission_id", "spark_partition_id() AS task"
+    )
+    rows = delivered.collect()
+    assert sorted(row[:2] for row in rows) == sorted(map(tuple, messages.collect()))
+    hot_per_task = Counter(row.task for row in rows if row.submission_id == "0")
+    assert len(hot_per_task) > 1 and max(hot_per_task.values()) < 0.75 * hot_per_task.total()
+
+
 def test_unusable_messages_and_answers_are_set_aside_with_a_reason(spark, make_tables, inbox):
     known, unknown = "a" * 24, "b" * 24
     answers = [answer("q", "kept"), answer("gone", "x"), answer("q", "x", remarks=None)]
