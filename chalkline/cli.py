@@ -11,12 +11,12 @@ from pyspark.sql import SparkSession
 from chalkline.catalog import Query, all_queries
 from chalkline.plans.backfill import ANSWERS, EVIDENCE, export_backfill
 from chalkline.plans.daily_run import DAILY_JOBS, run_daily_jobs
-from chalkline.plans.ingest import import_documents
+from chalkline.plans.ingest import COLLECTIONS, import_collection
 from chalkline.session import LARGE_STATE_CONF, build_session
 from chalkline.settings import Settings
-from chalkline.sinks.published import Export
-from chalkline.sources.schemas import TABLES
-from chalkline.sources.tables import TOPICS, Tables
+from chalkline.sinks.daily_table import Interval
+from chalkline.sinks.published import Export, PublishedFolder
+from chalkline.sources.tables import TOPICS
 from chalkline.streaming.current_answers import CurrentAnswers
 from chalkline.streaming.organisations import SurveyOrganisations
 from chalkline.streaming.results import LatestScores, SurveyTally
@@ -24,6 +24,7 @@ from chalkline.streaming.runner import run_together
 from chalkline.streaming.traffic import FirstAnnouncements, HourlyCounts, SyncDelays, SyncSessions
 from chalkline.streaming.validation import MessageValidation
 from chalkline.streaming.workers import WORKERS
+from chalkline.workspace import scratch_space
 
 STREAM_JOBS = {
     job.name: job
@@ -58,7 +59,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _daily(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> None:
     jobs = [job for job in DAILY_JOBS if job.dataset in arguments.only]
-    run_daily_jobs(spark, settings, jobs).show(truncate=False)
+    run_daily_jobs(spark, settings, jobs, arguments.days).show(truncate=False)
 
 
 def _stream(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> None:
@@ -70,21 +71,25 @@ def _backfill(spark: SparkSession, settings: Settings, arguments: argparse.Names
 
 
 def _import(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> None:
-    table = arguments.table
-    landing_dir = f"{settings.output_dir}/landing/{table}"
-    documents, damaged = import_documents(spark, table, arguments.lines, landing_dir)
-    documents.write.parquet(Tables(spark, settings.data_dir).path(table))
-    print(f"{documents.count()} documents imported, {damaged.count()} lines set aside in {landing_dir}")
+    counts = import_collection(spark, settings, arguments.collection, arguments.lines, arguments.merge)
+    set_aside = counts.without_id + counts.damaged_lines
+    print(f"{counts.documents} documents imported, {set_aside} lines set aside")
 
 
 def _query(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> None:
     query = all_queries()[arguments.name]
-    result = query(spark, settings.data_dir, **_options(query, settings, arguments.set))
+    options = _options(query, settings, arguments.set)
     export = Export(spark, f"{settings.output_dir}/results/{arguments.name}")
-    export.replace(result, arguments.format)
+    with scratch_space(spark):
+        export.replace(query(spark, settings.data_dir, **options), arguments.format)
     print(export.folder())
 
 
+def _superseded(spark: SparkSession, _settings: Settings, arguments: argparse.Namespace) -> None:
+    for folder in PublishedFolder(spark, arguments.folder).superseded_folders():
+        print(folder)
+
+
 def _options(query: Query, settings: Settings, assignments: Sequence[str]) -> dict[str, object]:
     """The settings that the query takes, and the dates and numbers given as `name=value`."""
     parameters = inspect.signature(query).parameters
@@ -121,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     datasets = [job.dataset for job in DAILY_JOBS]
     daily = command("daily", _daily, "reload and export the daily data sets")
     daily.add_argument("--only", nargs="+", choices=datasets, default=datasets)
+    daily.add_argument("--days", type=Interval.from_label, help="only these: 2024-04-01_2024-06-30")
 
     stream = command("stream", _stream, "run the four workers, or the given stream jobs")
     workers = [worker.name for worker in WORKERS]
@@ -130,9 +136,13 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("topic", choices=TOPICS)
     backfill.add_argument("kind", choices=(ANSWERS, EVIDENCE))
 
-    load = command("import", _import, "create an input table from exported JSON documents")
-    load.add_argument("table", choices=TABLES)
-    load.add_argument("lines", help="a file or folder with one document per line")
+    load = command("import", _import, "fill an input table from exported JSON documents")
+    load.add_argument("collection", choices=COLLECTIONS)
+    load.add_argument("lines", help="a file or folder with one document or result page per line")
+    load.add_argument("--merge", action="store_true", help="keep the documents that aren't exported")
+
+    superseded = command("superseded", _superseded, "list old loads that are safe to remove")
+    superseded.add_argument("folder", help="a folder with a latest.json, while no job writes to it")
 
     query = command("query", _query, "run a query and publish its result")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the command list")

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.operators.shape import conform, named
+from chalkline.operators.shape import named
 from chalkline.settings import Settings, Site
-from chalkline.sinks.daily_table import DAY, DailyTable
+from chalkline.sinks.daily_table import DAY, DailyTable, Interval
 from chalkline.sinks.published import Export
 from chalkline.sources.tables import Tables
 
@@ -17,14 +17,14 @@ from chalkline.sources.tables import Tables
 class DailyJob:
     """A data set that is rebuilt in full every day.
 
-    `columns` declares what is loaded. `document`, `user` and `updated` name the columns that hold
-    a row's source document, its user and its ISO update time. `export_keys` lists the columns
-    that consumers of the export know under another name.
+    `build` turns documents of the table `source` into rows of the declared columns. `document`,
+    `user` and `updated` name the columns that hold a row's document, its user and its ISO update
+    time. `export_keys` lists the columns that consumers of the export know under another name.
     """
 
     dataset: str
-    build: Callable[[Tables, Site], DataFrame]
-    columns: str
+    source: str
+    build: Callable[[DataFrame, Tables, Site], DataFrame]
     document: str
     user: str
     updated: str
@@ -36,11 +36,17 @@ class DailyJob:
     def export(self, spark: SparkSession, settings: Settings) -> Export:
         return Export(spark, f"{settings.output_dir}/exports/{self.dataset}")
 
-    def run(self, spark: SparkSession, settings: Settings) -> DataFrame:
-        """Replace the stored data set and the export, and return the stored rows."""
-        rows = conform(self.build(Tables(spark, settings.data_dir), settings.site), self.columns)
-        table = self.table(spark, settings)
-        table.reload(rows.withColumn(DAY, F.substring_index(self.updated, "T", 1).cast("date")))
+    def run(self, spark: SparkSession, settings: Settings, days: Interval | None = None) -> DataFrame:
+        """Replace the stored data set and the export, and return the stored rows.
+
+        To correct some `days`, only the documents last updated on them are read and stored anew.
+        """
+        tables, table = Tables(spark, settings.data_dir), self.table(spark, settings)
+        documents = tables.read(self.source)
+        if days:
+            documents = documents.where(days.holds_instant("updated_at"))
+        day = F.substring_index(self.updated, "T", 1).cast("date")
+        table.load(self.build(documents, tables, settings.site).withColumn(DAY, day), days)
         stored = table.read().drop(DAY)
         exported = stored.withColumnsRenamed(dict(self.export_keys))
         self.export(spark, settings).replace(exported, "json", **settings.json_options())

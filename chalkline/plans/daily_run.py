@@ -13,6 +13,7 @@ from chalkline.plans.daily_job import DailyJob
 from chalkline.plans.observation_status import STATUS_JOB
 from chalkline.plans.project_report import PROJECT_JOB
 from chalkline.settings import Settings
+from chalkline.sinks.daily_table import Interval
 from chalkline.storage import Storage
 from chalkline.workspace import one_off_settings
 
@@ -31,9 +32,12 @@ class JobRun:
 
 
 def run_daily_jobs(
-    spark: SparkSession, settings: Settings, jobs: Sequence[DailyJob] = DAILY_JOBS
+    spark: SparkSession,
+    settings: Settings,
+    jobs: Sequence[DailyJob] = DAILY_JOBS,
+    days: Interval | None = None,
 ) -> DataFrame:
-    """Run the jobs, and return one summary row per stored data set.
+    """Run the jobs, for some `days` or in full, and return one summary row per stored data set.
 
     Each job's start, end and outcome is logged and written to `<output_dir>/runs`. A job that
     fails leaves its last data set in place and doesn't hold up the others; once all have had
@@ -44,7 +48,7 @@ def run_daily_jobs(
         started, failure = datetime.now(UTC), None
         log.info("%s: started", job.dataset)
         try:
-            job.run(spark, settings)
+            job.run(spark, settings, days)
         except Exception as error:
             error.add_note(f"in the daily job {job.dataset}")
             failures.append(failure := error)

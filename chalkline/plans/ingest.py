@@ -1,19 +1,39 @@
 """Taking in JSON exports of the database and of the user search index."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions import arrays
-from chalkline.operators.shape import named
+from chalkline.operators.ordered import latest_per
+from chalkline.operators.shape import having, named
 from chalkline.operators.users import role_assignments
+from chalkline.settings import Settings
 from chalkline.sinks.published import Export
 from chalkline.sources.documents import document_reading
 from chalkline.sources.json_exports import read_json_lines, read_user_pages
-from chalkline.sources.schemas import table_schema
+from chalkline.sources.schemas import TABLES, table_key, table_schema
+from chalkline.sources.tables import NAMED_COLLECTIONS, Tables
 
 INTACT = "intact"
 QUARANTINE = "quarantine"
 
+USER_PAGES = "user_pages"
+COLLECTIONS = (
+    *(table for table in TABLES if table not in ("submission_messages", "named_records")),
+    *NAMED_COLLECTIONS,
+    USER_PAGES,
+)
+
+
+class ImportCounts(NamedTuple):
+    """How much of an export was taken in. The rest stays in its landing table."""
+
+    documents: int
+    without_id: int
+    damaged_lines: int
+
 
 def land(lines: DataFrame, landing_dir: str) -> tuple[DataFrame, DataFrame]:
     """Store parsed JSON lines as Parquet, and return `(documents, damaged_lines)`.
@@ -31,14 +51,38 @@ def land(lines: DataFrame, landing_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def import_documents(
-    spark: SparkSession, table: str, lines_dir: str, landing_dir: str
+    spark: SparkSession, collection: str, lines_dir: str, landing_dir: str
 ) -> tuple[DataFrame, DataFrame]:
     """`land` a collection as the database exports it, in the shape of the input table."""
-    reading = document_reading(table)
+    reading = document_reading(collection)
     lines = read_json_lines(spark, lines_dir, reading.source_type)
     return land(lines.withColumn("document", reading.convert(F.col("document"))), landing_dir)
 
 
+def import_collection(
+    spark: SparkSession, settings: Settings, collection: str, path: str, merge: bool = False
+) -> ImportCounts:
+    """Replace an input table by an export of one of the `COLLECTIONS`, or `merge` it in.
+
+    The three named collections share a table, so they are always merged.
+    """
+    table = "named_records" if collection in NAMED_COLLECTIONS else collection
+    if collection == USER_PAGES:
+        table, documents, damaged_lines = "user_roles", read_user_pages(spark, path), 0
+    else:
+        landing_dir = f"{settings.output_dir}/landing/{collection}"
+        documents, damaged = import_documents(spark, collection, path, landing_dir)
+        damaged_lines = damaged.count()
+    if collection in NAMED_COLLECTIONS:
+        documents, merge = documents.withColumn("collection", F.lit(collection)), True
+
+    stored = Tables(spark, settings.data_dir).imported(table)
+    write = stored.upsert if merge else stored.replace
+    write(_latest_versions(having(documents, *stored.key), table))
+    total, identified = documents.agg(F.count("*"), F.count(stored.key[-1])).first()
+    return ImportCounts(identified, total - identified, damaged_lines)
+
+
 def ingest_projects(spark: SparkSession, lines_dir: str, landing_dir: str) -> DataFrame:
     """`land` projects exported under the table's own field names, and list each one's size."""
     projects, _ = land(read_json_lines(spark, lines_dir, table_schema("projects")), landing_dir)
@@ -59,3 +103,12 @@ def ingest_user_pages(spark: SparkSession, pages_dir: str, role_names: DataFrame
     """One row per user hit, role and entity on the search result pages, with the role's title."""
     assignments = role_assignments(read_user_pages(spark, pages_dir), role_names)
     return assignments.select("user_id", "role_id", "role_code", "entity_id", "role_title")
+
+
+def _latest_versions(documents: DataFrame, table: str) -> DataFrame:
+    """One row per document, although a user may have any number of search hits."""
+    if table == "user_roles":
+        return documents
+    if "updated_at" in documents.columns:
+        return latest_per(documents, table_key(table), ["updated_at"])
+    return documents.dropDuplicates(table_key(table))

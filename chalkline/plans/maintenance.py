@@ -30,13 +30,7 @@ def load_status_days(table: DailyTable, submissions: DataFrame, days: Interval |
     With `days`, only that range is replaced, by those of the submissions that fall into it.
     """
     dated = having(submissions, "updated_at")
-    rows = dated.select("submission_id", "status", utc_day("updated_at").alias(DAY))
-    # So little is left of each input split that the rows are gathered into full-sized files.
-    rows = rows.hint("rebalance", DAY)
-    if days:
-        table.replace_days(rows, days)
-    else:
-        table.reload(rows)
+    table.load(dated.select("submission_id", "status", utc_day("updated_at").alias(DAY)), days)
 
 
 class CurrentProjects:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chalkline.functions.documents import app_name, methods_marked_not_applicable, solution_type
 from chalkline.functions.text import flag_text
 from chalkline.functions.times import iso_seconds
-from chalkline.operators.shape import named, union_aligned
+from chalkline.operators.shape import conform, named, union_aligned
 from chalkline.operators.telemetry import PLACE_KEYS, member_columns, telemetry_objects
 from chalkline.operators.users import PROFILE_PLACES, profile_columns
 from chalkline.plans.daily_job import DailyJob
@@ -70,7 +70,8 @@ def _creators_by_app(lookups: Lookups, site: Site) -> DataFrame:
         described = profile_columns({"channel": "root_org_id", **fields})
         return lookups.profiles.select("user_id", F.lit(app).alias("app_name"), *described)
 
-    indexed = telemetry_objects(lookups.entities).select("entity_id", *member_columns(PLACE_KEYS))
+    keys = {**PLACE_KEYS, **{key: key for key in site.extra_place_keys}}
+    indexed = telemetry_objects(lookups.entities).select("entity_id", *member_columns(keys))
     posted = lookups.postings.join(indexed, "entity_id").drop("entity_id").distinct()
     return union_aligned(
         users_of(site.survey_app).join(posted, "user_id", "left"),
@@ -83,14 +84,15 @@ def _creators_by_app(lookups: Lookups, site: Site) -> DataFrame:
     )
 
 
-def _build(tables: Tables, site: Site) -> DataFrame:
-    return status_rows(tables.observations(), Lookups(tables, OBSERVATION), site)
+def _build(submissions: DataFrame, tables: Tables, site: Site) -> DataFrame:
+    columns = ", ".join([COLUMNS, *(f"`{key}` string" for key in site.extra_place_keys)])
+    return conform(status_rows(submissions, Lookups(tables, OBSERVATION), site), columns)
 
 
 STATUS_JOB = DailyJob(
     dataset="observation_status",
+    source="observation_submissions",
     build=_build,
-    columns=COLUMNS,
     document="submission_id",
     user="user_id",
     updated="completed_date",

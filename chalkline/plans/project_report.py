@@ -7,7 +7,7 @@ from chalkline.functions.documents import is_completed, project_created_type
 from chalkline.functions.files import link
 from chalkline.functions.text import flag_text, null_if_blank
 from chalkline.functions.times import iso_seconds
-from chalkline.operators.shape import named
+from chalkline.operators.shape import conform, named
 from chalkline.operators.users import PROFILE_PLACES, with_profile
 from chalkline.plans.daily_job import DailyJob
 from chalkline.settings import Site
@@ -110,14 +110,14 @@ def _task_columns(site: Site) -> list[Column]:
     )
 
 
-def _build(tables: Tables, site: Site) -> DataFrame:
-    return project_rows(tables.read("projects"), tables.read("user_profiles"), site)
+def _build(projects: DataFrame, tables: Tables, site: Site) -> DataFrame:
+    return conform(project_rows(projects, tables.read("user_profiles"), site), COLUMNS)
 
 
 PROJECT_JOB = DailyJob(
     dataset="projects",
+    source="projects",
     build=_build,
-    columns=COLUMNS,
     document="project_id",
     user="created_by",
     updated="project_updated_date",

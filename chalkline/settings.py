@@ -1,7 +1,7 @@
 """What an installation can set, and the TOML file that holds it."""
 
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 TRANSPORTS = ("files", "kafka")
@@ -17,6 +17,7 @@ class Site:
     integrated_app: str = "integratedapp"
     geotag_radius_m: float = 200.0
     legacy_evidence_total: bool = False
+    extra_place_keys: Sequence[str] = ()
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """A stored data set whose rows are loaded and removed by the day."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 from typing import Any, NamedTuple
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chalkline.functions.times import start_of
 from chalkline.sinks.published import Manifest, PublishedFolder
 
 DAY = "updated_day"
@@ -31,14 +32,26 @@ class Interval(NamedTuple):
         first, last = (F.lit(end.isoformat()).cast("date") for end in self)
         return F.col(day).between(first, last)
 
+    def holds_instant(self, instant: str) -> Column:
+        end = start_of(self.last + timedelta(days=1))
+        return (F.col(instant) >= start_of(self.first)) & (F.col(instant) < end)
+
 
 class DailyTable(PublishedFolder):
     """Rows with an `updated_day`, in a folder per month and sorted by day within each file.
 
     Removing days and loading their successors is a single publication, so neither can happen
-    without the other. Rows are written by the tasks that hold them, without a shuffle.
+    without the other. Rows are gathered by month into full-sized files; Spark splits a large
+    month between tasks.
     """
 
+    def load(self, rows: DataFrame, days: Interval | None = None) -> None:
+        """Replace the given days, or else everything."""
+        if days:
+            self.replace_days(rows, days)
+        else:
+            self.reload(rows)
+
     def reload(self, rows: DataFrame) -> Interval | None:
         """Swap all that is stored, if anything, for `rows`. Returns the interval removed."""
         base = self.manifest()
@@ -86,7 +99,8 @@ class DailyTable(PublishedFolder):
 
     def _write(self, base: Manifest, rows: DataFrame, removed: Interval | None) -> dict[str, Any]:
         load = {**self._new_load(base), "removed": removed.label() if removed else None}
-        arranged = rows.withColumn(_MONTH, F.trunc(DAY, "month")).sortWithinPartitions(_MONTH, DAY)
+        by_month = rows.withColumn(_MONTH, F.trunc(DAY, "month")).hint("rebalance", _MONTH)
+        arranged = by_month.sortWithinPartitions(_MONTH, DAY)
         arranged.write.partitionBy(_MONTH).parquet(self._load_path(load))
         return load
 

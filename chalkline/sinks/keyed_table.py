@@ -1,8 +1,6 @@
 """A stored table that takes upserts and deletes without being rewritten each time."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +17,22 @@ class KeyedTable(PublishedFolder):
     """For each key, the rows of the newest load that mentions it. A key may have several rows.
 
     An upsert writes only its own rows. Once there are more than `max_loads` loads they are merged
-    into one, which keeps reads short.
+    into one, which keeps reads short. A `clustered` table is written in the order of its key and
+    with Bloom filters, so that looking up a few keys reads only a few row groups.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_loads: int = 200):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        max_loads: int = 200,
+        clustered: bool = False,
+    ):
         super().__init__(spark, path)
         self.key = list(key)
         self.max_loads = max_loads
+        self.clustered = clustered
 
     def replace(self, rows: DataFrame) -> None:
         base = self.manifest()
@@ -35,20 +42,22 @@ class KeyedTable(PublishedFolder):
         """Swap the stored rows of every key in `rows` or `deleted_keys` for those in `rows`."""
         base = self.manifest()
         load = self._write(base, rows, deleted_keys)
-        if base["loads"] and self._read_loads(base, [load]).isEmpty():
+        if base["loads"] and self._read_loads([load], rows.schema).isEmpty():
             return
         self._publish(base, [*base["loads"], load], schema=rows.schema.jsonValue())
         if len(base["loads"]) >= self.max_loads:
             self.replace(self.read())
 
-    def read(self) -> DataFrame:
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The current rows, in full or cut down to a `schema` that includes the key."""
         manifest = self._published_manifest()
-        rows = self._read_loads(manifest, manifest["loads"])
+        schema = schema or StructType.fromJson(manifest["schema"])
+        rows = self._read_loads(manifest["loads"], schema)
         if later_loads := manifest["loads"][1:]:
-            changes = self._read_loads(manifest, later_loads)
+            changes = self._read_loads(later_loads, schema)
             newest = changes.groupBy(*self.key).agg(F.max(_LOAD).alias("newest_load"))
-            same_key = reduce(operator.and_, (rows[k].eqNullSafe(newest[k]) for k in self.key))
-            rows = rows.join(newest, same_key & (rows[_LOAD] < newest["newest_load"]), "left_anti")
+            same_key = [rows[name].eqNullSafe(newest[name]) for name in self.key]
+            rows = rows.join(newest, [*same_key, rows[_LOAD] < newest["newest_load"]], "left_anti")
         return rows.where(F.col(_DELETED).isNull()).drop(_LOAD, _DELETED)
 
     def _write(
@@ -57,10 +66,15 @@ class KeyedTable(PublishedFolder):
         if deleted_keys is not None:
             deletions = deleted_keys.select(*self.key, F.lit(True).alias(_DELETED))
             rows = rows.unionByName(deletions, allowMissingColumns=True)
+        options = {}
+        if self.clustered:
+            rows = rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
+            options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in self.key}
         load = self._new_load(base)
-        rows.withColumn(_LOAD, F.lit(load["number"])).write.parquet(self._load_path(load))
+        numbered = rows.withColumn(_LOAD, F.lit(load["number"]))
+        numbered.write.options(**options).parquet(self._load_path(load))
         return load
 
-    def _read_loads(self, manifest: Manifest, loads: Sequence[dict[str, Any]]) -> DataFrame:
-        schema = StructType.fromJson(manifest["schema"]).add(_LOAD, "integer").add(_DELETED, "boolean")
-        return self.spark.read.schema(schema).parquet(*map(self._load_path, loads))
+    def _read_loads(self, loads: Sequence[dict[str, Any]], schema: StructType) -> DataFrame:
+        stored = StructType(list(schema)).add(_LOAD, "integer").add(_DELETED, "boolean")
+        return self.spark.read.schema(stored).parquet(*map(self._load_path, loads))

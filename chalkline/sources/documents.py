@@ -24,6 +24,7 @@ from pyspark.sql.types import (
 from chalkline.functions.arrays import bind
 from chalkline.operators.answers import MATRIX
 from chalkline.sources.schemas import table_schema
+from chalkline.sources.tables import NAMED_COLLECTIONS
 
 # The source keys that aren't simply a field's name in camelCase, by parent and field.
 SOURCE_KEYS = {
@@ -35,7 +36,10 @@ SOURCE_KEYS = {
     "entities.entity_id": "_id",
     "entities.telemetry_entities": "telemetry_entities",
     "related_entities.entity_id": "_id",
-    "named_records.record_id": "_id",
+    "observations.record_id": "_id",
+    "surveys.record_id": "_id",
+    "roles.record_id": "_id",
+    "roles.name": "title",
     "solutions.solution_id": "_id",
     "solutions.solution_kind": "type",
     "questions.question_id": "_id",
@@ -63,8 +67,10 @@ class Reading(NamedTuple):
     convert: Callable[[Column], Column]
 
 
-def document_reading(table: str) -> Reading:
-    return _struct(table, table_schema(table))
+def document_reading(collection: str) -> Reading:
+    """How to read the documents of a table, or of one of the named collections."""
+    table = "named_records" if collection in NAMED_COLLECTIONS else collection
+    return _struct(collection, table_schema(table))
 
 
 def source_key(parent: str, field: str) -> str:

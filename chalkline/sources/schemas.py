@@ -99,6 +99,12 @@ def table_schema(table: str, nested: Mapping[str, Iterable[str]] | None = None)
     return _keep(declared, whole + parts)
 
 
+def table_key(table: str) -> list[str]:
+    """The columns that identify a document: the first, and for a name also its collection."""
+    first = _declared(table).names[0]
+    return ["collection", first] if table == "named_records" else [first]
+
+
 @cache
 def _declared(table: str) -> StructType:
     return StructType.fromDDL(TABLES[table])

@@ -6,12 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.sources.schemas import table_schema
+from chalkline.sinks.keyed_table import KeyedTable
+from chalkline.sources.schemas import table_key, table_schema
 from chalkline.storage import Storage
 
 OBSERVATION = "observation"
 SURVEY = "survey"
 TOPICS = (OBSERVATION, SURVEY)
+NAMED_COLLECTIONS = ("observations", "surveys", "roles")
 
 
 @dataclass(frozen=True)
@@ -29,11 +31,20 @@ class Tables:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def imported(self, table: str) -> KeyedTable:
+        """Where imports keep a table. Once it exists, it is read instead of the plain Parquet."""
+        return KeyedTable(self.spark, f"{self.folder}/{table}", table_key(table), clustered=True)
+
     def size_in_bytes(self, table: str) -> int:
-        return Storage(self.spark, self.folder).size_in_bytes(self.path(table))
+        imported = self.imported(table)
+        path = imported.path if imported.exists() else self.path(table)
+        return Storage(self.spark, path).size_in_bytes(path)
 
     def read(self, table: str, **nested: Iterable[str]) -> DataFrame:
-        return self.spark.read.schema(table_schema(table, nested)).parquet(self.path(table))
+        schema, imported = table_schema(table, nested), self.imported(table)
+        if imported.exists():
+            return imported.read(schema)
+        return self.spark.read.schema(schema).parquet(self.path(table))
 
     def submissions(self, topic: str, **nested: Iterable[str]) -> DataFrame:
         return self.read(f"{topic}_submissions", **nested)

@@ -1,5 +1,9 @@
 """Small-file operations on whatever file system a path names."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +11,7 @@ class Storage:
     """The Hadoop file system that holds `root`, reached through the session's JVM."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -22,6 +26,16 @@ class Storage:
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Makes a new folder in `parent`, and removes that folder alone when the block ends."""
+        own = f"{parent.rstrip('/')}/chalkline-{uuid.uuid4().hex}"
+        self.make_folder(own)
+        try:
+            yield own
+        finally:
+            self._files.delete(self._path(own), True)
+
     def names_in(self, folder: str) -> list[str]:
         statuses = self._files.listStatus(self._path(folder))
         return sorted(status.getPath().getName() for status in statuses)

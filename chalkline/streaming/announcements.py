@@ -49,7 +49,8 @@ def deliveries(messages: DataFrame, documents: DataFrame) -> DataFrame:
         .agg(F.collect_list("message_id").alias("message_ids"))
     )
     delivered = bundles.join(documents, "submission_id")
-    return delivered.repartition(_task_count(messages), "submission_id", "stretch").drop("stretch")
+    dealt_out = delivered.repartition(_task_count(messages), "submission_id", "stretch")
+    return dealt_out.select(*documents.columns, "message_ids")
 
 
 def _task_count(messages: DataFrame) -> int:

@@ -6,15 +6,19 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.settings import Settings
+from chalkline.storage import Storage
 
 Result = TypeVar("Result")
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder in `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -30,7 +34,23 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_dir(spark).rstrip('/')}/chalkline-{uuid.uuid4().hex}"
+    parent = _scratch_folder.get() or shared_dir(spark)
+    return f"{parent.rstrip('/')}/chalkline-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Removes the working tables of the queries run in this block, when the block ends.
+
+    Their results read from those tables, so they have to be saved or collected before then.
+    """
+    shared = shared_dir(spark)
+    with Storage(spark, shared).temporary_folder(shared) as folder:
+        before = _scratch_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(before)
 
 
 def one_off_settings(spark: SparkSession, data_dir: str) -> Settings:

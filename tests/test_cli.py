@@ -1,4 +1,5 @@
 import json
+import uuid
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from chalkline.sinks.published import Export
 from chalkline.sources.tables import Tables
 from chalkline.streaming.traffic import FirstAnnouncements
 from chalkline.streaming.workers import SurveyEvidence
+from chalkline.workspace import shared_dir
 
 
 @pytest.fixture
@@ -64,6 +66,57 @@ def test_import_creates_a_table(spark, run, tmp_path, capsys):
     assert tuple(Tables(spark, f"{tmp_path}/data").read("programs").first()) == ("p", "P", None, None)
 
 
+@pytest.fixture
+def take_in(spark, run, tmp_path):
+    def import_lines(collection, documents, *options):
+        path = tmp_path / f"{uuid.uuid4().hex}.json"
+        path.write_text("\n".join(map(json.dumps, documents)))
+        run("import", collection, str(path), *options, data_dir=tmp_path / "data")
+        return Tables(spark, f"{tmp_path}/data")
+
+    return import_lines
+
+
+def test_imports_replace_a_table_or_merge_into_it(take_in, run, tmp_path, capsys):
+    def survey(id_, user, day=1):
+        return {"_id": id_, "createdBy": user, "updatedAt": {"$date": f"2024-05-0{day}T00:00:00Z"}}
+
+    def creators(tables):
+        return dict(tables.surveys(answers=["qid"]).select("submission_id", "created_by").collect())
+
+    take_in("survey_submissions", [survey("gone", "u")])
+    replaced = take_in("survey_submissions", [survey("a", "u"), survey("b", "u"), survey(None, "u")])
+    assert creators(replaced) == {"a": "u", "b": "u"}
+    assert "2 documents imported, 1 lines set aside" in capsys.readouterr().out
+
+    changes = [survey("b", "latest", 3), survey("b", "earlier", 2), survey("c", "u")]
+    merged = take_in("survey_submissions", changes, "--merge")
+    assert creators(merged) == {"a": "u", "b": "latest", "c": "u"} and merged.surveys().count() == 3
+
+    capsys.readouterr()
+    run("superseded", f"{tmp_path}/data/survey_submissions")
+    (first_load,) = capsys.readouterr().out.splitlines()
+    assert "/loads/000001-" in first_load
+
+
+def test_names_and_search_pages_reach_their_tables(take_in):
+    hit = {"_source": {"data": {"userId": "u", "roles": [{"roleId": "x", "entities": ["e"]}]}}}
+    take_in("roles", [{"_id": "x", "title": "Mentor"}])
+    take_in("surveys", [{"_id": "x", "name": "Reading"}])
+    tables = take_in("user_pages", [{"hits": {"hits": [hit, hit]}}])
+    assert [tables.names(kind).first().name for kind in ("roles", "surveys")] == ["Mentor", "Reading"]
+    assert [row.roles[0].entities for row in tables.read("user_roles").collect()] == [["e"], ["e"]]
+
+
+def test_a_query_removes_its_working_tables_and_nothing_else(spark, run, tmp_path):
+    shared = Path(shared_dir(spark).removeprefix("file:"))
+    (shared / "of another job").mkdir(parents=True)
+    before = set(shared.iterdir())
+    run("query", "late_message_report")
+    assert set(shared.iterdir()) == before
+    assert Export(spark, f"{tmp_path}/out/results/late_message_report").read().count() > 0
+
+
 @pytest.mark.parametrize("mistake", ["[site]\nparent_chanel = 'X'", "[stream]\nsink = 'kafka'", "[stream]\nsource = 'ftp'"])
 def test_mistakes_in_the_settings_are_reported(run, mistake):
     with pytest.raises(SystemExit):

@@ -45,8 +45,36 @@ def test_a_second_run_replaces_the_data_set_and_the_export(spark, make_tables, t
     assert expected.items() <= exported.items() and "designation" not in exported
 
 
+def test_correcting_some_days_leaves_the_others_as_they_were(spark, make_tables, tmp_path):
+    times = {"before": "2024-05-01T23:59:59.999999", "first": "2024-05-02", "last": "2024-05-03T23:59:59", "after": "2024-05-04"}
+    for status, days in (("old", None), ("new", Interval(date(2024, 5, 2), date(2024, 5, 3)))):
+        projects = [project(name, time, status=status) for name, time in times.items()]
+        settings = Settings(make_tables(projects=projects, user_profiles=[OWNER]), f"{tmp_path}/out")
+        PROJECT_JOB.run(spark, settings, days)
+
+    exported = PROJECT_JOB.export(spark, settings).read().select("project_id", "status_of_project")
+    assert dict(exported.collect()) == {"before": "old", "first": "new", "last": "new", "after": "old"}
+
+
+def test_further_telemetry_keys_become_status_columns(spark, make_tables, tmp_path):
+    telemetry = [{"state_name": "North", "zone_name": zone} for zone in ("East", "West")]
+    tables = make_tables(
+        observation_submissions=[{"submission_id": "s", "created_by": "u", "solution_id": "f", "program_id": "p"}],
+        solutions=[{"solution_id": "f", "solution_kind": "observation"}],
+        programs=[{"program_id": "p"}],
+        user_profiles=[OWNER],
+        user_roles=[{"user_id": "u", "roles": [{"role_id": "r", "entities": ["e"]}]}],
+        named_records=[{"record_id": "r", "collection": "roles"}],
+        entities=[{"entity_id": "e", "telemetry_entities": json.dumps(telemetry)}],
+    )
+    site = Site(extra_place_keys=["zone_name", "hub_name"])
+    stored = STATUS_JOB.run(spark, Settings(tables, f"{tmp_path}/out", site=site))
+    places = sorted(map(tuple, stored.select("state_name", "zone_name", "hub_name").collect()))
+    assert places == [("North", "East", None), ("North", "West", None)]
+
+
 def test_a_failing_job_is_recorded_and_does_not_stop_the_next(spark, hostile_dir, tmp_path):
-    def fail(_tables, _site):
+    def fail(_documents, _tables, _site):
         raise OSError("projects are unreadable")
 
     settings = Settings(hostile_dir, str(tmp_path))
