@@ -125,10 +125,15 @@ def field_audit_sample(
     tables = Tables(spark, data_dir)
     districts = having(place_ids(tables.entity_links(), "district"), "district_id")
     finished = tables.observations().where(is_finished()).select("submission_id", "entity_id")
-    population = finished.join(districts, "entity_id")
-    lots = population.withColumn("lot", F.xxhash64(F.lit(seed), "submission_id"))
-    drawn = top_per(lots, ["district_id"], ["lot", "submission_id"], per_district, "draw_no")
-    sizes = population.groupBy("district_id").agg(F.count("*").alias("population"))
+    lots = finished.withColumn("lot", F.xxhash64(F.lit(seed), "submission_id"))
+
+    def draw(rows: DataFrame, group: str) -> DataFrame:
+        return top_per(rows, [group], ["lot", "submission_id"], per_district, "draw_no")
+
+    # A district's winners are among those of its entities, so no entity brings more to the join.
+    drawn = draw(draw(lots, "entity_id").join(districts, "entity_id"), "district_id")
+    per_entity = finished.groupBy("entity_id").count().join(districts, "entity_id")
+    sizes = per_entity.groupBy("district_id").agg(F.sum("count").alias("population"))
     weight = F.col("population") / F.least("population", F.lit(per_district))
     return drawn.join(sizes, "district_id").select(
         "submission_id", "district_id", "population", weight.alias("weight")

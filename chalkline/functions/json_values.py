@@ -69,6 +69,12 @@ def plain_form(text: ColumnOrName) -> Column:
     return F.coalesce(string_content(text), as_written)
 
 
+def plain_number(text: ColumnOrName) -> Column:
+    """The value of a plain decimal, whether it is written as a number or as a string."""
+    digits = F.regexp_extract(plain_form(text), r"\A-?[0-9]{1,15}(?:\.[0-9]+)?\z", 0)
+    return digits.try_cast("double")
+
+
 def string_token(content: ColumnOrName) -> Column:
     """A token compares like the JSON value it stands for: a leading quote tells "1" from 1."""
     return F.concat(F.lit('"'), content)

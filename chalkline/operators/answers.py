@@ -14,6 +14,7 @@ from chalkline.functions import arrays
 
 # The response types that hold an answer of their own.
 SIMPLE_TYPES = ("text", "radio", "multiselect", "slider", "number", "date")
+NUMERIC_TYPES = ("number", "slider")
 MATRIX = "matrix"
 
 # Counted from 1. The last two are 0 outside a matrix.

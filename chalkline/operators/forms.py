@@ -66,6 +66,21 @@ def form_layouts(solutions: DataFrame) -> DataFrame:
     )
 
 
+def listed_questions(solutions: DataFrame, questions: DataFrame) -> DataFrame:
+    """Each known `question_id` that a solution lists, with a `place` that sorts in form order."""
+    listed = (
+        form_layouts(solutions)
+        .selectExpr("*", "posexplode(map_values(question_order)) AS (method_no, by_section)")
+        .selectExpr("*", "explode(by_section) AS (code, tokens)")
+        .selectExpr("*", "posexplode(tokens) AS (question_no, token)")
+        .withColumn("section_no", arrays.position("section_codes", F.col("code")))
+    )
+    is_untitled = F.isnull("section_no").alias("is_untitled")
+    place = F.struct("method_no", is_untitled, "section_no", "code", "question_no").alias("place")
+    tokens = questions.select("question_id", json_values.string_token("external_id").alias("token"))
+    return listed.join(tokens, "token").select("solution_id", "question_id", place)
+
+
 def with_question(leaves: DataFrame, questions: DataFrame, prefix: str = "") -> DataFrame:
     described = questions.selectExpr(
         f"question_id AS {prefix}question_id",

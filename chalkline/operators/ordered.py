@@ -14,6 +14,9 @@ from chalkline.functions import ColumnOrName
 from chalkline.operators.shape import named, union_aligned
 from chalkline.workspace import materialize
 
+# A slice has at most 32,768 rows.
+_SLICE_BITS = 15
+
 
 class Running(NamedTuple):
     """A column, and an aggregate such as `F.sum` or `F.max` that can merge its own results."""
@@ -30,8 +33,9 @@ def with_running(
     The rows are cut into slices of consecutive rows. What all earlier slices add up to is worked
     out from one summary per slice, and put in front of each slice as an extra row.
     """
-    ranged = rows.repartitionByRange(*group, *order).withColumn("slice", F.spark_partition_id())
-    sliced = materialize(ranged)
+    # The ids rise with the sort order. Storing them fixes the slices for both readers and any retry.
+    slice_no = F.shiftright(F.monotonically_increasing_id(), _SLICE_BITS)
+    sliced = materialize(rows.orderBy(*group, *order).withColumn("slice", slice_no))
     earlier = (Window.unboundedPreceding, -1)
 
     slices = Window.partitionBy(*group)
@@ -57,6 +61,11 @@ def with_running(
     return scanned.where("is_carried_in IS NULL").drop("is_carried_in", "slice")
 
 
+def with_previous(rows: DataFrame, group: Sequence[str], column: str) -> DataFrame:
+    """Adds `<column>_before`: the value just before the row's own when the group is sorted by it."""
+    return with_running(rows, group, [column], Running(F.max, column)).drop(f"{column}_total")
+
+
 def value_statistics(
     counts: DataFrame, group: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from chalkline.functions import arrays, geo
 from chalkline.functions.text import blank_if_null, is_filled
-from chalkline.operators.shape import named
 
 PLACE_TYPES = ("state", "district", "block", "cluster", "school")
 

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions import arrays, json_values
+from chalkline.functions import json_values
 from chalkline.functions.documents import is_finished
 from chalkline.functions.text import blank_if_null, null_if_blank
 from chalkline.functions.times import iso_micros
 from chalkline.operators.answers import leaf_fields, leaves, map_leaves
-from chalkline.operators.forms import form_layouts, with_question
+from chalkline.operators.forms import listed_questions, with_question
 from chalkline.operators.shape import named
 from chalkline.operators.users import with_profile
 from chalkline.sinks.published import Export, output_path
@@ -59,16 +59,7 @@ def _sheet_layouts(submissions: DataFrame, solutions: DataFrame, questions: Data
     Questions that were answered although the form doesn't list them come last. Answers to unknown
     questions share a final column, so a sheet is never wider than the question bank.
     """
-    lists = form_layouts(solutions).selectExpr(
-        "*", "posexplode(map_values(question_order)) AS (method_no, by_section)"
-    )
-    listed = lists.selectExpr("*", "explode(by_section) AS (code, tokens)").selectExpr(
-        "*", "posexplode(tokens) AS (question_no, token)"
-    )
-    section_no = F.nvl(arrays.position("section_codes", F.col("code")), F.lit(2**31 - 1))
-    place = F.struct("method_no", section_no.alias("section_no"), "code", "question_no")
-    tokens = questions.select("question_id", json_values.string_token("external_id").alias("token"))
-    in_form = listed.join(tokens, "token").select("solution_id", "question_id", place.alias("place"))
+    in_form = listed_questions(solutions, questions)
     answered = leaves(submissions).select("solution_id", "question_id")
     candidates = with_question(in_form.unionByName(answered, allowMissingColumns=True), questions)
     heading = F.coalesce("question_external_id", "question_id").alias("heading")

@@ -1,12 +1,16 @@
 """Who takes part in programs, where, and for how long."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chalkline.functions.text import blank_if_null
-from chalkline.functions.times import utc_day, utc_month
+from chalkline.functions.documents import is_finished, is_live
+from chalkline.functions.text import blank_if_null, null_if_blank
+from chalkline.functions.times import start_of, utc_day, utc_month
 from chalkline.operators.activities import PROJECT, activities
-from chalkline.operators.shape import having, named, union_aligned
+from chalkline.operators.joins import join_summary
+from chalkline.operators.shape import having, named, once_per_project, union_aligned
 from chalkline.operators.users import with_profile
 from chalkline.sinks.published import publish_table
 from chalkline.sources.tables import TOPICS, Tables
@@ -25,19 +29,60 @@ def observation_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     kind = ["solution_id", "status"]
     submissions = tables.observations().withColumns({name: blank_if_null(name) for name in kind})
-    repeats = submissions.groupBy(*kind, "created_by", "entity_id").count()
-    places = {level: level for level in _PLACE_LEVELS}
-    placed = with_profile(repeats, tables.read("user_profiles"), "created_by", **places)
-    sets = [[*kind, *_PLACE_LEVELS[:depth]] for depth in range(len(_PLACE_LEVELS) + 1)]
-    totals = {
-        "submissions": F.sum("count"),
-        "users": F.count_distinct("created_by"),
-        "entities": F.count_distinct("entity_id"),
-    }
-    rolled_up = placed.groupingSets(sets, *kind, *_PLACE_LEVELS).agg(*named(totals))
-    finest = (F.when(F.isnotnull(level), level) for level in reversed(_PLACE_LEVELS))
-    level = F.coalesce(*finest, F.lit("all")).alias("level")
-    return rolled_up.select(*kind, level, *_PLACE_LEVELS, *totals)
+    per_user = submissions.groupBy(*kind, "created_by").count()
+    visited = submissions.select(*kind, "created_by", "entity_id").distinct()
+    placed = _with_places(union_aligned(per_user, visited), tables, "created_by")
+    # A user has one place, so counting their rows counts distinct users at every level.
+    return _rolled_up(
+        placed,
+        kind,
+        submissions=F.sum("count"),
+        users=F.count("count"),
+        entities=F.count_distinct("entity_id"),
+    )
+
+
+def project_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live projects by program and status for each block, district and state, and overall.
+
+    Places and schools are those in the owner's profile.
+    """
+    tables = Tables(spark, data_dir)
+    kind = ["program_id", "status"]
+    described = named({name: blank_if_null(name) for name in kind})
+    projects = once_per_project(tables.read("projects").where(is_live()), "user_id", *described)
+    placed = _with_places(projects.groupBy(*kind, "user_id").count(), tables, "user_id")
+    return _rolled_up(
+        placed,
+        kind,
+        projects=F.sum("count"),
+        users=F.count("*"),
+        schools=F.count_distinct(null_if_blank("school")),
+    )
+
+
+def stalled_submissions(
+    spark: SparkSession, data_dir: str, as_of: date = date(2025, 1, 1), idle_days: int = 30
+) -> DataFrame:
+    """Unfinished observations untouched for over `idle_days`, whose creators need a reminder.
+
+    A draft is left out if its creator has since finished the same form for the same entity.
+    """
+    observations = having(Tables(spark, data_dir).observations(), "created_by")
+    task = ["created_by", "solution_id", "entity_id"]
+    is_idle = F.col("updated_at") < start_of(as_of - timedelta(days=idle_days))
+    drafts = observations.where(~is_finished() & is_idle)
+    done = observations.where(is_finished()).groupBy(task).agg(F.max("completed_date").alias("done_at"))
+    open_drafts = join_summary(drafts, done, task, "left").where("done_at IS NULL OR done_at < updated_at")
+    today = F.lit(as_of.isoformat()).cast("date")
+    return open_drafts.select(
+        "submission_id",
+        F.col("created_by").alias("user_id"),
+        "solution_id",
+        "entity_id",
+        "status",
+        F.datediff(today, utc_day("updated_at")).alias("idle_days"),
+    )
 
 
 def program_participation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +189,20 @@ def rolling_entities(sketches: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
+def _with_places(rows: DataFrame, tables: Tables, user: str) -> DataFrame:
+    fields = {name: name for name in (*_PLACE_LEVELS, "school")}
+    return with_profile(rows, tables.read("user_profiles"), user, **fields)
+
+
+def _rolled_up(placed: DataFrame, kind: list[str], **totals: Column) -> DataFrame:
+    """The totals per `kind` and place at each `level`. Places below the level are null."""
+    sets = [[*kind, *_PLACE_LEVELS[:depth]] for depth in range(len(_PLACE_LEVELS) + 1)]
+    rolled_up = placed.groupingSets(sets, *kind, *_PLACE_LEVELS).agg(*named(totals))
+    finest = (F.when(F.isnotnull(level), level) for level in reversed(_PLACE_LEVELS))
+    level = F.coalesce(*finest, F.lit("all")).alias("level")
+    return rolled_up.select(*kind, level, *_PLACE_LEVELS, *totals)
+
+
 def _activities(tables: Tables) -> DataFrame:
     return activities(tables.all_submissions(), tables.read("projects"))
 

@@ -52,17 +52,19 @@ def project_status_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
     )
     status = F.col("status")
-    return _with_district(projects, tables).groupBy("program_id", "state", "district").agg(
-        F.count("*").alias("projects"),
-        *named({name: F.count_if(status == value) for name, value in STATUS_COLUMNS.items()}),
-        *named(
-            other_status=F.count_if(~status.isin(*STATUS_COLUMNS.values())),
-            owners=F.count_distinct("user_id"),
-            from_library=F.count_if("from_library"),
-            with_evidence=F.count_if("with_evidence"),
-            completion_rate=F.count_if(is_completed()) / F.count("*"),
-        ),
+    by_status = {
+        "projects": F.count("*"),
+        **{name: F.count_if(status == value) for name, value in STATUS_COLUMNS.items()},
+        "other_status": F.count_if(~status.isin(*STATUS_COLUMNS.values())),
+    }
+    by_trait = {name: F.count_if(name) for name in ("from_library", "with_evidence")}
+    per_owner = projects.groupBy("program_id", "user_id").agg(*named(by_status | by_trait))
+    per_district = _with_district(per_owner, tables).groupBy("program_id", "state", "district")
+    totals = per_district.agg(
+        *named({name: F.sum(name) for name in by_status}, owners=F.count("*")),
+        *named({name: F.sum(name) for name in by_trait}),
     )
+    return totals.withColumn("completion_rate", F.col("completed") / F.col("projects"))
 
 
 def top_improvement_areas(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
@@ -70,11 +72,12 @@ def top_improvement_areas(spark: SparkSession, data_dir: str, limit: int = 3) ->
     tables = Tables(spark, data_dir)
     areas = F.array_distinct(F.transform("categories.name", folded))
     projects = once_per_project(_live_projects(tables), "user_id", "status", areas.alias("areas"))
-    by_area = _with_district(projects, tables).withColumn("area", F.explode("areas"))
+    by_area = projects.withColumn("area", F.explode("areas")).where(is_filled("area"))
+    counts = {"projects": F.count("*"), "completed": F.count_if(is_completed())}
+    per_owner = _with_district(by_area.groupBy("user_id", "area").agg(*named(counts)), tables)
     district = ["state", "district"]
-    counted = by_area.where(is_filled("area")).groupBy(*district, "area").agg(
-        *named(projects=F.count("*"), completed=F.count_if(is_completed()))
-    )
+    totals = named({name: F.sum(name) for name in counts})
+    counted = per_owner.groupBy(*district, "area").agg(*totals)
     ranked = top_per(counted, district, [F.desc("projects"), "area"], limit, "area_rank")
     return ranked.select(*district, "area_rank", "area", "projects", "completed")
 

@@ -1,12 +1,12 @@
 """What finished submissions answered, question by question."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions import arrays, files, json_values
 from chalkline.functions.documents import is_finished
 from chalkline.functions.text import blank_if_null, folded, is_filled
-from chalkline.operators.answers import leaf_fields, leaves
+from chalkline.operators.answers import NUMERIC_TYPES, leaf_fields, leaves
 from chalkline.operators.choices import picked_tokens, question_options
 from chalkline.operators.forms import with_question
 from chalkline.operators.joins import join_summary
@@ -16,8 +16,6 @@ from chalkline.operators.shape import having, named
 from chalkline.settings import Site
 from chalkline.sources.tables import Tables
 
-_PLAIN_NUMBER = r"\A-?[0-9]{1,15}(?:\.[0-9]+)?\z"
-
 
 def question_option_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each option of each choice question was picked, unpicked options included.
@@ -52,9 +50,8 @@ def question_option_distribution(spark: SparkSession, data_dir: str) -> DataFram
 def numeric_answer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact statistics of the answers to number and slider questions, and how many aren't numbers."""
     answers = _finished_answers(Tables(spark, data_dir), "value")
-    numeric = answers.where(F.col("response_type").isin("number", "slider") & is_filled("question_id"))
-    number = F.regexp_extract(json_values.plain_form("value"), _PLAIN_NUMBER, 0).try_cast("double")
-    counts = numeric.groupBy("question_id", number.alias("value")).count()
+    numeric = answers.where(F.col("response_type").isin(*NUMERIC_TYPES) & is_filled("question_id"))
+    counts = numeric.groupBy("question_id", json_values.plain_number("value").alias("value")).count()
     return value_statistics(counts, ["question_id"], {"median": 0.5}).selectExpr(
         "question_id",
         "values AS numeric_count",

@@ -2,21 +2,22 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions import arrays, times
 from chalkline.functions.documents import is_finished
 from chalkline.functions.numbers import is_finite
-from chalkline.functions.text import blank_if_null
+from chalkline.functions.text import blank_if_null, is_filled
 from chalkline.operators.joins import join_summary
-from chalkline.operators.ordered import Running, latest_per, with_running
+from chalkline.operators.ordered import Running, latest_per, with_previous, with_running
 from chalkline.operators.places import place_ids, schools
 from chalkline.operators.rubric import domain_scores
 from chalkline.operators.scores import VISIT_ORDER, scored_visits
 from chalkline.operators.shape import having, named
 from chalkline.operators.users import with_profile
 from chalkline.sources.tables import Tables
+from chalkline.workspace import materialize
 
 _SUBJECT = ["entity_id", "solution_id"]
 
@@ -36,6 +37,22 @@ def criteria_level_distribution(spark: SparkSession, data_dir: str) -> DataFrame
     return counted.withColumn("share", F.col("entities") / everyone)
 
 
+def criteria_level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often entities move from each level of a criterion to each other by their next rating."""
+    observations = Tables(spark, data_dir).observations(criteria=["criteria_id", "score"])
+    results = having(observations, *_SUBJECT, "completed_date").select(
+        *_SUBJECT, *VISIT_ORDER, F.inline(arrays.last_per_key("criteria", "criteria_id"))
+    )
+    history = [*_SUBJECT, "criteria_id"]
+    ratings = results.where(is_filled("score")).select(*history, F.struct(*VISIT_ORDER, "score").alias("rating"))
+    steps = having(with_previous(ratings, history, "rating"), "rating_before")
+    levels = named(from_level="rating_before.score", to_level="rating.score")
+    days = _days_between("rating_before.completed_date", "rating.completed_date")
+    return steps.groupBy("solution_id", "criteria_id", *levels).agg(
+        *named(transitions=F.count("*"), mean_days=F.avg(days))
+    )
+
+
 def district_domain_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district's mean score per domain and quarter, and its change from the quarter before."""
     tables = Tables(spark, data_dir)
@@ -56,8 +73,7 @@ def entity_score_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """First against latest score of each entity that was observed repeatedly with one solution."""
     visits = scored_visits(Tables(spark, data_dir).observations(), *_SUBJECT)
     visits = visits.select(*_SUBJECT, F.struct(*VISIT_ORDER, "score").alias("visit"))
-    # The greatest of the visits before one is the visit just before it.
-    in_order = with_running(visits, _SUBJECT, ["visit"], Running(F.max, "visit"))
+    in_order = with_previous(visits, _SUBJECT, "visit")
     histories = in_order.groupBy(_SUBJECT).agg(
         *named(
             submissions=F.count("*"),
@@ -66,7 +82,7 @@ def entity_score_change(spark: SparkSession, data_dir: str) -> DataFrame:
             rises=F.count_if(F.col("visit.score") > F.col("visit_before.score")),
         )
     )
-    days = F.datediff(times.utc_day("latest.completed_date"), times.utc_day("first.completed_date"))
+    days = _days_between("first.completed_date", "latest.completed_date")
     return histories.where("submissions > 1").select(
         *_SUBJECT,
         "submissions",
@@ -103,6 +119,19 @@ def school_rank_in_district(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def school_report_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each school's score in each domain at its last visit, beside the mean of its district."""
+    tables = Tables(spark, data_dir)
+    observations = tables.observations(themes=["external_id", "score_achieved"])
+    visits = having(observations, *_SUBJECT, "completed_date").select(*_SUBJECT, *VISIT_ORDER, "themes")
+    latest = latest_per(visits, _SUBJECT, VISIT_ORDER).drop("completed_date")
+    placed = latest.join(_districts(schools(tables.entity_links())), "entity_id")
+    scores = materialize(domain_scores(placed).where(is_finite("score")))
+    league = ["solution_id", "district_id", "domain_external_id"]
+    means = scores.groupBy(league).agg(*named(peers=F.count("*"), district_mean=F.avg("score")))
+    return join_summary(scores, means, league).withColumn("gap", F.expr("score - district_mean"))
+
+
 def school_observation_coverage(
     spark: SparkSession,
     data_dir: str,
@@ -144,3 +173,7 @@ def score_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _districts(entities: DataFrame) -> DataFrame:
     return having(place_ids(entities, "district"), "district_id")
+
+
+def _days_between(start: str, end: str) -> Column:
+    return F.datediff(times.utc_day(end), times.utc_day(start))
