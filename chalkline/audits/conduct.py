@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions import files, geo
+from chalkline.functions import arrays, files, geo
 from chalkline.functions.documents import is_finished
 from chalkline.functions.text import is_filled
 from chalkline.operators.answers import leaf_fields, map_leaves
@@ -53,10 +53,8 @@ def observer_jurisdiction_check(spark: SparkSession, data_dir: str) -> DataFrame
     visits = finished.selectExpr("submission_id", "created_by AS user_id", "entity_id")
     posted = postings(tables.read("user_roles"), tables.names("roles"))
     posts = posted.selectExpr("user_id", "entity_id AS place_id", "true AS is_posted").distinct()
-    enclosing = tables.read("entities").selectExpr(
-        "entity_id",
-        "explode(array_append(coalesce(related_entities.entity_id, array()), entity_id)) AS place_id",
-    )
+    chain = arrays.concat_lists(F.array(F.array("entity_id"), "related_entities.entity_id"))
+    enclosing = tables.entity_links().select("entity_id", F.explode(chain).alias("place_id"))
     # An entity has few places above it, whereas an observer can have any number of postings.
     outside = (
         visits.select(pair)
@@ -84,16 +82,25 @@ def duplicate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     owners = ("created_by", "solution_id", "entity_id")
     submissions = Tables(spark, data_dir).observations(answers=leaf_fields("qid", "value"))
-    described = having(submissions, "completed_date", *owners).withColumn("given", map_leaves(content))
+    described = (
+        having(submissions, "completed_date", *owners)
+        .withColumn("given", map_leaves(content))
+    )
     digest = F.unhex(F.sha2(F.to_json(F.struct(*owners, "given")), 256))
     digests = materialize(
         described.select(*VISIT_ORDER, F.when(F.array_size("given") > 0, digest).alias("digest"))
     )
     groups = digests.groupBy("digest").agg(
-        *named(original_id=F.min_by("submission_id", F.struct(*VISIT_ORDER)), group_size=F.count("*"))
+        *named(
+            original_id=F.min_by("submission_id", F.struct(*VISIT_ORDER)),
+            group_size=F.count("*"),
+        )
     )
     copies = join_summary(digests, groups.where("group_size > 1"), "digest")
-    return copies.where("submission_id != original_id").select("submission_id", "original_id", "group_size")
+    return (
+        copies.where("submission_id != original_id")
+        .select("submission_id", "original_id", "group_size")
+    )
 
 
 def reused_evidence_files(spark: SparkSession, data_dir: str) -> DataFrame:

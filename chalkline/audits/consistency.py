@@ -12,14 +12,17 @@ from chalkline.sources.tables import Tables
 
 
 def points_total_audit(spark: SparkSession, data_dir: str, tolerance: float = 0.001) -> DataFrame:
-    """Finished, points-scored submissions whose totals are missing or differ from their answers'."""
+    """Finished, points-scored submissions whose stored totals are missing or don't add up."""
 
     def summed(field: str) -> Column:
         return arrays.total("answers", lambda entry: finite_or_null(entry[field]), "double")
 
     tables = Tables(spark, data_dir)
     by_points = tables.read("solutions").where(F.col("scoring_system") == POINTS_SCORING)
-    submissions = tables.all_submissions(answers=["score_achieved", "max_score"]).where(is_finished())
+    submissions = (
+        tables.all_submissions(answers=["score_achieved", "max_score"])
+        .where(is_finished())
+    )
     totals = {
         "stored_score": F.col("points_based_score_achieved"),
         "stored_max": F.col("points_based_max_score"),
@@ -27,10 +30,12 @@ def points_total_audit(spark: SparkSession, data_dir: str, tolerance: float = 0.
         "summed_max": summed("max_score"),
     }
     score_gap, max_gap = (
-        F.abs(finite_or_null(f"stored_{total}") - F.col(f"summed_{total}")) for total in ("score", "max")
+        F.abs(finite_or_null(f"stored_{total}") - F.col(f"summed_{total}"))
+        for total in ("score", "max")
     )
-    finding = F.when(score_gap.isNull() | max_gap.isNull(), "missing_total").when(
-        F.greatest(score_gap, max_gap) > tolerance, "mismatch"
+    finding = (
+        F.when(score_gap.isNull() | max_gap.isNull(), "missing_total")
+        .when(F.greatest(score_gap, max_gap) > tolerance, "mismatch")
     )
     return (
         submissions.join(by_points, "solution_id", "left_semi")

@@ -60,9 +60,16 @@ def survey_reject_reasons(
 def status_exclusion_reasons(spark: SparkSession, data_dir: str, site: Site = Site()) -> DataFrame:
     """The observation submissions that the daily status job leaves out, each with its reason."""
     tables = Tables(spark, data_dir)
-    solutions = tables.read("solutions").selectExpr("solution_id", "solution_kind", "true AS has_solution")
+    solutions = (
+        tables.read("solutions")
+        .selectExpr("solution_id", "solution_kind", "true AS has_solution")
+    )
     programs = tables.read("programs").selectExpr("program_id", "true AS has_program")
-    linked = tables.observations().join(solutions, "solution_id", "left").join(programs, "program_id", "left")
+    linked = (
+        tables.observations()
+        .join(solutions, "solution_id", "left")
+        .join(programs, "program_id", "left")
+    )
     linked = with_profile(linked, tables.read("user_profiles"), "created_by", "left")
     reason = (
         F.when(F.isnull("has_solution"), "unknown_solution")
@@ -98,15 +105,21 @@ def reference_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     looked_up = counted.join(known.withColumn("is_known", F.lit(True)), ["target", "id"], "left")
 
-    fields = ", ".join(f"('{source}', '{field}', 0L)" for source in LINKS for field in LINKS[source])
+    fields = ", ".join(
+        f"('{source}', '{field}', 0L)" for source in LINKS for field in LINKS[source]
+    )
     unused = spark.sql(f"VALUES {fields} AS fields(source, field, count)")
     dangles = F.isnotnull("id") & F.isnull("is_known")
-    return union_aligned(looked_up, unused).groupBy("source", "field").agg(
-        *named(
-            total=F.sum("count"),
-            null_count=F.sum(F.when(F.isnull("id"), F.col("count")).otherwise(0)),
-            dangling_count=F.sum(F.when(dangles, F.col("count")).otherwise(0)),
-            distinct_dangling=F.count_if(dangles),
+    return (
+        union_aligned(looked_up, unused)
+        .groupBy("source", "field")
+        .agg(
+            *named(
+                total=F.sum("count"),
+                null_count=F.sum(F.when(F.isnull("id"), F.col("count")).otherwise(0)),
+                dangling_count=F.sum(F.when(dangles, F.col("count")).otherwise(0)),
+                distinct_dangling=F.count_if(dangles),
+            )
         )
     )
 

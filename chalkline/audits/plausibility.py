@@ -47,7 +47,9 @@ def numeric_answer_outliers(spark: SparkSession, data_dir: str, reach: float = 3
     answers = leaves(submissions.where(is_finished()))
     numeric = answers.where(F.col("response_type").isin(*NUMERIC_TYPES) & is_filled("question_id"))
     located = ("source", *LEAF_KEY, "question_id")
-    numbers = materialize(numeric.select(*located, json_values.plain_number("value").alias("value")))
+    numbers = materialize(
+        numeric.select(*located, json_values.plain_number("value").alias("value"))
+    )
 
     compared = _with_quantiles(numbers, "question_id", lower_quartile=0.25, upper_quartile=0.75)
     lower, upper = F.col("lower_quartile"), F.col("upper_quartile")

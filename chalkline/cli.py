@@ -71,7 +71,9 @@ def _backfill(spark: SparkSession, settings: Settings, arguments: argparse.Names
 
 
 def _import(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> None:
-    counts = import_collection(spark, settings, arguments.collection, arguments.lines, arguments.merge)
+    counts = import_collection(
+        spark, settings, arguments.collection, arguments.lines, arguments.merge
+    )
     set_aside = counts.without_id + counts.damaged_lines
     print(f"{counts.documents} documents imported, {set_aside} lines set aside")
 
@@ -139,7 +141,9 @@ def _parser() -> argparse.ArgumentParser:
     load = command("import", _import, "fill an input table from exported JSON documents")
     load.add_argument("collection", choices=COLLECTIONS)
     load.add_argument("lines", help="a file or folder with one document or result page per line")
-    load.add_argument("--merge", action="store_true", help="keep the documents that aren't exported")
+    load.add_argument(
+        "--merge", action="store_true", help="keep the documents that aren't exported"
+    )
 
     superseded = command("superseded", _superseded, "list old loads that are safe to remove")
     superseded.add_argument("folder", help="a folder with a latest.json, while no job writes to it")

@@ -24,7 +24,9 @@ def answer_geo_validation(spark: SparkSession, data_dir: str, site: Site = Site(
 def answer_question_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observation answer's criterion and section, and its question's place in the form."""
     tables = Tables(spark, data_dir)
-    answers = leaves(tables.observations(answers=leaf_fields("qid", "criteria_id", "evidence_method")))
+    answers = leaves(
+        tables.observations(answers=leaf_fields("qid", "criteria_id", "evidence_method"))
+    )
     answers = forms.with_question(answers, tables.read("questions"))
     answers = forms.with_criterion(answers, tables.read("criteria"))
     return forms.with_form_layout(answers, tables.read("solutions")).select(
@@ -55,7 +57,10 @@ def matrix_answer_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member of an observation's matrix, with the matrix question that it belongs to."""
     tables = Tables(spark, data_dir)
     fields = [*leaf_fields("qid", "evidence_method"), *forms.PARENT_FIELDS.values()]
-    members = leaves(tables.observations(answers=fields), forms.PARENT_FIELDS).where("member_no > 0")
+    members = (
+        leaves(tables.observations(answers=fields), forms.PARENT_FIELDS)
+        .where("member_no > 0")
+    )
     members = forms.with_question(members, tables.read("questions"), forms.PARENT)
     members = forms.with_criterion(members, tables.read("criteria"), forms.PARENT)
     sequence = forms.question_sequence(forms.PARENT)
@@ -78,13 +83,17 @@ def matrix_answer_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_points_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The submission's and the answer's stored scores, where the solution is scored by points."""
     tables = Tables(spark, data_dir)
-    fields = leaf_fields("max_score", "score_achieved", "percentage_score", "points_based_score_in_parent")
-    submissions = forms.with_solution(tables.all_submissions(answers=fields), tables.read("solutions"))
+    fields = leaf_fields(
+        "max_score", "score_achieved", "percentage_score", "points_based_score_in_parent"
+    )
+    submissions = forms.with_solution(
+        tables.all_submissions(answers=fields), tables.read("solutions")
+    )
     return leaves(submissions).select("source", *LEAF_KEY, *forms.points_columns())
 
 
 def answer_evidence_links(spark: SparkSession, data_dir: str, site: Site = Site()) -> DataFrame:
-    """The download links of each answer that has files, with its and its submission's file count."""
+    """The download links and file count of each answer with files, and its submission's total."""
     fields = leaf_fields("file_name.source_path")
     submissions = Tables(spark, data_dir).all_submissions(answers=fields)
     answers = leaves(submissions.withColumn("total_evidences", files.direct_total("answers")))

@@ -58,16 +58,20 @@ def user_role_places(spark: SparkSession, data_dir: str, site: Site = Site()) ->
 
 
 def submission_evidence_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each submission's file count by the three rules found in stored records, to reconcile them."""
+    """Each submission's file count by the three rules found in stored records."""
     fields = ["file_name.name", "instance_file_name.name"]
-    return Tables(spark, data_dir).all_submissions(answers=fields).select(
-        "source",
-        "submission_id",
-        *named(
-            direct_total=files.direct_total("answers"),
-            nested_total=files.nested_total("answers"),
-            legacy_total=files.legacy_total("answers"),
-        ),
+    return (
+        Tables(spark, data_dir)
+        .all_submissions(answers=fields)
+        .select(
+            "source",
+            "submission_id",
+            *named(
+                direct_total=files.direct_total("answers"),
+                nested_total=files.nested_total("answers"),
+                legacy_total=files.legacy_total("answers"),
+            ),
+        )
     )
 
 

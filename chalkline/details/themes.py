@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chalkline.functions import arrays
 from chalkline.functions.documents import is_finished
 from chalkline.functions.numbers import is_finite
+from chalkline.operators.shape import named
 from chalkline.operators.themes import covering_nodes, placements
 from chalkline.sources.tables import Tables
 
@@ -34,18 +35,19 @@ def theme_score_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         arrays.last_per_key("criteria", "criteria_id"),
         lambda result: is_finite(result["score_achieved"]),
     )
-    at_nodes = finished.select("submission_id", "solution_id", scored.alias("scored")).join(
-        covering_nodes(tables.read("solutions")), "solution_id"
+    at_nodes = (
+        finished.select("submission_id", "solution_id", scored.alias("scored"))
+        .join(covering_nodes(tables.read("solutions")), "solution_id")
+    )
+    covered = F.filter(
+        "scored", lambda result: F.array_contains("criteria_ids", result["criteria_id"])
+    )
+    totals = named(
+        criteria_count=arrays.length("covered"),
+        total_score=arrays.total("covered", lambda result: result["score_achieved"], "double"),
     )
-    covered = F.filter("scored", lambda result: F.array_contains("criteria_ids", result["criteria_id"]))
     return (
         at_nodes.where(F.arrays_overlap("criteria_ids", "scored.criteria_id"))
         .withColumn("covered", covered)
-        .select(
-            "submission_id",
-            "node_path",
-            "node_name",
-            arrays.length("covered").alias("criteria_count"),
-            arrays.total("covered", lambda result: result["score_achieved"], "double").alias("total_score"),
-        )
+        .select("submission_id", "node_path", "node_name", *totals)
     )

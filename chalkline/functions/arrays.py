@@ -26,7 +26,8 @@ def last_with(items: ColumnOrName, field: str, value: Column) -> Column:
     It takes no lambda, so it stays in generated code and the list isn't copied for every row.
     """
     items = as_column(items)
-    return F.get(items, F.size(items) - F.array_position(F.reverse(items[field]), value).cast("int"))
+    from_end = F.array_position(F.reverse(items[field]), value).cast("int")
+    return F.get(items, F.size(items) - from_end)
 
 
 def last_per_key(items: ColumnOrName, key: str) -> Column:

@@ -27,7 +27,9 @@ def legacy_total(answers: ColumnOrName) -> Column:
     """The total found in older records, which starts again at each entry without a file list."""
     zero = F.lit(0).cast("long")
     counted = F.aggregate(
-        answers, zero, lambda so_far, entry: F.coalesce(so_far + F.array_size(entry["file_name"]), zero)
+        answers,
+        zero,
+        lambda so_far, entry: F.coalesce(so_far + F.array_size(entry["file_name"]), zero),
     )
     return F.coalesce(counted, zero)
 

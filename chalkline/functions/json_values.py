@@ -131,7 +131,9 @@ def string_member(text: ColumnOrName, key: str) -> Column:
     def if_string(value: Column) -> Column:
         return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
-    alone = _SPACE.join((r"\A", r"\{", f'"{re.escape(key)}"', ":", f'"({_UNESCAPED}*+)"', r"\}", r"\z"))
+    alone = _SPACE.join(
+        (r"\A", r"\{", f'"{re.escape(key)}"', ":", f'"({_UNESCAPED}*+)"', r"\}", r"\z")
+    )
     parsed = arrays.bind(F.from_json(text, f"`{key}` variant")[key], if_string)
     matched = F.when(as_column(text).rlike(alone), F.regexp_extract(text, alone, 1))
     return matched.when(is_json_object(text), parsed)

@@ -63,7 +63,10 @@ def train_category_model(examples: DataFrame) -> PipelineModel | None:
 def propose_categories(model: PipelineModel, projects: DataFrame) -> DataFrame:
     """The likeliest area, and its probability, for rows of `category_features`."""
     confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    return model.transform(projects).select("project_id", "given_area", "predicted_area", confidence)
+    return (
+        model.transform(projects)
+        .select("project_id", "given_area", "predicted_area", confidence)
+    )
 
 
 def project_category_model(

@@ -48,7 +48,10 @@ def train_completion_model(examples: DataFrame) -> PipelineModel:
     history is empty or all of one kind.
     """
     even_odds = examples.sparkSession.sql("VALUES (true), (false) AS even_odds(completed)")
-    labelled = union_aligned(examples, even_odds).withColumn("label", F.col("completed").cast("double"))
+    labelled = (
+        union_aligned(examples, even_odds)
+        .withColumn("label", F.col("completed").cast("double"))
+    )
     stages = [
         FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=2**12),
         LogisticRegression(family="binomial", regParam=0.002, standardization=False, tol=1e-4),

@@ -31,21 +31,28 @@ def observer_leniency_adjustment(
     scores = visits.where(F.col("score").between(0, 100))
     pairs = materialize(_pairs(scores, penalty))
     observers = _observer_effects(pairs, penalty, tolerance)
-    entities = pairs.join(observers.select("observer", "effect"), "observer").groupBy("entity").agg(
-        F.sum("visits").alias("submissions"),
-        F.expr("sum((excess - visits * effect) / entity_weight) AS effect"),
-    )
-    return entities.selectExpr("'entity' AS kind", "entity AS subject_id", "submissions", "effect").union(
-        observers.selectExpr("'observer'", "observer", "submissions", "effect")
+    entities = (
+        pairs.join(observers.select("observer", "effect"), "observer")
+        .groupBy("entity")
+        .agg(
+            F.sum("visits").alias("submissions"),
+            F.expr("sum((excess - visits * effect) / entity_weight) AS effect"),
+        )
     )
+    return _as_effects(entities, "entity").union(_as_effects(observers, "observer"))
+
+
+def _as_effects(parties: DataFrame, kind: str) -> DataFrame:
+    return parties.select(*named(kind=F.lit(kind), subject_id=kind), "submissions", "effect")
 
 
 def _pairs(scores: DataFrame, penalty: float) -> DataFrame:
     """Per observer and entity: their `visits`, and the `excess` of these scores over the mean."""
     mean = scores.agg(F.avg("score")).first()[0] or 0.0
     excess = F.sum(F.col("score") - mean)
-    pairs = scores.groupBy(*named(observer="created_by", entity="entity_id")).agg(
-        *named(visits=F.count("*"), excess=excess)
+    pairs = (
+        scores.groupBy(*named(observer="created_by", entity="entity_id"))
+        .agg(*named(visits=F.count("*"), excess=excess))
     )
     entities = scores.groupBy(*named(entity="entity_id")).agg(
         *named(entity_weight=F.count("*") + penalty, entity_excess=excess)
@@ -85,8 +92,10 @@ def _with_response(state: DataFrame, pairs: DataFrame) -> DataFrame:
     """Adds how far each residual falls when all observer effects move by their `direction`."""
     moved = pairs.join(state.select("observer", "direction"), "observer")
     shifts = moved.groupBy("entity").agg(F.expr("sum(visits * direction / entity_weight) AS shift"))
-    absorbed = join_summary(pairs, shifts, "entity").groupBy("observer").agg(
-        F.expr("sum(visits * shift) AS absorbed")
+    absorbed = (
+        join_summary(pairs, shifts, "entity")
+        .groupBy("observer")
+        .agg(F.expr("sum(visits * shift) AS absorbed"))
     )
     response = F.expr("weight * direction - absorbed")
     return state.join(absorbed, "observer").withColumn("response", response).drop("absorbed")

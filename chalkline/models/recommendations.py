@@ -38,10 +38,16 @@ def recommend(choices: DataFrame, limit: int) -> DataFrame:
     popular = _popularity(users)
 
     depth = F.size("chosen") + limit
-    by_popularity = users.withColumn("rank", F.explode(F.sequence(F.lit(1), depth))).join(popular, "rank")
+    by_popularity = (
+        users.withColumn("rank", F.explode(F.sequence(F.lit(1), depth)))
+        .join(popular, "rank")
+    )
     by_link = users.withColumn("source", F.explode("chosen")).join(_links(users, popular), "source")
     columns = ("user_id", "template", "score", "chosen")
-    candidates = by_popularity.select(*columns).union(by_link.where(F.col("rank") <= depth).select(*columns))
+    candidates = (
+        by_popularity.select(*columns)
+        .union(by_link.where(F.col("rank") <= depth).select(*columns))
+    )
     untried = candidates.where(~F.array_contains("chosen", F.col("template")))
     scored = untried.groupBy("user_id", "template").agg(F.max("score").alias("score"))
     ranked = top_per(scored, ["user_id"], [F.desc("score"), "template"], limit, "choice_rank")
@@ -50,8 +56,10 @@ def recommend(choices: DataFrame, limit: int) -> DataFrame:
 
 def _popularity(users: DataFrame) -> DataFrame:
     """Each template's `rank`, and as `score` its share of all choices."""
-    counted = users.select(F.explode("chosen").alias("template")).groupBy("template").agg(
-        *named(users=F.count("*"), templates=F.lit(1))
+    counted = (
+        users.select(F.explode("chosen").alias("template"))
+        .groupBy("template")
+        .agg(*named(users=F.count("*"), templates=F.lit(1)))
     )
     order = [F.desc("users"), "template"]
     ranked = with_running(counted, [], order, Running(F.sum, "users"), Running(F.sum, "templates"))
@@ -74,4 +82,6 @@ def _links(users: DataFrame, popular: DataFrame) -> DataFrame:
     of_source = Window.partitionBy("source")
     strength = F.col("count") / (F.sum("count").over(of_source) + PRIOR_LINKS)
     scored = counted.withColumn("score", F.col("score") + strength)
-    return scored.withColumn("rank", F.row_number().over(of_source.orderBy(F.desc("score"), "template")))
+    return scored.withColumn(
+        "rank", F.row_number().over(of_source.orderBy(F.desc("score"), "template"))
+    )

@@ -30,7 +30,9 @@ def school_strength_segments(
         domain.lower(): F.avg(F.when(F.col("domain_external_id") == domain, F.col("score")))
         for domain in domains
     }
-    per_entity = scores.where(F.col("score").between(0, 100)).groupBy("entity_id").agg(*named(means))
+    per_entity = (
+        scores.where(F.col("score").between(0, 100)).groupBy("entity_id").agg(*named(means))
+    )
     profiles = materialize(having(per_entity, *means))
     # Spark's k-means fails when it is asked for more clusters than there are distinct points.
     segments = profiles.select(*means).distinct().limit(segments).count()
@@ -41,7 +43,9 @@ def school_strength_segments(
     model = _best_clustering(points, segments)
     strengths = [(centre.sum(), cluster) for cluster, centre in enumerate(model.clusterCenters())]
     segment_of = F.lit([sorted(strengths).index(strength) for strength in strengths])
-    return model.transform(points).select("entity_id", *means, F.get(segment_of, "prediction").alias("segment"))
+    return model.transform(points).select(
+        "entity_id", *means, F.get(segment_of, "prediction").alias("segment")
+    )
 
 
 def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:

@@ -69,10 +69,10 @@ def map_leaves(describe: Callable[[Column, Column], Column]) -> Column:
 
     def of_entry(entry: Column, answer: Column) -> Column:
         def of_instance(members: Column, instance: Column) -> Column:
-            return F.transform(
-                members,
-                lambda member, index: describe(member, F.array(answer + 1, instance + 1, index + 1)),
-            )
+            def of_member(member: Column, index: Column) -> Column:
+                return describe(member, F.array(answer + 1, instance + 1, index + 1))
+
+            return F.transform(members, of_member)
 
         kind = entry["response_type"]
         own = F.array(describe(entry, F.array(answer + 1, F.lit(0), F.lit(0))))

@@ -39,11 +39,11 @@ def fan_out(leaves: DataFrame, questions: DataFrame) -> DataFrame:
     has_options, is_skip = F.col("question_has_options"), F.col("is_skip")
     has_labels = arrays.length("labels") > 0
     twice_if_skipped = F.when(json_values.is_empty_string("value"), F.lit([False, True]))
-    options = question_options(questions)
+    tokens = F.when(has_options & ~is_skip, picked_tokens("value"))
     matched = (
         leaves.withColumn("is_skip", F.explode(twice_if_skipped.otherwise(F.lit([False]))))
-        .withColumn("token", F.explode_outer(F.when(has_options & ~is_skip, picked_tokens("value"))))
-        .join(options, ["question_id", "token"], "left")
+        .withColumn("token", F.explode_outer(tokens))
+        .join(question_options(questions), ["question_id", "token"], "left")
     )
 
     is_picked = F.isnotnull("option_no")

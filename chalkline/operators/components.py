@@ -38,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node picks the first in a hashed order of itself and its neighbours, and follows its pick."""
+    """Each node picks the first by hash among itself and its neighbours, and follows its pick."""
 
     def lot(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)

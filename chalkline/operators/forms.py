@@ -129,4 +129,6 @@ def question_sequence(prefix: str = "") -> Column:
 def points_columns() -> list[Column]:
     """The stored scores, shown only where the solution is scored by points."""
     by_points = F.col("scoring_system") == POINTS_SCORING
-    return named({name: F.when(by_points, F.col(source)) for name, source in POINTS_COLUMNS.items()})
+    return named(
+        {name: F.when(by_points, F.col(source)) for name, source in POINTS_COLUMNS.items()}
+    )

@@ -33,7 +33,7 @@ def with_running(
     The rows are cut into slices of consecutive rows. What all earlier slices add up to is worked
     out from one summary per slice, and put in front of each slice as an extra row.
     """
-    # The ids rise with the sort order. Storing them fixes the slices for both readers and any retry.
+    # The ids rise with the sort order. Storing them fixes the slices for every reader and retry.
     slice_no = F.shiftright(F.monotonically_increasing_id(), _SLICE_BITS)
     sliced = materialize(rows.orderBy(*group, *order).withColumn("slice", slice_no))
     earlier = (Window.unboundedPreceding, -1)
@@ -62,7 +62,7 @@ def with_running(
 
 
 def with_previous(rows: DataFrame, group: Sequence[str], column: str) -> DataFrame:
-    """Adds `<column>_before`: the value just before the row's own when the group is sorted by it."""
+    """Adds `<column>_before`: the value before the row's own when the group is sorted by it."""
     return with_running(rows, group, [column], Running(F.max, column)).drop(f"{column}_total")
 
 

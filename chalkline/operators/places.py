@@ -23,7 +23,7 @@ _ITSELF = """struct(
 
 
 def place_ids(entities: DataFrame, kind: str) -> DataFrame:
-    """`entity_id` and `<kind>_id`: the last related entity of that type, or else the entity itself."""
+    """`entity_id` and `<kind>_id`: the last related entity of that type, else the entity."""
     itself = F.when(F.col("entity_type") == kind, F.array("entity_id"))
     related = F.filter("related_entities", lambda place: place["entity_type"] == kind)["entity_id"]
     place_id = arrays.last(arrays.concat_lists(F.array(itself, related)))

@@ -108,7 +108,8 @@ def _compare(candidates: DataFrame, radius_m: float, small_cell_sites: int) -> D
             F.lit(0.0),
         )
 
-    nearest, farthest = _squared_length(across("high", "low")), _squared_length(across("low", "high"))
+    nearest = _squared_length(across("high", "low"))
+    farthest = _squared_length(across("low", "high"))
     return candidates.where(nearest <= radius_m**2).select(
         *named(
             own_cell="own.cell",
@@ -136,6 +137,7 @@ def _site_by_site(located: DataFrame, pairs: DataFrame, radius_m: float) -> Data
         members = located.select(F.col("cell").alias(f"{side}_cell"), F.struct("*").alias(side))
         pairs = pairs.join(members, f"{side}_cell")
     gap = _squared_length(lambda axis: F.col(f"own.{axis}") - F.col(f"other.{axis}"))
-    return pairs.where(gap <= radius_m**2).selectExpr(
-        "own.site", "other.weight", "other.site AS partner"
+    return (
+        pairs.where(gap <= radius_m**2)
+        .selectExpr("own.site", "other.weight", "other.site AS partner")
     )

@@ -28,7 +28,7 @@ RESULT_COLUMNS = ("child_name", "level", "criteria_score", "level_label", *SUGGE
 
 
 def with_criterion_result(leaves: DataFrame) -> DataFrame:
-    """Replaces `criteria` by the level, score and last suggested project of the leaf's criterion."""
+    """Replaces `criteria` by the level, score and last suggestion for the leaf's criterion."""
     result, reached = F.col("result"), F.col("reached")
     label = F.when(reached.isNotNull(), reached["label"]).when(result.isNotNull(), "")
     parts = {
@@ -36,7 +36,9 @@ def with_criterion_result(leaves: DataFrame) -> DataFrame:
         "suggestion": arrays.last(result["improvement_projects"]),
     }
     described = (
-        leaves.withColumn("result", arrays.last_with("criteria", "criteria_id", F.col("criteria_id")))
+        leaves.withColumn(
+            "result", arrays.last_with("criteria", "criteria_id", F.col("criteria_id"))
+        )
         .withColumns(parts)
         .select(
             "*",
@@ -67,7 +69,9 @@ def with_domain(leaves: DataFrame, solutions: DataFrame) -> DataFrame:
         leaves.join(placed, ["solution_id", "criteria_id"], "left")
         .withColumn("result", result)
         .selectExpr(
-            "*", "result.points_based_level AS domain_level", "result.score_achieved AS domain_score"
+            "*",
+            "result.points_based_level AS domain_level",
+            "result.score_achieved AS domain_score",
         )
         .drop("themes", "result")
     )
@@ -75,7 +79,9 @@ def with_domain(leaves: DataFrame, solutions: DataFrame) -> DataFrame:
 
 def domain_scores(submissions: DataFrame) -> DataFrame:
     """One row per submission and `domain_external_id`, with the `score` listed last for it."""
-    listed = submissions.withColumn("theme", F.explode(arrays.last_per_key("themes", "external_id")))
+    listed = submissions.withColumn(
+        "theme", F.explode(arrays.last_per_key("themes", "external_id"))
+    )
     return listed.selectExpr(
         "*", "theme.external_id AS domain_external_id", "theme.score_achieved AS score"
     ).drop("themes", "theme")

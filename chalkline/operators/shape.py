@@ -9,7 +9,9 @@ from pyspark.sql.types import StructType
 from chalkline.functions import ColumnOrName, as_column
 
 
-def named(columns: Mapping[str, ColumnOrName] | None = None, /, **more: ColumnOrName) -> list[Column]:
+def named(
+    columns: Mapping[str, ColumnOrName] | None = None, /, **more: ColumnOrName
+) -> list[Column]:
     """Aliased columns, written name first."""
     return [as_column(column).alias(name) for name, column in {**(columns or {}), **more}.items()]
 

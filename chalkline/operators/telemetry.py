@@ -23,8 +23,9 @@ PLACE_KEYS = {
 def telemetry_objects(entities: DataFrame) -> DataFrame:
     """One row per object: `entity_id`, its position `object_no` and its `members` as a map."""
     elements = entities.select("entity_id", F.posexplode(json_objects("telemetry_entities")))
-    return elements.where("col IS NOT NULL").selectExpr(
-        "entity_id", "pos + 1 AS object_no", "col AS members"
+    return (
+        elements.where("col IS NOT NULL")
+        .selectExpr("entity_id", "pos + 1 AS object_no", "col AS members")
     )
 
 

@@ -37,8 +37,9 @@ def covering_nodes(solutions: DataFrame) -> DataFrame:
     """`node_path`, `node_name` and the `criteria_ids` placed at or below each node that has any."""
     lineage = placements(solutions).selectExpr("*", "posexplode(names) AS (above, node_name)")
     node_path = F.array_join(F.slice("path", 1, F.col("above") + 1), ".").alias("node_path")
-    return lineage.groupBy("solution_id", node_path, "node_name").agg(
-        F.collect_set("criteria_id").alias("criteria_ids")
+    return (
+        lineage.groupBy("solution_id", node_path, "node_name")
+        .agg(F.collect_set("criteria_id").alias("criteria_ids"))
     )
 
 

@@ -56,7 +56,9 @@ def role_assignments(user_roles: DataFrame, role_names: DataFrame) -> DataFrame:
         "role.code AS role_code",
         "explode_outer(role.entities) AS entity_id",
     )
-    titles = role_names.selectExpr("record_id AS role_id", "name AS role_title", "true AS role_known")
+    titles = role_names.selectExpr(
+        "record_id AS role_id", "name AS role_title", "true AS role_known"
+    )
     return assignments.join(titles, "role_id", "left")
 
 
@@ -67,7 +69,9 @@ def postings(user_roles: DataFrame, role_names: DataFrame) -> DataFrame:
     return posted.select("user_id", "role_title", "entity_id").distinct()
 
 
-def role_places(profiles: DataFrame, posted: DataFrame, entities: DataFrame, site: Site) -> DataFrame:
+def role_places(
+    profiles: DataFrame, posted: DataFrame, entities: DataFrame, site: Site
+) -> DataFrame:
     """The `ROLE_COLUMNS` of each `user_id` in each `app_name`, for users with a profile.
 
     The survey app knows a user by their postings, the integrated app by their profile alone.
@@ -86,4 +90,7 @@ def role_places(profiles: DataFrame, posted: DataFrame, entities: DataFrame, sit
         *profile_columns({"role_title": "user_sub_type", "organisation_name": "org_name"}),
         *profile_columns(from_profile),
     )
-    return union_aligned(in_survey_app, in_integrated_app).select("user_id", "app_name", *ROLE_COLUMNS)
+    return (
+        union_aligned(in_survey_app, in_integrated_app)
+        .select("user_id", "app_name", *ROLE_COLUMNS)
+    )

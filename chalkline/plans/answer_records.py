@@ -70,9 +70,10 @@ def _documents(submissions: DataFrame, lookups: Lookups, site: Site) -> DataFram
 def _responses(
     documents: DataFrame, lookups: Lookups, site: Site, carried: Sequence[str] = ()
 ) -> DataFrame:
-    number_label = F.when(
-        arrays.length("labels") > 0, json_values.quoted("response_label")
-    ).otherwise(_UNLABELLED_NUMBER[lookups.topic])
+    number_label = (
+        F.when(arrays.length("labels") > 0, json_values.quoted("response_label"))
+        .otherwise(_UNLABELLED_NUMBER[lookups.topic])
+    )
     shown = {
         "question_answer": json_values.plain_form("answer_json"),
         "number_label_json": F.when(F.col("question_response_type") == "number", number_label),

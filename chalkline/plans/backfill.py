@@ -47,8 +47,10 @@ def export_backfill(spark: SparkSession, settings: Settings, topic: str, kind: s
     return export
 
 
-def observation_answer_backfill(spark: SparkSession, data_dir: str, site: Site = Site()) -> DataFrame:
-    """One full-width record per answer, chosen option and user role of all finished observations."""
+def observation_answer_backfill(
+    spark: SparkSession, data_dir: str, site: Site = Site()
+) -> DataFrame:
+    """One full-width record per answer, chosen option and user role of finished observations."""
     return all_answer_records(Tables(spark, data_dir), OBSERVATION, site)
 
 

@@ -36,7 +36,9 @@ class DailyJob:
     def export(self, spark: SparkSession, settings: Settings) -> Export:
         return Export(spark, f"{settings.output_dir}/exports/{self.dataset}")
 
-    def run(self, spark: SparkSession, settings: Settings, days: Interval | None = None) -> DataFrame:
+    def run(
+        self, spark: SparkSession, settings: Settings, days: Interval | None = None
+    ) -> DataFrame:
         """Replace the stored data set and the export, and return the stored rows.
 
         To correct some `days`, only the documents last updated on them are read and stored anew.
@@ -54,7 +56,9 @@ class DailyJob:
 
     def summary(self, spark: SparkSession, settings: Settings) -> DataFrame:
         """One row that says how much the stored data set holds, and for which days."""
-        documents = self.table(spark, settings).read().groupBy(self.document, self.user, DAY).count()
+        documents = (
+            self.table(spark, settings).read().groupBy(self.document, self.user, DAY).count()
+        )
         return documents.agg(
             *named(
                 dataset=F.lit(self.dataset),

@@ -65,5 +65,8 @@ def evidence_records(
     )
     if topic == OBSERVATION:
         records = records.where(is_filled("question_id"))
-    described = with_question(records, questions).withColumnRenamed("question_text", "question_name")
+    described = (
+        with_question(records, questions)
+        .withColumnRenamed("question_text", "question_name")
+    )
     return described.drop("entry", "attached", "question_known", "question_has_options")

@@ -7,7 +7,7 @@ from chalkline.functions import arrays, files, json_values
 from chalkline.functions.text import is_filled, is_true
 from chalkline.operators.activities import activities
 from chalkline.operators.answers import LEAF_KEY, leaf_fields, leaves
-from chalkline.operators.shape import named, once_per_project
+from chalkline.operators.shape import named, once_per_project, union_aligned
 from chalkline.operators.users import with_profile
 from chalkline.plans.message_format import MessageFormat
 from chalkline.settings import Site
@@ -51,21 +51,27 @@ def evidence_file_manifest(
     tables = Tables(spark, data_dir)
     submissions = tables.all_submissions(answers=leaf_fields("file_name.source_path"))
     projects = tables.read("projects", tasks=["attachments"])
-    documents = submissions.select("created_at", files.attached_paths("answers").alias("paths")).union(
-        once_per_project(projects, "created_at", files.task_paths("tasks")).drop("project_id")
+    documents = union_aligned(
+        submissions.select("created_at", files.attached_paths("answers").alias("paths")),
+        once_per_project(projects, "created_at", files.task_paths("tasks").alias("paths")),
     )
     # In a sorted list the first mention of a path is the one that differs from its predecessor.
     # That counts a document once per path without carrying its id through the shuffle.
-    mentions = documents.withColumn("paths", F.sort_array("paths")).select(
-        "created_at", F.inline(F.transform("paths", _mention))
+    mentions = (
+        documents.withColumn("paths", F.sort_array("paths"))
+        .select("created_at", F.inline(F.transform("paths", _mention)))
     )
-    counted = mentions.where(is_filled("source_path")).groupBy("source_path").agg(
-        *named(
-            url=files.link(site.evidence_base_url, "source_path"),
-            extension=files.extension("source_path"),
-            reference_count=F.count("*"),
-            document_count=F.count_if("is_first"),
-            first_seen=F.min("created_at"),
+    counted = (
+        mentions.where(is_filled("source_path"))
+        .groupBy("source_path")
+        .agg(
+            *named(
+                url=files.link(site.evidence_base_url, "source_path"),
+                extension=files.extension("source_path"),
+                reference_count=F.count("*"),
+                document_count=F.count_if("is_first"),
+                first_seen=F.min("created_at"),
+            )
         )
     )
     return publish_table(counted, output_dir, "evidence_file_manifest")
@@ -80,7 +86,10 @@ def answer_message_encoding(
     """
     fields = leaf_fields("qid", "value", "remarks", "payload.labels")
     answers = leaves(Tables(spark, data_dir).surveys(answers=fields))
-    label = F.when(arrays.length("payload.labels") > 0, arrays.first("payload.labels")).otherwise("")
+    label = (
+        F.when(arrays.length("payload.labels") > 0, arrays.first("payload.labels"))
+        .otherwise("")
+    )
     records = answers.select(
         *LEAF_KEY,
         "question_id",

@@ -24,7 +24,9 @@ def reload_project_days(table: DailyTable, projects: DataFrame) -> Interval | No
     return table.reload(once_per_project(dated, "status", utc_day("updated_at").alias(DAY)))
 
 
-def load_status_days(table: DailyTable, submissions: DataFrame, days: Interval | None = None) -> None:
+def load_status_days(
+    table: DailyTable, submissions: DataFrame, days: Interval | None = None
+) -> None:
     """Store each submission's status on the day of its last update.
 
     With `days`, only that range is replaced, by those of the submissions that fall into it.

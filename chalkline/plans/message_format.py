@@ -154,7 +154,9 @@ class MessageFormat:
         wanted = StructType.fromDDL(columns)
         keys = {field.name: f"`{self.key(field.name)}`" for field in wanted}
         messages = sink.read(", ".join(f"{key} string" for key in keys.values()), "json")
-        typed = [F.col(keys[field.name]).try_cast(field.dataType).alias(field.name) for field in wanted]
+        typed = [
+            F.col(keys[field.name]).try_cast(field.dataType).alias(field.name) for field in wanted
+        ]
         records = messages.select(*typed, "batch")
         return records.fillna({"instance_no": 0}) if "instance_no" in keys else records
 

@@ -40,14 +40,18 @@ def survey_response_sheets(
 
     def finished(*fields: str) -> DataFrame:
         surveys = tables.surveys(answers=leaf_fields(*fields)).where(is_finished())
-        return surveys.withColumn("solution_id", F.nvl(null_if_blank("solution_id"), F.lit(NO_SOLUTION)))
+        return surveys.withColumn(
+            "solution_id", F.nvl(null_if_blank("solution_id"), F.lit(NO_SOLUTION))
+        )
 
     layouts = _sheet_layouts(finished("qid"), tables.read("solutions"), tables.read("questions"))
     rows = _sheet_rows(finished("qid", "value", "payload.labels"), materialize(layouts))
     rows = with_profile(
         rows, tables.read("user_profiles"), "user_id", "left", state="state", district="district"
     )
-    rows = materialize(rows.select("solution_id", *LEADING_COLUMNS, "questions", "cells", "sheet_rows"))
+    rows = materialize(
+        rows.select("solution_id", *LEADING_COLUMNS, "questions", "cells", "sheet_rows")
+    )
     sheets = Export(spark, output_path(spark, output_dir, "survey_response_sheets"))
     sheets.replace(_csv_lines(rows, rows_per_file), "text", ["solution_id", "file_no"])
     return rows.drop("sheet_rows")
@@ -69,7 +73,10 @@ def _sheet_layouts(submissions: DataFrame, solutions: DataFrame, questions: Data
         .agg(F.min("place").alias("place"))
     )
     sortable = F.struct(F.isnull("place").alias("unlisted"), "place", "heading", "question_id")
-    ordered = columns.groupBy("solution_id").agg(F.sort_array(F.collect_list(sortable)).alias("all"))
+    ordered = (
+        columns.groupBy("solution_id")
+        .agg(F.sort_array(F.collect_list(sortable)).alias("all"))
+    )
     sizes = submissions.groupBy("solution_id").agg(F.count("*").alias("sheet_rows"))
     return sizes.join(ordered, "solution_id", "left").selectExpr(
         "solution_id",
@@ -91,7 +98,9 @@ def _sheet_rows(submissions: DataFrame, layouts: DataFrame) -> DataFrame:
     def question_cell(question_id: Column) -> Column:
         return cell(F.filter("replies", lambda given: given["question_id"] == question_id))
 
-    unknown = F.filter("replies", lambda given: ~F.array_contains("question_ids", given["question_id"]))
+    unknown = F.filter(
+        "replies", lambda given: ~F.array_contains("question_ids", given["question_id"])
+    )
     described = submissions.select(
         "solution_id",
         "submission_id",
@@ -115,15 +124,24 @@ def _csv_lines(rows: DataFrame, rows_per_file: int) -> DataFrame:
     file_no = F.pmod(F.xxhash64("submission_id"), F.ceil(F.col("sheet_rows") / rows_per_file)) + 1
     filed = rows.withColumn("file_no", file_no)
     body = filed.select(
-        "solution_id", "file_no", "submission_id", line(F.concat(F.array(*LEADING_COLUMNS), "cells"))
+        "solution_id",
+        "file_no",
+        "submission_id",
+        line(F.concat(F.array(*LEADING_COLUMNS), "cells")),
     )
     headers = filed.select("solution_id", "file_no", "questions").distinct()
     headers = headers.select(
         "solution_id", "file_no", line(F.concat(F.lit(list(LEADING_COLUMNS)), "questions"))
     )
-    lines = body.unionByName(headers, allowMissingColumns=True).repartition("solution_id", "file_no")
+    lines = (
+        body.unionByName(headers, allowMissingColumns=True)
+        .repartition("solution_id", "file_no")
+    )
     # A header has no submission id, and null sorts first.
-    return lines.sortWithinPartitions("solution_id", "file_no", "submission_id").drop("submission_id")
+    return (
+        lines.sortWithinPartitions("solution_id", "file_no", "submission_id")
+        .drop("submission_id")
+    )
 
 
 def _csv_field(text: Column) -> Column:

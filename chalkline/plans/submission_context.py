@@ -70,8 +70,9 @@ def survey_context(submissions: DataFrame, lookups: Lookups, site: Site) -> Data
 
     A survey finds its program by external id. Where two programs share one, the newer wins.
     """
-    programs = lookups.programs.groupBy(F.col("external_id").alias("program_external_id")).agg(
-        F.max_by("name", "program_id").alias("program_name")
+    programs = (
+        lookups.programs.groupBy(F.col("external_id").alias("program_external_id"))
+        .agg(F.max_by("name", "program_id").alias("program_name"))
     )
     described = with_profile(
         submissions.select(*_shared_columns(site), "survey_id"),

@@ -37,7 +37,9 @@ def observer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         *named(question_id="entry.qid", choice=json_values.scalar_token("entry.value")),
     )
     subject = ["question_id", "entity_id"]
-    ratings = latest_per(having(choices, "choice"), [*subject, "created_by"], [*VISIT_ORDER, "answer_no"])
+    ratings = latest_per(
+        having(choices, "choice"), [*subject, "created_by"], [*VISIT_ORDER, "answer_no"]
+    )
     tallies = materialize(ratings.groupBy(*subject, "choice").count())
     panels = tallies.groupBy(subject).agg(*_alikeness("count")).where("size > 1")
 
@@ -45,7 +47,9 @@ def observer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("entities"), F.expr("sum(alike * size) / sum(size) AS agreement")
     )
     pooled = tallies.join(panels, subject, "left_semi").groupBy("question_id", "choice")
-    by_chance = pooled.agg(F.sum("count").alias("uses")).groupBy("question_id").agg(*_alikeness("uses"))
+    by_chance = (
+        pooled.agg(F.sum("count").alias("uses")).groupBy("question_id").agg(*_alikeness("uses"))
+    )
     return observed.join(by_chance, "question_id").selectExpr(
         "question_id",
         "entities",
@@ -61,7 +65,10 @@ def question_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
     `ease` is the mean share of the possible points. `discrimination` is the correlation of the
     question's points with those of the rest of the form; near 0, the question adds only noise.
     """
-    observations = Tables(spark, data_dir).observations(answers=["qid", "score_achieved", "max_score"])
+    observations = (
+        Tables(spark, data_dir)
+        .observations(answers=["qid", "score_achieved", "max_score"])
+    )
     total = arrays.total("answers.score_achieved", finite_or_null, "double")
     finished = having(observations, "completed_date", "solution_id").withColumn("total", total)
     points, possible = F.col("entry.score_achieved"), F.col("entry.max_score")
@@ -100,7 +107,10 @@ def form_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     given = F.array(map_leaves(answered_leaf), F.filter("answers", is_filled_matrix)["qid"])
     finished = tables.all_submissions(answers=leaf_fields("qid", "value")).where(is_finished())
     compared = finished.withColumn("given", arrays.concat_lists(given)).join(forms, "solution_id")
-    counts = named(questions=arrays.length("asked"), answered=arrays.length(F.array_intersect("asked", "given")))
+    counts = named(
+        questions=arrays.length("asked"),
+        answered=arrays.length(F.array_intersect("asked", "given")),
+    )
     counted = compared.select("source", "submission_id", "solution_id", *counts)
     return counted.withColumn("completeness", F.col("answered") / F.col("questions"))
 

@@ -18,22 +18,33 @@ def observer_entity_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Scores can be calibrated against each other only within a network.
     """
-    finished = having(Tables(spark, data_dir).observations(), "completed_date", "created_by", "entity_id")
+    finished = having(
+        Tables(spark, data_dir).observations(), "completed_date", "created_by", "entity_id"
+    )
     visits = finished.select("created_by", "entity_id")
     # An observer is represented by one of their entities, which all their others are linked to.
     anchors = visits.groupBy("created_by").agg(F.min("entity_id").alias("node"))
-    links = join_summary(visits.distinct(), anchors, "created_by").selectExpr("entity_id AS a", "node AS b")
+    links = (
+        join_summary(visits.distinct(), anchors, "created_by")
+        .selectExpr("entity_id AS a", "node AS b")
+    )
     networks = connected_components(links)
     anchored = anchors.groupBy("node").count().join(networks, "node")
     observers = anchored.groupBy("component").agg(F.sum("count").alias("network_observers"))
     return join_summary(networks, observers, "component").selectExpr(
-        "node AS entity_id", "component AS network_id", "size AS network_entities", "network_observers"
+        "node AS entity_id",
+        "component AS network_id",
+        "size AS network_entities",
+        "network_observers",
     )
 
 
 def school_geofence_groups(spark: SparkSession, data_dir: str, site: Site = Site()) -> DataFrame:
-    """Groups of schools too close for the geotag check to tell apart, often double registrations."""
-    located = schools(Tables(spark, data_dir).read("entities")).select(*named(id="entity_id", at=entity_point()))
+    """Groups of schools too close for the geotag check to tell apart, often registered twice."""
+    located = (
+        schools(Tables(spark, data_dir).read("entities"))
+        .select(*named(id="entity_id", at=entity_point()))
+    )
     points = having(located, "at").select("id", *earth_centred_m("at"))
     counts, links = neighbourhoods(points, site.geotag_radius_m)
     groups = connected_components(links).withColumnRenamed("node", "id")

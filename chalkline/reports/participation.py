@@ -72,8 +72,15 @@ def stalled_submissions(
     task = ["created_by", "solution_id", "entity_id"]
     is_idle = F.col("updated_at") < start_of(as_of - timedelta(days=idle_days))
     drafts = observations.where(~is_finished() & is_idle)
-    done = observations.where(is_finished()).groupBy(task).agg(F.max("completed_date").alias("done_at"))
-    open_drafts = join_summary(drafts, done, task, "left").where("done_at IS NULL OR done_at < updated_at")
+    done = (
+        observations.where(is_finished())
+        .groupBy(task)
+        .agg(F.max("completed_date").alias("done_at"))
+    )
+    open_drafts = (
+        join_summary(drafts, done, task, "left")
+        .where("done_at IS NULL OR done_at < updated_at")
+    )
     today = F.lit(as_of.isoformat()).cast("date")
     return open_drafts.select(
         "submission_id",
@@ -86,9 +93,11 @@ def stalled_submissions(
 
 
 def program_participation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each program's observations, surveys and live projects, and how many users are behind them."""
+    """Each program's observations, surveys and live projects, and the number of their users."""
     tables = Tables(spark, data_dir)
-    counts = {f"{kind}_count": F.count_if(F.col("activity_type") == kind) for kind in (*TOPICS, PROJECT)}
+    counts = {
+        f"{kind}_count": F.count_if(F.col("activity_type") == kind) for kind in (*TOPICS, PROJECT)
+    }
     per_user = (
         _activities(tables)
         .where("is_live")
@@ -100,7 +109,10 @@ def program_participation(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_count": F.count("user_id"),
         "users_in_all_kinds": F.count_if(F.isnotnull("user_id") & (F.least(*counts) > 0)),
     }
-    per_program = per_user.groupBy("program_id").agg(*named(totals, last_activity=F.max("last_activity")))
+    per_program = (
+        per_user.groupBy("program_id")
+        .agg(*named(totals, last_activity=F.max("last_activity")))
+    )
     programs = tables.read("programs").selectExpr("program_id", "name AS program_name")
     return programs.join(per_program, "program_id", "left").fillna(0, list(totals))
 
@@ -115,11 +127,17 @@ def program_daily_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     key = ["program_id", "day"]
     per_day = visits.groupBy(key).agg(F.count("*").alias("finished"))
     first_visits = (
-        having(visits, "entity_id").groupBy("program_id", "entity_id").agg(F.min("day").alias("day"))
+        having(visits, "entity_id")
+        .groupBy("program_id", "entity_id")
+        .agg(F.min("day").alias("day"))
     )
     spans = per_day.groupBy("program_id").agg(*named(first=F.min("day"), last=F.max("day")))
-    calendar = spans.selectExpr("program_id", "explode(sequence(unix_date(first), unix_date(last)))")
-    days = union_aligned(per_day, first_visits, calendar.selectExpr("program_id", "date_from_unix_date(col) AS day"))
+    calendar = spans.selectExpr(
+        "program_id", "explode(sequence(unix_date(first), unix_date(last)))"
+    )
+    days = union_aligned(
+        per_day, first_visits, calendar.selectExpr("program_id", "date_from_unix_date(col) AS day")
+    )
     daily = days.groupBy(key).agg(
         *named(finished=F.coalesce(F.sum("finished"), F.lit(0)), reached=F.count("entity_id"))
     )
@@ -153,8 +171,9 @@ def active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     The subtotals merge the finest sketches instead of going over the activities again.
     """
     dated = _dated_activities(Tables(spark, data_dir))
-    finest = dated.groupBy(blank_if_null("program_id").alias("program_id"), "month").agg(
-        *named(activities=F.count("*"), sketch=_sketch("user_id"))
+    finest = (
+        dated.groupBy(blank_if_null("program_id").alias("program_id"), "month")
+        .agg(*named(activities=F.count("*"), sketch=_sketch("user_id")))
     )
     return finest.cube("program_id", "month").agg(
         *named(activities=F.sum("activities"), users=_merged_estimate("sketch"))
@@ -181,12 +200,11 @@ def daily_entity_sketches(observations: DataFrame) -> DataFrame:
 
 def rolling_entities(sketches: DataFrame, days: int = 30) -> DataFrame:
     recent = Window.partitionBy("solution_id").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
-    return sketches.select(
-        "solution_id",
-        "day",
-        F.sum("submissions").over(recent).alias(f"submissions_{days}_days"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(recent)).alias(f"entities_{days}_days"),
-    )
+    totals = {
+        f"submissions_{days}_days": F.sum("submissions").over(recent),
+        f"entities_{days}_days": F.hll_sketch_estimate(F.hll_union_agg("sketch").over(recent)),
+    }
+    return sketches.select("solution_id", "day", *named(totals))
 
 
 def _with_places(rows: DataFrame, tables: Tables, user: str) -> DataFrame:

@@ -18,12 +18,20 @@ STATUS_COLUMNS = {"started": "started", "in_progress": "inProgress", "completed"
 
 
 def project_task_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each project's tasks, sub-tasks and files, counted once where the flat report repeats them."""
+    """Each project's tasks, sub-tasks and files, without the repeats of the flat report."""
     own = ("status", "is_deleted")
-    fields = ["task_id", "attachments", *own, *(f"children.{name}" for name in ("sub_task_id", *own))]
+    fields = [
+        "task_id",
+        "attachments",
+        *own,
+        *(f"children.{name}" for name in ("sub_task_id", *own)),
+    ]
     projects = _live_projects(Tables(spark, data_dir), tasks=fields)
     children = arrays.flat_map("counted", lambda task: _current(task["children"], "sub_task_id"))
-    counted = projects.withColumn("counted", _current("tasks", "task_id")).withColumn("children", children)
+    counted = (
+        projects.withColumn("counted", _current("tasks", "task_id"))
+        .withColumn("children", children)
+    )
     summaries = once_per_project(
         counted,
         "status",
@@ -32,14 +40,16 @@ def project_task_progress(spark: SparkSession, data_dir: str) -> DataFrame:
             tasks_completed=_count_completed("counted"),
             sub_tasks=arrays.length("children"),
             sub_tasks_completed=_count_completed("children"),
-            evidence_files=arrays.length(F.array_distinct(F.array_compact(files.task_paths("counted")))),
+            evidence_files=arrays.length(
+                F.array_distinct(F.array_compact(files.task_paths("counted")))
+            ),
         ),
     )
     return summaries.withColumn("progress", F.try_divide("tasks_completed", "tasks"))
 
 
 def project_status_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Projects per program and owner's district, with a column per status and the share completed."""
+    """Projects per program and owner's district, by status, and the share completed."""
     tables = Tables(spark, data_dir)
     projects = once_per_project(
         _live_projects(tables, tasks=["attachments"]),
@@ -106,17 +116,26 @@ def overdue_project_tasks(
 
 
 def project_completion_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days completed projects took, by program and origin: mean, median and 90th centile."""
+    """The days that completed projects took, by program and origin: mean and quantiles."""
     completed = _live_projects(Tables(spark, data_dir)).where(is_completed())
-    group = {"program_id": blank_if_null("program_id"), "project_created_type": project_created_type()}
+    group = {
+        "program_id": blank_if_null("program_id"),
+        "project_created_type": project_created_type(),
+    }
     days = times.micros_between("created_at", "updated_at") / times.DAY
-    durations = once_per_project(completed.where("updated_at >= created_at"), *named(group, value=days))
+    durations = once_per_project(
+        completed.where("updated_at >= created_at"), *named(group, value=days)
+    )
     counts = durations.groupBy(*group, "value").count()
     statistics = value_statistics(counts, list(group), {"median_days": 0.5, "p90_days": 0.9})
-    return statistics.selectExpr(*group, "values AS projects", "mean AS mean_days", "median_days", "p90_days")
+    return statistics.selectExpr(
+        *group, "values AS projects", "mean AS mean_days", "median_days", "p90_days"
+    )
 
 
-def suggested_project_uptake(spark: SparkSession, data_dir: str, within_days: int = 90) -> DataFrame:
+def suggested_project_uptake(
+    spark: SparkSession, data_dir: str, within_days: int = 90
+) -> DataFrame:
     """Per library project, how many of the users it was suggested to started it in time.
 
     Time is cut into periods of `within_days`. A project follows a suggestion in time if it comes
@@ -139,17 +158,22 @@ def suggested_project_uptake(spark: SparkSession, data_dir: str, within_days: in
         F.struct(*named(period=period, opens=at, closes=never)),
         F.struct(*named(period=period + span, opens=never, closes=at + span)),
     )
-    windows = suggestions.select(*pair, F.inline(reach)).groupBy(*pair, "period").agg(
-        *named(opens=F.min("opens"), closes=F.max("closes"))
+    windows = (
+        suggestions.select(*pair, F.inline(reach))
+        .groupBy(*pair, "period")
+        .agg(*named(opens=F.min("opens"), closes=F.max("closes")))
     )
 
     projects = _live_projects(tables).withColumn("at", F.unix_micros("created_at"))
-    starts = projects.groupBy(*pair, period.alias("period"), is_completed().alias("completed")).agg(
-        *named(earliest=F.min(at), latest=F.max(at))
+    starts = (
+        projects.groupBy(*pair, period.alias("period"), is_completed().alias("completed"))
+        .agg(*named(earliest=F.min(at), latest=F.max(at)))
     )
     in_time = F.expr("latest >= opens OR earliest <= closes")
-    per_user = windows.join(starts, [*pair, "period"], "left").groupBy(pair).agg(
-        *named(started=F.bool_or(in_time), completed=F.bool_or(in_time & F.col("completed")))
+    per_user = (
+        windows.join(starts, [*pair, "period"], "left")
+        .groupBy(pair)
+        .agg(*named(started=F.bool_or(in_time), completed=F.bool_or(in_time & F.col("completed"))))
     )
     return per_user.groupBy("project_template_id").agg(
         *named(

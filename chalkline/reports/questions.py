@@ -48,10 +48,13 @@ def question_option_distribution(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def numeric_answer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact statistics of the answers to number and slider questions, and how many aren't numbers."""
+    """Exact statistics of number and slider answers, and how many of them aren't numbers."""
     answers = _finished_answers(Tables(spark, data_dir), "value")
     numeric = answers.where(F.col("response_type").isin(*NUMERIC_TYPES) & is_filled("question_id"))
-    counts = numeric.groupBy("question_id", json_values.plain_number("value").alias("value")).count()
+    counts = (
+        numeric.groupBy("question_id", json_values.plain_number("value").alias("value"))
+        .count()
+    )
     return value_statistics(counts, ["question_id"], {"median": 0.5}).selectExpr(
         "question_id",
         "values AS numeric_count",
@@ -75,8 +78,16 @@ def question_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     answers = _finished_answers(tables, "value", "remarks", "file_name.name")
     counted = answers.groupBy("source", "question_id").agg(*named(counts))
-    return with_question(counted, tables.read("questions")).where("question_known").selectExpr(
-        "source", "question_id", "question_external_id", *counts, "skipped / leaves AS skip_rate"
+    return (
+        with_question(counted, tables.read("questions"))
+        .where("question_known")
+        .selectExpr(
+            "source",
+            "question_id",
+            "question_external_id",
+            *counts,
+            "skipped / leaves AS skip_rate",
+        )
     )
 
 
@@ -90,12 +101,19 @@ def frequent_text_answers_approx(
     """
     answers = _finished_answers(Tables(spark, data_dir), "value")
     texts = answers.where((F.col("response_type") == "text") & is_filled("question_id"))
-    replies = texts.select("question_id", folded(json_values.string_content("value")).alias("reply"))
+    replies = texts.select(
+        "question_id", folded(json_values.string_content("value")).alias("reply")
+    )
     counted = (
-        replies.where(is_filled("reply")).groupBy("question_id", "reply").agg(F.count("*").alias("occurrences"))
+        replies.where(is_filled("reply"))
+        .groupBy("question_id", "reply")
+        .agg(F.count("*").alias("occurrences"))
     )
     totals = counted.groupBy("question_id").agg(F.sum("occurrences").alias("replies"))
-    return join_summary(counted, totals, "question_id").where(F.col("occurrences") >= F.col("replies") * min_share)
+    return (
+        join_summary(counted, totals, "question_id")
+        .where(F.col("occurrences") >= F.col("replies") * min_share)
+    )
 
 
 def survey_answer_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,13 +129,21 @@ def survey_answer_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.when(counts, F.struct(*named(question=entry["qid"], label=label)))
 
     surveys = Tables(spark, data_dir).surveys(answers=["qid", "response_type", "payload.labels"])
-    chosen = having(surveys, "completed_date", "solution_id").withColumn("all", F.transform("answers", choice))
+    chosen = (
+        having(surveys, "completed_date", "solution_id")
+        .withColumn("all", F.transform("answers", choice))
+    )
     in_order = F.sort_array(arrays.last_per_key("all", "question")).alias("choices")
     patterns = chosen.groupBy("solution_id", in_order).count()
     pairs = patterns.selectExpr("*", "posexplode(choices) AS (index, a)").selectExpr(
         "solution_id", "count", "a", "explode(slice(choices, index + 2, size(choices))) AS b"
     )
-    cell = named(question_a="a.question", question_b="b.question", label_a="a.label", label_b="b.label")
+    cell = named(
+        question_a="a.question",
+        question_b="b.question",
+        label_a="a.label",
+        label_b="b.label",
+    )
     table = pairs.groupBy("solution_id", *cell).agg(F.sum("count").alias("submissions"))
     table_row = ["solution_id", "question_a", "question_b", "label_a"]
     totals = table.groupBy(table_row).agg(F.sum("submissions").alias("total"))
@@ -132,11 +158,19 @@ def latest_question_evidence(
     tables = Tables(spark, data_dir)
     fields = leaf_fields("qid", "file_name.source_path")
     answers = leaves(tables.observations(answers=fields).where(is_finished()))
-    attached = answers.where(is_filled("question_id")).withColumn("path", F.explode("file_name.source_path"))
-    placed = having(attached, "path").join(place_ids(tables.entity_links(), "state"), "entity_id", "left")
-    newest_first = F.struct((-F.unix_micros("completed_date")).alias("age"), "submission_id", "completed_date")
-    distinct_files = placed.groupBy("question_id", blank_if_null("state_id").alias("state_id"), "path").agg(
-        F.min(newest_first).alias("use")
+    attached = (
+        answers.where(is_filled("question_id"))
+        .withColumn("path", F.explode("file_name.source_path"))
+    )
+    placed = having(attached, "path").join(
+        place_ids(tables.entity_links(), "state"), "entity_id", "left"
+    )
+    newest_first = F.struct(
+        (-F.unix_micros("completed_date")).alias("age"), "submission_id", "completed_date"
+    )
+    distinct_files = (
+        placed.groupBy("question_id", blank_if_null("state_id").alias("state_id"), "path")
+        .agg(F.min(newest_first).alias("use"))
     )
     gallery = ["question_id", "state_id"]
     return top_per(distinct_files, gallery, ["use", "path"], limit, "file_rank").select(
@@ -156,12 +190,16 @@ def evidence_method_na_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         "method", F.explode(F.array_distinct("evidences_status.name"))
     )
     is_marked = F.array_contains("marked", F.col("method"))
-    return having(methods, "method").groupBy("solution_id", "method").agg(
-        *named(
-            submissions=F.count("*"),
-            marked_na=F.count_if(is_marked),
-            entities_marked=F.count_distinct(F.when(is_marked, F.col("entity_id"))),
-            na_rate=F.count_if(is_marked) / F.count("*"),
+    return (
+        having(methods, "method")
+        .groupBy("solution_id", "method")
+        .agg(
+            *named(
+                submissions=F.count("*"),
+                marked_na=F.count_if(is_marked),
+                entities_marked=F.count_distinct(F.when(is_marked, F.col("entity_id"))),
+                na_rate=F.count_if(is_marked) / F.count("*"),
+            )
         )
     )
 

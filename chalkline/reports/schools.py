@@ -23,15 +23,22 @@ _SUBJECT = ["entity_id", "solution_id"]
 
 
 def criteria_level_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per district, how many entities stand at each level of each criterion after their last visit."""
+    """Per district, how many entities stand at each level of a criterion by their last visit."""
     tables = Tables(spark, data_dir)
     observations = tables.observations(criteria=["criteria_id", "score"])
-    visits = having(observations, *_SUBJECT, "completed_date").select(*_SUBJECT, *VISIT_ORDER, "criteria")
-    latest = latest_per(visits, _SUBJECT, VISIT_ORDER).join(_districts(tables.entity_links()), "entity_id")
+    visits = (
+        having(observations, *_SUBJECT, "completed_date")
+        .select(*_SUBJECT, *VISIT_ORDER, "criteria")
+    )
+    latest = (
+        latest_per(visits, _SUBJECT, VISIT_ORDER)
+        .join(_districts(tables.entity_links()), "entity_id")
+    )
     results = latest.select("*", F.inline(arrays.last_per_key("criteria", "criteria_id")))
     scale = ["solution_id", "criteria_id", "district_id"]
-    counted = results.groupBy(*scale, blank_if_null("score").alias("level")).agg(
-        F.count("*").alias("entities")
+    counted = (
+        results.groupBy(*scale, blank_if_null("score").alias("level"))
+        .agg(F.count("*").alias("entities"))
     )
     everyone = F.sum("entities").over(Window.partitionBy(scale))
     return counted.withColumn("share", F.col("entities") / everyone)
@@ -44,12 +51,16 @@ def criteria_level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
         *_SUBJECT, *VISIT_ORDER, F.inline(arrays.last_per_key("criteria", "criteria_id"))
     )
     history = [*_SUBJECT, "criteria_id"]
-    ratings = results.where(is_filled("score")).select(*history, F.struct(*VISIT_ORDER, "score").alias("rating"))
+    ratings = (
+        results.where(is_filled("score"))
+        .select(*history, F.struct(*VISIT_ORDER, "score").alias("rating"))
+    )
     steps = having(with_previous(ratings, history, "rating"), "rating_before")
     levels = named(from_level="rating_before.score", to_level="rating.score")
     days = _days_between("rating_before.completed_date", "rating.completed_date")
-    return steps.groupBy("solution_id", "criteria_id", *levels).agg(
-        *named(transitions=F.count("*"), mean_days=F.avg(days))
+    return (
+        steps.groupBy("solution_id", "criteria_id", *levels)
+        .agg(*named(transitions=F.count("*"), mean_days=F.avg(days)))
     )
 
 
@@ -60,8 +71,10 @@ def district_domain_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = domain_scores(finished.join(_districts(tables.entity_links()), "entity_id"))
     series = ["district_id", "domain_external_id"]
     quarter = times.utc_quarter("completed_date").alias("quarter")
-    means = scores.where(is_finite("score")).groupBy(*series, quarter).agg(
-        *named(scores=F.count("*"), mean_score=F.avg("score"))
+    means = (
+        scores.where(is_finite("score"))
+        .groupBy(*series, quarter)
+        .agg(*named(scores=F.count("*"), mean_score=F.avg("score")))
     )
     in_order = Window.partitionBy(series).orderBy("quarter")
     follows_on = F.lag("quarter").over(in_order) == F.add_months("quarter", -3)
@@ -99,12 +112,15 @@ def entity_score_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def school_rank_in_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each school's rank in its district by its latest score on each solution; ties share a rank."""
+    """Each school's rank in its district by its latest score per solution; ties share a rank."""
     tables = Tables(spark, data_dir)
     latest = latest_per(scored_visits(tables.observations(), *_SUBJECT), _SUBJECT, VISIT_ORDER)
     standings = latest.join(_districts(schools(tables.entity_links())), "entity_id")
     league = ["solution_id", "district_id"]
-    per_score = standings.groupBy(*league, "score").agg(*named(tied=F.count("*"), points=F.sum("score")))
+    per_score = (
+        standings.groupBy(*league, "score")
+        .agg(*named(tied=F.count("*"), points=F.sum("score")))
+    )
     ranked = with_running(
         per_score, league, [F.desc("score")], Running(F.sum, "tied"), Running(F.sum, "points")
     )
@@ -123,7 +139,10 @@ def school_report_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each school's score in each domain at its last visit, beside the mean of its district."""
     tables = Tables(spark, data_dir)
     observations = tables.observations(themes=["external_id", "score_achieved"])
-    visits = having(observations, *_SUBJECT, "completed_date").select(*_SUBJECT, *VISIT_ORDER, "themes")
+    visits = (
+        having(observations, *_SUBJECT, "completed_date")
+        .select(*_SUBJECT, *VISIT_ORDER, "themes")
+    )
     latest = latest_per(visits, _SUBJECT, VISIT_ORDER).drop("completed_date")
     placed = latest.join(_districts(schools(tables.entity_links())), "entity_id")
     scores = materialize(domain_scores(placed).where(is_finite("score")))
@@ -141,17 +160,24 @@ def school_observation_coverage(
     """Per block, how many schools were never observed before `as_of`, not lately, or recently."""
     tables = Tables(spark, data_dir)
     visits = tables.observations().where(F.col("completed_date") < times.start_of(as_of))
-    per_school = visits.groupBy("entity_id").agg(*named(visits=F.count("*"), latest=F.max("completed_date")))
+    per_school = (
+        visits.groupBy("entity_id")
+        .agg(*named(visits=F.count("*"), latest=F.max("completed_date")))
+    )
     blocks = place_ids(schools(tables.entity_links()), "block").fillna({"block_id": ""})
     is_recent = F.col("latest") >= times.start_of(recent_since)
-    return blocks.join(per_school, "entity_id", "left").groupBy("block_id").agg(
-        *named(
-            schools=F.count("*"),
-            never_observed=F.count_if(F.isnull("latest")),
-            lapsed=F.count_if(~is_recent),
-            recent=F.count_if(is_recent),
-            visits=F.coalesce(F.sum("visits"), F.lit(0)),
-            coverage=F.count("latest") / F.count("*"),
+    return (
+        blocks.join(per_school, "entity_id", "left")
+        .groupBy("block_id")
+        .agg(
+            *named(
+                schools=F.count("*"),
+                never_observed=F.count_if(F.isnull("latest")),
+                lapsed=F.count_if(~is_recent),
+                recent=F.count_if(is_recent),
+                visits=F.coalesce(F.sum("visits"), F.lit(0)),
+                coverage=F.count("latest") / F.count("*"),
+            )
         )
     )
 
@@ -165,7 +191,10 @@ def score_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     visits = scored_visits(tables.observations(), "solution_id", "created_by")
     placed = with_profile(visits, tables.read("user_profiles"), "created_by", state="state")
     centiles = F.percentile_approx("score", [0.1, 0.5, 0.9], accuracy=1000)
-    summaries = placed.groupBy("solution_id", "state").agg(*named(submissions=F.count("*"), at=centiles))
+    summaries = (
+        placed.groupBy("solution_id", "state")
+        .agg(*named(submissions=F.count("*"), at=centiles))
+    )
     return summaries.selectExpr(
         "solution_id", "state", "submissions", "at[0] AS p10", "at[1] AS p50", "at[2] AS p90"
     )

@@ -111,7 +111,9 @@ def _struct(name: str, shape: StructType) -> Reading:
 
 
 def _listed(element: Reading) -> Reading:
-    return Reading(ArrayType(element.source_type), lambda items: F.transform(items, element.convert))
+    return Reading(
+        ArrayType(element.source_type), lambda items: F.transform(items, element.convert)
+    )
 
 
 def _keyed(element: Reading) -> Reading:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chalkline.functions.json_values import is_json_object
+from chalkline.sources.schemas import table_schema
 
 _UNREADABLE = "_unreadable"
 
@@ -25,7 +26,9 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
     checked_schema = StructType(list(schema)).add(_UNREADABLE, "string")
     lines = spark.read.text(path).where(F.col("value").rlike(r"\S"))
     parsed = lines.withColumn("parsed", F.from_json("value", checked_schema, options))
-    judged = parsed.withColumn("intact", F.isnull(f"parsed.{_UNREADABLE}") & is_json_object("value"))
+    judged = parsed.withColumn(
+        "intact", F.isnull(f"parsed.{_UNREADABLE}") & is_json_object("value")
+    )
     return judged.select(
         F.when(F.col("intact"), F.col("parsed").dropFields(_UNREADABLE)).alias("document"),
         F.when(~F.col("intact"), F.col("value")).alias("damaged_line"),
@@ -39,7 +42,6 @@ def read_user_pages(spark: SparkSession, path: str, one_page_per_file: bool = Fa
     because skipping it would silently lose thousands of users.
     """
     pages = spark.read.json(path, USER_PAGE, mode="FAILFAST", multiLine=one_page_per_file)
-    return pages.selectExpr("inline(hits.hits._source.data)").selectExpr(
-        "userId AS user_id",
-        "CAST(roles AS array<struct<role_id string, code string, entities array<string>>>) AS roles",
-    )
+    roles = F.col("roles").cast(table_schema("user_roles")["roles"].dataType)
+    users = pages.selectExpr("inline(hits.hits._source.data)")
+    return users.select(F.col("userId").alias("user_id"), roles.alias("roles"))

@@ -47,7 +47,9 @@ def _read_kafka(spark: SparkSession, settings: Settings, topics: Sequence[str])
 
 
 def _read_log_files(spark: SparkSession, settings: Settings) -> DataFrame:
-    path = settings.stream.source_path or Tables(spark, settings.data_dir).path("submission_messages")
+    path = settings.stream.source_path or Tables(spark, settings.data_dir).path(
+        "submission_messages"
+    )
     if Storage(spark, path).is_file(path):
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"

@@ -37,7 +37,9 @@ class SurveyOrganisations(StreamJob):
     def handle(self, messages: DataFrame, tables: Tables, batch_id: int) -> None:
         profiles = self._read_profiles() if self._read_profiles else tables.read("user_profiles")
         named = fetch_named(messages, tables, self.topics).select("submission_id", "created_by")
-        with cached(messages.select("message_id", "submission_id").join(named, "submission_id")) as rows:
+        with cached(
+            messages.select("message_id", "submission_id").join(named, "submission_id")
+        ) as rows:
             creators = rows_with_keys(profiles, rows.selectExpr("created_by AS user_id"))
             tagged = with_profile(rows, creators, "created_by", organisation_name="org_name")
             self._sink.append(tagged.drop("has_profile"), batch_id)

@@ -65,7 +65,9 @@ class StreamJob(ABC):
         output_mode: str = "append",
     ) -> StreamingQuery:
         seconds = self.settings.stream.trigger_seconds
-        pace = {"availableNow": True} if seconds is None else {"processingTime": f"{seconds} seconds"}
+        pace = (
+            {"availableNow": True} if seconds is None else {"processingTime": f"{seconds} seconds"}
+        )
         return (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{self.folder}/{progress}")

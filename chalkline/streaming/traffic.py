@@ -86,7 +86,10 @@ class SyncSessions(LiveTable):
     fact_columns = "topic string, message_id bigint, sent_at timestamp, user_id string"
 
     def facts(self, messages: DataFrame, tables: Tables) -> DataFrame:
-        creators = fetch_named(messages, tables).selectExpr(*_SUBMISSION_KEY, "created_by AS user_id")
+        creators = (
+            fetch_named(messages, tables)
+            .selectExpr(*_SUBMISSION_KEY, "created_by AS user_id")
+        )
         return _each_once(messages).join(creators.dropna(), _SUBMISSION_KEY)
 
     def accumulate(self, facts: DataFrame) -> DataFrame:

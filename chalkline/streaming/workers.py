@@ -60,7 +60,9 @@ class Worker(StreamJob):
             side_by_side(tables.spark, [report, keep_ledger])
 
     @abstractmethod
-    def report(self, submissions: DataFrame, deliver: Deliver, tables: Tables, batch_id: int) -> None:
+    def report(
+        self, submissions: DataFrame, deliver: Deliver, tables: Tables, batch_id: int
+    ) -> None:
         """Build the messages of the batch's submissions and `send` them."""
 
     def send(self, messages: DataFrame, batch_id: int) -> None:
@@ -97,7 +99,9 @@ class AnswerWorker(Worker):
         super().__init__(spark, settings)
         self._rejects = BatchFolder(spark, f"{self.folder}/rejected_answers")
 
-    def report(self, submissions: DataFrame, deliver: Deliver, tables: Tables, batch_id: int) -> None:
+    def report(
+        self, submissions: DataFrame, deliver: Deliver, tables: Tables, batch_id: int
+    ) -> None:
         def send_accepted() -> None:
             site, blank_missing = self.settings.site, self.settings.stream.blank_missing
             self.send(answer_messages(submissions, deliver, lookups, site, blank_missing), batch_id)
@@ -117,7 +121,9 @@ class EvidenceWorker(Worker):
     kind = EVIDENCE
     fields_read = {"answers": EVIDENCE_FIELDS}
 
-    def report(self, submissions: DataFrame, deliver: Deliver, tables: Tables, batch_id: int) -> None:
+    def report(
+        self, submissions: DataFrame, deliver: Deliver, tables: Tables, batch_id: int
+    ) -> None:
         questions = tables.read("questions")
         records = evidence_records(submissions, questions, self.topic, self.settings.site)
         self.send(self.format.messages(deliver(records)), batch_id)
@@ -148,7 +154,7 @@ WORKERS = (ObservationAnswers, ObservationEvidence, SurveyAnswers, SurveyEvidenc
 
 
 def observation_answer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain the observation topic into answer messages, and list who answered what in which role."""
+    """Drain the observation topic into answer messages, and list the answers by role."""
     columns = f"{_ANSWER_COLUMNS}, role_title string, role_entity_id string"
     records = ObservationAnswers.drained(spark, data_dir).records(columns)
     return records.withColumnRenamed("response_label", "label")

@@ -22,14 +22,38 @@ from pyspark.sql.types import (
 from chalkline.sources.schemas import table_schema
 from tests.support.tables import utc
 
-TEXTS = ["", " ", "Reading", " reading ", "Élan", "ಕನ್ನಡ 👍", 'say "hi"', "two\nlines", "a,b", "null"]
+TEXTS = [
+    "",
+    " ",
+    "Reading",
+    " reading ",
+    "Élan",
+    "ಕನ್ನಡ 👍",
+    'say "hi"',
+    "two\nlines",
+    "a,b",
+    "null",
+]
 VALUES = [
-    *map(json.dumps, ["R1", "R1", "R2", "r1", "1", 1, 1, 2, -3, 2.5, "12", "1,200", True, None, "", ""]),
-    *map(json.dumps, ["  ", "Yes", " yes ", 'a "b"\né', [], ["R1", "R2"], ["R1", "R1", None], [1, "2"]]),
+    *map(
+        json.dumps,
+        ["R1", "R1", "R2", "r1", "1", 1, 1, 2, -3, 2.5, "12", "1,200", True, None, "", ""],
+    ),
+    *map(
+        json.dumps,
+        ["  ", "Yes", " yes ", 'a "b"\né', [], ["R1", "R2"], ["R1", "R1", None], [1, "2"]],
+    ),
     *['{"R1":1}', '["R1"', "R1", "", '"R1" x', "1234567890123456", '[["R1"],{"a":"R2"}]'],
 ]
 LOCATIONS = [
-    *["18.25,77.5", "18.25,77.5", " 18.2515 , 77.5 ", "18.2519,77.5", "18.2533,77.5", "-18.25,-102.5"],
+    *[
+        "18.25,77.5",
+        "18.25,77.5",
+        " 18.2515 , 77.5 ",
+        "18.2519,77.5",
+        "18.2533,77.5",
+        "-18.25,-102.5",
+    ],
     *["90,0", "89.9995,120", "0,179.9995", "0,-179.9995", "", "NA", "18.25;77.5", "91,0", "1e1,2"],
 ]
 TELEMETRY = [
@@ -38,10 +62,39 @@ TELEMETRY = [
     '[{"state_name":null,"school_id":12,"State_name":true,"entity_id":"x"},3,null,"{}",{}]',
     *['{"state_name":"A"}', "[]", '[{"state_name":"A"},{"state_', '[{"state_name":"B"}] x'],
 ]
-DAYS = ["2024-01-01", "2024-03-10", "2024-04-01", "2024-06-30", "2024-07-01", "2024-10-01", "2025-01-01"]
+DAYS = [
+    "2024-01-01",
+    "2024-03-10",
+    "2024-04-01",
+    "2024-06-30",
+    "2024-07-01",
+    "2024-10-01",
+    "2025-01-01",
+]
 OFFSETS = [0, 0, -1e-6, 1e-6, 0.12, 1800, 1800.000001, 3600, 9000, 86400, 90 * 86400]
-PLACE_TYPES = ["state", "district", "district", "block", "cluster", "school", "school", "zone", "hub", ""]
-RESPONSE_TYPES = ["text", "radio", "radio", "multiselect", "slider", "number", "date", "matrix", "RADIO"]
+PLACE_TYPES = [
+    "state",
+    "district",
+    "district",
+    "block",
+    "cluster",
+    "school",
+    "school",
+    "zone",
+    "hub",
+    "",
+]
+RESPONSE_TYPES = [
+    "text",
+    "radio",
+    "radio",
+    "multiselect",
+    "slider",
+    "number",
+    "date",
+    "matrix",
+    "RADIO",
+]
 
 
 def hostile_tables(seed: int) -> dict[str, list[dict]]:
@@ -69,7 +122,13 @@ class _Generator:
             ("external_id", "program_external_id"): ["DOM1", "DOM2", "DOM3"],
             ("project_template_id", "task_id", "sub_task_id"): ["t1", "t2", "t3", "t4"],
             ("status",): ["completed", "completed", "Completed", "started", "inProgress"],
-            ("app_name",): ["SurveyApp", "integratedapp", "IntegratedApp", "surveyapp", " surveyapp"],
+            ("app_name",): [
+                "SurveyApp",
+                "integratedapp",
+                "IntegratedApp",
+                "surveyapp",
+                " surveyapp",
+            ],
             ("response_type",): RESPONSE_TYPES,
             ("value",): VALUES,
             ("gps_location",): LOCATIONS,
@@ -78,8 +137,21 @@ class _Generator:
             ("evidence_method", "code"): ["A", "B"],
             ("score", "level"): ["L1", "L2", ""],
             ("state", "district", "block"): ["North", "north", ""],
-            ("source_path",): ["a/b.JPG", "a.d/b", "c.tar.gz", "d.", "", *(f"f{n}.png" for n in range(9))],
-            ("end_date",): ["2024-03-05T00:00:00.000Z", "2024-11-30", "2024-12-01", "05/03/2024", "2024-02-30"],
+            ("source_path",): [
+                "a/b.JPG",
+                "a.d/b",
+                "c.tar.gz",
+                "d.",
+                "",
+                *(f"f{n}.png" for n in range(9)),
+            ],
+            ("end_date",): [
+                "2024-03-05T00:00:00.000Z",
+                "2024-11-30",
+                "2024-12-01",
+                "05/03/2024",
+                "2024-02-30",
+            ],
             ("solution_kind",): ["observation", "observation", "observation", "survey"],
             ("scoring_system",): ["pointsBasedScoring", "pointsBasedScoring", "manual"],
             ("sections",): ['{"B":"b","A":"a"}', '{"A":null}', '{"B":"b"}', "{}", '{"A":', '["A"]'],
@@ -127,7 +199,10 @@ class _Generator:
 
     def rows(self, table: str, ids: list[str]) -> list[dict]:
         key, *fields = table_schema(table)
-        return [{key.name: id_, **{f.name: self.value(f.name, f.dataType) for f in fields}} for id_ in ids]
+        return [
+            {key.name: id_, **{f.name: self.value(f.name, f.dataType) for f in fields}}
+            for id_ in ids
+        ]
 
     def value(self, name: str, shape: DataType) -> object:
         pick = self.random.choice
@@ -138,11 +213,15 @@ class _Generator:
                 return {field.name: self.value(field.name, field.dataType) for field in shape}
             case ArrayType():
                 most = {"answers": 9, "related_entities": 6}.get(name, 3)
-                return [self.value(name, shape.elementType) for _ in range(self.random.randint(0, most))]
+                return [
+                    self.value(name, shape.elementType) for _ in range(self.random.randint(0, most))
+                ]
             case BooleanType():
                 return self.random.random() < (0.2 if name == "is_deleted" else 0.6)
             case DoubleType():
-                return pick([0.0, -0.0, 0.1, 2.5, 50.0, 50.0, 75.0, 100.0, 120.0, math.nan, -math.inf])
+                return pick(
+                    [0.0, -0.0, 0.1, 2.5, 50.0, 50.0, 75.0, 100.0, 120.0, math.nan, -math.inf]
+                )
             case IntegerType():
                 return self.random.randint(1, 3)
             case TimestampType():
@@ -158,11 +237,17 @@ class _Generator:
 
     def theme(self, depth: int) -> dict:
         pick = self.random.choice
-        node = {"name": pick([*TEXTS, None]), "type": "theme", "externalId": pick(self.pools["external_id"])}
+        node = {
+            "name": pick([*TEXTS, None]),
+            "type": "theme",
+            "externalId": pick(self.pools["external_id"]),
+        }
         if self.random.random() < 0.3:
             node |= {"type": "criteria", "externalId": pick([*self.criteria, None])}
         if self.random.random() < 0.7:
-            node["criteria"] = [pick([{"criteriaId": id_} for id_ in self.criteria] + [{}, None]) for _ in "ab"]
+            node["criteria"] = [
+                pick([{"criteriaId": id_} for id_ in self.criteria] + [{}, None]) for _ in "ab"
+            ]
         if depth < 5 and self.random.random() < 0.6:
             node["children"] = [self.theme(depth + 1) for _ in range(self.random.randint(0, 2))]
         return node

@@ -45,7 +45,10 @@ def location(text: str | None) -> tuple[float, float] | None:
 
 
 def entity_locations(entities: Iterable[dict]) -> dict[str, tuple[float, float] | None]:
-    return {e["entity_id"]: location((e["meta_information"] or {}).get("gps_location")) for e in entities}
+    return {
+        e["entity_id"]: location((e["meta_information"] or {}).get("gps_location"))
+        for e in entities
+    }
 
 
 def geodesic_m(start: tuple[float, float], end: tuple[float, float]) -> float:

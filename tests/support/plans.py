@@ -6,4 +6,6 @@ from pyspark.sql import DataFrame
 def final_plan(frame: DataFrame) -> str:
     """The physical plan as it stands after the frame has been computed."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().rsplit("\n+- == Initial Plan", 1)[0]
+    return (
+        frame._jdf.queryExecution().executedPlan().toString().rsplit("\n+- == Initial Plan", 1)[0]
+    )

@@ -34,7 +34,9 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
-def announcement(message_id: int, topic: str, submission_id: str, sent_at: str = "2024-06-01") -> dict:
+def announcement(
+    message_id: int, topic: str, submission_id: str, sent_at: str = "2024-06-01"
+) -> dict:
     body = json.dumps({"_id": submission_id})
     return {"message_id": message_id, "topic": topic, "sent_at": utc(sent_at), "body": body}
 

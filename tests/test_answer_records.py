@@ -24,7 +24,11 @@ from tests.support.tables import answer, read_rows, utc
 
 
 def place(entity_id, kind, **meta):
-    names = {"name": f"{entity_id} name", "id": f"{entity_id} no", "external_id": f"{entity_id} ext"}
+    names = {
+        "name": f"{entity_id} name",
+        "id": f"{entity_id} no",
+        "external_id": f"{entity_id} ext",
+    }
     return {"entity_id": entity_id, "entity_type": kind, "meta_information": {**names, **meta}}
 
 
@@ -32,66 +36,181 @@ def place(entity_id, kind, **meta):
 def one_matrix_answer(make_tables):
     """A submission whose only usable leaf has every detail that a record can show."""
     member = answer(
-        "q", 7, "number", labels=["7"], criteria_id="c", evidence_method="OB", remarks="fine",
-        gps_location="18.251,77.5", file_name=[{"source_path": "a.jpg"}, {"source_path": "b.jpg"}],
-        max_score=4.0, score_achieved=3.0, percentage_score=75.0, points_based_score_in_parent=1.5,
+        "q",
+        7,
+        "number",
+        labels=["7"],
+        criteria_id="c",
+        evidence_method="OB",
+        remarks="fine",
+        gps_location="18.251,77.5",
+        file_name=[{"source_path": "a.jpg"}, {"source_path": "b.jpg"}],
+        max_score=4.0,
+        score_achieved=3.0,
+        percentage_score=75.0,
+        points_based_score_in_parent=1.5,
     )
     matrix = answer("m", None, "matrix", criteria_id="c", file_name=None, instances=[[], [member]])
-    suggestions = [{"project_template_id": "first"}, {"project_template_id": "t", "title": "T", "goal": "G", "external_id": "T1"}]
+    suggestions = [
+        {"project_template_id": "first"},
+        {"project_template_id": "t", "title": "T", "goal": "G", "external_id": "T1"},
+    ]
     shared = {
-        "submission_id": "s", "created_by": "u", "solution_id": "f", "solution_external_id": "F",
-        "program_id": "p", "program_external_id": "P", "created_at": utc("2024-03-01"),
-        "updated_at": utc("2024-03-06"), "completed_date": utc("2024-03-05T06:07:08.120"),
-        "points_based_max_score": 10.0, "points_based_score_achieved": 5.0,
+        "submission_id": "s",
+        "created_by": "u",
+        "solution_id": "f",
+        "solution_external_id": "F",
+        "program_id": "p",
+        "program_external_id": "P",
+        "created_at": utc("2024-03-01"),
+        "updated_at": utc("2024-03-06"),
+        "completed_date": utc("2024-03-05T06:07:08.120"),
+        "points_based_max_score": 10.0,
+        "points_based_score_achieved": 5.0,
         "points_based_percentage_score": 50.0,
         "answers": [answer("signed", "x", "signature", file_name=[{}]), matrix],
     }
     observation = {
-        **shared, "observation_id": "o", "submission_number": 2, "title": "Visit 2",
-        "entity_id": "school", "entity_external_id": "E", "entity_type": "school", "entity_type_id": "et",
+        **shared,
+        "observation_id": "o",
+        "submission_number": 2,
+        "title": "Visit 2",
+        "entity_id": "school",
+        "entity_external_id": "E",
+        "entity_type": "school",
+        "entity_type_id": "et",
         "entity_information": {"name": "Hill School", "school_types": ["primary"]},
-        "is_rubric_driven": True, "criteria_level_report": True,
-        "criteria": [{"criteria_id": "c", "name": "Rated", "score": "L2", "score_achieved": 2.5, "rubric_levels": [{"level": "L2", "label": "Good"}], "improvement_projects": suggestions}],
+        "is_rubric_driven": True,
+        "criteria_level_report": True,
+        "criteria": [
+            {
+                "criteria_id": "c",
+                "name": "Rated",
+                "score": "L2",
+                "score_achieved": 2.5,
+                "rubric_levels": [{"level": "L2", "label": "Good"}],
+                "improvement_projects": suggestions,
+            }
+        ],
         "themes": [{"external_id": "D", "points_based_level": "L3", "score_achieved": 60.0}],
     }
-    themes = [{"name": "Domain", "externalId": "D", "children": [{"name": "Branch", "criteria": [{"criteriaId": "c"}]}]}]
+    themes = [
+        {
+            "name": "Domain",
+            "externalId": "D",
+            "children": [{"name": "Branch", "criteria": [{"criteriaId": "c"}]}],
+        }
+    ]
     sections = [{"code": "S1", "question_ids": ["q", "m"]}, {"code": "S2", "question_ids": ["q"]}]
     return make_tables(
         observation_submissions=[observation],
         survey_submissions=[{**shared, "survey_id": "o"}],
-        solutions=[{"solution_id": "f", "name": "Form", "description": "About the form", "scoring_system": "pointsBasedScoring", "sections": '{"S2":"b","S1":"a"}', "question_sequence_by_ecm": '{"OB":{"S1":["M"],"S2":["X","Q","M"]}}', "themes": json.dumps(themes)}],
-        questions=[{"question_id": "q", "external_id": "Q"}, {"question_id": "m", "external_id": "M"}],
-        criteria=[{"criteria_id": "c", "external_id": "C", "name": "Criterion", "description": "About the criterion", "evidences": [{"sections": sections}]}],
-        programs=[{"program_id": "p", "external_id": "P", "name": "Program", "description": "About"}],
+        solutions=[
+            {
+                "solution_id": "f",
+                "name": "Form",
+                "description": "About the form",
+                "scoring_system": "pointsBasedScoring",
+                "sections": '{"S2":"b","S1":"a"}',
+                "question_sequence_by_ecm": '{"OB":{"S1":["M"],"S2":["X","Q","M"]}}',
+                "themes": json.dumps(themes),
+            }
+        ],
+        questions=[
+            {"question_id": "q", "external_id": "Q"},
+            {"question_id": "m", "external_id": "M"},
+        ],
+        criteria=[
+            {
+                "criteria_id": "c",
+                "external_id": "C",
+                "name": "Criterion",
+                "description": "About the criterion",
+                "evidences": [{"sections": sections}],
+            }
+        ],
+        programs=[
+            {"program_id": "p", "external_id": "P", "name": "Program", "description": "About"}
+        ],
         user_profiles=[{"user_id": "u", "root_org_id": "org", "org_name": "Org"}],
-        user_roles=[{"user_id": "u", "roles": [{"role_id": "o", "entities": ["school", "school"]}]}],
-        entities=[{**place("school", "school", gps_location="18.25,77.5"), "related_entities": [place("north", "state"), place("z", "zone"), place("clash", "program")]}],
-        named_records=[{"record_id": "o", "collection": name, "name": f"in {name}"} for name in ("observations", "surveys", "roles")],
+        user_roles=[
+            {"user_id": "u", "roles": [{"role_id": "o", "entities": ["school", "school"]}]}
+        ],
+        entities=[
+            {
+                **place("school", "school", gps_location="18.25,77.5"),
+                "related_entities": [
+                    place("north", "state"),
+                    place("z", "zone"),
+                    place("clash", "program"),
+                ],
+            }
+        ],
+        named_records=[
+            {"record_id": "o", "collection": name, "name": f"in {name}"}
+            for name in ("observations", "surveys", "roles")
+        ],
     )
 
 
 SHARED_MESSAGE = {
-    "answerNo": 2, "instanceId": 2, "memberNo": 1, "appName": "surveyapp", "createdBy": "u",
-    "channel": "org", "parent_channel": "PARENT", "organisation_name": "Org",
-    "createdAt": "2024-03-01T00:00:00Z", "updatedAt": "2024-03-06T00:00:00Z", "completedDate": "2024-03-05T06:07:08.120000Z",
-    "programId": "p", "programExternalId": "P", "programName": "Program", "isAPrivateProgram": False,
-    "solutionId": "f", "solutionExternalId": "F", "solutionName": "Form",
-    "questionId": "q", "questionExternalId": "Q", "questionName": "text of q", "questionResponseType": "number",
-    "questionECM": "OB", "section": "S2", "questionSequenceByEcm": 2,
-    "questionAnswer": 7, "questionResponseLabel": "7", "questionResponseLabel_number": "7", "remarks": "fine",
-    "criteriaId": "c", "criteriaExternalId": "C", "criteriaName": "Criterion",
-    "evidences": "https://files.example/a.jpg , https://files.example/b.jpg", "evidence_count": 2, "total_evidences": 1,
-    "totalScore": 10.0, "scoreAchieved": 5.0, "totalpercentage": 50.0, "maxScore": 4.0, "minScore": 3.0,
-    "percentageScore": 75.0, "pointsBasedScoreInParent": 1.5,
-    "instanceParentId": "m", "instanceParentExternalId": "M", "instanceParentQuestion": "text of m",
-    "instanceParentResponsetype": "matrix", "instanceParentCriteriaId": "c",
-    "instanceParentCriteriaExternalId": "C", "instanceParentCriteriaName": "Criterion",
+    "answerNo": 2,
+    "instanceId": 2,
+    "memberNo": 1,
+    "appName": "surveyapp",
+    "createdBy": "u",
+    "channel": "org",
+    "parent_channel": "PARENT",
+    "organisation_name": "Org",
+    "createdAt": "2024-03-01T00:00:00Z",
+    "updatedAt": "2024-03-06T00:00:00Z",
+    "completedDate": "2024-03-05T06:07:08.120000Z",
+    "programId": "p",
+    "programExternalId": "P",
+    "programName": "Program",
+    "isAPrivateProgram": False,
+    "solutionId": "f",
+    "solutionExternalId": "F",
+    "solutionName": "Form",
+    "questionId": "q",
+    "questionExternalId": "Q",
+    "questionName": "text of q",
+    "questionResponseType": "number",
+    "questionECM": "OB",
+    "section": "S2",
+    "questionSequenceByEcm": 2,
+    "questionAnswer": 7,
+    "questionResponseLabel": "7",
+    "questionResponseLabel_number": "7",
+    "remarks": "fine",
+    "criteriaId": "c",
+    "criteriaExternalId": "C",
+    "criteriaName": "Criterion",
+    "evidences": "https://files.example/a.jpg , https://files.example/b.jpg",
+    "evidence_count": 2,
+    "total_evidences": 1,
+    "totalScore": 10.0,
+    "scoreAchieved": 5.0,
+    "totalpercentage": 50.0,
+    "maxScore": 4.0,
+    "minScore": 3.0,
+    "percentageScore": 75.0,
+    "pointsBasedScoreInParent": 1.5,
+    "instanceParentId": "m",
+    "instanceParentExternalId": "M",
+    "instanceParentQuestion": "text of m",
+    "instanceParentResponsetype": "matrix",
+    "instanceParentCriteriaId": "c",
+    "instanceParentCriteriaExternalId": "C",
+    "instanceParentCriteriaName": "Criterion",
 }
 
 
 def messages_of(spark, data_dir, topic, site=Site(), **options):
     messages = all_messages(Tables(spark, data_dir), topic, ANSWERS, site, **options)
-    return [json.loads(line, object_pairs_hook=without_repeated_keys) for (line,) in messages.collect()]
+    return [
+        json.loads(line, object_pairs_hook=without_repeated_keys) for (line,) in messages.collect()
+    ]
 
 
 def without_repeated_keys(members):
@@ -103,23 +222,62 @@ def test_a_whole_observation_message(spark, one_matrix_answer):
     (message,) = messages_of(spark, one_matrix_answer, "observation")
     absent = ("district", "block", "cluster")
     assert message == {
-        **SHARED_MESSAGE, "observationSubmissionId": "s", "observationId": "o", "observationName": "in observations",
-        "submissionNumber": 2, "submissionTitle": "Visit 2", "solution_type": "observation_with_rubric",
-        "criteriaLevelReport": True, "programDescription": "About", "solutionDescription": "About the form",
-        "scoringSystem": "pointsBasedScoring", "criteriaDescription": "About the criterion",
-        "instanceParentSection": "S1", "instanceParentEcmSequence": 1,
-        "entity": "school", "entityExternalId": "E", "entityName": "Hill School", "entityType": "school", "entityTypeId": "et",
-        "schoolTypes": ["primary"], "administrationTypes": None,
-        "state": "north", "stateName": "north name", "stateExternalId": "north ext",
-        "school": "school", "schoolName": "school name", "schoolExternalId": "school ext",
+        **SHARED_MESSAGE,
+        "observationSubmissionId": "s",
+        "observationId": "o",
+        "observationName": "in observations",
+        "submissionNumber": 2,
+        "submissionTitle": "Visit 2",
+        "solution_type": "observation_with_rubric",
+        "criteriaLevelReport": True,
+        "programDescription": "About",
+        "solutionDescription": "About the form",
+        "scoringSystem": "pointsBasedScoring",
+        "criteriaDescription": "About the criterion",
+        "instanceParentSection": "S1",
+        "instanceParentEcmSequence": 1,
+        "entity": "school",
+        "entityExternalId": "E",
+        "entityName": "Hill School",
+        "entityType": "school",
+        "entityTypeId": "et",
+        "schoolTypes": ["primary"],
+        "administrationTypes": None,
+        "state": "north",
+        "stateName": "north name",
+        "stateExternalId": "north ext",
+        "school": "school",
+        "schoolName": "school name",
+        "schoolExternalId": "school ext",
         **{f"{kind}{part}": None for kind in absent for part in ("", "Name", "ExternalId")},
-        "zone": "z", "zoneName": "z name", "zoneExternalId": "z ext", "otherPlaces": ["program=clash name", "zone=z name"], "location_validated_with_geotag": "verified", "distance_in_meters": 110,
-        "role_title": "in roles", "role_entity_id": "school", "user_stateName": "north name",
+        "zone": "z",
+        "zoneName": "z name",
+        "zoneExternalId": "z ext",
+        "otherPlaces": ["program=clash name", "zone=z name"],
+        "location_validated_with_geotag": "verified",
+        "distance_in_meters": 110,
+        "role_title": "in roles",
+        "role_entity_id": "school",
+        "user_stateName": "north name",
         **{f"user_{kind}Name": None for kind in absent},
-        "user_schoolName": "school name", "user_schoolId": "school no", "user_schoolUDISE_code": "school ext",
-        "domainName": "Domain", "domainExternalId": "D", "domainLevel": "L3", "domainScore": 60.0, "ancestorName": "Branch",
-        "childName": "Rated", "childType": "criteria", "childExternalid": "c", "level": "L2", "label": "Good", "criteriaScore": 2.5,
-        "imp_project_id": "t", "imp_project_title": "T", "imp_project_goal": "G", "imp_project_externalId": "T1",
+        "user_schoolName": "school name",
+        "user_schoolId": "school no",
+        "user_schoolUDISE_code": "school ext",
+        "domainName": "Domain",
+        "domainExternalId": "D",
+        "domainLevel": "L3",
+        "domainScore": 60.0,
+        "ancestorName": "Branch",
+        "childName": "Rated",
+        "childType": "criteria",
+        "childExternalid": "c",
+        "level": "L2",
+        "label": "Good",
+        "criteriaScore": 2.5,
+        "imp_project_id": "t",
+        "imp_project_title": "T",
+        "imp_project_goal": "G",
+        "imp_project_externalId": "T1",
     }
 
 
@@ -133,8 +291,13 @@ def test_settings_reach_the_message(spark, one_matrix_answer):
     site = Site(survey_app="fieldapp", geotag_radius_m=100, legacy_evidence_total=True)
     (message,) = messages_of(spark, one_matrix_answer, "observation", site, blank_missing=True)
     expected = {
-        "appName": "fieldapp", "role_title": "in roles", "location_validated_with_geotag": "not verified",
-        "total_evidences": 0, "administrationTypes": "", "schoolTypes": ["primary"], "criteriaScore": 2.5,
+        "appName": "fieldapp",
+        "role_title": "in roles",
+        "location_validated_with_geotag": "not verified",
+        "total_evidences": 0,
+        "administrationTypes": "",
+        "schoolTypes": ["primary"],
+        "criteriaScore": 2.5,
     }
     assert expected.items() <= message.items() and None not in message.values()
 
@@ -168,7 +331,10 @@ FAN_OUT = [
     (answer("choice", True), []),
     (answer("choice", "r1"), []),
     (answer("choice", ""), [("", None)]),
-    (answer("choice", [1, "1", 1, None, "R1"]), [("1", "one"), ("1", "one"), ("R1", "again"), ("R1", "yes")]),
+    (
+        answer("choice", [1, "1", 1, None, "R1"]),
+        [("1", "one"), ("1", "one"), ("R1", "again"), ("R1", "yes")],
+    ),
     (answer("choice", 1, remarks=None), []),
     (answer("choice", 1, file_name=None), []),
     (answer("choice", 1, labels=None), []),
@@ -178,15 +344,32 @@ FAN_OUT = [
 
 
 def test_each_kind_of_value_fans_out_as_it_should(spark, make_tables):
-    options = [{"value": '"R1"', "label": "yes"}, {"value": "1", "label": "one"}, None, {"value": '"\\u00521"', "label": "again"}]
+    options = [
+        {"value": '"R1"', "label": "yes"},
+        {"value": "1", "label": "one"},
+        None,
+        {"value": '"\\u00521"', "label": "again"},
+    ]
     tables = make_tables(
-        survey_submissions=[{"submission_id": "s", "created_by": "u", "answers": [given for given, _ in FAN_OUT]}],
-        questions=[{"question_id": "free", "options": []}, {"question_id": "choice", "options": options}],
+        survey_submissions=[
+            {"submission_id": "s", "created_by": "u", "answers": [given for given, _ in FAN_OUT]}
+        ],
+        questions=[
+            {"question_id": "free", "options": []},
+            {"question_id": "choice", "options": options},
+        ],
         user_profiles=[{"user_id": "u"}],
     )
-    records = survey_answer_backfill(spark, tables).select("answer_no", "question_answer", "response_label").collect()
+    records = (
+        survey_answer_backfill(spark, tables)
+        .select("answer_no", "question_answer", "response_label")
+        .collect()
+    )
     for answer_no, (given, expected) in enumerate(FAN_OUT, start=1):
-        assert sorted((tuple(row)[1:] for row in records if row.answer_no == answer_no), key=str) == expected, given
+        assert (
+            sorted((tuple(row)[1:] for row in records if row.answer_no == answer_no), key=str)
+            == expected
+        ), given
 
 
 def test_wide_records_agree_with_the_narrow_queries(spark, hostile_dir):
@@ -201,7 +384,11 @@ def test_wide_records_agree_with_the_narrow_queries(spark, hostile_dir):
         details.answer_criteria_levels,
     ):
         frame = query(spark, hostile_dir).withColumnRenamed("label", "level_label")
-        narrow = {plain.leaf_key(row): row for row in rows_of(frame) if row.pop("source", None) != "survey"}
+        narrow = {
+            plain.leaf_key(row): row
+            for row in rows_of(frame)
+            if row.pop("source", None) != "survey"
+        }
         names = [name for name in frame.columns if name not in ("source", *LEAF_KEY)]
         covered = [record for record in records if plain.leaf_key(record) in narrow]
         assert covered
@@ -218,7 +405,12 @@ def test_narrowed_lookups_give_the_same_context(spark, sample_dir):
     narrowed = BatchLookups(tables, "observation", batch, narrow_above_bytes=0)
     for name in ("profiles", "user_roles", "entities", "record_names"):
         assert 0 < getattr(narrowed, name).count() < getattr(whole, name).count()
-    assert_same_rows(*(rows_of(observation_context_by_role(batch, lookups, Site())) for lookups in (narrowed, whole)))
+    assert_same_rows(
+        *(
+            rows_of(observation_context_by_role(batch, lookups, Site()))
+            for lookups in (narrowed, whole)
+        )
+    )
 
 
 def test_short_messages_parse_back_to_their_values(spark, data_dir):
@@ -238,8 +430,14 @@ def test_short_messages_parse_back_to_their_values(spark, data_dir):
                 "instanceId": at[1] or "",
                 "isAPrivateProgram": bool(survey["is_a_private_program"]),
                 "questionResponseLabel": label,
-                **({"questionResponseLabel_number": label} if leaf.get("response_type") == "number" else {}),
+                **(
+                    {"questionResponseLabel_number": label}
+                    if leaf.get("response_type") == "number"
+                    else {}
+                ),
             }
     assert len(rows) == len(expected)
     for row in rows:
-        assert json.dumps(json.loads(row["message"]), sort_keys=True) == json.dumps(expected[plain.leaf_key(row)], sort_keys=True)
+        assert json.dumps(json.loads(row["message"]), sort_keys=True) == json.dumps(
+            expected[plain.leaf_key(row)], sort_keys=True
+        )

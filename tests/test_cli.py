@@ -39,31 +39,56 @@ def test_every_query_is_listed_with_a_summary(capsys):
 def test_daily_runs_both_jobs_from_one_file(run, tmp_path, capsys):
     run("daily")
     assert "observation_status" in capsys.readouterr().out
-    published = {path.parent.relative_to(tmp_path / "out").as_posix() for path in tmp_path.rglob("latest.json")}
-    assert published == {f"{kind}/{name}" for kind in ("datasets", "exports") for name in ("projects", "observation_status")}
+    published = {
+        path.parent.relative_to(tmp_path / "out").as_posix()
+        for path in tmp_path.rglob("latest.json")
+    }
+    assert published == {
+        f"{kind}/{name}"
+        for kind in ("datasets", "exports")
+        for name in ("projects", "observation_status")
+    }
 
 
 def test_stream_runs_the_chosen_jobs(spark, run, tmp_path):
     settings = run("stream", "--only", "survey_evidence", "first_announcements")
-    assert sorted(path.name for path in (tmp_path / "out/streams").iterdir()) == ["first_announcements", "survey_evidence"]
+    assert sorted(path.name for path in (tmp_path / "out/streams").iterdir()) == [
+        "first_announcements",
+        "survey_evidence",
+    ]
     assert SurveyEvidence(spark, settings).account().first().rows_written > 0
     assert FirstAnnouncements(spark, settings).read().count() > 0
 
 
 def test_query_takes_site_settings_and_options(spark, run, tmp_path):
-    run("query", "latest_question_evidence", "--set", "limit=2", more='[site]\nevidence_base_url = "x:"')
+    run(
+        "query",
+        "latest_question_evidence",
+        "--set",
+        "limit=2",
+        more='[site]\nevidence_base_url = "x:"',
+    )
     rows = Export(spark, f"{tmp_path}/out/results/latest_question_evidence").read().collect()
-    assert {row.file_rank for row in rows} == {1, 2} and all(row.url.startswith("x:") for row in rows)
+    assert {row.file_rank for row in rows} == {1, 2} and all(
+        row.url.startswith("x:") for row in rows
+    )
     with pytest.raises(SystemExit, match="it takes limit"):
         run("query", "latest_question_evidence", "--set", "top=2")
 
 
 def test_import_creates_a_table(spark, run, tmp_path, capsys):
     # Made up for the test: the second line is cut off.
-    (tmp_path / "lines.json").write_text(json.dumps({"_id": "p", "externalId": "P"}) + '\n{"_id": "q')
+    (tmp_path / "lines.json").write_text(
+        json.dumps({"_id": "p", "externalId": "P"}) + '\n{"_id": "q'
+    )
     run("import", "programs", f"{tmp_path}/lines.json", data_dir=tmp_path / "data")
     assert "1 documents imported, 1 lines set aside" in capsys.readouterr().out
-    assert tuple(Tables(spark, f"{tmp_path}/data").read("programs").first()) == ("p", "P", None, None)
+    assert tuple(Tables(spark, f"{tmp_path}/data").read("programs").first()) == (
+        "p",
+        "P",
+        None,
+        None,
+    )
 
 
 @pytest.fixture
@@ -85,7 +110,9 @@ def test_imports_replace_a_table_or_merge_into_it(take_in, run, tmp_path, capsys
         return dict(tables.surveys(answers=["qid"]).select("submission_id", "created_by").collect())
 
     take_in("survey_submissions", [survey("gone", "u")])
-    replaced = take_in("survey_submissions", [survey("a", "u"), survey("b", "u"), survey(None, "u")])
+    replaced = take_in(
+        "survey_submissions", [survey("a", "u"), survey("b", "u"), survey(None, "u")]
+    )
     assert creators(replaced) == {"a": "u", "b": "u"}
     assert "2 documents imported, 1 lines set aside" in capsys.readouterr().out
 
@@ -104,7 +131,10 @@ def test_names_and_search_pages_reach_their_tables(take_in):
     take_in("roles", [{"_id": "x", "title": "Mentor"}])
     take_in("surveys", [{"_id": "x", "name": "Reading"}])
     tables = take_in("user_pages", [{"hits": {"hits": [hit, hit]}}])
-    assert [tables.names(kind).first().name for kind in ("roles", "surveys")] == ["Mentor", "Reading"]
+    assert [tables.names(kind).first().name for kind in ("roles", "surveys")] == [
+        "Mentor",
+        "Reading",
+    ]
     assert [row.roles[0].entities for row in tables.read("user_roles").collect()] == [["e"], ["e"]]
 
 
@@ -117,7 +147,10 @@ def test_a_query_removes_its_working_tables_and_nothing_else(spark, run, tmp_pat
     assert Export(spark, f"{tmp_path}/out/results/late_message_report").read().count() > 0
 
 
-@pytest.mark.parametrize("mistake", ["[site]\nparent_chanel = 'X'", "[stream]\nsink = 'kafka'", "[stream]\nsource = 'ftp'"])
+@pytest.mark.parametrize(
+    "mistake",
+    ["[site]\nparent_chanel = 'X'", "[stream]\nsink = 'kafka'", "[stream]\nsource = 'ftp'"],
+)
 def test_mistakes_in_the_settings_are_reported(run, mistake):
     with pytest.raises(SystemExit):
         run("daily", more=mistake)

@@ -22,31 +22,56 @@ def evaluate(spark):
 def test_times_are_utc_even_around_a_clock_change(evaluate):
     texts = ["2024-03-10T02:30:00.120000", "2024-11-03T06:30:00", "1969-12-31T23:59:59.999999"]
     instants = [*map(utc, texts), None]
-    found = F.struct(times.iso_micros("t"), times.iso_seconds("t"), times.utc_day("t"), times.utc_quarter("t"))
+    found = F.struct(
+        times.iso_micros("t"), times.iso_seconds("t"), times.utc_day("t"), times.utc_quarter("t")
+    )
     assert [tuple(row) for row in evaluate(found, "t timestamp", instants)] == [
-        ("2024-03-10T02:30:00.120000Z", "2024-03-10T02:30:00.000Z", date(2024, 3, 10), date(2024, 1, 1)),
+        (
+            "2024-03-10T02:30:00.120000Z",
+            "2024-03-10T02:30:00.000Z",
+            date(2024, 3, 10),
+            date(2024, 1, 1),
+        ),
         ("2024-11-03T06:30:00Z", "2024-11-03T06:30:00.000Z", date(2024, 11, 3), date(2024, 10, 1)),
-        ("1969-12-31T23:59:59.999999Z", "1969-12-31T23:59:59.000Z", date(1969, 12, 31), date(1969, 10, 1)),
+        (
+            "1969-12-31T23:59:59.999999Z",
+            "1969-12-31T23:59:59.000Z",
+            date(1969, 12, 31),
+            date(1969, 10, 1),
+        ),
         (None, None, None, None),
     ]
 
 
 def test_last_per_key_keeps_order_and_drops_missing_keys(evaluate):
     lists = [[("a", 1), None, ("b", 2), (None, 3), ("a", 4)], [], None]
-    found = evaluate(arrays.last_per_key("items", "k")["n"], "items array<struct<k string, n int>>", lists)
+    found = evaluate(
+        arrays.last_per_key("items", "k")["n"], "items array<struct<k string, n int>>", lists
+    )
     assert found == [[2, 4], [], None]
 
 
 def test_list_helpers_tolerate_empty_and_null_lists(evaluate):
-    parts = (arrays.first("a"), arrays.last("a"), arrays.length("a"), arrays.position("a", F.lit(7)))
+    parts = (
+        arrays.first("a"),
+        arrays.last("a"),
+        arrays.length("a"),
+        arrays.position("a", F.lit(7)),
+    )
     found = evaluate(F.struct(*parts), "a array<int>", [[None, 7, 7, 8], [], None])
-    assert [tuple(row) for row in found] == [(None, 8, 4, 2), (None, None, 0, None), (None, None, 0, None)]
+    assert [tuple(row) for row in found] == [
+        (None, 8, 4, 2),
+        (None, None, 0, None),
+        (None, None, 0, None),
+    ]
 
 
 def test_the_three_file_totals(evaluate):
     declared = "answers array<struct<file_name array<int>, instance_file_name array<array<int>>>>"
     answers = [([1, 2], None), (None, [[1], None, [2, 3]]), ([], [[9]]), ([4], None)]
-    totals = F.array(files.direct_total("answers"), files.nested_total("answers"), files.legacy_total("answers"))
+    totals = F.array(
+        files.direct_total("answers"), files.nested_total("answers"), files.legacy_total("answers")
+    )
     assert evaluate(totals, declared, [answers, None]) == [[3, 6, 1], [0, 0, 0]]
 
 

@@ -19,7 +19,12 @@ OWNER = {"user_id": "u", "state": "North", "user_sub_type": ""}
 
 
 def project(project_id, updated_at="2024-05-01", **fields):
-    return {"project_id": project_id, "user_id": "u", "updated_at": updated_at and utc(updated_at), **fields}
+    return {
+        "project_id": project_id,
+        "user_id": "u",
+        "updated_at": updated_at and utc(updated_at),
+        **fields,
+    }
 
 
 def test_a_second_run_replaces_the_data_set_and_the_export(spark, make_tables, tmp_path):
@@ -27,12 +32,18 @@ def test_a_second_run_replaces_the_data_set_and_the_export(spark, make_tables, t
     today = project("new", "2024-05-02T23:59:59.999999", status="completed", tasks=[task])
     site = Site(evidence_base_url="https://cdn.example/", parent_channel="STATE")
     for projects in ([project("old"), project("undated", None)], [today, today]):
-        settings = Settings(make_tables(projects=projects, user_profiles=[OWNER]), f"{tmp_path}/out", site=site)
+        settings = Settings(
+            make_tables(projects=projects, user_profiles=[OWNER]), f"{tmp_path}/out", site=site
+        )
         stored = PROJECT_JOB.run(spark, settings)
 
     assert [row.project_id for row in stored.collect()] == ["new"]
     parts = Path(PROJECT_JOB.export(spark, settings).folder()).glob("*.json.gz")
-    (exported,) = [json.loads(line) for part in parts for line in gzip.decompress(part.read_bytes()).splitlines()]
+    (exported,) = [
+        json.loads(line)
+        for part in parts
+        for line in gzip.decompress(part.read_bytes()).splitlines()
+    ]
     expected = {
         "createdBy": "u",
         "school_externalId": "",
@@ -46,20 +57,34 @@ def test_a_second_run_replaces_the_data_set_and_the_export(spark, make_tables, t
 
 
 def test_correcting_some_days_leaves_the_others_as_they_were(spark, make_tables, tmp_path):
-    times = {"before": "2024-05-01T23:59:59.999999", "first": "2024-05-02", "last": "2024-05-03T23:59:59", "after": "2024-05-04"}
+    times = {
+        "before": "2024-05-01T23:59:59.999999",
+        "first": "2024-05-02",
+        "last": "2024-05-03T23:59:59",
+        "after": "2024-05-04",
+    }
     for status, days in (("old", None), ("new", Interval(date(2024, 5, 2), date(2024, 5, 3)))):
         projects = [project(name, time, status=status) for name, time in times.items()]
-        settings = Settings(make_tables(projects=projects, user_profiles=[OWNER]), f"{tmp_path}/out")
+        settings = Settings(
+            make_tables(projects=projects, user_profiles=[OWNER]), f"{tmp_path}/out"
+        )
         PROJECT_JOB.run(spark, settings, days)
 
     exported = PROJECT_JOB.export(spark, settings).read().select("project_id", "status_of_project")
-    assert dict(exported.collect()) == {"before": "old", "first": "new", "last": "new", "after": "old"}
+    assert dict(exported.collect()) == {
+        "before": "old",
+        "first": "new",
+        "last": "new",
+        "after": "old",
+    }
 
 
 def test_further_telemetry_keys_become_status_columns(spark, make_tables, tmp_path):
     telemetry = [{"state_name": "North", "zone_name": zone} for zone in ("East", "West")]
     tables = make_tables(
-        observation_submissions=[{"submission_id": "s", "created_by": "u", "solution_id": "f", "program_id": "p"}],
+        observation_submissions=[
+            {"submission_id": "s", "created_by": "u", "solution_id": "f", "program_id": "p"}
+        ],
         solutions=[{"solution_id": "f", "solution_kind": "observation"}],
         programs=[{"program_id": "p"}],
         user_profiles=[OWNER],
@@ -83,7 +108,9 @@ def test_a_failing_job_is_recorded_and_does_not_stop_the_next(spark, hostile_dir
 
     assert raised.group_contains(OSError)
     assert STATUS_JOB.table(spark, settings).read().count() > 0
-    first, second = (json.loads(path.read_text()) for path in sorted((tmp_path / "runs").glob("*.json")))
+    first, second = (
+        json.loads(path.read_text()) for path in sorted((tmp_path / "runs").glob("*.json"))
+    )
     assert (first["outcome"], first["error"]) == ("failed", "OSError: projects are unreadable")
     assert (second["dataset"], second["outcome"]) == ("observation_status", "succeeded")
     assert first["started_at"] <= first["ended_at"] <= second["started_at"] < second["ended_at"]
@@ -94,7 +121,9 @@ def test_merging_projects_inserts_updates_deletes_and_can_be_repeated(spark, mak
         return Tables(spark, make_tables(projects=list(rows))).read("projects")
 
     current = CurrentProjects(spark, f"{tmp_path}/current")
-    current.load(projects(*map(project, ["same", "same", "stale", "later", "deleted", "untouched"])))
+    current.load(
+        projects(*map(project, ["same", "same", "stale", "later", "deleted", "untouched"]))
+    )
     changes = projects(
         project("same", status="ignored"),
         project("stale", "2024-04-01", status="ignored"),
@@ -105,20 +134,28 @@ def test_merging_projects_inserts_updates_deletes_and_can_be_repeated(spark, mak
     )
     for _ in range(2):
         current.merge(changes)
-        assert sorted((row.project_id, row.status, row.last_action) for row in current.read().collect()) == [
-            ("later", "completed", "updated"),
-            ("new", "started", "inserted"),
-            ("same", None, "kept"),
-            ("stale", None, "kept"),
-            ("untouched", None, "kept"),
-        ]
+        assert (
+            sorted(
+                (row.project_id, row.status, row.last_action) for row in current.read().collect()
+            )
+            == [
+                ("later", "completed", "updated"),
+                ("new", "started", "inserted"),
+                ("same", None, "kept"),
+                ("stale", None, "kept"),
+                ("untouched", None, "kept"),
+            ]
+        )
         assert current.table.manifest()["version"] == 2
 
 
 def test_day_tables_hold_each_dated_document_once(spark, make_tables, tmp_path):
     visits = [{"submission_id": f"s{day}", "updated_at": utc(f"2024-05-0{day}")} for day in (1, 2)]
     projects = [project("p"), project("p"), project("undated", None)]
-    tables = Tables(spark, make_tables(projects=projects, observation_submissions=[*visits, {"submission_id": "s"}]))
+    tables = Tables(
+        spark,
+        make_tables(projects=projects, observation_submissions=[*visits, {"submission_id": "s"}]),
+    )
     by_project, by_status = DailyTable(spark, f"{tmp_path}/p"), DailyTable(spark, f"{tmp_path}/s")
     second = date(2024, 5, 2)
 
@@ -127,4 +164,7 @@ def test_day_tables_hold_each_dated_document_once(spark, make_tables, tmp_path):
     load_status_days(by_status, tables.observations(), Interval(second, second))
 
     assert list(map(tuple, by_project.read().collect())) == [("p", None, date(2024, 5, 1))]
-    assert sorted((row.submission_id, row.load_no) for row in by_status.read_with_origin().collect()) == [("s1", 1), ("s2", 2)]
+    assert (
+        sorted((row.submission_id, row.load_no) for row in by_status.read_with_origin().collect())
+        == [("s1", 1), ("s2", 2)]
+    )

@@ -21,13 +21,20 @@ def crowded_dir(spark, tmp_path_factory):
         when = utc("2024-01-01") + timedelta(hours=rng.randrange(70 * 24))
         visits.append(
             {
-                "submission_id": str(number), "solution_id": "f", "program_id": rng.choice(["p", None]),
-                "created_by": f"u{rng.randrange(30_000)}", "entity_id": f"e{rng.randrange(30_000)}",
-                "created_at": when, "completed_date": when, "points_based_percentage_score": rng.expovariate(0.1),
+                "submission_id": str(number),
+                "solution_id": "f",
+                "program_id": rng.choice(["p", None]),
+                "created_by": f"u{rng.randrange(30_000)}",
+                "entity_id": f"e{rng.randrange(30_000)}",
+                "created_at": when,
+                "completed_date": when,
+                "points_based_percentage_score": rng.expovariate(0.1),
             }
         )
     profiles = [{"user_id": f"u{number}"} for number in range(30_000)]
-    return write_tables(tmp_path_factory.mktemp("crowded"), observation_submissions=visits, user_profiles=profiles)
+    return write_tables(
+        tmp_path_factory.mktemp("crowded"), observation_submissions=visits, user_profiles=profiles
+    )
 
 
 @pytest.fixture(params=["crowded_dir", "hostile_dir"])
@@ -37,7 +44,11 @@ def folder(request):
 
 def test_active_users_with_subtotals(spark, folder):
     projects = {row["project_id"]: row for row in read_rows(folder, "projects")}
-    documents = [*read_rows(folder, "observation_submissions"), *read_rows(folder, "survey_submissions"), *projects.values()]
+    documents = [
+        *read_rows(folder, "observation_submissions"),
+        *read_rows(folder, "survey_submissions"),
+        *projects.values(),
+    ]
     users = defaultdict(list)
     for document in documents:
         user = document.get("created_by", document.get("user_id"))
@@ -64,7 +75,11 @@ def test_rolling_entities(spark, folder):
 
     assert sorted(row[:2] for row in found) == sorted(seen)
     for solution, day, submissions, estimate in found:
-        window = [entity for back in range(30) for entity in seen.get((solution, day - timedelta(back)), [])]
+        window = [
+            entity
+            for back in range(30)
+            for entity in seen.get((solution, day - timedelta(back)), [])
+        ]
         assert submissions == len(window)
         assert estimate == pytest.approx(len(set(window)), rel=0.03)
 
@@ -74,13 +89,18 @@ def test_score_quantiles_are_close_in_rank(spark, folder):
     groups = defaultdict(list)
     for visit in read_rows(folder, "observation_submissions"):
         score = visit["points_based_percentage_score"]
-        usable = None not in (score, visit["solution_id"], visit["completed_date"]) and abs(score) < 1e308
+        usable = (
+            None not in (score, visit["solution_id"], visit["completed_date"])
+            and abs(score) < 1e308
+        )
         if usable and visit["created_by"] in states:
             groups[visit["solution_id"], states[visit["created_by"]]].append(score)
 
     found = score_quantiles_approx(spark, folder).collect()
 
-    assert sorted(row[:3] for row in found) == sorted((*key, len(scores)) for key, scores in groups.items())
+    assert sorted(row[:3] for row in found) == sorted(
+        (*key, len(scores)) for key, scores in groups.items()
+    )
     for solution, state, size, *estimates in found:
         scores = groups[solution, state]
         for share, estimate in zip((0.1, 0.5, 0.9), estimates, strict=True):
@@ -91,9 +111,16 @@ def test_score_quantiles_are_close_in_rank(spark, folder):
 
 def test_the_audit_sample_is_complete_repeatable_and_even(spark, make_tables):
     def in_district(entity, *districts):
-        return {"entity_id": entity, "related_entities": [{"entity_id": d, "entity_type": "district"} for d in districts]}
-
-    entities = [in_district("a", "old", "large"), {"entity_id": "small", "entity_type": "district"}, in_district("lost", "large", None)]
+        return {
+            "entity_id": entity,
+            "related_entities": [{"entity_id": d, "entity_type": "district"} for d in districts],
+        }
+
+    entities = [
+        in_district("a", "old", "large"),
+        {"entity_id": "small", "entity_type": "district"},
+        in_district("lost", "large", None),
+    ]
     observed = ["a"] * 200 + ["small"] * 3 + ["lost", "unknown", None]
     visits = [
         {"submission_id": f"{number:03d}", "entity_id": entity, "completed_date": utc("2024-05-01")}
@@ -105,8 +132,19 @@ def test_the_audit_sample_is_complete_repeatable_and_even(spark, make_tables):
 
     assert Counter(row[1:] for row in sample) == {("large", 200, 10.0): 20, ("small", 3, 1.0): 3}
     assert len({row.submission_id for row in sample}) == 23
-    assert sorted(field_audit_sample(spark, make_tables(observation_submissions=visits[::-1], entities=entities)).collect()) == sample
-    draws = [row for seed in range(1, 9) for row in field_audit_sample(spark, tables, seed=seed).collect()]
+    assert (
+        sorted(
+            field_audit_sample(
+                spark, make_tables(observation_submissions=visits[::-1], entities=entities)
+            ).collect()
+        )
+        == sample
+    )
+    draws = [
+        row
+        for seed in range(1, 9)
+        for row in field_audit_sample(spark, tables, seed=seed).collect()
+    ]
     quarters = Counter(int(row.submission_id) // 50 for row in draws if row.district_id == "large")
     assert all(25 <= quarters[quarter] <= 55 for quarter in range(4))
     assert len({row.submission_id for row in draws}) > 90

@@ -22,10 +22,14 @@ def results(request, spark):
     def run(name: str, folder: str) -> list[dict]:
         return rows_of(QUERIES[name](spark, folder))
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     with ThreadPoolExecutor(6) as pool:
         yield {
-            (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+            (case["name"], case["tables"]): pool.submit(
+                run, case["name"], request.getfixturevalue(case["tables"])
+            )
             for case in selected
         }
         pool.shutdown(cancel_futures=True)

@@ -17,14 +17,24 @@ from tests.support.tables import read_rows
 
 def test_distances_agree_with_an_iterative_solver(spark):
     rng = random.Random(1)
-    pairs = [((90, 0), (90, 50)), ((0, 0), (0, 180)), ((10, 20), (-10, -160)), ((0, 180), (0, -180))]
+    pairs = [
+        ((90, 0), (90, 50)),
+        ((0, 0), (0, 180)),
+        ((10, 20), (-10, -160)),
+        ((0, 180), (0, -180)),
+    ]
     for reach in (0.002, 0.2, 20, 180):
         for _ in range(300):
             lat, lon = rng.uniform(-90, 90), rng.uniform(-180, 180)
             far_lat = max(-90, min(90, lat + rng.uniform(-reach, reach)))
-            pairs.append(((lat, lon), (far_lat, (lon + rng.uniform(-reach, reach) + 180) % 360 - 180)))
+            pairs.append(
+                ((lat, lon), (far_lat, (lon + rng.uniform(-reach, reach) + 180) % 360 - 180))
+            )
     texts = [tuple(f"{lat:.9f},{lon:.9f}" for lat, lon in pair) for pair in pairs]
-    points = spark.createDataFrame(texts, "a string, b string").withColumns({"p": geo.point("a"), "q": geo.point("b")})
+    points = (
+        spark.createDataFrame(texts, "a string, b string")
+        .withColumns({"p": geo.point("a"), "q": geo.point("b")})
+    )
     for a, b, found in points.select("a", "b", geo.distance_m("p", "q")).collect():
         true = plain.geodesic_m(plain.location(a), plain.location(b))
         allowed = 0.001 if true < 400 else 1e-5 * true if true <= 1e7 else 0.005 * true
@@ -35,8 +45,12 @@ def distances_of(data_dir):
     places = plain.entity_locations(read_rows(data_dir, "entities"))
     for submission in read_rows(data_dir, "observation_submissions"):
         entity = places.get(submission["entity_id"])
-        given = {at: plain.location(leaf.get("gps_location")) for at, leaf in plain.leaves_of(submission)}
-        yield submission, entity, {at: entity and here and plain.geodesic_m(entity, here) for at, here in given.items()}
+        given = {
+            at: plain.location(leaf.get("gps_location")) for at, leaf in plain.leaves_of(submission)
+        }
+        yield submission, entity, {
+            at: entity and here and plain.geodesic_m(entity, here) for at, here in given.items()
+        }
 
 
 def test_every_answer_gets_the_right_verdict(spark, data_dir):
@@ -53,7 +67,9 @@ def test_every_answer_gets_the_right_verdict(spark, data_dir):
                 assert whole is None
             else:
                 assert verdict == ("verified" if metres <= 200 else "not verified")
-                assert whole == pytest.approx(int(metres), abs=metres > 0, rel=1e-5 if metres < 1e7 else 0.005)
+                assert whole == pytest.approx(
+                    int(metres), abs=metres > 0, rel=1e-5 if metres < 1e7 else 0.005
+                )
     assert not found
 
 
@@ -61,7 +77,9 @@ def test_observer_compliance_classes(spark, data_dir):
     classes = defaultdict(Counter)
     for submission, _, distances in distances_of(data_dir):
         if submission["completed_date"] and submission["created_by"] is not None:
-            near = tuple(sorted({metres <= 200 for metres in distances.values() if metres is not None}))
+            near = tuple(
+                sorted({metres <= 200 for metres in distances.values() if metres is not None})
+            )
             name = {(): "unchecked", (True,): "on_site", (False,): "off_site"}.get(near, "mixed")
             classes[submission["created_by"]][name] += 1
     expected = [
@@ -69,7 +87,9 @@ def test_observer_compliance_classes(spark, data_dir):
             "user_id": user,
             "submissions": counts.total(),
             **{name: counts[name] for name in ("unchecked", "on_site", "off_site", "mixed")},
-            "on_site_rate": counts["on_site"] / checked if (checked := counts.total() - counts["unchecked"]) else None,
+            "on_site_rate": counts["on_site"] / checked
+            if (checked := counts.total() - counts["unchecked"])
+            else None,
         }
         for user, counts in classes.items()
     ]
@@ -77,12 +97,19 @@ def test_observer_compliance_classes(spark, data_dir):
 
 
 def test_geofence_groups_equal_a_check_of_all_pairs(spark, data_dir):
-    schools = [entity for entity in read_rows(data_dir, "entities") if entity["entity_type"] == "school"]
+    schools = [
+        entity for entity in read_rows(data_dir, "entities") if entity["entity_type"] == "school"
+    ]
     at = {school: place for school, place in plain.entity_locations(schools).items() if place}
     close = [(a, b) for a, b in combinations(at, 2) if plain.geodesic_m(at[a], at[b]) <= 200]
     neighbours = Counter(school for pair in close for school in pair)
     expected = [
-        {"entity_id": school, "neighbours": neighbours[school], "group_id": min(group), "group_size": len(group)}
+        {
+            "entity_id": school,
+            "neighbours": neighbours[school],
+            "group_id": min(group),
+            "group_size": len(group),
+        }
         for school, group in plain.components(close).items()
     ]
     assert_same_rows(rows_of(school_geofence_groups(spark, data_dir)), expected)
@@ -90,34 +117,55 @@ def test_geofence_groups_equal_a_check_of_all_pairs(spark, data_dir):
 
 def test_geofence_groups_cross_the_pole_and_the_date_line(spark, make_tables):
     places = {
-        "a": "89.9995,0", "b": "89.9995,180", "c": "0,179.9995", "d": "0,-179.9995", "e": "0,-179.998",
-        "f": "5,5", "g": " 5.0 , 5.0", "alone": "5.002,5", "invalid": "5;5",
+        "a": "89.9995,0",
+        "b": "89.9995,180",
+        "c": "0,179.9995",
+        "d": "0,-179.9995",
+        "e": "0,-179.998",
+        "f": "5,5",
+        "g": " 5.0 , 5.0",
+        "alone": "5.002,5",
+        "invalid": "5;5",
     }
     entities = [
         {"entity_id": school, "entity_type": "school", "meta_information": {"gps_location": place}}
         for school, place in places.items()
     ]
-    assert sorted(map(tuple, school_geofence_groups(spark, make_tables(entities=entities)).collect())) == [
-        ("a", 1, "a", 2),
-        ("b", 1, "a", 2),
-        ("c", 1, "c", 3),
-        ("d", 2, "c", 3),
-        ("e", 1, "c", 3),
-        ("f", 1, "f", 2),
-        ("g", 1, "f", 2),
-    ]
+    assert (
+        sorted(map(tuple, school_geofence_groups(spark, make_tables(entities=entities)).collect()))
+        == [
+            ("a", 1, "a", 2),
+            ("b", 1, "a", 2),
+            ("c", 1, "c", 3),
+            ("d", 2, "c", 3),
+            ("e", 1, "c", 3),
+            ("f", 1, "f", 2),
+            ("g", 1, "f", 2),
+        ]
+    )
 
 
 def test_dense_crowds_are_counted_exactly_without_listing_their_pairs(spark):
     rng = random.Random(3)
-    crowds = [((0, 0, 0), 0, 300), ((-150, 30, 0), 4, 600), ((195, 0, 0), 12, 300), ((0, 0, 0), 500, 200)]
+    crowds = [
+        ((0, 0, 0), 0, 300),
+        ((-150, 30, 0), 4, 600),
+        ((195, 0, 0), 12, 300),
+        ((0, 0, 0), 500, 200),
+    ]
     points = [
         tuple(round(rng.gauss(middle, spread), 3) for middle in centre)
         for centre, spread, size in crowds
         for _ in range(size)
     ]
-    close = [(a, b) for a, b in combinations(range(len(points)), 2) if math.dist(points[a], points[b]) <= 200]
-    frame = spark.createDataFrame([(i, *point) for i, point in enumerate(points)], "id int, x double, y double, z double")
+    close = [
+        (a, b)
+        for a, b in combinations(range(len(points)), 2)
+        if math.dist(points[a], points[b]) <= 200
+    ]
+    frame = spark.createDataFrame(
+        [(i, *point) for i, point in enumerate(points)], "id int, x double, y double, z double"
+    )
 
     counts, links = neighbourhoods(frame, radius_m=200)
 

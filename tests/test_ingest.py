@@ -16,7 +16,9 @@ ID = "0123456789abcdef01234567"
 def imported(spark, tmp_path):
     def run(table, document):
         (tmp_path / f"{table}.json").write_text(json.dumps(document))
-        documents, damaged = import_documents(spark, table, f"{tmp_path}/{table}.json", f"{tmp_path}/{table}")
+        documents, damaged = import_documents(
+            spark, table, f"{tmp_path}/{table}.json", f"{tmp_path}/{table}"
+        )
         assert damaged.collect() == []
         (row,) = rows_of(documents)
         return row
@@ -26,30 +28,52 @@ def imported(spark, tmp_path):
 
 def test_damaged_lines_are_quarantined_whole(spark, tmp_path):
     tasks = [{"children": [{}, None], "attachments": [{}]}, None]
-    good = json.dumps({"project_id": "p", "title": 'é "x"\n', "updated_at": "2024-03-10T02:30:00.000001", "extra": [1], "tasks": tasks})
+    good = json.dumps(
+        {
+            "project_id": "p",
+            "title": 'é "x"\n',
+            "updated_at": "2024-03-10T02:30:00.000001",
+            "extra": [1],
+            "tasks": tasks,
+        }
+    )
     # Made up for the test: lines that are damaged in different ways.
-    damaged = [good[:60], f"{good} x", f"[{good}]", "null", '{"project_id": "p", "tasks": 3}', "{'project_id': 'p'}"]
+    damaged = [
+        good[:60],
+        f"{good} x",
+        f"[{good}]",
+        "null",
+        '{"project_id": "p", "tasks": 3}',
+        "{'project_id': 'p'}",
+    ]
     (tmp_path / "lines.json").write_text("\n".join([good, "", *damaged]))
 
     found = rows_of(ingest_projects(spark, f"{tmp_path}/lines.json", f"{tmp_path}/landing"))
 
-    assert [tuple(row.values()) for row in found] == [("p", 'é "x"\n', None, utc("2024-03-10T02:30:00.000001"), 2, 2, 1)]
+    assert [tuple(row.values()) for row in found] == [
+        ("p", 'é "x"\n', None, utc("2024-03-10T02:30:00.000001"), 2, 2, 1)
+    ]
     quarantine = Export(spark, f"{tmp_path}/landing").read().where("part = 'quarantine'")
     assert sorted(row.damaged_line for row in quarantine.collect()) == sorted(damaged)
 
 
 def test_search_pages_are_flattened(spark, tmp_path):
     def page(*users):
-        return json.dumps({"took": 3, "hits": {"hits": [{"_source": {"data": user}} for user in users]}})
+        return json.dumps(
+            {"took": 3, "hits": {"hits": [{"_source": {"data": user}} for user in users]}}
+        )
 
     roles = [{"roleId": "r", "code": "HM", "entities": ["e", "e"]}, {"roleId": "other"}]
     (tmp_path / "1.json").write_text(page({"userId": "u", "roles": roles}, {"userId": "no roles"}))
     (tmp_path / "2.json").write_text(page())
     names = spark.sql("SELECT 'r' AS record_id, 'Head' AS name")
-    assert sorted(map(tuple, ingest_user_pages(spark, str(tmp_path), names).collect()), key=str) == [
-        ("u", "other", None, None, None),
-        *[("u", "r", "HM", "e", "Head")] * 2,
-    ]
+    assert (
+        sorted(map(tuple, ingest_user_pages(spark, str(tmp_path), names).collect()), key=str)
+        == [
+            ("u", "other", None, None, None),
+            *[("u", "r", "HM", "e", "Head")] * 2,
+        ]
+    )
 
     # Made up for the test: a page that was cut off.
     (tmp_path / "3.json").write_text(page({"userId": "lost"})[:-5])
@@ -71,37 +95,86 @@ def test_an_exported_observation_becomes_a_row(imported):
             "completedDate": {"$date": "2024-03-10T02:30:00.120Z"},
             "appInformation": {"appName": "App"},
             "answers": {
-                "y": {"qid": "y", "responseType": "radio", "value": "3", "payload": {"labels": [3, "é"]}},
-                "m": {"qid": "m", "responseType": "matrix", "value": [{"z": member, "a": {"qid": "a", "value": ["R1", 2]}}, {}]},
+                "y": {
+                    "qid": "y",
+                    "responseType": "radio",
+                    "value": "3",
+                    "payload": {"labels": [3, "é"]},
+                },
+                "m": {
+                    "qid": "m",
+                    "responseType": "matrix",
+                    "value": [{"z": member, "a": {"qid": "a", "value": ["R1", 2]}}, {}],
+                },
             },
-            "criteria": [{"_id": {"$oid": ID}, "rubric": {"levels": {"L2": {"level": "L2", "label": "Good"}}}, "improvement-projects": [{"_id": "t"}]}],
+            "criteria": [
+                {
+                    "_id": {"$oid": ID},
+                    "rubric": {"levels": {"L2": {"level": "L2", "label": "Good"}}},
+                    "improvement-projects": [{"_id": "t"}],
+                }
+            ],
         },
     )
     expected = {
-        "submission_id": ID, "submission_number": 2, "is_a_private_program": True, "points_based_max_score": 12.5,
-        "created_at": utc("2024-03-01T00:00:00.123"), "updated_at": utc("2024-03-01"),
-        "completed_date": utc("2024-03-10T02:30:00.120"), "app_information": {"app_name": "App"}, "entity_information": None,
+        "submission_id": ID,
+        "submission_number": 2,
+        "is_a_private_program": True,
+        "points_based_max_score": 12.5,
+        "created_at": utc("2024-03-01T00:00:00.123"),
+        "updated_at": utc("2024-03-01"),
+        "completed_date": utc("2024-03-10T02:30:00.120"),
+        "app_information": {"app_name": "App"},
+        "entity_information": None,
     }
     assert {name: row[name] for name in expected} == expected
     simple, matrix = row["answers"]
-    assert (simple["value"], simple["payload"]["labels"], simple["instances"]) == ('"3"', ["3", "é"], None)
+    assert (simple["value"], simple["payload"]["labels"], simple["instances"]) == (
+        '"3"',
+        ["3", "é"],
+        None,
+    )
     assert matrix["value"] is None
-    assert [[(m["qid"], m["value"]) for m in instance] for instance in matrix["instances"]] == [[("z", "3"), ("a", '["R1",2]')], []]
+    assert [[(m["qid"], m["value"]) for m in instance] for instance in matrix["instances"]] == [
+        [("z", "3"), ("a", '["R1",2]')],
+        [],
+    ]
     (result,) = row["criteria"]
-    assert (result["criteria_id"], result["rubric_levels"]) == (ID, [{"level": "L2", "label": "Good"}])
+    assert (result["criteria_id"], result["rubric_levels"]) == (
+        ID,
+        [{"level": "L2", "label": "Good"}],
+    )
     assert result["improvement_projects"][0]["project_template_id"] == "t"
 
 
 def test_exported_forms_and_profiles_become_rows(imported):
-    solution = imported("solutions", {"_id": "s", "type": "survey", "sections": {"B": "b", "A": "a"}, "themes": [{"criteria": [{"criteriaId": {"$oid": ID}}]}]})
+    solution = imported(
+        "solutions",
+        {
+            "_id": "s",
+            "type": "survey",
+            "sections": {"B": "b", "A": "a"},
+            "themes": [{"criteria": [{"criteriaId": {"$oid": ID}}]}],
+        },
+    )
     assert (solution["solution_kind"], solution["sections"]) == ("survey", '{"B":"b","A":"a"}')
     assert json.loads(solution["themes"]) == [{"criteria": [{"criteriaId": ID}]}]
 
-    criterion = imported("criteria", {"_id": "c", "evidences": [{"sections": [{"code": "S", "questions": [{"_id": {"$oid": ID}}]}]}]})
+    criterion = imported(
+        "criteria",
+        {
+            "_id": "c",
+            "evidences": [{"sections": [{"code": "S", "questions": [{"_id": {"$oid": ID}}]}]}],
+        },
+    )
     assert criterion["evidences"] == [{"sections": [{"code": "S", "question_ids": [ID]}]}]
 
     question = imported("questions", {"_id": "q", "options": [{"value": 1}, {"value": "1"}]})
     assert [option["value"] for option in question["options"]] == ["1", '"1"']
 
     profile = imported("user_profiles", {"userId": "u", "schooludisecode": "007", "rootorgid": "o"})
-    assert (profile["user_id"], profile["school_udise_code"], profile["root_org_id"]) == ("u", "007", "o")
+    assert (profile["user_id"], profile["school_udise_code"], profile["root_org_id"]) == (
+        "u",
+        "007",
+        "o",
+    )

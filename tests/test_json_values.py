@@ -9,16 +9,60 @@ from tests.support.plain import NOTHING, parse_json
 
 # Made up for the test: most of these are broken on purpose.
 AWKWARD = [
-    *[None, "", " ", "3 x", '"a" b', '{"a":1} x', "1,2", "1]", "'a'", "NaN", "[Infinity]", "01", "[1,]"],
-    *['"tab\there"', '"\\x"', '"open', "tru", "+1", ".5", "1.", "[", '{"a":}', "{a:1}", '"1"', '""'],
-    *["1.50", "1e3", "-0", " 3 ", ' "a" ', "[ ]", '"\\u0020 "', '"\\t"', "0", "false", "[null]", " null"],
+    *[
+        None,
+        "",
+        " ",
+        "3 x",
+        '"a" b',
+        '{"a":1} x',
+        "1,2",
+        "1]",
+        "'a'",
+        "NaN",
+        "[Infinity]",
+        "01",
+        "[1,]",
+    ],
+    *[
+        '"tab\there"',
+        '"\\x"',
+        '"open',
+        "tru",
+        "+1",
+        ".5",
+        "1.",
+        "[",
+        '{"a":}',
+        "{a:1}",
+        '"1"',
+        '""',
+    ],
+    *[
+        "1.50",
+        "1e3",
+        "-0",
+        " 3 ",
+        ' "a" ',
+        "[ ]",
+        '"\\u0020 "',
+        '"\\t"',
+        "0",
+        "false",
+        "[null]",
+        " null",
+    ],
     *['{"a":1,"a":"x"}', '{"a":{"a":"inner"}}', '[1.0, "1", 1, [1], "a\\"b", "\\\\"]', "1" * 60],
     *['{"a":"x"}', ' { "a" : "" } ', '{"a":"\\u0041"}', "[[1]],[2]", "[['a']]", '[["\t"]]', "[[1]"],
     json.dumps("word " * 50_000 + '"\n'),
 ]
 
 values = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text(),
+    st.none()
+    | st.booleans()
+    | st.integers()
+    | st.floats(allow_nan=False, allow_infinity=False)
+    | st.text(),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from("ab"), inner),
     max_leaves=5,
 )
@@ -42,7 +86,9 @@ def check_against_python(spark, samples):
         missing = value is NOTHING or value is None
         assert valid == (value is not NOTHING), text
         assert plain == (None if missing else value if isinstance(value, str) else text), text
-        assert blank == (missing or value == [] or (isinstance(value, str) and not value.strip(" ")))
+        assert blank == (
+            missing or value == [] or (isinstance(value, str) and not value.strip(" "))
+        )
         assert token == token_of(value), text
         assert (tokens is not None) == isinstance(value, list), text
         for found, element in zip(tokens or [], value if tokens else [], strict=True):

@@ -6,7 +6,11 @@ import numpy as np
 import pytest
 
 from chalkline.models.categories import project_category_model
-from chalkline.models.completion import completion_features, project_completion_model, score_completion
+from chalkline.models.completion import (
+    completion_features,
+    project_completion_model,
+    score_completion,
+)
 from chalkline.models.leniency import observer_leniency_adjustment
 from chalkline.models.recommendations import project_template_recommendations, recommend
 from chalkline.models.segments import DOMAINS, school_strength_segments
@@ -19,30 +23,44 @@ CUT_OFF = utc("2024-10-01")
 
 
 def live_projects(data_dir):
-    return {row["project_id"]: row for row in read_rows(data_dir, "projects") if not row["is_deleted"]}
+    return {
+        row["project_id"]: row for row in read_rows(data_dir, "projects") if not row["is_deleted"]
+    }
 
 
 def is_older(project):
     return project["created_at"] is not None and project["created_at"] < CUT_OFF
 
 
-def test_completion_is_predicted_on_held_out_projects(spark, large_sample_dir, make_tables, tmp_path):
+def test_completion_is_predicted_on_held_out_projects(
+    spark, large_sample_dir, make_tables, tmp_path
+):
     scored = project_completion_model(spark, large_sample_dir, output_dir=str(tmp_path)).collect()
-    chance, completed = np.array([row.probability for row in scored]), np.array([row.completed for row in scored])
+    chance = np.array([row.probability for row in scored])
+    completed = np.array([row.completed for row in scored])
     area_under_curve = (np.sign(chance[completed, None] - chance[None, ~completed]).mean() + 1) / 2
     assert len(scored) >= 500 and area_under_curve >= 0.68
     assert chance.mean() == pytest.approx(completed.mean(), abs=0.07)
 
-    reopened = [{**row, "status": "started", "updated_at": None} for row in read_rows(large_sample_dir, "projects")]
+    reopened = [
+        {**row, "status": "started", "updated_at": None}
+        for row in read_rows(large_sample_dir, "projects")
+    ]
     projects = Tables(spark, make_tables(projects=reopened)).read("projects")
     features = completion_features(projects, Tables(spark, large_sample_dir).read("user_profiles"))
     stored = ModelStore(spark, f"{tmp_path}/project_completion_model").load()
-    again = {row.project_id: row.probability for row in score_completion(stored, features).collect()}
+    again = {
+        row.project_id: row.probability for row in score_completion(stored, features).collect()
+    }
     assert all(again[row.project_id] == row.probability for row in scored)
 
 
 def test_every_newer_project_gets_a_chance_whatever_it_lacks(spark, hostile_dir, make_tables):
-    newer = [key for key, row in live_projects(hostile_dir).items() if row["created_at"] and not is_older(row)]
+    newer = [
+        key
+        for key, row in live_projects(hostile_dir).items()
+        if row["created_at"] and not is_older(row)
+    ]
     scored = project_completion_model(spark, hostile_dir).collect()
     assert sorted(row.project_id for row in scored) == sorted(newer)
     assert all(0 < row.probability < 1 for row in scored)
@@ -57,38 +75,55 @@ def given_area(project):
 
 
 def test_areas_are_predicted_on_held_out_projects(spark, large_sample_dir):
-    known = project_category_model(spark, large_sample_dir).where("given_area IS NOT NULL").collect()
+    known = (
+        project_category_model(spark, large_sample_dir).where("given_area IS NOT NULL").collect()
+    )
     assert len(known) >= 500
     assert np.mean([row.given_area == row.predicted_area for row in known]) >= 0.9
 
 
 def test_every_other_project_gets_a_known_area(spark, hostile_dir, make_tables):
     projects = live_projects(hostile_dir)
-    examples = {key: given_area(row) for key, row in projects.items() if given_area(row) and is_older(row)}
+    examples = {
+        key: given_area(row) for key, row in projects.items() if given_area(row) and is_older(row)
+    }
     proposed = project_category_model(spark, hostile_dir).collect()
-    assert sorted(row[:2] for row in proposed) == sorted((key, given_area(row)) for key, row in projects.items() if key not in examples)
-    assert all(row.predicted_area in examples.values() and 0 < row.confidence <= 1 for row in proposed)
-
-    wordless = {"project_id": "old", "created_at": utc("2024-01-01"), "categories": [{"name": "Only"}]}
+    assert sorted(row[:2] for row in proposed) == sorted(
+        (key, given_area(row)) for key, row in projects.items() if key not in examples
+    )
+    assert all(
+        row.predicted_area in examples.values() and 0 < row.confidence <= 1 for row in proposed
+    )
+
+    wordless = {
+        "project_id": "old",
+        "created_at": utc("2024-01-01"),
+        "categories": [{"name": "Only"}],
+    }
     for history, area in (([], None), ([wordless], "only")):
-        (row,) = project_category_model(spark, make_tables(projects=[*history, {"project_id": "p"}])).collect()
+        (row,) = (
+            project_category_model(spark, make_tables(projects=[*history, {"project_id": "p"}]))
+            .collect()
+        )
         assert row.predicted_area == area
 
 
 def assert_effects_are_settled(spark, data_dir):
-    visits = [
-        (row["entity_id"], row["created_by"], score)
+    finished = [
+        (row["entity_id"], row["created_by"], row["points_based_percentage_score"])
         for row in read_rows(data_dir, "observation_submissions")
-        if None not in (row["completed_date"], row["entity_id"], row["created_by"], score := row["points_based_percentage_score"])
-        and 0 <= score <= 100
+        if row["completed_date"]
     ]
+    visits = [visit for visit in finished if None not in visit and 0 <= visit[2] <= 100]
     rows = observer_leniency_adjustment(spark, data_dir).collect()
     effect = {row[:2]: row.effect for row in rows}
     mean, left_over = np.mean([score for *_, score in visits]), defaultdict(list)
     for entity, observer, score in visits:
         left_over["entity", entity].append(score - mean - effect["observer", observer])
         left_over["observer", observer].append(score - mean - effect["entity", entity])
-    assert sorted(row[:3] for row in rows) == sorted((*party, len(parts)) for party, parts in left_over.items())
+    assert sorted(row[:3] for row in rows) == sorted(
+        (*party, len(parts)) for party, parts in left_over.items()
+    )
     for party, parts in left_over.items():
         assert effect[party] == pytest.approx(sum(parts) / (len(parts) + 5), abs=0.0051)
 
@@ -100,9 +135,15 @@ def test_leniency_effects_solve_their_equations(spark, data_dir):
 def test_leniency_settles_when_one_account_keeps_reporting_on_one_school(spark, make_tables):
     rng = random.Random(1)
     visits = [("same id", "same id", 95.0)] * 4000
-    visits += [(f"e{rng.randrange(300)}", f"u{rng.randrange(200)}", rng.uniform(0, 80)) for _ in range(8000)]
+    visits += [
+        (f"e{rng.randrange(300)}", f"u{rng.randrange(200)}", rng.uniform(0, 80))
+        for _ in range(8000)
+    ]
     names = ("entity_id", "created_by", "points_based_percentage_score")
-    rows = [{"submission_id": str(n), "completed_date": CUT_OFF, **dict(zip(names, visit, strict=True))} for n, visit in enumerate(visits)]
+    rows = [
+        {"submission_id": str(n), "completed_date": CUT_OFF, **dict(zip(names, visit, strict=True))}
+        for n, visit in enumerate(visits)
+    ]
     assert_effects_are_settled(spark, make_tables(observation_submissions=rows))
 
 
@@ -124,24 +165,45 @@ def test_segments_are_a_good_clustering(spark, large_sample_dir):
     centres = np.array([points[segments == segment].mean(axis=0) for segment in range(4)])
     assert len(rows) >= 100 and list(centres.sum(axis=1)) == sorted(centres.sum(axis=1))
     assert (squared_distances(points, centres).argmin(axis=1) == segments).mean() >= 0.98
-    assert ((points - centres[segments]) ** 2).sum() <= 1.1 * min(plain_k_means_cost(points, seed) for seed in range(10))
+    assert ((points - centres[segments]) ** 2).sum() <= 1.1 * min(
+        plain_k_means_cost(points, seed) for seed in range(10)
+    )
 
 
 def test_only_entities_with_all_domains_are_segmented(spark, make_tables):
     def visit(number, entity, score, *overrides):
         listed = [*((domain, score) for domain in DOMAINS), *overrides]
         themes = [{"external_id": domain, "score_achieved": value} for domain, value in listed]
-        return {"submission_id": str(number), "entity_id": entity, "completed_date": CUT_OFF, "themes": themes}
+        return {
+            "submission_id": str(number),
+            "entity_id": entity,
+            "completed_date": CUT_OFF,
+            "themes": themes,
+        }
 
     visits = [
-        visit(1, "a", 10.0), visit(2, "a", 30.0, ("DOM1", math.nan)), visit(3, "twin", 20.0, ("DOM1", 10.0)),
-        visit(4, "strong", 90.0), visit(5, "partial", 50.0, ("DOM5", 101.0)), visit(6, None, 50.0),
-    ]
-    assert sorted(map(tuple, school_strength_segments(spark, make_tables(observation_submissions=visits)).collect())) == [
-        ("a", 10.0, 20.0, 20.0, 20.0, 20.0, 0),
-        ("strong", 90.0, 90.0, 90.0, 90.0, 90.0, 1),
-        ("twin", 10.0, 20.0, 20.0, 20.0, 20.0, 0),
+        visit(1, "a", 10.0),
+        visit(2, "a", 30.0, ("DOM1", math.nan)),
+        visit(3, "twin", 20.0, ("DOM1", 10.0)),
+        visit(4, "strong", 90.0),
+        visit(5, "partial", 50.0, ("DOM5", 101.0)),
+        visit(6, None, 50.0),
     ]
+    assert (
+        sorted(
+            map(
+                tuple,
+                school_strength_segments(
+                    spark, make_tables(observation_submissions=visits)
+                ).collect(),
+            )
+        )
+        == [
+            ("a", 10.0, 20.0, 20.0, 20.0, 20.0, 0),
+            ("strong", 90.0, 90.0, 90.0, 90.0, 90.0, 1),
+            ("twin", 10.0, 20.0, 20.0, 20.0, 20.0, 0),
+        ]
+    )
 
 
 def checked_recommendations(spark, data_dir):
@@ -154,31 +216,59 @@ def checked_recommendations(spark, data_dir):
     library = set().union(*chosen.values())
     assert offered.keys() <= chosen.keys()
     for user, own in chosen.items():
-        templates, scores = {row.project_template_id for row in offered[user]}, [row.score for row in offered[user]]
+        templates, scores = {row.project_template_id for row in offered[user]}, [
+            row.score for row in offered[user]
+        ]
         assert templates <= library - own and len(templates) == min(5, len(library - own))
         assert [row.choice_rank for row in offered[user]] == list(range(1, len(templates) + 1))
         assert scores == sorted(scores, reverse=True)
-    return chosen, later, {user: {row.project_template_id for row in rows} for user, rows in offered.items()}
+    return (
+        chosen,
+        later,
+        {user: {row.project_template_id for row in rows} for user, rows in offered.items()},
+    )
 
 
 def test_recommendations_beat_the_most_popular_templates(spark, large_sample_dir):
     chosen, later, offered = checked_recommendations(spark, large_sample_dir)
     counts = Counter(template for own in chosen.values() for template in own)
     popular = sorted(counts, key=lambda template: (-counts[template], template))
-    baseline = sum(bool(later[user].intersection([t for t in popular if t not in own][:5])) for user, own in chosen.items())
+    baseline = sum(
+        bool(later[user].intersection([t for t in popular if t not in own][:5]))
+        for user, own in chosen.items()
+    )
     assert len(offered) >= 500
     assert sum(bool(later[user] & offered[user]) for user in chosen) > baseline
 
 
 def test_a_small_library_gives_fewer_recommendations(spark, hostile_dir):
     checked_recommendations(spark, hostile_dir)
-    choices = spark.createDataFrame([("all", "a"), ("all", "b"), ("all", "c"), ("one", "a"), ("one", "a"), ("two", "a"), ("two", "c")], "user_id string, template string")
-    assert sorted(row[:3] for row in recommend(choices, 5).collect()) == [("one", 1, "c"), ("one", 2, "b"), ("two", 1, "b")]
+    choices = spark.createDataFrame(
+        [
+            ("all", "a"),
+            ("all", "b"),
+            ("all", "c"),
+            ("one", "a"),
+            ("one", "a"),
+            ("two", "a"),
+            ("two", "c"),
+        ],
+        "user_id string, template string",
+    )
+    assert sorted(row[:3] for row in recommend(choices, 5).collect()) == [
+        ("one", 1, "c"),
+        ("one", 2, "b"),
+        ("two", 1, "b"),
+    ]
 
 
 def test_planted_topics_are_found(spark, make_tables):
     rng = random.Random(1)
-    themes = {"remark": "roof leak wall crack", "answer": "book story ಪುಸ್ತಕ letters", "task_remark": "parents meeting village attend"}
+    themes = {
+        "remark": "roof leak wall crack",
+        "answer": "book story ಪುಸ್ತಕ letters",
+        "task_remark": "parents meeting village attend",
+    }
 
     def text(kind):
         return "The " + " ".join(rng.choices(themes[kind].split(), k=8)).upper()
@@ -186,10 +276,20 @@ def test_planted_topics_are_found(spark, make_tables):
     def visit(number, *answers):
         return {"submission_id": str(number), "answers": list(answers)}
 
-    visits = [visit(n, answer("q", text("answer"), "text", remarks=text("remark"))) for n in range(60)]
-    odd = visit("odd", answer("q", 3, "text", remarks="unheard"), answer("q", "roof", remarks="  "), None)
-    projects = [{"project_id": str(n), "tasks": [None, {"remarks": text("task_remark")}]} for n in range(60)]
-    tables = make_tables(observation_submissions=visits, survey_submissions=[odd], projects=projects * 2)
+    visits = [
+        visit(n, answer("q", text("answer"), "text", remarks=text("remark"))) for n in range(60)
+    ]
+    odd = visit(
+        "odd", answer("q", 3, "text", remarks="unheard"), answer("q", "roof", remarks="  "), None
+    )
+    projects = [
+        {"project_id": str(n), "tasks": [None, {"remarks": text("task_remark")}]} for n in range(60)
+    ]
+    tables = make_tables(
+        observation_submissions=visits,
+        survey_submissions=[odd],
+        projects=projects * 2,
+    )
 
     rows = remark_topics(spark, tables, topics=4).collect()
 

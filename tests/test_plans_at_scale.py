@@ -15,7 +15,10 @@ from chalkline.settings import Site
 from chalkline.sources.tables import Tables
 from tests.support.plans import final_plan
 
-NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "9999"}
+NOTHING_IS_SMALL = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.maxMetadataStringLength": "9999",
+}
 ANY_SKEW_COUNTS = {
     **NOTHING_IS_SMALL,
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
@@ -26,7 +29,10 @@ ANY_SKEW_COUNTS = {
 
 
 def shuffle_keys(plan: str) -> list[str]:
-    return sorted(re.sub(r"#\d+", "", keys) for keys in re.findall(r" Exchange hashpartitioning\((.*?), \d+\)", plan))
+    return sorted(
+        re.sub(r"#\d+", "", keys)
+        for keys in re.findall(r" Exchange hashpartitioning\((.*?), \d+\)", plan)
+    )
 
 
 def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark, set_conf):
@@ -58,8 +64,16 @@ def test_flat_project_rows_are_never_shuffled(spark, set_conf, sample_dir):
 
 def test_only_the_needed_answer_fields_are_read(spark, set_conf, sample_dir):
     set_conf(NOTHING_IS_SMALL)
-    (schema,) = re.findall(r"ReadSchema: (struct<submission_id.*)", final_plan(answer_geo_validation(spark, sample_dir)))
-    assert set(re.findall(r"(\w+):string", schema)) == {"submission_id", "entity_id", "response_type", "gps_location"}
+    (schema,) = re.findall(
+        r"ReadSchema: (struct<submission_id.*)",
+        final_plan(answer_geo_validation(spark, sample_dir)),
+    )
+    assert set(re.findall(r"(\w+):string", schema)) == {
+        "submission_id",
+        "entity_id",
+        "response_type",
+        "gps_location",
+    }
 
 
 def test_rubric_results_need_no_shuffle_and_skip_unfinished_rows_in_the_scan(spark, sample_dir):
@@ -69,7 +83,9 @@ def test_rubric_results_need_no_shuffle_and_skip_unfinished_rows_in_the_scan(spa
 
 
 def test_samples_are_cut_down_before_the_shuffle(spark, sample_dir):
-    assert re.search(r"WindowGroupLimit .*Partial", final_plan(field_audit_sample(spark, sample_dir)))
+    assert re.search(
+        r"WindowGroupLimit .*Partial", final_plan(field_audit_sample(spark, sample_dir))
+    )
 
 
 def test_answer_records_use_neither_python_nor_all_pairs_joins(spark, sample_dir):

@@ -43,7 +43,9 @@ def test_an_export_is_replaced_under_one_name(spark, tmp_path):
     assert contents(export.read()) == [(5,)]
     (current,) = json.loads((tmp_path / "latest.json").read_text())["loads"]
     assert export.folder() == f"{tmp_path}/{current['folder']}"
-    assert len(export.superseded_folders()) == 4 and export.folder() not in export.superseded_folders()
+    assert (
+        len(export.superseded_folders()) == 4 and export.folder() not in export.superseded_folders()
+    )
 
 
 def test_a_failed_run_leaves_the_last_output_and_other_files_alone(spark, tmp_path):

@@ -34,7 +34,11 @@ class Inbox:
         self.numbers = count()
 
     def deliver(self, *messages: dict) -> None:
-        write_rows(self.folder / "inbox" / f"{next(self.numbers)}.parquet", "submission_messages", list(messages))
+        write_rows(
+            self.folder / "inbox" / f"{next(self.numbers)}.parquet",
+            "submission_messages",
+            list(messages),
+        )
 
     def settings(self, data_dir: str, **stream) -> Settings:
         source = StreamSettings(source_path=f"{self.folder}/inbox", max_files_per_batch=1, **stream)
@@ -79,12 +83,18 @@ def test_live_tables_survive_any_order_batches_and_crashes(spark, hostile_dir, i
     for messages, method in ((first, "store"), (second, "handle")):
         inbox.deliver(*messages)
         with ThreadPoolExecutor() as pool:
-            list(pool.map(crash_after, [kind(spark, settings) for kind in kinds], [method] * len(kinds)))
+            list(
+                pool.map(
+                    crash_after, [kind(spark, settings) for kind in kinds], [method] * len(kinds)
+                )
+            )
     inbox.deliver(*third, *first[:20])
     run_together([kind(spark, settings) for kind in kinds])
 
     for kind, query in stated.items():
-        assert_same_rows(rows_of(kind(spark, settings).read()), duckdb_rows(expected_sql(query), hostile_dir))
+        assert_same_rows(
+            rows_of(kind(spark, settings).read()), duckdb_rows(expected_sql(query), hostile_dir)
+        )
     assert_each_submission_once(traffic.FirstAnnouncements(spark, settings).read(), hostile_dir)
 
 
@@ -108,7 +118,10 @@ def test_each_announced_submission_is_passed_on_once(spark, sample_dir):
 def test_a_late_message_joins_two_sessions_while_the_job_runs(spark, make_tables, inbox):
     tables = make_tables(survey_submissions=[{"submission_id": "s", "created_by": "u"}])
     times = ["10:00:00", "11:00:00", "11:30:00.000001", "10:30:00"]
-    messages = [announcement(number, "survey", "s", f"2024-06-01T{time}") for number, time in enumerate(times)]
+    messages = [
+        announcement(number, "survey", "s", f"2024-06-01T{time}")
+        for number, time in enumerate(times)
+    ]
     inbox.deliver(*messages[:3])
     job = traffic.SyncSessions(spark, inbox.settings(tables, trigger_seconds=0.05))
     queries = job.start()
@@ -136,8 +149,13 @@ def test_a_worker_loses_and_repeats_nothing_after_a_crash(spark, hostile_dir, in
     workers.SurveyEvidence(spark, settings).run()
     worker = workers.SurveyEvidence(spark, settings).run()
 
-    statement = f"SELECT submission_id, file_name FROM ({expected_sql(workers.survey_evidence_stream)})"
-    assert_same_rows(rows_of(worker.records("submission_id string, file_name string")), duckdb_rows(statement, hostile_dir))
+    statement = (
+        f"SELECT submission_id, file_name FROM ({expected_sql(workers.survey_evidence_stream)})"
+    )
+    assert_same_rows(
+        rows_of(worker.records("submission_id string, file_name string")),
+        duckdb_rows(statement, hostile_dir),
+    )
     batches = dict(worker.ledger.read().groupBy("batch").count().collect())
     topics = [message["topic"] for message in read_rows(hostile_dir, "submission_messages")]
     assert sorted(batches) == [0, 1, 2]
@@ -146,16 +164,24 @@ def test_a_worker_loses_and_repeats_nothing_after_a_crash(spark, hostile_dir, in
 
 def test_workers_write_what_the_backfill_writes(spark, hostile_dir, inbox):
     settings = inbox.settings(hostile_dir)
-    ids = [(topic, row["submission_id"]) for topic in ("observation", "survey") for row in read_rows(hostile_dir, f"{topic}_submissions")]
+    ids = [
+        (topic, row["submission_id"])
+        for topic in ("observation", "survey")
+        for row in read_rows(hostile_dir, f"{topic}_submissions")
+    ]
     inbox.deliver(*(announcement(number, *named) for number, named in enumerate(ids)))
     running = [worker(spark, settings) for worker in workers.WORKERS]
     run_together(running)
 
     for worker in running:
-        streamed = [json.loads(row.value) for row in worker.sink.read("value string", "text").collect()]
+        streamed = [
+            json.loads(row.value) for row in worker.sink.read("value string", "text").collect()
+        ]
         assert streamed and all(message.pop("messageId") is not None for message in streamed)
         rebuilt = export_backfill(spark, settings, worker.topic, worker.kind).read()
-        assert sorted(map(json.dumps, streamed)) == sorted(json.dumps(json.loads(row.value)) for row in rebuilt.collect())
+        assert sorted(map(json.dumps, streamed)) == sorted(
+            json.dumps(json.loads(row.value)) for row in rebuilt.collect()
+        )
 
 
 def test_a_submission_announced_over_and_over_is_spread_over_the_tasks(spark):
@@ -182,18 +208,38 @@ def test_unusable_messages_and_answers_are_set_aside_with_a_reason(spark, make_t
     )
     # Made up for the test: a body that was cut off.
     cut_off = {**announcement(2, "survey", known), "body": '{"_id": "aaaa'}
-    inbox.deliver(announcement(1, "survey", known), cut_off, announcement(3, "survey", "short"), announcement(4, "survey", unknown), announcement(5, "other", known))
-    worker, validation = workers.SurveyAnswers(spark, inbox.settings(tables)), MessageValidation(spark, inbox.settings(tables))
+    inbox.deliver(
+        announcement(1, "survey", known),
+        cut_off,
+        announcement(3, "survey", "short"),
+        announcement(4, "survey", unknown),
+        announcement(5, "other", known),
+    )
+    worker, validation = workers.SurveyAnswers(spark, inbox.settings(tables)), MessageValidation(
+        spark, inbox.settings(tables)
+    )
     run_together([worker, validation])
 
     def quarantined(job):
-        return [(row.outcome, row.body) for row in job.ledger.quarantine().orderBy("message_id").collect()]
-
-    expected = [("malformed", '{"_id": "aaaa'), ("bad_id", '{"_id": "short"}'), ("unknown_submission", f'{{"_id": "{unknown}"}}')]
+        return [
+            (row.outcome, row.body)
+            for row in job.ledger.quarantine().orderBy("message_id").collect()
+        ]
+
+    expected = [
+        ("malformed", '{"_id": "aaaa'),
+        ("bad_id", '{"_id": "short"}'),
+        ("unknown_submission", f'{{"_id": "{unknown}"}}'),
+    ]
     assert quarantined(worker) == expected
     assert quarantined(validation) == [*expected, ("unknown_topic", f'{{"_id": "{known}"}}')]
-    assert sorted((row.answer_no, row.reason) for row in worker.rejects().collect()) == [(2, "unknown_question"), (3, "missing_remarks")]
-    assert [row.question_answer for row in worker.records("question_answer string").collect()] == ["kept"]
+    assert sorted((row.answer_no, row.reason) for row in worker.rejects().collect()) == [
+        (2, "unknown_question"),
+        (3, "missing_remarks"),
+    ]
+    assert [row.question_answer for row in worker.records("question_answer string").collect()] == [
+        "kept"
+    ]
 
 
 def test_only_a_newer_message_replaces_current_answers(spark, make_tables, inbox):
@@ -219,20 +265,32 @@ def test_a_running_job_sees_changed_profiles_and_new_submissions(spark, make_tab
     def surveys(*ids):
         return [{"submission_id": submission, "created_by": "u"} for submission in ids]
 
-    tables = make_tables(survey_submissions=surveys("s1"), user_profiles=[{"user_id": "u", "org_name": "Old"}])
+    tables = make_tables(
+        survey_submissions=surveys("s1"),
+        user_profiles=[{"user_id": "u", "org_name": "Old"}],
+    )
     inbox.deliver(announcement(1, "survey", "s1"))
     job = SurveyOrganisations(spark, inbox.settings(tables, trigger_seconds=0.05))
     (query,) = job.start()
     try:
         query.processAllAvailable()
-        write_rows(Path(tables, "user_profiles.parquet"), "user_profiles", [{"user_id": "u", "org_name": "New"}])
-        write_rows(Path(tables, "survey_submissions.parquet"), "survey_submissions", surveys("s1", "s2"))
+        write_rows(
+            Path(tables, "user_profiles.parquet"),
+            "user_profiles",
+            [{"user_id": "u", "org_name": "New"}],
+        )
+        write_rows(
+            Path(tables, "survey_submissions.parquet"), "survey_submissions", surveys("s1", "s2")
+        )
         inbox.deliver(announcement(2, "survey", "s2"))
         query.processAllAvailable()
         query.processAllAvailable()
     finally:
         query.stop()
-    assert sorted(map(tuple, job.read().collect())) == [(1, "s1", "u", "Old"), (2, "s2", "u", "New")]
+    assert sorted(map(tuple, job.read().collect())) == [
+        (1, "s1", "u", "Old"),
+        (2, "s2", "u", "New"),
+    ]
 
 
 def test_one_failing_job_stops_the_others(spark, empty_dir, inbox):
@@ -240,15 +298,27 @@ def test_one_failing_job_stops_the_others(spark, empty_dir, inbox):
     settings = inbox.settings(empty_dir, trigger_seconds=0.05)
     without_tables = replace(settings, data_dir=f"{empty_dir}/missing")
     with pytest.raises(StreamingQueryException):
-        run_together([SurveyOrganisations(spark, settings), MessageValidation(spark, without_tables)])
+        run_together(
+            [SurveyOrganisations(spark, settings), MessageValidation(spark, without_tables)]
+        )
     assert spark.streams.active == []
 
 
 def test_kafka_records_become_messages(spark):
     sent = utc("2024-06-01")
     # Made up for the test: the second value isn't valid UTF-8.
-    records = [("raw.survey", 0, 7, sent, b'{"_id":"a"}'), ("raw.survey", 1, 7, sent, b"\xff"), ("raw.survey", 0, 8, sent, None)]
-    frame = spark.createDataFrame(records, "topic string, partition int, offset long, timestamp timestamp, value binary")
+    records = [
+        ("raw.survey", 0, 7, sent, b'{"_id":"a"}'),
+        ("raw.survey", 1, 7, sent, b"\xff"),
+        ("raw.survey", 0, 8, sent, None),
+    ]
+    frame = spark.createDataFrame(
+        records, "topic string, partition int, offset long, timestamp timestamp, value binary"
+    )
     first, second, third = from_kafka_records(frame, {"raw.survey": "survey"}).collect()
     assert first.message_id < second.message_id < third.message_id
-    assert [(row.topic, row.body) for row in (first, second, third)] == [("survey", '{"_id":"a"}'), ("survey", "�"), ("survey", None)]
+    assert [(row.topic, row.body) for row in (first, second, third)] == [
+        ("survey", '{"_id":"a"}'),
+        ("survey", "�"),
+        ("survey", None),
+    ]

@@ -15,7 +15,10 @@ TREE = [
         "externalId": "D2",
         "criteria": listing("ignored, because the node has children"),
         "children": [
-            {"name": "Lessons", "children": [{"name": "Plan", "type": "criteria", "externalId": "c3"}]},
+            {
+                "name": "Lessons",
+                "children": [{"name": "Plan", "type": "criteria", "externalId": "c3"}],
+            },
             {"name": "Nothing below"},
             {"name": "Marking", "criteria": listing("c3", None, "c1")},
         ],
@@ -40,7 +43,9 @@ def test_a_very_deep_and_wide_tree(spark, make_tables):
         node = {"name": "above", "children": [node]}
     tables = make_tables(solutions=[{"solution_id": "s", "themes": json.dumps([node])}])
     found = theme_tree_flatten(spark, tables).orderBy("placement_no").collect()
-    assert [(row.criteria_id, row.parent_depth) for row in found] == [(f"c{n}", 150) for n in range(12)]
+    assert [(row.criteria_id, row.parent_depth) for row in found] == [
+        (f"c{n}", 150) for n in range(12)
+    ]
 
 
 def test_a_criterion_placed_twice_counts_once_per_node(spark, make_tables):
@@ -49,9 +54,14 @@ def test_a_criterion_placed_twice_counts_once_per_node(spark, make_tables):
         "submission_id": "a",
         "solution_id": "s",
         "completed_date": utc("2024-05-01"),
-        "criteria": [{"criteria_id": criterion, "score_achieved": score} for criterion, score in scores],
+        "criteria": [
+            {"criteria_id": criterion, "score_achieved": score} for criterion, score in scores
+        ],
     }
-    tables = make_tables(solutions=[{"solution_id": "s", "themes": json.dumps(TREE)}], observation_submissions=[submission])
+    tables = make_tables(
+        solutions=[{"solution_id": "s", "themes": json.dumps(TREE)}],
+        observation_submissions=[submission],
+    )
     assert sorted(tuple(row)[1:] for row in theme_score_rollup(spark, tables).collect()) == [
         ("1", "Self", 1, 1.0),
         ("2", "Teaching", 2, 5.0),
