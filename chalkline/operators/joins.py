@@ -2,32 +2,42 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from chalkline.operators.shape import named
+
 MAX_PUSHED_KEYS = 1_000
 MAX_PUSHED_BYTES = 128 * 1024
+MAX_PUSHED_RANGES = 64
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 64
 
+# Three hex digits of an id span about twelve days, and two about half a year.
+_RANGE_LENGTHS = (3, 2)
+
 
 def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of `table` whose id is in `keys`, a single string column of the same name.
 
     The keys are measured first. A few go into the scan as a list, which lets Parquet skip row
-    groups by statistics, dictionaries and Bloom filters. More are broadcast, so that the table is
-    still not shuffled, and only their range goes into the scan. Beyond that both are shuffled.
+    groups by dictionaries and Bloom filters. More are broadcast, so that the table is still not
+    shuffled, and the ranges they lie in go into the scan. Beyond that both sides are shuffled.
     """
     (name,) = keys.columns
     keys = keys.dropna()
-    size = F.sum(F.octet_length(name) + _ROW_OVERHEAD_BYTES)
-    count, total_bytes, low, high = keys.agg(F.count(name), size, F.min(name), F.max(name)).first()
+    ranges = _key_ranges(keys, name)
+    count, total_bytes = (sum(part[measure] for part in ranges) for measure in ("keys", "bytes"))
     if count == 0:
         return table.where(F.lit(False))
     if count <= MAX_PUSHED_KEYS and total_bytes <= MAX_PUSHED_BYTES:
-        return table.where(_is_one_of(name, sorted({key for (key,) in keys.collect()})))
+        listed = sorted({_literal(key) for (key,) in keys.collect()})
+        return table.where(f"`{name}` IN ({','.join(listed)})")
+    in_range = (
+        f"`{name}` >= {_literal(part.low)} AND `{name}` <= {_literal(part.high)}" for part in ranges
+    )
     keys = F.broadcast(keys) if total_bytes <= MAX_BROADCAST_BYTES else keys.distinct()
-    return table.where(F.col(name).between(low, high)).join(keys, name, "left_semi")
+    return table.where(" OR ".join(in_range)).join(keys, name, "left_semi")
 
 
 def join_summary(
@@ -63,7 +73,25 @@ def newer_than_stored(changes: DataFrame, stored: DataFrame, key: str, version:
     return compared.where(is_newer).drop("stored_version")
 
 
-def _is_one_of(name: str, values: Sequence[str]) -> Column:
-    """`isin` in a single JVM call. Ids come from outside, so they are spelt in hex, not quoted."""
-    literals = ",".join(f"CAST(X'{value.encode().hex()}' AS STRING)" for value in values)
-    return F.expr(f"`{name}` IN ({literals})")
+def _key_ranges(keys: DataFrame, name: str) -> list[Row]:
+    """A few ranges that together hold all keys, each with the number and size of those in it.
+
+    Ids begin with their time of creation. With one range per beginning, a very old or malformed
+    id doesn't make the scan read everything between it and today's.
+    """
+    measures = named(
+        low=F.min(name),
+        high=F.max(name),
+        keys=F.count(name),
+        bytes=F.sum(F.octet_length(name) + _ROW_OVERHEAD_BYTES),
+    )
+    for length in _RANGE_LENGTHS:
+        by_beginning = keys.groupBy(F.left(name, F.lit(length))).agg(*measures)
+        if len(ranges := by_beginning.take(MAX_PUSHED_RANGES + 1)) <= MAX_PUSHED_RANGES:
+            return ranges
+    return keys.agg(*measures).collect()
+
+
+def _literal(value: str) -> str:
+    """Ids come from outside, so they go into SQL spelt in hex, not quoted."""
+    return f"CAST(X'{value.encode().hex()}' AS STRING)"

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from chalkline.functions import arrays
 from chalkline.operators.ordered import latest_per
 from chalkline.operators.shape import having, named
+from chalkline.operators.telemetry import PLACE_KEYS, member_columns, telemetry_objects
 from chalkline.operators.users import role_assignments
 from chalkline.settings import Settings
 from chalkline.sinks.published import Export
 from chalkline.sources.documents import document_reading
-from chalkline.sources.json_exports import read_json_lines, read_user_pages
+from chalkline.sources.json_exports import read_entity_pages, read_json_lines, read_user_pages
 from chalkline.sources.schemas import TABLES, table_key, table_schema
 from chalkline.sources.tables import NAMED_COLLECTIONS, Tables
 
@@ -20,11 +21,15 @@ INTACT = "intact"
 QUARANTINE = "quarantine"
 
 USER_PAGES = "user_pages"
-COLLECTIONS = (
-    *(table for table in TABLES if table not in ("submission_messages", "named_records")),
-    *NAMED_COLLECTIONS,
-    USER_PAGES,
-)
+ENTITY_PAGES = "entity_pages"
+
+# What can be imported, and the table that each goes into.
+COLLECTIONS = {
+    **{table: table for table in TABLES if table not in ("submission_messages", "named_records")},
+    **dict.fromkeys(NAMED_COLLECTIONS, "named_records"),
+    USER_PAGES: "user_roles",
+    ENTITY_PAGES: "entities",
+}
 
 
 class ImportCounts(NamedTuple):
@@ -64,21 +69,19 @@ def import_collection(
 ) -> ImportCounts:
     """Replace an input table by an export of one of the `COLLECTIONS`, or `merge` it in.
 
-    The three named collections share a table, so they are always merged.
+    The named collections and the entity pages each fill only part of a table, so they are always
+    merged.
     """
-    table = "named_records" if collection in NAMED_COLLECTIONS else collection
-    if collection == USER_PAGES:
-        table, documents, damaged_lines = "user_roles", read_user_pages(spark, path), 0
+    tables, table = Tables(spark, settings.data_dir), COLLECTIONS[collection]
+    documents, damaged_lines = _read_export(tables, settings, collection, path)
+    stored = tables.imported(table)
+    latest = _latest_versions(having(documents, *stored.key), table)
+    if merge or collection in (*NAMED_COLLECTIONS, ENTITY_PAGES):
+        if not stored.exists() and tables.has_plain(table):
+            stored.replace(_latest_versions(tables.read(table), table))
+        stored.upsert(latest)
     else:
-        landing_dir = f"{settings.output_dir}/landing/{collection}"
-        documents, damaged = import_documents(spark, collection, path, landing_dir)
-        damaged_lines = damaged.count()
-    if collection in NAMED_COLLECTIONS:
-        documents, merge = documents.withColumn("collection", F.lit(collection)), True
-
-    stored = Tables(spark, settings.data_dir).imported(table)
-    write = stored.upsert if merge else stored.replace
-    write(_latest_versions(having(documents, *stored.key), table))
+        stored.replace(latest)
     total, identified = documents.agg(F.count("*"), F.count(stored.key[-1])).first()
     return ImportCounts(identified, total - identified, damaged_lines)
 
@@ -105,6 +108,28 @@ def ingest_user_pages(spark: SparkSession, pages_dir: str, role_names: DataFrame
     return assignments.select("user_id", "role_id", "role_code", "entity_id", "role_title")
 
 
+def ingest_entity_pages(spark: SparkSession, pages_dir: str) -> DataFrame:
+    """One row per telemetry object on the search result pages, with its entity and its places."""
+    objects = telemetry_objects(read_entity_pages(spark, pages_dir))
+    return objects.select("entity_id", "object_no", *member_columns(PLACE_KEYS))
+
+
+def _read_export(
+    tables: Tables, settings: Settings, collection: str, path: str
+) -> tuple[DataFrame, int]:
+    """An export as rows of its table, and the number of its damaged lines."""
+    if collection == USER_PAGES:
+        return read_user_pages(tables.spark, path), 0
+    if collection == ENTITY_PAGES:
+        registered = tables.read("entities").drop("telemetry_entities")
+        return read_entity_pages(tables.spark, path).join(registered, "entity_id", "left"), 0
+    landing_dir = f"{settings.output_dir}/landing/{collection}"
+    documents, damaged = import_documents(tables.spark, collection, path, landing_dir)
+    if collection in NAMED_COLLECTIONS:
+        documents = documents.withColumn("collection", F.lit(collection))
+    return documents, damaged.count()
+
+
 def _latest_versions(documents: DataFrame, table: str) -> DataFrame:
     """One row per document, although a user may have any number of search hits."""
     if table == "user_roles":

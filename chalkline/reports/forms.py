@@ -103,7 +103,10 @@ def form_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
     tables = Tables(spark, data_dir)
     listed = listed_questions(tables.read("solutions"), tables.read("questions"))
-    forms = listed.groupBy("solution_id").agg(F.collect_set("question_id").alias("asked"))
+    # Once stored, the forms have a known size, and Spark sees that it needn't shuffle the answers.
+    forms = materialize(
+        listed.groupBy("solution_id").agg(F.collect_set("question_id").alias("asked"))
+    )
     given = F.array(map_leaves(answered_leaf), F.filter("answers", is_filled_matrix)["qid"])
     finished = tables.all_submissions(answers=leaf_fields("qid", "value")).where(is_finished())
     compared = finished.withColumn("given", arrays.concat_lists(given)).join(forms, "solution_id")

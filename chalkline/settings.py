@@ -35,7 +35,7 @@ class StreamSettings:
     input_topics: Mapping[str, str] = field(default_factory=dict)
     output_topics: Mapping[str, str] = field(default_factory=dict)
     max_files_per_batch: int = 64
-    max_messages_per_batch: int = 500
+    max_messages_per_batch: int = 50_000
     trigger_seconds: float | None = None
     blank_missing: bool = False
 

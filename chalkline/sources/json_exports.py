@@ -2,17 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from chalkline.functions.json_values import is_json_object
+from chalkline.functions import arrays
+from chalkline.functions.text import is_true
 from chalkline.sources.schemas import table_schema
 
 _UNREADABLE = "_unreadable"
+_STRICT = {
+    "columnNameOfCorruptRecord": _UNREADABLE,
+    "allowSingleQuotes": "false",
+    "timeZone": "UTC",
+}
 
-USER_PAGE = """
-    hits struct<hits array<struct<_source struct<data struct<
-        userId string,
-        roles array<struct<roleId string, code string, entities array<string>>>>>>>>"""
+_USER_HIT = "userId string, roles array<struct<roleId string, code string, entities array<string>>>"
+_ENTITY_HIT = "_id string, telemetry_entities string"
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -22,26 +26,44 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
     doesn't fit its declared type, and then nothing of it is kept as a document. Times without
     an offset are taken as UTC.
     """
-    options = {"columnNameOfCorruptRecord": _UNREADABLE, "timeZone": "UTC"}
-    checked_schema = StructType(list(schema)).add(_UNREADABLE, "string")
-    lines = spark.read.text(path).where(F.col("value").rlike(r"\S"))
-    parsed = lines.withColumn("parsed", F.from_json("value", checked_schema, options))
-    judged = parsed.withColumn(
-        "intact", F.isnull(f"parsed.{_UNREADABLE}") & is_json_object("value")
+    # Spark's parser ignores whatever follows the first value. Inside an envelope that ends with a
+    # mark, one parse shows that the line was a single value.
+    envelope = (
+        StructType()
+        .add("documents", ArrayType(schema))
+        .add("mark", "long")
+        .add(_UNREADABLE, "string")
     )
-    return judged.select(
-        F.when(F.col("intact"), F.col("parsed").dropFields(_UNREADABLE)).alias("document"),
-        F.when(~F.col("intact"), F.col("value")).alias("damaged_line"),
+    line, mark = F.col("value"), F.xxhash64("value")
+    enclosed = F.concat(F.lit('{"documents":['), line, F.lit('],"mark":'), mark, F.lit("}"))
+    lines = spark.read.text(path).where(line.rlike(r"\S"))
+    parsed = lines.withColumn("parsed", F.from_json(enclosed, envelope, _STRICT))
+    document = arrays.first("parsed.documents")
+    is_intact = is_true(
+        F.isnull(f"parsed.{_UNREADABLE}")
+        & (F.col("parsed.mark") == mark)
+        & (F.array_size("parsed.documents") == 1)
+        & document.isNotNull()
+    )
+    return parsed.select(
+        F.when(is_intact, document).alias("document"),
+        F.when(~is_intact, line).alias("damaged_line"),
     )
 
 
-def read_user_pages(spark: SparkSession, path: str, one_page_per_file: bool = False) -> DataFrame:
-    """The hits on all result pages, shaped like the `user_roles` table.
-
-    Pages are one to a line unless each has a file of its own. An unreadable page fails the job,
-    because skipping it would silently lose thousands of users.
-    """
-    pages = spark.read.json(path, USER_PAGE, mode="FAILFAST", multiLine=one_page_per_file)
+def read_user_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The hits on all result pages of the user index, shaped like the `user_roles` table."""
     roles = F.col("roles").cast(table_schema("user_roles")["roles"].dataType)
-    users = pages.selectExpr("inline(hits.hits._source.data)")
+    users = _read_hits(spark, path, _USER_HIT)
     return users.select(F.col("userId").alias("user_id"), roles.alias("roles"))
+
+
+def read_entity_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The hits of the entity index: `entity_id`, and `telemetry_entities` as JSON text."""
+    return _read_hits(spark, path, _ENTITY_HIT).withColumnRenamed("_id", "entity_id")
+
+
+def _read_hits(spark: SparkSession, path: str, fields: str) -> DataFrame:
+    """Pages are one to a line. An unreadable one fails the job rather than lose all its hits."""
+    page = f"hits struct<hits array<struct<_source struct<data struct<{fields}>>>>>"
+    return spark.read.json(path, page, mode="FAILFAST").selectExpr("inline(hits.hits._source.data)")

@@ -31,6 +31,9 @@ class Tables:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def has_plain(self, table: str) -> bool:
+        return Storage(self.spark, self.folder).exists(self.path(table))
+
     def imported(self, table: str) -> KeyedTable:
         """Where imports keep a table. Once it exists, it is read instead of the plain Parquet."""
         return KeyedTable(self.spark, f"{self.folder}/{table}", table_key(table), clustered=True)

@@ -12,6 +12,9 @@ from chalkline.storage import Storage
 
 _PARTITION_BITS = 16
 
+# By default Spark skips a file whose time stamp is a week older than the newest one it has seen.
+_MAX_FILE_AGE = "36500d"
+
 
 def read_messages(spark: SparkSession, settings: Settings, topics: Sequence[str] = ()) -> DataFrame:
     """A stream of `message_id`, `topic`, `sent_at` and `body`, from the given topics or all."""
@@ -56,5 +59,6 @@ def _read_log_files(spark: SparkSession, settings: Settings) -> DataFrame:
     return (
         spark.readStream.schema(table_schema("submission_messages"))
         .option("maxFilesPerTrigger", settings.stream.max_files_per_batch)
+        .option("maxFileAge", _MAX_FILE_AGE)
         .parquet(path)
     )

@@ -49,7 +49,8 @@ def deliveries(messages: DataFrame, documents: DataFrame) -> DataFrame:
         .agg(F.collect_list("message_id").alias("message_ids"))
     )
     delivered = bundles.join(documents, "submission_id")
-    dealt_out = delivered.repartition(_task_count(messages), "submission_id", "stretch")
+    # By the two columns themselves, Spark would skip this shuffle and merge the small bundles.
+    dealt_out = delivered.repartition(_task_count(messages), F.xxhash64("submission_id", "stretch"))
     return dealt_out.select(*documents.columns, "message_ids")
 
 

@@ -1,5 +1,7 @@
 """Starting stream jobs, and waiting for them."""
 
+import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from typing import Self
@@ -15,6 +17,8 @@ from chalkline.workspace import cached, one_off_settings
 
 _POLL_SECONDS = 1
 
+log = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A job on the raw topics, with its progress and outputs in `<output_dir>/streams/<name>`.
@@ -54,8 +58,10 @@ class StreamJob(ABC):
         return cls(spark, one_off_settings(spark, data_dir)).run()
 
     def _decode_and_handle(self, batch: DataFrame, batch_id: int) -> None:
+        started = time.monotonic()
         with cached(batch.withColumn("submission_id", string_member("body", "_id"))) as messages:
             self.handle(messages, Tables(batch.sparkSession, self.settings.data_dir), batch_id)
+        log.info("%s: handled batch %d in %.1f s", self.name, batch_id, time.monotonic() - started)
 
     def _start_query(
         self,

@@ -17,8 +17,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     conf = {
         "spark.master": "local[*]",
         "spark.driver.memory": "8g",
-        # The tests are many short jobs, which the JVM's quick compiler serves best.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

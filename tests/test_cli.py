@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from chalkline import cli
+from chalkline import cli, workspace
 from chalkline.catalog import all_queries
 from chalkline.session import LARGE_STATE_CONF
 from chalkline.settings import Settings
@@ -12,7 +12,7 @@ from chalkline.sinks.published import Export
 from chalkline.sources.tables import Tables
 from chalkline.streaming.traffic import FirstAnnouncements
 from chalkline.streaming.workers import SurveyEvidence
-from chalkline.workspace import shared_dir
+from tests.support.tables import write_tables
 
 
 @pytest.fixture
@@ -138,9 +138,29 @@ def test_names_and_search_pages_reach_their_tables(take_in):
     assert [row.roles[0].entities for row in tables.read("user_roles").collect()] == [["e"], ["e"]]
 
 
-def test_a_query_removes_its_working_tables_and_nothing_else(spark, run, tmp_path):
-    shared = Path(shared_dir(spark).removeprefix("file:"))
+def test_entity_pages_change_only_the_telemetry_of_a_plain_table(take_in, tmp_path):
+    entities = [
+        {"entity_id": name, "entity_type": "school", "telemetry_entities": "[]"} for name in "ab"
+    ]
+    write_tables(tmp_path / "data", entities=entities)
+    hits = [
+        {"_source": {"data": {"_id": name, "telemetry_entities": [{"k": "v"}]}}} for name in "bc"
+    ]
+    stored = take_in("entity_pages", [{"hits": {"hits": hits}}]).read("entities").collect()
+    assert (
+        sorted((row[0], row.entity_type, json.loads(row.telemetry_entities)) for row in stored)
+        == [
+            ("a", "school", []),
+            ("b", "school", [{"k": "v"}]),
+            ("c", None, [{"k": "v"}]),
+        ]
+    )
+
+
+def test_a_query_removes_its_working_tables_and_nothing_else(spark, run, tmp_path, monkeypatch):
+    shared = tmp_path / "shared"
     (shared / "of another job").mkdir(parents=True)
+    monkeypatch.setattr(workspace, "shared_dir", lambda _spark: str(shared))
     before = set(shared.iterdir())
     run("query", "late_message_report")
     assert set(shared.iterdir()) == before

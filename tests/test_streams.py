@@ -1,6 +1,7 @@
 """Stream jobs over several batches, stops and crashes."""
 
 import json
+import os
 import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -293,6 +294,16 @@ def test_a_running_job_sees_changed_profiles_and_new_submissions(spark, make_tab
     ]
 
 
+def test_a_log_file_with_an_old_time_stamp_is_still_read(spark, empty_dir, inbox):
+    inbox.deliver(announcement(1, "survey", "s"))
+    MessageValidation(spark, inbox.settings(empty_dir)).run()
+    inbox.deliver(announcement(2, "survey", "s"))
+    long_ago = utc("2020-01-01").timestamp()
+    os.utime(inbox.folder / "inbox/1.parquet", (long_ago, long_ago))
+    ledger = MessageValidation(spark, inbox.settings(empty_dir)).run().ledger
+    assert sorted(row.message_id for row in ledger.read().collect()) == [1, 2]
+
+
 def test_one_failing_job_stops_the_others(spark, empty_dir, inbox):
     inbox.deliver(announcement(1, "survey", "s"))
     settings = inbox.settings(empty_dir, trigger_seconds=0.05)
