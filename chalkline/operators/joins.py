@@ -47,8 +47,10 @@ def join_summary(
 
     Spark splits a skewed partition only if both sides of the join come straight from a shuffle.
     An aggregate is partitioned by its key already and would get none, so it is scattered first.
+    That is done by a hash of the key, which sends each row the same way if a task is run again.
     """
-    return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    key = [on] if isinstance(on, str) else list(on)
+    return rows.join(summary.repartition(F.xxhash64(*key)), key, how)
 
 
 def join_wide(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

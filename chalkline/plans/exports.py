@@ -11,7 +11,7 @@ from chalkline.operators.shape import named, once_per_project, union_aligned
 from chalkline.operators.users import with_profile
 from chalkline.plans.message_format import MessageFormat
 from chalkline.settings import Site
-from chalkline.sinks.published import publish_table
+from chalkline.sinks.published import Export, output_path, publish_table
 from chalkline.sources.tables import SURVEY, Tables
 
 FEED_COLUMNS = (
@@ -82,7 +82,8 @@ def answer_message_encoding(
 ) -> DataFrame:
     """Every survey answer as a short UTF-8 JSON message in which the value keeps its JSON type.
 
-    The messages are stored beside the position of their answer, as an outbox for the topic.
+    The messages are published as text. Each line has the answer's position as a key, a tab and the
+    message, which is the form that a console producer sends to a topic.
     """
     fields = leaf_fields("qid", "value", "remarks", "payload.labels")
     answers = leaves(Tables(spark, data_dir).surveys(answers=fields))
@@ -103,8 +104,14 @@ def answer_message_encoding(
         ),
     )
     content = [name for name in records.columns if name not in ("answer_no", "member_no")]
-    outbox = records.select(*LEAF_KEY, MessageFormat(SURVEY).message(content).alias("message"))
-    return publish_table(outbox, output_dir, "answer_message_encoding")
+    key = F.struct(*LEAF_KEY)
+    line = F.concat_ws("\t", F.to_json(key), MessageFormat(SURVEY).message(content))
+    outbox = Export(spark, output_path(spark, output_dir, "answer_message_encoding"))
+    outbox.replace(records.select(line.alias("value")), "text")
+
+    sent = outbox.read().select(F.split("value", "\t", 2).alias("parts"))
+    sent_key = F.from_json(F.get("parts", 0), records.select(*LEAF_KEY).schema)
+    return sent.select(*named(key=sent_key, message=F.get("parts", 1))).select("key.*", "message")
 
 
 def _mention(path: Column, index: Column) -> Column:

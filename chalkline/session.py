@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
     # A shared account or a popular form can own a third of a join's rows. Split its partition
     # even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

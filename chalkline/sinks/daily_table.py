@@ -2,14 +2,14 @@
 
 from datetime import date, timedelta
 from functools import reduce
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chalkline.functions.times import start_of
-from chalkline.sinks.published import Manifest, PublishedFolder
+from chalkline.sinks.published import Load, Manifest, PublishedFolder
 
 DAY = "updated_day"
 _MONTH = "updated_month"
@@ -97,7 +97,7 @@ class DailyTable(PublishedFolder):
             parts.append(rows.drop(_MONTH).withColumns(origin))
         return reduce(DataFrame.unionByName, parts)
 
-    def _write(self, base: Manifest, rows: DataFrame, removed: Interval | None) -> dict[str, Any]:
+    def _write(self, base: Manifest, rows: DataFrame, removed: Interval | None) -> Load:
         load = {**self._new_load(base), "removed": removed.label() if removed else None}
         by_month = rows.withColumn(_MONTH, F.trunc(DAY, "month")).hint("rebalance", _MONTH)
         arranged = by_month.sortWithinPartitions(_MONTH, DAY)
@@ -105,7 +105,7 @@ class DailyTable(PublishedFolder):
         return load
 
 
-def _lies_within(load: dict[str, Any], days: Interval) -> bool:
+def _lies_within(load: Load, days: Interval) -> bool:
     if "limited_to" not in load:
         return False
     own = Interval.from_label(load["limited_to"])

@@ -1,13 +1,12 @@
 """A stored table that takes upserts and deletes without being rewritten each time."""
 
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chalkline.sinks.published import Manifest, PublishedFolder
+from chalkline.sinks.published import Load, Manifest, PublishedFolder
 
 _LOAD = "load_number"
 _DELETED = "key_deleted"
@@ -16,9 +15,9 @@ _DELETED = "key_deleted"
 class KeyedTable(PublishedFolder):
     """For each key, the rows of the newest load that mentions it. A key may have several rows.
 
-    An upsert writes only its own rows. Once there are more than `max_loads` loads they are merged
-    into one, which keeps reads short. A `clustered` table is written in the order of its key and
-    with Bloom filters, so that looking up a few keys reads only a few row groups.
+    An upsert writes only its own rows. Once there are more than `max_loads` loads they are merged,
+    which keeps reads short. A `clustered` table is written in the order of its key and with Bloom
+    filters, so that looking up a few keys reads only a few row groups.
     """
 
     def __init__(
@@ -26,7 +25,7 @@ class KeyedTable(PublishedFolder):
         spark: SparkSession,
         path: str,
         key: Sequence[str],
-        max_loads: int = 200,
+        max_loads: int = 50,
         clustered: bool = False,
     ):
         super().__init__(spark, path)
@@ -40,32 +39,44 @@ class KeyedTable(PublishedFolder):
 
     def upsert(self, rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
         """Swap the stored rows of every key in `rows` or `deleted_keys` for those in `rows`."""
-        base = self.manifest()
-        load = self._write(base, rows, deleted_keys)
-        if base["loads"] and self._read_loads([load], rows.schema).isEmpty():
+        base, schema = self.manifest(), rows.schema
+        if deleted_keys is not None:
+            deletions = deleted_keys.select(*self.key, F.lit(True).alias(_DELETED))
+            rows = rows.unionByName(deletions, allowMissingColumns=True)
+        load = self._write(base, rows)
+        if base["loads"] and self._read_loads([load], schema).isEmpty():
             return
-        self._publish(base, [*base["loads"], load], schema=rows.schema.jsonValue())
+        self._publish(base, [*base["loads"], load], schema=schema.jsonValue())
         if len(base["loads"]) >= self.max_loads:
-            self.replace(self.read())
+            self._merge_loads(schema)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current rows, in full or cut down to a `schema` that includes the key."""
         manifest = self._published_manifest()
-        schema = schema or StructType.fromJson(manifest["schema"])
-        rows = self._read_loads(manifest["loads"], schema)
-        if later_loads := manifest["loads"][1:]:
-            changes = self._read_loads(later_loads, schema)
+        rows = self._newest(manifest["loads"], schema or StructType.fromJson(manifest["schema"]))
+        return rows.where(F.col(_DELETED).isNull()).drop(_DELETED)
+
+    def _merge_loads(self, schema: StructType) -> None:
+        """The first load is rewritten only once the changes to it have grown just as large."""
+        base = self.manifest()
+        first, *changes = base["loads"]
+        if sum(map(self._size_in_bytes, changes)) >= self._size_in_bytes(first):
+            self.replace(self.read())
+        else:
+            merged = self._write(base, self._newest(changes, schema))
+            self._publish(base, [first, merged], schema=base["schema"])
+
+    def _newest(self, loads: Sequence[Load], schema: StructType) -> DataFrame:
+        """The rows and deletions that no later one of these loads replaces."""
+        rows = self._read_loads(loads, schema)
+        if len(loads) > 1:
+            changes = self._read_loads(loads[1:], schema)
             newest = changes.groupBy(*self.key).agg(F.max(_LOAD).alias("newest_load"))
             same_key = [rows[name].eqNullSafe(newest[name]) for name in self.key]
             rows = rows.join(newest, [*same_key, rows[_LOAD] < newest["newest_load"]], "left_anti")
-        return rows.where(F.col(_DELETED).isNull()).drop(_LOAD, _DELETED)
+        return rows.drop(_LOAD)
 
-    def _write(
-        self, base: Manifest, rows: DataFrame, deleted_keys: DataFrame | None = None
-    ) -> dict[str, Any]:
-        if deleted_keys is not None:
-            deletions = deleted_keys.select(*self.key, F.lit(True).alias(_DELETED))
-            rows = rows.unionByName(deletions, allowMissingColumns=True)
+    def _write(self, base: Manifest, rows: DataFrame) -> Load:
         options = {}
         if self.clustered:
             rows = rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
@@ -75,6 +86,9 @@ class KeyedTable(PublishedFolder):
         numbered.write.options(**options).parquet(self._load_path(load))
         return load
 
-    def _read_loads(self, loads: Sequence[dict[str, Any]], schema: StructType) -> DataFrame:
+    def _read_loads(self, loads: Sequence[Load], schema: StructType) -> DataFrame:
         stored = StructType(list(schema)).add(_LOAD, "integer").add(_DELETED, "boolean")
         return self.spark.read.schema(stored).parquet(*map(self._load_path, loads))
+
+    def _size_in_bytes(self, load: Load) -> int:
+        return self._storage.size_in_bytes(self._load_path(load))

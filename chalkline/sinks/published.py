@@ -22,6 +22,7 @@ LATEST = "latest.json"
 JSON_TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 Manifest = dict[str, Any]
+Load = dict[str, Any]
 
 
 class PublishedFolder:
@@ -60,14 +61,14 @@ class PublishedFolder:
             raise FileNotFoundError(f"nothing has been published in {self.path}")
         return manifest
 
-    def _new_load(self, base: Manifest) -> dict[str, Any]:
+    def _new_load(self, base: Manifest) -> Load:
         number = base["version"] + 1
         return {"number": number, "folder": f"loads/{number:06d}-{uuid.uuid4().hex[:8]}"}
 
-    def _load_path(self, load: dict[str, Any]) -> str:
+    def _load_path(self, load: Load) -> str:
         return f"{self.path}/{load['folder']}"
 
-    def _publish(self, base: Manifest, loads: Sequence[dict[str, Any]], **facts: Any) -> None:
+    def _publish(self, base: Manifest, loads: Sequence[Load], **facts: Any) -> None:
         """Make `loads` current. Fails if another job has published since `base` was read."""
         version = base["version"] + 1
         text = json.dumps({"version": version, "loads": loads, **facts})

@@ -55,8 +55,6 @@ class Worker(StreamJob):
             self.report(submissions, partial(deliveries, messages), tables, batch_id)
 
         with cached(fetch_named(messages, tables, self.topics, **self.fields_read)) as submissions:
-            # Filling the cache first lets Spark plan the joins by its real size.
-            submissions.count()
             side_by_side(tables.spark, [report, keep_ledger])
 
     @abstractmethod

@@ -36,6 +36,11 @@ def test_every_query_is_listed_with_a_summary(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_every_query_and_stream_job_is_documented():
+    docs = "".join(page.read_text() for page in Path(__file__).parent.parent.glob("docs/*.md"))
+    assert [name for name in (*all_queries(), *cli.STREAM_JOBS) if f"`{name}`" not in docs] == []
+
+
 def test_daily_runs_both_jobs_from_one_file(run, tmp_path, capsys):
     run("daily")
     assert "observation_status" in capsys.readouterr().out

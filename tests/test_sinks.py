@@ -121,6 +121,18 @@ def test_upserts_replace_all_rows_of_a_key(spark, tmp_path, pairs, max_loads):
     assert table.manifest() == before
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, tmp_path, pairs):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_loads=2)
+    table.replace(spark.range(50_000).selectExpr("string(id) AS key", "0 AS value"))
+    (large,) = table.manifest()["loads"]
+    table.upsert(pairs(("1", 1), ("2", 1)), deleted_keys=pairs(("3", 0)))
+    table.upsert(pairs(("1", 2)))
+
+    first, _merged = table.manifest()["loads"]
+    assert first == large and table.read().count() == 49_999
+    assert contents(table.read().where("int(key) < 4")) == [("0", 0), ("1", 2), ("2", 1)]
+
+
 def test_a_replayed_or_failed_batch_adds_nothing(spark, tmp_path, pairs):
     folder = BatchFolder(spark, str(tmp_path))
     folder.append(pairs(("a", 1)), 0)
