@@ -26,25 +26,26 @@ def picked_tokens(value: str) -> Column:
     return F.coalesce(json_values.element_tokens(value), F.array(json_values.scalar_token(value)))
 
 
+def with_skips(leaves: DataFrame) -> DataFrame:
+    """Adds `is_skip`. A skipped question, whose value is '', gets a second row where it is true."""
+    twice = F.when(json_values.is_empty_string("value"), F.lit([False, True]))
+    return leaves.withColumn("is_skip", F.explode(twice.otherwise(F.lit([False]))))
+
+
 def fan_out(leaves: DataFrame, questions: DataFrame) -> DataFrame:
-    """One row per response in a leaf, with `answer_json` and `response_label`.
+    """One row per response in leaves `with_skips`, adding `answer_json` and `response_label`.
 
     The leaves need `question_id`, `question_has_options`, `value` and `labels`.
 
     A free answer is one response if the device showed a label for it. A single value is one
     response per option that it equals, under the device's label. A list is one response per
-    element and equal option, under that option's label. A skipped question, whose value is the
-    empty string, gives one more response without a label.
+    element and equal option, under that option's label. A skip is a response without a label.
     """
     has_options, is_skip = F.col("question_has_options"), F.col("is_skip")
     has_labels = arrays.length("labels") > 0
-    twice_if_skipped = F.when(json_values.is_empty_string("value"), F.lit([False, True]))
     tokens = F.when(has_options & ~is_skip, picked_tokens("value"))
-    matched = (
-        leaves.withColumn("is_skip", F.explode(twice_if_skipped.otherwise(F.lit([False]))))
-        .withColumn("token", F.explode_outer(tokens))
-        .join(question_options(questions), ["question_id", "token"], "left")
-    )
+    picks = leaves.withColumn("token", F.explode_outer(tokens))
+    matched = picks.join(question_options(questions), ["question_id", "token"], "left")
 
     is_picked = F.isnotnull("option_no")
     is_element = is_picked & json_values.opens_list("value")
@@ -55,4 +56,5 @@ def fan_out(leaves: DataFrame, questions: DataFrame) -> DataFrame:
     )
     answer_json = F.when(is_element, F.col("option_value")).otherwise(F.col("value"))
     responses = matched.where(is_picked | is_skip | (has_labels & ~has_options))
-    return responses.select(*leaves.columns, *named(answer_json=answer_json, response_label=label))
+    kept = leaves.drop("is_skip").columns
+    return responses.select(*kept, *named(answer_json=answer_json, response_label=label))

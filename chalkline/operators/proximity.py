@@ -5,6 +5,9 @@ cells are then compared by the boxes around their sites. If they are wholly with
 other they are counted by their weights, and if wholly out of reach they are dropped. Only the
 rest is looked at closer: site by site if both are small, else as cells of half the size.
 
+All sites in a cube half as wide as the radius are neighbours, so the first of them, their *anchor*,
+stands for the others in every link. A crowd thus has no more links than it has points.
+
 Distances are straight lines through the earth. Up to a kilometre, these differ from distances
 along its surface by about a thousandth of a millimetre.
 """
@@ -36,24 +39,29 @@ def neighbourhoods(
     pairs `a`, `b` that connect exactly the ids that chains of neighbours connect.
     """
     points = points.withColumns({axis: F.round(axis, _SITE_DECIMALS) for axis in AXES})
-    sites = materialize(
-        points.groupBy(*AXES).agg(F.min("id").alias("site"), F.count("*").alias("weight"))
-    )
+    sites = materialize(_sites(points, radius_m))
     reach = materialize(_reach(sites, radius_m, small_cell_sites))
     # Every site reaches itself, which is why a point's own weight comes off.
     per_site = reach.groupBy("site").agg((F.sum("weight") - 1).alias("neighbours"))
     crowded = sites.join(per_site.where("neighbours > 0"), "site")
-    members = materialize(points.join(crowded, list(AXES)).select("id", "site", "neighbours"))
-    links = members.selectExpr("id AS a", "site AS b").union(reach.select("site", "partner"))
-    return members.drop("site"), links.where("a != b")
+    members = materialize(points.join(crowded, list(AXES)).select("id", "anchor", "neighbours"))
+    links = members.selectExpr("id AS a", "anchor AS b").union(reach.select("anchor", "partner"))
+    return members.drop("anchor"), links.where("a != b")
+
+
+def _sites(points: DataFrame, radius_m: float) -> DataFrame:
+    cubed = points.withColumn("cube", _cell_of_width(radius_m / 2))
+    sites = cubed.groupBy("cube", *AXES).agg(*named(site=F.min("id"), weight=F.count("*")))
+    anchors = cubed.groupBy("cube").agg(F.min("id").alias("anchor"))
+    return join_summary(sites, anchors, "cube").drop("cube")
 
 
 def _reach(sites: DataFrame, radius_m: float, small_cell_sites: int) -> DataFrame:
-    """Rows saying that a `site` reaches points of some `weight` and is connected to `partner`."""
+    """Rows saying that a `site` reaches points of some `weight`, and its `anchor` a `partner`."""
     findings = []
     width, undecided = radius_m, None
     while undecided is None or not undecided.isEmpty():
-        located = sites.withColumn("cell", _cell(lambda axis: F.floor(F.col(axis) / width)))
+        located = sites.withColumn("cell", _cell_of_width(width))
         cells = _cells(located)
         candidates = _adjacent(cells) if undecided is None else _within(undecided, cells)
         pairs = materialize(_compare(candidates, radius_m, small_cell_sites))
@@ -69,13 +77,17 @@ def _cell(index: Callable[[str], Column]) -> Column:
     return F.struct(*named({axis: index(axis) for axis in AXES}))
 
 
+def _cell_of_width(width: float) -> Column:
+    return _cell(lambda axis: F.floor(F.col(axis) / width))
+
+
 def _squared_length(along: Callable[[str], Column]) -> Column:
     return reduce(operator.add, (along(axis) ** 2 for axis in AXES))
 
 
 def _cells(located: DataFrame) -> DataFrame:
     return located.groupBy("cell").agg(
-        *named(sites=F.count("*"), weight=F.sum("weight"), site=F.min("site")),
+        *named(sites=F.count("*"), weight=F.sum("weight"), anchor=F.min("anchor")),
         *named({f"low_{axis}": F.min(axis) for axis in AXES}),
         *named({f"high_{axis}": F.max(axis) for axis in AXES}),
     )
@@ -114,8 +126,8 @@ def _compare(candidates: DataFrame, radius_m: float, small_cell_sites: int) -> D
         *named(
             own_cell="own.cell",
             other_cell="other.cell",
-            own_site="own.site",
-            other_site="other.site",
+            own_anchor="own.anchor",
+            other_anchor="other.anchor",
             other_weight="other.weight",
             all_in_reach=farthest <= radius_m**2,
             both_small=F.greatest("own.sites", "other.sites") <= small_cell_sites,
@@ -124,20 +136,22 @@ def _compare(candidates: DataFrame, radius_m: float, small_cell_sites: int) -> D
 
 
 def _by_weight(located: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Sites are tied to the first site of their cell, and those first sites to one another."""
+    """Anchors are tied to the first anchor of their cell, and those first ones to one another."""
     per_cell = pairs.groupBy(F.col("own_cell").alias("cell")).agg(
-        F.sum("other_weight").alias("weight"), F.min("own_site").alias("partner")
+        F.sum("other_weight").alias("weight"), F.min("own_anchor").alias("partner")
     )
-    reached = join_summary(located.select("site", "cell"), per_cell, "cell").drop("cell")
-    return union_aligned(reached, pairs.selectExpr("own_site AS site", "other_site AS partner"))
+    reached = join_summary(located.select("site", "anchor", "cell"), per_cell, "cell").drop("cell")
+    between_cells = pairs.selectExpr("own_anchor AS anchor", "other_anchor AS partner")
+    return union_aligned(reached, between_cells)
 
 
 def _site_by_site(located: DataFrame, pairs: DataFrame, radius_m: float) -> DataFrame:
+    # Each pair of cells stands for up to a thousand comparisons, so even few are worth spreading.
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    pairs = pairs.repartition(cores, F.xxhash64("own_cell"))
     for side in ("own", "other"):
         members = located.select(F.col("cell").alias(f"{side}_cell"), F.struct("*").alias(side))
         pairs = pairs.join(members, f"{side}_cell")
     gap = _squared_length(lambda axis: F.col(f"own.{axis}") - F.col(f"other.{axis}"))
-    return (
-        pairs.where(gap <= radius_m**2)
-        .selectExpr("own.site", "other.weight", "other.site AS partner")
-    )
+    ends = named(site="own.site", anchor="own.anchor", partner="other.anchor")
+    return pairs.where(gap <= radius_m**2).groupBy(*ends).agg(F.sum("other.weight").alias("weight"))

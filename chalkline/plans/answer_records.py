@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from chalkline.functions import arrays, files, json_values
 from chalkline.operators import forms, rubric
 from chalkline.operators.answers import LEAF_KEY, MATRIX, leaves
-from chalkline.operators.choices import fan_out
+from chalkline.operators.choices import fan_out, with_skips
 from chalkline.operators.joins import join_wide
-from chalkline.operators.places import GEOTAG_COLUMNS, with_entity_point, with_geotag
+from chalkline.operators.places import with_entity_point, with_geotag
 from chalkline.operators.shape import named
 from chalkline.plans.answer_checks import checked, reportable
 from chalkline.plans.lookups import Lookups
@@ -30,6 +30,16 @@ Deliver = Callable[[DataFrame], DataFrame]
 # The JSON that stands for the label of a number answer where the device showed none.
 _UNLABELLED_NUMBER = {OBSERVATION: "0", SURVEY: '""'}
 
+_OBSERVATION_COLUMNS = (
+    "criteria_description",
+    "parent_section",
+    "solution_id",
+    "criteria",
+    "themes",
+    "entity_point",
+    "gps_location",
+)
+
 
 def answer_records(submissions: DataFrame, lookups: Lookups, site: Site) -> DataFrame:
     """The records of observations or of surveys, whichever `lookups` was read for."""
@@ -70,6 +80,14 @@ def _documents(submissions: DataFrame, lookups: Lookups, site: Site) -> DataFram
 def _responses(
     documents: DataFrame, lookups: Lookups, site: Site, carried: Sequence[str] = ()
 ) -> DataFrame:
+    # Spark generates one method from each explode to the next, and the JVM only compiles those
+    # under 8,000 bytes. The lookups are therefore shared out between the explodes.
+    if lookups.topic == OBSERVATION:
+        described = _described_leaves(documents, lookups, site, [*carried, *_OBSERVATION_COLUMNS])
+        answers = _rated_and_geotagged(with_skips(described), lookups, site)
+    else:
+        answers = with_skips(_described_leaves(documents, lookups, site, carried))
+
     number_label = (
         F.when(arrays.length("labels") > 0, json_values.quoted("response_label"))
         .otherwise(_UNLABELLED_NUMBER[lookups.topic])
@@ -78,34 +96,32 @@ def _responses(
         "question_answer": json_values.plain_form("answer_json"),
         "number_label_json": F.when(F.col("question_response_type") == "number", number_label),
     }
-    responses = fan_out(_described_leaves(documents, lookups, site, carried), lookups.questions)
+    responses = fan_out(answers, lookups.questions)
     return responses.withColumns(shown).drop("value", "labels", "question_has_options")
 
 
 def _described_leaves(
     documents: DataFrame, lookups: Lookups, site: Site, carried: Sequence[str]
 ) -> DataFrame:
-    answers = checked(leaves(documents, forms.PARENT_FIELDS), lookups).where("reason IS NULL")
+    answers = leaves(forms.with_form_layout(documents, lookups.solutions), forms.PARENT_FIELDS)
+    answers = checked(answers, lookups).where("reason IS NULL")
     answers = forms.with_question(answers, lookups.questions, forms.PARENT)
     answers = forms.with_criterion(answers, lookups.criteria, forms.PARENT)
-    answers = forms.with_form_layout(answers, lookups.solutions)
-    columns = [*carried, *_leaf_columns(site)]
     if lookups.topic == SURVEY:
         # A survey is taken to have one section: the first that its solution lists.
-        sections = dict.fromkeys(("section", "parent_section"), arrays.first("section_codes"))
-        return answers.withColumns(sections).select(*columns)
+        first = arrays.first("section_codes")
+        answers = answers.withColumns({"section": first, "parent_section": first})
+    return answers.select(*_leaf_columns(site), *carried)
+
 
+def _rated_and_geotagged(answers: DataFrame, lookups: Lookups, site: Site) -> DataFrame:
     rated = rubric.with_criterion_result(rubric.with_domain(answers, lookups.solutions))
-    return with_geotag(rated, site.geotag_radius_m).select(
-        *columns,
-        "criteria_description",
-        "parent_section",
-        *GEOTAG_COLUMNS,
-        *rubric.DOMAIN_COLUMNS,
-        *rubric.RESULT_COLUMNS,
-        F.when(F.col("is_placed"), "criteria").alias("child_type"),
-        F.when(F.col("is_placed"), F.col("criteria_id")).alias("child_external_id"),
-    )
+    placement = {
+        "child_type": F.when(F.col("is_placed"), "criteria"),
+        "child_external_id": F.when(F.col("is_placed"), F.col("criteria_id")),
+    }
+    located = with_geotag(rated.withColumns(placement), site.geotag_radius_m)
+    return located.drop("solution_id", "is_placed", "entity_point", "gps_location")
 
 
 def _leaf_columns(site: Site) -> list[Column | str]:

@@ -2,12 +2,18 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from chalkline.audits.conduct import field_audit_sample
 from chalkline.details.answers import answer_criteria_levels, answer_geo_validation
 from chalkline.operators.joins import join_summary
-from chalkline.plans.backfill import observation_answer_backfill
+from chalkline.plans.backfill import (
+    ANSWERS,
+    all_answer_records,
+    all_messages,
+    observation_answer_backfill,
+)
 from chalkline.plans.lookups import Lookups
 from chalkline.plans.observation_status import status_rows
 from chalkline.plans.project_report import project_rows
@@ -91,3 +97,17 @@ def test_samples_are_cut_down_before_the_shuffle(spark, sample_dir):
 def test_answer_records_use_neither_python_nor_all_pairs_joins(spark, sample_dir):
     plan = final_plan(observation_answer_backfill(spark, sample_dir))
     assert not re.search("Python|Cartesian|NestedLoop", plan)
+
+
+@pytest.mark.parametrize("topic", ["observation", "survey"])
+def test_the_code_for_answers_is_small_enough_for_the_jvm_to_compile(
+    spark, set_conf, sample_dir, capsys, topic
+):
+    set_conf({"spark.sql.adaptive.enabled": "false"})
+    tables = Tables(spark, sample_dir)
+    all_answer_records(tables, topic, Site()).explain("codegen")
+    all_messages(tables, topic, ANSWERS, Site()).explain("codegen")
+    sizes = [
+        int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)
+    ]
+    assert 0 < min(sizes) and max(sizes) < 8000
