@@ -1,10 +1,32 @@
 """Column expressions. All are built from Spark's own functions and run in the JVM."""
 
-from pyspark.sql import Column
+from collections.abc import Callable
+from functools import lru_cache, wraps
+from typing import TypeVar
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+Built = TypeVar("Built")
 
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def built_once(build: Callable[[], Built]) -> Callable[[], Built]:
+    """Keeps large, fixed expressions for as long as the Spark application runs.
+
+    Each takes hundreds of calls into the JVM, which a stream would repeat for every batch.
+    """
+
+    @lru_cache(maxsize=1)
+    def for_application(_application_id: str) -> Built:
+        return build()
+
+    @wraps(build)
+    def kept() -> Built:
+        return for_application(SparkSession.active().sparkContext.applicationId)
+
+    return kept

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.documents import is_live
@@ -15,6 +15,8 @@ from chalkline.workspace import materialize
 # A template's own links outweigh general popularity once it has about this many.
 PRIOR_LINKS = 20
 
+_FIRST_TIER_LINKS = 10
+
 
 def project_template_recommendations(
     spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE, limit: int = 5
@@ -32,35 +34,41 @@ def recommend(choices: DataFrame, limit: int) -> DataFrame:
     the first n + `limit` templates of the popular list or of a choice's own list, so looking at
     those alone gives the exact ranking.
     """
-    lot = F.struct(F.xxhash64("user_id", "template").alias("lot"), "template")
-    shuffled = F.sort_array(F.collect_set(lot))["template"]
-    users = materialize(choices.groupBy("user_id").agg(shuffled.alias("chosen")))
-    popular = _popularity(users)
-
-    depth = F.size("chosen") + limit
-    by_popularity = (
-        users.withColumn("rank", F.explode(F.sequence(F.lit(1), depth)))
-        .join(popular, "rank")
-    )
-    by_link = users.withColumn("source", F.explode("chosen")).join(_links(users, popular), "source")
-    columns = ("user_id", "template", "score", "chosen")
+    chosen = materialize(_in_rings(choices))
+    popular = _popularity(chosen)
     candidates = (
-        by_popularity.select(*columns)
-        .union(by_link.where(F.col("rank") <= depth).select(*columns))
+        _popular_candidates(chosen, popular, limit)
+        .union(_linked_candidates(chosen, _links(chosen, popular), limit))
     )
-    untried = candidates.where(~F.array_contains("chosen", F.col("template")))
-    scored = untried.groupBy("user_id", "template").agg(F.max("score").alias("score"))
-    ranked = top_per(scored, ["user_id"], [F.desc("score"), "template"], limit, "choice_rank")
+    pair = ["user_id", "template"]
+    scored = candidates.groupBy(pair).agg(F.max("score").alias("score"))
+    untried = scored.join(chosen, pair, "left_anti")
+    ranked = top_per(untried, ["user_id"], [F.desc("score"), "template"], limit, "choice_rank")
     return ranked.selectExpr("user_id", "choice_rank", "template AS project_template_id", "score")
 
 
-def _popularity(users: DataFrame) -> DataFrame:
-    """Each template's `rank`, and as `score` its share of all choices."""
-    counted = (
-        users.select(F.explode("chosen").alias("template"))
-        .groupBy("template")
-        .agg(*named(users=F.count("*"), templates=F.lit(1)))
+def _in_rings(choices: DataFrame) -> DataFrame:
+    """Stands each user's distinct choices in a ring, in hashed order.
+
+    Gives each choice its `place` from 0, the template `beside` it and the user's `choices` in all.
+    """
+    lot = F.struct(F.xxhash64("user_id", "template").alias("number"), "template")
+    lots = choices.distinct().select("*", *named(lot=lot, one=F.lit(1)))
+    in_order = with_running(
+        lots, ["user_id"], ["lot"], Running(F.max, "lot"), Running(F.sum, "one")
+    )
+    return in_order.selectExpr(
+        "user_id",
+        "template",
+        "coalesce(one_before, 0) AS place",
+        "coalesce(lot_before, lot_total).template AS beside",
+        "one_total AS choices",
     )
+
+
+def _popularity(chosen: DataFrame) -> DataFrame:
+    """Each template's `rank`, and as `score` its share of all choices."""
+    counted = chosen.groupBy("template").agg(*named(users=F.count("*"), templates=F.lit(1)))
     order = [F.desc("users"), "template"]
     ranked = with_running(counted, [], order, Running(F.sum, "users"), Running(F.sum, "templates"))
     return ranked.selectExpr(
@@ -68,20 +76,39 @@ def _popularity(users: DataFrame) -> DataFrame:
     )
 
 
-def _links(users: DataFrame, popular: DataFrame) -> DataFrame:
+def _links(chosen: DataFrame, popular: DataFrame) -> DataFrame:
     """For each `source`, the templates linked to it, with `score` and `rank`.
 
-    A user's choices stand in a ring, in hashed order, and each is linked to the two beside it.
-    Every choice thus has the same say, even on an account that has tried everything, and links
-    are no more numerous than choices.
+    A choice is linked to the two beside it in its ring. Every choice thus has the same say, even on
+    an account that has tried everything, and links are no more numerous than choices.
     """
-    beside = "chosen[pmod(place - 1, size(chosen))], chosen[pmod(place + 1, size(chosen))]"
-    ring = users.where("size(chosen) > 1").selectExpr("*", "posexplode(chosen) AS (place, source)")
-    linked = ring.selectExpr("source", f"explode(array_distinct(array({beside}))) AS template")
-    counted = linked.groupBy("source", "template").count().join(popular.drop("rank"), "template")
+    forward = chosen.where("choices > 1").selectExpr("beside AS source", "template")
+    backward = chosen.where("choices > 2").selectExpr("template AS source", "beside AS template")
+    counted = forward.union(backward).groupBy("source", "template").count()
     of_source = Window.partitionBy("source")
     strength = F.col("count") / (F.sum("count").over(of_source) + PRIOR_LINKS)
-    scored = counted.withColumn("score", F.col("score") + strength)
-    return scored.withColumn(
-        "rank", F.row_number().over(of_source.orderBy(F.desc("score"), "template"))
+    scored = counted.join(popular, "template").withColumn("score", F.col("score") + strength)
+    best_first = of_source.orderBy(F.desc("score"), "template")
+    return scored.withColumn("rank", F.row_number().over(best_first))
+
+
+def _popular_candidates(chosen: DataFrame, popular: DataFrame, limit: int) -> DataFrame:
+    """Each choice fetches one rank of the popular list, and a user's first choice `limit` more."""
+    own_rank = F.col("place") + limit + 1
+    ranks = F.sequence(F.when(F.col("place") == 0, 1).otherwise(own_rank), own_rank)
+    return (
+        chosen.select("user_id", F.explode(ranks).alias("rank")).join(popular, "rank").drop("rank")
     )
+
+
+def _linked_candidates(chosen: DataFrame, links: DataFrame, limit: int) -> DataFrame:
+    """Links are fetched in tiers that double in length, and most users need only the first."""
+
+    def tier(rank: Column) -> Column:
+        return F.length(F.bin(F.ceil(rank / _FIRST_TIER_LINKS)))
+
+    depth = F.col("choices") + limit
+    tiers = F.explode(F.sequence(F.lit(1), tier(depth)))
+    wanted = chosen.select("user_id", "choices", *named(source="template", tier=tiers))
+    fetched = wanted.join(links.withColumn("tier", tier(F.col("rank"))), ["source", "tier"])
+    return fetched.where(F.col("rank") <= depth).select("user_id", "template", "score")

@@ -56,5 +56,5 @@ def fan_out(leaves: DataFrame, questions: DataFrame) -> DataFrame:
     )
     answer_json = F.when(is_element, F.col("option_value")).otherwise(F.col("value"))
     responses = matched.where(is_picked | is_skip | (has_labels & ~has_options))
-    kept = leaves.drop("is_skip").columns
-    return responses.select(*kept, *named(answer_json=answer_json, response_label=label))
+    shown = responses.withColumns({"answer_json": answer_json, "response_label": label})
+    return shown.drop("is_skip", "token", "option_no", "option_value", "option_label")

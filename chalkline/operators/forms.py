@@ -7,7 +7,7 @@ or repeated here. With `prefix='parent_'` a lookup describes the leaf's matrix p
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.functions import arrays, json_values
+from chalkline.functions import arrays, built_once, json_values
 from chalkline.functions.documents import POINTS_SCORING
 from chalkline.operators.shape import named
 
@@ -53,17 +53,7 @@ def with_form_layout(rows: DataFrame, solutions: DataFrame) -> DataFrame:
 
 def form_layouts(solutions: DataFrame) -> DataFrame:
     """Each solution's `section_codes`, and its `question_order` by evidence method and section."""
-
-    def lists_by_section(_method: Column, sections: Column) -> Column:
-        lists = json_values.json_members(sections)
-        return F.transform_values(lists, lambda _code, ids: json_values.element_tokens(ids))
-
-    methods = json_values.json_members("question_sequence_by_ecm")
-    return solutions.select(
-        "solution_id",
-        F.map_keys(json_values.json_members("sections")).alias("section_codes"),
-        F.transform_values(methods, lists_by_section).alias("question_order"),
-    )
+    return solutions.select("solution_id", *_layout_columns())
 
 
 def listed_questions(solutions: DataFrame, questions: DataFrame) -> DataFrame:
@@ -94,18 +84,7 @@ def with_question(leaves: DataFrame, questions: DataFrame, prefix: str = "") ->
 
 def with_criterion(leaves: DataFrame, criteria: DataFrame, prefix: str = "") -> DataFrame:
     """Adds the criterion's names and the last of its sections that lists the question."""
-    sections = arrays.concat_lists("evidences.sections")
-    listings = arrays.flat_map(
-        sections,
-        lambda section: F.transform(
-            section["question_ids"],
-            lambda question: F.struct(*named(question_id=question, code=section["code"])),
-        ),
-    )
-    by_question = arrays.bind(
-        listings, lambda listed: F.map_from_entries(arrays.last_per_key(listed, "question_id"))
-    )
-    described = criteria.withColumn("section_by_question", by_question).selectExpr(
+    described = criteria.withColumn("section_by_question", _section_by_question()).selectExpr(
         f"criteria_id AS {prefix}criteria_id",
         f"external_id AS {prefix}criteria_external_id",
         f"name AS {prefix}criteria_name",
@@ -132,3 +111,30 @@ def points_columns() -> list[Column]:
     return named(
         {name: F.when(by_points, F.col(source)) for name, source in POINTS_COLUMNS.items()}
     )
+
+
+@built_once
+def _layout_columns() -> list[Column]:
+    def lists_by_section(_method: Column, sections: Column) -> Column:
+        lists = json_values.json_members(sections)
+        return F.transform_values(lists, lambda _code, ids: json_values.element_tokens(ids))
+
+    methods = json_values.json_members("question_sequence_by_ecm")
+    return named(
+        section_codes=F.map_keys(json_values.json_members("sections")),
+        question_order=F.transform_values(methods, lists_by_section),
+    )
+
+
+@built_once
+def _section_by_question() -> Column:
+    def listings(section: Column) -> Column:
+        return F.transform(
+            section["question_ids"],
+            lambda question: F.struct(*named(question_id=question, code=section["code"])),
+        )
+
+    return arrays.bind(
+        arrays.flat_map(arrays.concat_lists("evidences.sections"), listings),
+        lambda listed: F.map_from_entries(arrays.last_per_key(listed, "question_id")),
+    )

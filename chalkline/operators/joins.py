@@ -60,7 +60,7 @@ def join_wide(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(key, F.struct(*rows.drop(key).columns).alias(name))
+        return rows.selectExpr(key, f"struct(* EXCEPT ({key})) AS `{name}`")
 
     return packed(left, "left").join(packed(right, "right"), key).select(key, "left.*", "right.*")
 

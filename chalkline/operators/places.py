@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.functions import arrays, geo
+from chalkline.functions import arrays, built_once, geo
 from chalkline.functions.text import blank_if_null, is_filled
 
 PLACE_TYPES = ("state", "district", "block", "cluster", "school")
@@ -36,10 +36,7 @@ def schools(entities: DataFrame) -> DataFrame:
 
 def with_places(entities: DataFrame) -> DataFrame:
     """Adds the entity's place of each usual type, as a struct named after the type."""
-    itself, own_kind = F.expr(_ITSELF), F.col("entity_type")
-    return entities.withColumns(
-        {kind: F.coalesce(_related(kind), F.when(own_kind == kind, itself)) for kind in PLACE_TYPES}
-    )
+    return entities.withColumns(_usual_places())
 
 
 def with_entity(rows: DataFrame, entities: DataFrame) -> DataFrame:
@@ -49,18 +46,11 @@ def with_entity(rows: DataFrame, entities: DataFrame) -> DataFrame:
     `unforeseen_places` holds them whole.
     """
 
-    def is_unforeseen(place: Column) -> Column:
-        return is_filled(place["entity_type"]) & ~place["entity_type"].isin(*PLACE_TYPES)
-
     def label(place: Column) -> Column:
         name = blank_if_null(place["meta_information"]["name"])
         return F.concat_ws("=", place["entity_type"], name)
 
-    chain = arrays.concat_lists(F.array(F.array(F.expr(_ITSELF)), "related_entities"))
-    unforeseen = arrays.bind(
-        F.filter(chain, is_unforeseen), lambda places: arrays.last_per_key(places, "entity_type")
-    )
-    described = with_places(entities.withColumn("unforeseen_places", unforeseen)).select(
+    described = with_places(entities.withColumn("unforeseen_places", _unforeseen_places())).select(
         "entity_id",
         *(
             F.expr(f"{kind}.{path} AS {kind}_{field}")
@@ -74,6 +64,7 @@ def with_entity(rows: DataFrame, entities: DataFrame) -> DataFrame:
     return placed.withColumn("other_places", F.coalesce("other_places", F.array()))
 
 
+@built_once
 def entity_point() -> Column:
     return geo.point("meta_information.gps_location")
 
@@ -85,11 +76,8 @@ def with_entity_point(rows: DataFrame, entities: DataFrame) -> DataFrame:
 
 def with_geotag(leaves: DataFrame, radius_m: float) -> DataFrame:
     """Adds a verdict on, and the whole metres between, `entity_point` and `gps_location`."""
-    measured = (
-        leaves.withColumn("degrees", geo.degrees("gps_location"))
-        .withColumn("answer_point", geo.point_at("degrees"))
-        .withColumn("distance", geo.distance_m("entity_point", "answer_point"))
-    )
+    for name, step in _distance_steps().items():
+        leaves = leaves.withColumn(name, step)
     verdict = (
         F.when(F.isnull("entity_point"), geo.NO_ENTITY_LOCATION)
         .when(F.isnull("answer_point"), geo.NO_ANSWER_LOCATION)
@@ -97,8 +85,34 @@ def with_geotag(leaves: DataFrame, radius_m: float) -> DataFrame:
         .otherwise(geo.NOT_VERIFIED)
     )
     results = dict(zip(GEOTAG_COLUMNS, (verdict, F.floor("distance")), strict=True))
-    return measured.withColumns(results).drop("degrees", "answer_point", "distance")
+    return leaves.withColumns(results).drop(*_distance_steps())
+
+
+@built_once
+def _distance_steps() -> dict[str, Column]:
+    """Each step uses the one before several times, so each is a column of its own."""
+    return {
+        "degrees": geo.degrees("gps_location"),
+        "answer_point": geo.point_at("degrees"),
+        "distance": geo.distance_m("entity_point", "answer_point"),
+    }
 
 
-def _related(kind: str) -> Column:
-    return arrays.last_with("related_entities", "entity_type", F.lit(kind))
+@built_once
+def _usual_places() -> dict[str, Column]:
+    def place(kind: str) -> Column:
+        related = arrays.last_with("related_entities", "entity_type", F.lit(kind))
+        return F.coalesce(related, F.when(F.col("entity_type") == kind, F.expr(_ITSELF)))
+
+    return {kind: place(kind) for kind in PLACE_TYPES}
+
+
+@built_once
+def _unforeseen_places() -> Column:
+    def is_unforeseen(place: Column) -> Column:
+        return is_filled(place["entity_type"]) & ~place["entity_type"].isin(*PLACE_TYPES)
+
+    chain = arrays.concat_lists(F.array(F.array(F.expr(_ITSELF)), "related_entities"))
+    return arrays.bind(
+        F.filter(chain, is_unforeseen), lambda places: arrays.last_per_key(places, "entity_type")
+    )

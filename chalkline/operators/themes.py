@@ -8,7 +8,7 @@ then the parent. A tree lives in one row and is unfolded there, so no depth need
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.functions import arrays
+from chalkline.functions import arrays, built_once
 from chalkline.functions.json_values import json_objects
 from chalkline.operators.shape import named
 
@@ -55,6 +55,7 @@ def _describe(solutions: DataFrame, placed: Column) -> DataFrame:
     )
 
 
+@built_once
 def _placement_list() -> Column:
     by_node = F.transform(
         _nodes(), lambda node: F.struct(*named(path=node["path"], placed=_placed_by(node)))

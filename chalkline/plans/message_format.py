@@ -142,12 +142,11 @@ class MessageFormat:
 
     def encode_context(self, context: DataFrame) -> DataFrame:
         """Replaces the context's columns by the part of a message they make: `context_json`."""
-        kept = [name for name in context.columns if name in ("submission_id", "entity_point")]
-        whole = self._object(context.drop(*kept, "unforeseen_places").columns)
+        whole = self._object(context.drop("submission_id", "unforeseen_places").columns)
         members = F.concat(F.btrim(whole, F.lit("{}")), F.lit(","))
         if "unforeseen_places" in context.columns:
             members = F.concat_ws("", _place_members(context.columns), members)
-        return context.select(*kept, members.alias("context_json"))
+        return context.select("submission_id", members.alias("context_json"))
 
     def read(self, sink: BatchFolder, columns: str) -> DataFrame:
         """The declared record columns, and `batch`, read back from a folder of messages."""
@@ -181,13 +180,13 @@ def _place_members(context_columns: Sequence[str]) -> Column:
     """
     fixed = {*MESSAGE_KEYS.values(), *_UNRENAMED_RESPONSE_KEYS, *context_columns}
     taken = {key.removesuffix(suffix) for key in fixed for suffix in ("", "Name", "ExternalId")}
-    taken_types = F.split(F.lit(" ".join(sorted(taken))), " ")
+    taken_pattern = rf"\A(?:{'|'.join(sorted(taken))})\z"
 
     def members(place: Column) -> Column:
         kind, described = place["entity_type"], place["meta_information"]
         keys = F.array(kind, F.concat(kind, F.lit("Name")), F.concat(kind, F.lit("ExternalId")))
         values = F.array(place["entity_id"], described["name"], described["external_id"])
         text = F.btrim(F.to_json(F.map_from_arrays(keys, values)), F.lit("{}"))
-        return F.when(~F.array_contains(taken_types, kind), F.concat(text, F.lit(",")))
+        return F.when(~kind.rlike(taken_pattern), F.concat(text, F.lit(",")))
 
     return F.transform("unforeseen_places", members)

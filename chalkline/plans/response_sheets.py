@@ -8,7 +8,7 @@ from chalkline.functions.documents import is_finished
 from chalkline.functions.text import blank_if_null, null_if_blank
 from chalkline.functions.times import iso_micros
 from chalkline.operators.answers import leaf_fields, leaves, map_leaves
-from chalkline.operators.forms import listed_questions, with_question
+from chalkline.operators.forms import listed_questions, with_question, with_solution
 from chalkline.operators.shape import named
 from chalkline.operators.users import with_profile
 from chalkline.sinks.published import Export, output_path
@@ -35,14 +35,15 @@ def survey_response_sheets(
     A cell shows the labels that the user saw, or else the value; the instances of a matrix share
     a cell. The sheet of a solution is the folder `solution_id=<id>`. It is cut into files of
     about `rows_per_file` rows, each with the header line, so that a spreadsheet can open them.
+    Submissions without a known solution share one sheet.
     """
     tables = Tables(spark, data_dir)
 
     def finished(*fields: str) -> DataFrame:
         surveys = tables.surveys(answers=leaf_fields(*fields)).where(is_finished())
-        return surveys.withColumn(
-            "solution_id", F.nvl(null_if_blank("solution_id"), F.lit(NO_SOLUTION))
-        )
+        sheet = F.when(F.col("solution_known"), null_if_blank("solution_id"))
+        described = with_solution(surveys, tables.read("solutions"))
+        return described.withColumn("solution_id", F.coalesce(sheet, F.lit(NO_SOLUTION)))
 
     layouts = _sheet_layouts(finished("qid"), tables.read("solutions"), tables.read("questions"))
     rows = _sheet_rows(finished("qid", "value", "payload.labels"), materialize(layouts))

@@ -26,12 +26,15 @@ class StreamSettings:
 
     Without `trigger_seconds` a job handles all that has arrived and then stops. `input_topics`
     maps 'observation' and 'survey' to Kafka topics, and `output_topics` does so for worker names.
+    `kafka_options` go to the Kafka clients, and `kafka_format` names the connector.
     """
 
     source: str = "files"
     source_path: str | None = None
     sink: str = "files"
     kafka_servers: str | None = None
+    kafka_options: Mapping[str, str] = field(default_factory=dict)
+    kafka_format: str = "kafka"
     input_topics: Mapping[str, str] = field(default_factory=dict)
     output_topics: Mapping[str, str] = field(default_factory=dict)
     max_files_per_batch: int = 64
@@ -48,6 +51,11 @@ class StreamSettings:
         if min(self.max_files_per_batch, self.max_messages_per_batch) < 1:
             raise ValueError("batch sizes must be at least 1")
 
+    def kafka_client(self) -> dict[str, str]:
+        """The connector's options for both reading and writing."""
+        client = {"bootstrap.servers": self.kafka_servers, **self.kafka_options}
+        return {f"kafka.{name}": value for name, value in client.items()}
+
 
 @dataclass(frozen=True)
 class Settings:

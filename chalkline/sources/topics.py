@@ -39,8 +39,8 @@ def _read_kafka(spark: SparkSession, settings: Settings, topics: Sequence[str])
     stream = settings.stream
     topic_by_name = {stream.input_topics.get(topic, topic): topic for topic in topics}
     records = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", stream.kafka_servers)
+        spark.readStream.format(stream.kafka_format)
+        .options(**stream.kafka_client())
         .option("subscribe", ",".join(topic_by_name))
         .option("startingOffsets", "earliest")
         .option("maxOffsetsPerTrigger", stream.max_messages_per_batch)

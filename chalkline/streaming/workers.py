@@ -20,6 +20,7 @@ from chalkline.plans.lookups import BatchLookups
 from chalkline.plans.message_format import MessageFormat
 from chalkline.settings import Settings
 from chalkline.sinks.batch_folder import BatchFolder
+from chalkline.sinks.topics import send_to_topic
 from chalkline.sources.tables import OBSERVATION, SURVEY, Tables
 from chalkline.streaming.announcements import MessageLedger, deliveries, fetch_named, with_outcome
 from chalkline.streaming.runner import StreamJob, run_together
@@ -64,11 +65,8 @@ class Worker(StreamJob):
         """Build the messages of the batch's submissions and `send` them."""
 
     def send(self, messages: DataFrame, batch_id: int) -> None:
-        stream = self.settings.stream
-        if stream.sink == "kafka":
-            topic = stream.output_topics.get(self.name, self.name)
-            servers = {"kafka.bootstrap.servers": stream.kafka_servers}
-            messages.write.format("kafka").options(topic=topic, **servers).save()
+        if self.settings.stream.sink == "kafka":
+            send_to_topic(messages, self.settings.stream, self.name)
         else:
             self.sink.append(messages, batch_id, "text", **self.settings.json_options())
 

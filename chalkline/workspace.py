@@ -77,7 +77,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
-    """Run independent steps at once, so that one is planned while another keeps the cores busy."""
+    """Run independent steps at once, so that one is planned while another keeps the cores busy.
+
+    The first stays in the calling thread, where connectors find the active session.
+    """
+    first, *others = steps
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in others]
+        return [first(), *(step.result() for step in running)]

@@ -262,6 +262,15 @@ def test_a_small_library_gives_fewer_recommendations(spark, hostile_dir):
     ]
 
 
+def test_an_account_that_tried_nearly_all_of_a_large_library_gets_the_rest(spark):
+    nearly_all = spark.range(3, 20_000).selectExpr("'shared' AS user_id", "string(id) AS template")
+    others = spark.range(20_000).selectExpr("string(id DIV 2)", "string(id)")
+    offered = recommend(nearly_all.union(others), 5).toPandas().groupby("user_id")
+    templates = offered["project_template_id"].apply(set)
+    assert templates.pop("shared") == {"0", "1", "2"}
+    assert len(templates) == 10_000 and set(map(len, templates)) == {5}
+
+
 def test_planted_topics_are_found(spark, make_tables):
     rng = random.Random(1)
     themes = {

@@ -23,6 +23,7 @@ from chalkline.streaming.organisations import SurveyOrganisations
 from chalkline.streaming.runner import run_together
 from chalkline.streaming.validation import MessageValidation
 from tests.support import plain
+from tests.support.broker import register_folder_broker
 from tests.support.compare import assert_same_rows, duckdb_rows, rows_of
 from tests.support.tables import announcement, answer, read_rows, utc, write_rows
 
@@ -333,3 +334,25 @@ def test_kafka_records_become_messages(spark):
         ("survey", "�"),
         ("survey", None),
     ]
+
+
+def test_a_worker_reads_and_writes_the_named_topics(spark, make_tables, tmp_path):
+    attached = answer("q", "x", file_name=[{"name": "é.jpg", "source_path": "a/é.jpg"}])
+    tables = make_tables(survey_submissions=[{"submission_id": "s", "answers": [attached]}])
+    (tmp_path / "survey.raw").mkdir()
+    # Made up for the test: the second message isn't valid UTF-8.
+    (tmp_path / "survey.raw/log").write_bytes(b'{"_id":"s"}\n\xff\n{"_id":"s"}')
+    stream = StreamSettings(
+        source="kafka",
+        sink="kafka",
+        kafka_servers=str(tmp_path),
+        kafka_options={"client.id": "reports"},
+        kafka_format=register_folder_broker(spark),
+        input_topics={"survey": "survey.raw"},
+        output_topics={"survey_evidence": "survey.files"},
+    )
+    worker = workers.SurveyEvidence(spark, Settings(tables, f"{tmp_path}/out", stream=stream)).run()
+
+    sent = b"".join(part.read_bytes() for part in tmp_path.glob("survey.files/reports-*"))
+    assert [json.loads(line)["fileName"] for line in sent.splitlines()] == ["é.jpg", "é.jpg"]
+    assert [row.outcome for row in worker.ledger.quarantine().collect()] == ["malformed"]
