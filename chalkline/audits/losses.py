@@ -11,7 +11,8 @@ from chalkline.operators.users import with_profile
 from chalkline.plans.answer_checks import CHECKED_FIELDS, NO_PROFILE, rejected_answers
 from chalkline.plans.lookups import Lookups
 from chalkline.settings import Site
-from chalkline.sinks.published import Export, output_path, publish_table
+from chalkline.sinks.published import output_path, publish_table
+from chalkline.sinks.topics import publish_announcements
 from chalkline.sources.tables import OBSERVATION, SURVEY, TOPICS, Tables
 from chalkline.workspace import materialize
 
@@ -146,8 +147,7 @@ def unannounced_submissions(
         .where("last_sent_at IS NULL OR last_sent_at < completed_date")
         .selectExpr(*key, "completed_date", "coalesce(messages, 0) AS earlier_messages")
     )
-    replay = Export(spark, output_path(spark, output_dir, "replay_messages"))
-    replay.replace(missed.selectExpr("submission_id AS _id", "topic"), "json", ["topic"])
+    publish_announcements(missed, output_path(spark, output_dir, "replay_messages"))
     return missed
 
 

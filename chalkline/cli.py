@@ -16,7 +16,8 @@ from chalkline.session import LARGE_STATE_CONF, build_session
 from chalkline.settings import Settings
 from chalkline.sinks.daily_table import Interval
 from chalkline.sinks.published import Export, PublishedFolder
-from chalkline.sources.tables import TOPICS
+from chalkline.sinks.topics import publish_announcements
+from chalkline.sources.tables import TOPICS, Tables
 from chalkline.streaming.current_answers import CurrentAnswers
 from chalkline.streaming.organisations import SurveyOrganisations
 from chalkline.streaming.results import LatestScores, SurveyTally
@@ -66,6 +67,12 @@ def _stream(spark: SparkSession, settings: Settings, arguments: argparse.Namespa
     run_together([STREAM_JOBS[name](spark, settings) for name in dict.fromkeys(arguments.only)])
 
 
+def _replay(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> None:
+    worker = STREAM_JOBS[arguments.worker](spark, settings)
+    missed = worker.ledger.replayable(Tables(spark, settings.data_dir), worker.topic)
+    print(publish_announcements(missed, f"{worker.folder}/replay").folder())
+
+
 def _backfill(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> None:
     print(export_backfill(spark, settings, arguments.topic, arguments.kind).folder())
 
@@ -134,6 +141,9 @@ def _parser() -> argparse.ArgumentParser:
     workers = [worker.name for worker in WORKERS]
     stream.add_argument("--only", nargs="+", choices=STREAM_JOBS, default=workers)
 
+    replay = command("replay", _replay, "write again the messages that came before their document")
+    replay.add_argument("worker", choices=workers)
+
     backfill = command("backfill", _backfill, "write a worker's messages for all submissions")
     backfill.add_argument("topic", choices=TOPICS)
     backfill.add_argument("kind", choices=(ANSWERS, EVIDENCE))

@@ -33,13 +33,14 @@ def last_with(items: ColumnOrName, field: str, value: Column) -> Column:
 def last_per_key(items: ColumnOrName, key: str) -> Column:
     """Of the elements that share a `key`, the last. Elements without one are dropped."""
     items = as_column(items)
-    return bind(
-        F.reverse(items[key]),
-        lambda keys_from_end: F.filter(
-            items,
-            lambda item, index: F.array_position(keys_from_end, item[key]) == F.size(items) - index,
-        ),
-    )
+
+    def keep_last(keys_from_end: Column) -> Column:
+        def is_last(item: Column, index: Column) -> Column:
+            return F.array_position(keys_from_end, item[key]) == F.size(keys_from_end) - index
+
+        return F.filter(items, is_last)
+
+    return bind(F.reverse(items[key]), keep_last)
 
 
 def position(items: ColumnOrName, value: Column) -> Column:

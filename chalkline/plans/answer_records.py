@@ -2,7 +2,8 @@
 
 A record has two halves. Its *context* is the same for all answers of a submission, and is built
 from the submission's small columns. Its *response* comes from unfolding the answers. The answers
-are shuffled only while they are still nested, and never by a key that many submissions share.
+are shuffled only while they are still nested, and never by a key that many submissions share. They
+compress so well that Spark might take them for small, so hints keep them from being broadcast.
 """
 
 from collections.abc import Callable, Sequence
@@ -59,8 +60,8 @@ def answer_messages(
     """The same records as messages. A context is encoded once, for all responses that share it."""
     message_format = MessageFormat(lookups.topic, blank_missing)
     context = message_format.encode_context(answer_context(submissions, lookups, site))
-    documents = deliver(_documents(submissions, lookups, site).join(context, "submission_id"))
-    responses = _responses(documents, lookups, site, carried=["message_ids", "context_json"])
+    documents = _documents(submissions, lookups, site).join(context.hint("merge"), "submission_id")
+    responses = _responses(deliver(documents), lookups, site, ["message_ids", "context_json"])
     return message_format.messages(responses)
 
 
@@ -74,7 +75,8 @@ def _documents(submissions: DataFrame, lookups: Lookups, site: Site) -> DataFram
     count_files = files.legacy_total if site.legacy_evidence_total else files.direct_total
     total = count_files("answers").alias("total_evidences")
     located = with_entity_point(due.select("submission_id", "entity_id"), lookups.entities)
-    return due.select(*shared, total, "criteria", "themes").join(located, "submission_id")
+    documents = due.select(*shared, total, "criteria", "themes")
+    return documents.join(located.hint("shuffle_hash"), "submission_id")
 
 
 def _responses(

@@ -1,11 +1,19 @@
-"""The output topics, from which the report store takes its messages."""
+"""Messages for topics: records for the report store, and announcements to be replayed."""
 
 from pyspark.sql import DataFrame
 
 from chalkline.settings import StreamSettings
+from chalkline.sinks.published import Export
 
 
 def send_to_topic(messages: DataFrame, stream: StreamSettings, worker: str) -> None:
     """Send the column `value` to the worker's output topic, which by default has its name."""
     writer = messages.write.format(stream.kafka_format).mode("append")
     writer.options(**stream.kafka_client(), topic=stream.output_topics.get(worker, worker)).save()
+
+
+def publish_announcements(submissions: DataFrame, path: str) -> Export:
+    """Publish a raw message for each `submission_id`, in a folder per `topic`, to be sent again."""
+    export = Export(submissions.sparkSession, path)
+    export.replace(submissions.selectExpr("submission_id AS _id", "topic"), "json", ["topic"])
+    return export

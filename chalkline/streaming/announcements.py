@@ -13,6 +13,8 @@ from chalkline.sinks.batch_folder import BatchFolder
 from chalkline.sources.tables import TOPICS, Tables
 
 OK = "ok"
+UNKNOWN_SUBMISSION = "unknown_submission"
+
 MIN_MESSAGES_PER_TASK = 100
 MAX_MESSAGES_PER_TASK = 20_000
 
@@ -71,7 +73,7 @@ def with_outcome(messages: DataFrame, submissions: DataFrame, strict_ids: bool)
     acceptable = well_formed if strict_ids else well_formed | F.col("is_known")
     outcome = (
         F.when(~F.col("topic").isin(*TOPICS), "unknown_topic")
-        .when(acceptable, F.when(F.col("is_known"), OK).otherwise("unknown_submission"))
+        .when(acceptable, F.when(F.col("is_known"), OK).otherwise(UNKNOWN_SUBMISSION))
         .when(is_json_object("body"), "bad_id")
         .otherwise("malformed")
     )
@@ -98,7 +100,7 @@ class MessageLedger:
         rows = judged.select(
             "message_id",
             "topic",
-            kept_unless("submission_id", ~outcome.isin(OK, "unknown_submission")),
+            kept_unless("submission_id", ~outcome.isin(OK, UNKNOWN_SUBMISSION)),
             kept_unless("body", outcome == OK),
             "outcome",
         )
@@ -109,3 +111,12 @@ class MessageLedger:
 
     def quarantine(self) -> DataFrame:
         return self.read().where(F.col("outcome") != OK)
+
+    def replayable(self, tables: Tables, topic: str) -> DataFrame:
+        """The `topic` and `submission_id` of submissions that arrived after all their messages."""
+        key = ["topic", "submission_id"]
+        ledger, outcome = self.read(), F.col("outcome")
+        missed = ledger.where(outcome == UNKNOWN_SUBMISSION).select(key).distinct()
+        never_handled = missed.join(ledger.where(outcome == OK), key, "left_anti")
+        stored = tables.submissions(topic).withColumn("topic", F.lit(topic))
+        return stored.join(never_handled, key, "left_semi").select(key)

@@ -12,7 +12,7 @@ from chalkline.sinks.published import Export
 from chalkline.sources.tables import Tables
 from chalkline.streaming.traffic import FirstAnnouncements
 from chalkline.streaming.workers import SurveyEvidence
-from tests.support.tables import write_tables
+from tests.support.tables import announcement, write_rows, write_tables
 
 
 @pytest.fixture
@@ -162,6 +162,42 @@ def test_entity_pages_change_only_the_telemetry_of_a_plain_table(take_in, tmp_pa
     )
 
 
+def test_a_submission_imported_after_its_message_can_be_replayed(
+    spark, take_in, run, tmp_path, capsys
+):
+    early, late, never = ("a" * 24, "b" * 24, "c" * 24)
+    data_dir = tmp_path / "data"
+
+    def survey(id_):
+        return {"_id": id_, "answers": {"q": {"qid": "q", "fileName": [{"name": "photo.jpg"}]}}}
+
+    def announce(batch, *ids):
+        messages = [announcement(10 * batch + n, "survey", id_) for n, id_ in enumerate(ids)]
+        write_rows(
+            data_dir / f"submission_messages.parquet/{batch}.parquet",
+            "submission_messages",
+            messages,
+        )
+        worker = SurveyEvidence(
+            spark, run("stream", "--only", "survey_evidence", data_dir=data_dir)
+        )
+        return sorted(id_ for (id_,) in worker.records("submission_id string").collect())
+
+    def to_replay():
+        capsys.readouterr()
+        run("replay", "survey_evidence", data_dir=data_dir)
+        parts = Path(capsys.readouterr().out.strip()).glob("topic=survey/*.json")
+        return [json.loads(line)["_id"] for part in parts for line in part.read_text().splitlines()]
+
+    take_in("questions", [{"_id": "q"}])
+    take_in("survey_submissions", [survey(early)])
+    assert announce(1, early, late, late, never) == [early]
+    take_in("survey_submissions", [survey(late)], "--merge")
+    assert to_replay() == [late]
+    assert announce(2, late) == [early, late]
+    assert to_replay() == []
+
+
 def test_a_query_removes_its_working_tables_and_nothing_else(spark, run, tmp_path, monkeypatch):
     shared = tmp_path / "shared"
     (shared / "of another job").mkdir(parents=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chalkline.audits.conduct import field_audit_sample
 from chalkline.details.answers import answer_criteria_levels, answer_geo_validation
-from chalkline.operators.joins import join_summary
+from chalkline.operators.joins import join_summary, rows_with_keys
 from chalkline.plans.backfill import (
     ANSWERS,
     all_answer_records,
@@ -111,3 +111,26 @@ def test_the_code_for_answers_is_small_enough_for_the_jvm_to_compile(
         int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)
     ]
     assert 0 < min(sizes) and max(sizes) < 8000
+
+
+@pytest.mark.parametrize("topic", ["observation", "survey"])
+def test_nested_answers_are_never_broadcast(spark, sample_dir, capsys, topic):
+    tables = Tables(spark, sample_dir)
+    all_answer_records(tables, topic, Site()).explain("formatted")
+    all_messages(tables, topic, ANSWERS, Site()).explain("formatted")
+    broadcast = re.findall(r"BroadcastExchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert broadcast and not any("answers#" in columns for columns in broadcast)
+
+
+def test_ids_reach_the_scan_of_an_imported_table_with_changes(
+    spark, set_conf, sample_dir, tmp_path
+):
+    set_conf(NOTHING_IS_SMALL)
+    surveys, tables = Tables(spark, sample_dir).surveys(), Tables(spark, str(tmp_path))
+    changed = surveys.orderBy("submission_id").limit(2)
+    tables.imported("survey_submissions").replace(surveys)
+    tables.imported("survey_submissions").upsert(changed)
+    fetched = rows_with_keys(tables.surveys(answers=["qid"]), changed.select("submission_id"))
+    (scan,) = [line for line in final_plan(fetched).splitlines() if "answers:array" in line]
+    assert "In(submission_id" in scan and "answers:array<struct<qid:string>>" in scan
+    assert fetched.count() == 2

@@ -244,6 +244,20 @@ def test_unusable_messages_and_answers_are_set_aside_with_a_reason(spark, make_t
     ]
 
 
+def test_values_come_back_from_the_messages_as_they_were_written(spark, make_tables, inbox):
+    written = ["2.50", "1e3", "-0", "1" * 30, "true", '["é", 1.0]', '{"a": [1.50]}']
+    answers = [{**answer("q", None), "value": text} for text in written]
+    tables = make_tables(
+        survey_submissions=[{"submission_id": "s", "created_by": "ಕನ್ನಡ", "answers": answers}],
+        questions=[{"question_id": "q"}],
+        user_profiles=[{"user_id": "ಕನ್ನಡ"}],
+    )
+    inbox.deliver(announcement(1, "survey", "s"))
+    worker = workers.SurveyAnswers(spark, inbox.settings(tables)).run()
+    records = worker.records("answer_no int, question_answer string").collect()
+    assert [row.question_answer for row in sorted(records)] == written
+
+
 def test_only_a_newer_message_replaces_current_answers(spark, make_tables, inbox):
     def announce(message_id, *values):
         answers = [answer("q", value) for value in values]
