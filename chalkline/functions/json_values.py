@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chalkline.functions import ColumnOrName, arrays, as_column
+from chalkline.functions.text import parsed_as
 
 # The tokens of RFC 8259. Possessive repeats keep very long texts off the regex stack.
 _SPACE = r"[ \t\r\n]*+"
@@ -72,7 +73,7 @@ def plain_form(text: ColumnOrName) -> Column:
 def plain_number(text: ColumnOrName) -> Column:
     """The value of a plain decimal, whether it is written as a number or as a string."""
     digits = F.regexp_extract(plain_form(text), r"\A-?[0-9]{1,15}(?:\.[0-9]+)?\z", 0)
-    return digits.try_cast("double")
+    return parsed_as(digits, "double")
 
 
 def string_token(content: ColumnOrName) -> Column:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from chalkline.functions import ColumnOrName, as_column
 
@@ -14,6 +15,14 @@ def null_if_blank(text: ColumnOrName) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def parsed_as(text: ColumnOrName, kind: DataType | str) -> Column:
+    """Text as a value of another type, or null.
+
+    `try_cast` pays for an exception whenever it fails, so the common empty text never reaches it.
+    """
+    return null_if_blank(text).try_cast(kind)
+
+
 def is_filled(text: ColumnOrName) -> Column:
     """A filter for text that is neither null nor empty."""
     return as_column(text) != ""

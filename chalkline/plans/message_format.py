@@ -5,10 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from chalkline.functions import json_values
+from chalkline.functions.text import parsed_as
 from chalkline.operators.places import PLACE_TYPES
+from chalkline.operators.shape import named
 from chalkline.sinks.batch_folder import BatchFolder
 
 # The keys that consumers of the output topics expect. Other columns keep their own name.
@@ -153,10 +155,9 @@ class MessageFormat:
         wanted = StructType.fromDDL(columns)
         keys = {field.name: f"`{self.key(field.name)}`" for field in wanted}
         messages = sink.read(", ".join(f"{key} string" for key in keys.values()), "json")
-        typed = [
-            F.col(keys[field.name]).try_cast(field.dataType).alias(field.name) for field in wanted
-        ]
-        records = messages.select(*typed, "batch")
+        texts = messages.select(*named(keys), "batch")
+        typed = [field for field in wanted if field.dataType != StringType()]
+        records = texts.withColumns({f.name: parsed_as(f.name, f.dataType) for f in typed})
         return records.fillna({"instance_no": 0}) if "instance_no" in keys else records
 
     def _object(self, columns: Sequence[str]) -> Column:

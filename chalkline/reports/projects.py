@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions import ColumnOrName, arrays, files, times
 from chalkline.functions.documents import is_completed, is_live, project_created_type
-from chalkline.functions.text import blank_if_null, folded, is_filled, is_true
+from chalkline.functions.text import blank_if_null, folded, is_filled, is_true, parsed_as
 from chalkline.operators.ordered import top_per, value_statistics
 from chalkline.operators.shape import having, named, once_per_project
 from chalkline.operators.users import with_profile
@@ -102,7 +102,7 @@ def overdue_project_tasks(
     fields = ["task_id", "name", "assignee", "status", "end_date", "is_deleted"]
     projects = _live_projects(Tables(spark, data_dir), tasks=fields).where(~is_completed())
     tasks = projects.select("project_id", "user_id", F.inline(_current("tasks", "task_id")))
-    due = F.regexp_extract("end_date", r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}", 0).try_cast("date")
+    due = parsed_as(F.regexp_extract("end_date", r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}", 0), "date")
     today = F.lit(as_of.isoformat()).cast("date")
     overdue = tasks.where(~is_completed() & (due < today)).select(
         "project_id",

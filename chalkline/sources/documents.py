@@ -22,6 +22,7 @@ from pyspark.sql.types import (
 )
 
 from chalkline.functions.arrays import bind
+from chalkline.functions.text import parsed_as
 from chalkline.operators.answers import MATRIX
 from chalkline.sources.schemas import table_schema
 from chalkline.sources.tables import NAMED_COLLECTIONS
@@ -96,7 +97,7 @@ def _reading(name: str, shape: DataType) -> Reading:
             return Reading(StringType(), _instant)
         case _, StringType():
             return Reading(StringType(), _text)
-    return Reading(StringType(), lambda source: _text(source).try_cast(shape))
+    return Reading(StringType(), lambda source: parsed_as(_text(source), shape))
 
 
 def _struct(name: str, shape: StructType) -> Reading:
@@ -154,5 +155,5 @@ def _text(source: Column) -> Column:
 def _instant(source: Column) -> Column:
     """ISO text with an offset, or milliseconds since 1970."""
     text = _text(source)
-    millis = F.regexp_extract(text, r"\A-?[0-9]{1,15}\z", 0).try_cast("long")
+    millis = F.when(text.rlike(r"\A-?[0-9]{1,15}\z"), text).cast("long")
     return F.coalesce(F.timestamp_millis(millis), text.try_cast("timestamp"))
