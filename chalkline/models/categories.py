@@ -1,31 +1,29 @@
-"""A project's area of improvement, guessed from its wording."""
+"""A project's area of improvement, guessed from its wording by naive Bayes.
+
+The model is a table with a row for each word and area that occur together, and projects are scored
+by a join with it. Neither the words nor the areas are limited in number.
+"""
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions import arrays
 from chalkline.functions.documents import is_live
 from chalkline.functions.text import folded, null_if_blank
-from chalkline.models.training import TRAIN_BEFORE, ModelStore, created_before, words
-from chalkline.operators.shape import conform, named, once_per_project
-from chalkline.sinks.published import output_path
+from chalkline.models.training import TRAIN_BEFORE, created_before, words
+from chalkline.operators.joins import join_summary
+from chalkline.operators.shape import named, once_per_project
+from chalkline.sinks.published import publish_table
 from chalkline.sources.tables import Tables
 from chalkline.workspace import materialize
 
-COLUMNS = "project_id string, given_area string, predicted_area string, confidence double"
-
-# The model holds a weight per area and word, and every task gets a copy: at most 128 MB.
-MAX_WEIGHTS = 2**24
-MAX_AREAS = 2**14
-MAX_WORDS = 2**18
+# The share of an area's words that is taken to come from all areas. Smoothed like this, a word says
+# nothing about the areas in which it never occurred, so the model needs no rows for them.
+_BACKGROUND_SHARE = 0.3
 
-# Stands in every project's word list, so that the vocabulary is never empty.
+# Stands in every project's word list, and puts the commonest area among its candidates.
 _ANY_PROJECT = "<project>"
 
 
@@ -42,30 +40,42 @@ def category_features(projects: DataFrame) -> DataFrame:
     )
 
 
-def train_category_model(examples: DataFrame) -> PipelineModel | None:
-    """Naive Bayes over the words that occur, trained in one pass. None without examples."""
-    distinct_areas = examples.select("given_area").distinct().orderBy("given_area")
-    areas = [area for (area,) in distinct_areas.take(MAX_AREAS + 1)]
-    if len(areas) > MAX_AREAS:
-        raise ValueError(f"over {MAX_AREAS} areas: these categories are free text, not classes")
-    if not areas:
-        return None
-    vocabulary_size = min(MAX_WORDS, MAX_WEIGHTS // len(areas))
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size),
-        NaiveBayes(),
-        IndexToString(inputCol="prediction", outputCol="predicted_area", labels=areas),
-    ]
-    labelled = StringIndexerModel.from_labels(areas, "given_area", "label").transform(examples)
-    return Pipeline(stages=stages).fit(labelled)
+def train_category_model(examples: DataFrame) -> DataFrame:
+    """Rows of `word`, `area`, the area's `prior`, and the log `weight` that the word gives it."""
+    counts = materialize(
+        examples.selectExpr("explode(words) AS word", "given_area AS area")
+        .groupBy("word", "area")
+        .count()
+    )
+    is_marker, count = F.col("word") == _ANY_PROJECT, F.col("count")
+    sizes = named(projects=F.sum(F.when(is_marker, count)), words=F.sum(F.when(~is_marker, count)))
+    all_projects, all_words = counts.agg(*sizes).first()
+    in_general = counts.groupBy("word").agg((F.sum(count) / F.lit(all_words)).alias("general_rate"))
+    commonest = counts.where(is_marker).orderBy(count.desc(), "area").limit(1)
+
+    pairs = join_summary(counts.where(~is_marker).union(commonest), in_general, "word")
+    pairs = join_summary(pairs, counts.groupBy("area").agg(*sizes), "area")
+    lift = count / F.col("words") / F.col("general_rate")
+    weight = F.when(is_marker, 0.0).otherwise(F.log1p(lift * (1 / _BACKGROUND_SHARE - 1)))
+    prior = F.col("projects") / F.lit(all_projects)
+    return pairs.select("word", "area", *named(prior=prior, weight=weight))
 
 
-def propose_categories(model: PipelineModel, projects: DataFrame) -> DataFrame:
+def propose_categories(model: DataFrame, projects: DataFrame) -> DataFrame:
     """The likeliest area, and its probability, for rows of `category_features`."""
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
+    project = ["project_id", "given_area"]
+    mentions = projects.select(*project, F.explode("words").alias("word"))
+    candidates = mentions.join(model, "word", "left").groupBy(*project, "area", "prior")
+    scored = candidates.agg((F.log("prior") + F.sum("weight")).alias("score"))
+    best = F.max("score").over(Window.partitionBy(project))
+    # The areas that share no word with a project weigh in with their priors alone.
+    of_others = F.greatest(1 - F.sum("prior"), F.lit(0.0)) * F.exp(-F.max("score"))
+    total = F.sum(F.exp(F.col("score") - F.col("best"))) + of_others
+    likeliest = F.min(F.when(F.col("score") >= F.col("best") - 1e-9, F.col("area")))
     return (
-        model.transform(projects)
-        .select("project_id", "given_area", "predicted_area", confidence)
+        scored.withColumn("best", best)
+        .groupBy(project)
+        .agg(*named(predicted_area=likeliest, confidence=F.nvl(1 / total, F.lit(0.0))))
     )
 
 
@@ -79,8 +89,6 @@ def project_category_model(
     projects = Tables(spark, data_dir).read("projects", tasks=["name"])
     features = materialize(category_features(projects))
     is_example = F.isnotnull("given_area") & created_before(train_before)
-    model = train_category_model(features.where(is_example))
-    if model is None:
-        return conform(features.withColumn("confidence", F.lit(0.0)), COLUMNS)
-    ModelStore(spark, output_path(spark, output_dir, "project_category_model")).save(model)
+    trained = train_category_model(features.where(is_example))
+    model = publish_table(trained, output_dir, "project_category_model")
     return propose_categories(model, features.where(~is_example))

@@ -1,114 +1,83 @@
-"""Library projects that a user may want to try next, from what others chose along with theirs."""
+"""Library projects that a user may want to try next, from what users of similar taste chose.
+
+Implicit alternating least squares learns a few *tastes* from all choices: how much each user has of
+each, and how much each template appeals to it. No user's choices are ever paired with one another.
+"""
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chalkline.functions import arrays
 from chalkline.functions.documents import is_live
 from chalkline.models.training import TRAIN_BEFORE, created_before
-from chalkline.operators.ordered import Running, top_per, with_running
-from chalkline.operators.shape import having, named
+from chalkline.operators.ordered import top_per, with_row_numbers
+from chalkline.operators.shape import conform, having
 from chalkline.sources.tables import Tables
 from chalkline.workspace import materialize
 
-# A template's own links outweigh general popularity once it has about this many.
-PRIOR_LINKS = 20
+COLUMNS = "user_id string, choice_rank int, project_template_id string, score double"
 
-_FIRST_TIER_LINKS = 10
+_TASTES_FOLLOWED = 2
 
 
 def project_template_recommendations(
-    spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE, limit: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    train_before: date = TRAIN_BEFORE,
+    limit: int = 5,
+    tastes: int = 6,
 ) -> DataFrame:
     """For each user who has chosen from the library, the best templates that they haven't tried."""
     projects = having(Tables(spark, data_dir).read("projects"), "user_id", "project_template_id")
     choices = projects.where(is_live() & created_before(train_before))
-    return recommend(choices.selectExpr("user_id", "project_template_id AS template"), limit)
+    pairs = choices.selectExpr("user_id", "project_template_id AS template")
+    return recommend(pairs, limit, tastes)
 
 
-def recommend(choices: DataFrame, limit: int) -> DataFrame:
-    """Rank templates for each `user_id` by popularity plus their strongest link to a chosen one.
+def recommend(choices: DataFrame, limit: int, tastes: int = 6) -> DataFrame:
+    """Offer each `user_id` the templates that lead their strongest tastes, best match first.
 
-    Users are never scored against the whole library. Someone with n choices can only get one of
-    the first n + `limit` templates of the popular list or of a choice's own list, so looking at
-    those alone gives the exact ranking.
+    Users are never scored against the whole library. Someone with n choices finds `limit` untried
+    templates, or all there are, among the first n + `limit` of any taste's ranking.
     """
-    chosen = materialize(_in_rings(choices))
-    popular = _popularity(chosen)
-    candidates = (
-        _popular_candidates(chosen, popular, limit)
-        .union(_linked_candidates(chosen, _links(chosen, popular), limit))
-    )
-    pair = ["user_id", "template"]
-    scored = candidates.groupBy(pair).agg(F.max("score").alias("score"))
-    untried = scored.join(chosen, pair, "left_anti")
+    chosen = materialize(with_row_numbers(choices.distinct(), ["user_id"], ["template"], "place"))
+    if chosen.isEmpty():
+        return conform(chosen, COLUMNS)
+    first_choices = chosen.where("place = 0").select("user_id")
+    users = materialize(with_row_numbers(first_choices, [], ["user_id"], "user"))
+    library = chosen.select("template").distinct()
+    items = materialize(with_row_numbers(library, [], ["template"], "item"))
+    chosen = chosen.join(users, "user_id")
+    likings, appeals = _factorize(chosen.join(items, "template"), tastes)
+
+    offers = _offers(chosen.join(likings, "user"), items.join(appeals, "item"), limit)
+    untried = offers.join(chosen, ["user_id", "template"], "left_anti")
     ranked = top_per(untried, ["user_id"], [F.desc("score"), "template"], limit, "choice_rank")
-    return ranked.selectExpr("user_id", "choice_rank", "template AS project_template_id", "score")
-
-
-def _in_rings(choices: DataFrame) -> DataFrame:
-    """Stands each user's distinct choices in a ring, in hashed order.
-
-    Gives each choice its `place` from 0, the template `beside` it and the user's `choices` in all.
-    """
-    lot = F.struct(F.xxhash64("user_id", "template").alias("number"), "template")
-    lots = choices.distinct().select("*", *named(lot=lot, one=F.lit(1)))
-    in_order = with_running(
-        lots, ["user_id"], ["lot"], Running(F.max, "lot"), Running(F.sum, "one")
-    )
-    return in_order.selectExpr(
-        "user_id",
-        "template",
-        "coalesce(one_before, 0) AS place",
-        "coalesce(lot_before, lot_total).template AS beside",
-        "one_total AS choices",
-    )
-
-
-def _popularity(chosen: DataFrame) -> DataFrame:
-    """Each template's `rank`, and as `score` its share of all choices."""
-    counted = chosen.groupBy("template").agg(*named(users=F.count("*"), templates=F.lit(1)))
-    order = [F.desc("users"), "template"]
-    ranked = with_running(counted, [], order, Running(F.sum, "users"), Running(F.sum, "templates"))
-    return ranked.selectExpr(
-        "template", "coalesce(templates_before, 0) + 1 AS rank", "users / users_total AS score"
-    )
-
-
-def _links(chosen: DataFrame, popular: DataFrame) -> DataFrame:
-    """For each `source`, the templates linked to it, with `score` and `rank`.
-
-    A choice is linked to the two beside it in its ring. Every choice thus has the same say, even on
-    an account that has tried everything, and links are no more numerous than choices.
-    """
-    forward = chosen.where("choices > 1").selectExpr("beside AS source", "template")
-    backward = chosen.where("choices > 2").selectExpr("template AS source", "beside AS template")
-    counted = forward.union(backward).groupBy("source", "template").count()
-    of_source = Window.partitionBy("source")
-    strength = F.col("count") / (F.sum("count").over(of_source) + PRIOR_LINKS)
-    scored = counted.join(popular, "template").withColumn("score", F.col("score") + strength)
-    best_first = of_source.orderBy(F.desc("score"), "template")
-    return scored.withColumn("rank", F.row_number().over(best_first))
-
-
-def _popular_candidates(chosen: DataFrame, popular: DataFrame, limit: int) -> DataFrame:
-    """Each choice fetches one rank of the popular list, and a user's first choice `limit` more."""
-    own_rank = F.col("place") + limit + 1
-    ranks = F.sequence(F.when(F.col("place") == 0, 1).otherwise(own_rank), own_rank)
-    return (
-        chosen.select("user_id", F.explode(ranks).alias("rank")).join(popular, "rank").drop("rank")
-    )
-
-
-def _linked_candidates(chosen: DataFrame, links: DataFrame, limit: int) -> DataFrame:
-    """Links are fetched in tiers that double in length, and most users need only the first."""
-
-    def tier(rank: Column) -> Column:
-        return F.length(F.bin(F.ceil(rank / _FIRST_TIER_LINKS)))
-
-    depth = F.col("choices") + limit
-    tiers = F.explode(F.sequence(F.lit(1), tier(depth)))
-    wanted = chosen.select("user_id", "choices", *named(source="template", tier=tiers))
-    fetched = wanted.join(links.withColumn("tier", tier(F.col("rank"))), ["source", "tier"])
-    return fetched.where(F.col("rank") <= depth).select("user_id", "template", "score")
+    return conform(ranked.withColumnRenamed("template", "project_template_id"), COLUMNS)
+
+
+def _factorize(choices: DataFrame, tastes: int) -> tuple[DataFrame, DataFrame]:
+    """Each `user`'s `liking` and each `item`'s `appeal`, as a weight of 0 or more per taste."""
+    blocks = choices.sparkSession.sparkContext.defaultParallelism
+    learner = ALS(rank=tastes, implicitPrefs=True, nonnegative=True, seed=0)
+    model = learner.setNumBlocks(blocks).fit(choices.selectExpr("user", "item", "1 AS rating"))
+    return model.userFactors.toDF("user", "liking"), model.itemFactors.toDF("item", "appeal")
+
+
+def _offers(chosen: DataFrame, templates: DataFrame, limit: int) -> DataFrame:
+    """Each choice fetches one rank from its user's tastes, and their first choice `limit` more."""
+    weights = templates.selectExpr("template", "appeal", "posexplode(appeal) AS (taste, weight)")
+    best_first = [F.desc("weight"), "template"]
+    rankings = materialize(with_row_numbers(weights, ["taste"], best_first, "rank"))
+
+    by_strength = F.expr("sort_array(transform(liking, (x, i) -> struct(-x AS lack, i AS taste)))")
+    strongest = F.explode(F.slice(by_strength["taste"], 1, _TASTES_FOLLOWED)).alias("taste")
+    own_rank = F.col("place") + limit
+    ranks = F.sequence(F.when(F.col("place") == 0, 0).otherwise(own_rank), own_rank)
+    wanted = chosen.select("user_id", "liking", strongest, F.explode(ranks).alias("rank"))
+    products = F.zip_with("liking", "appeal", lambda liking, appeal: liking * appeal)
+    score = arrays.total(products, lambda product: product, "double").alias("score")
+    return wanted.join(rankings, ["taste", "rank"]).select("user_id", "template", score).distinct()

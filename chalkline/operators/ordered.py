@@ -66,6 +66,14 @@ def with_previous(rows: DataFrame, group: Sequence[str], column: str) -> DataFra
     return with_running(rows, group, [column], Running(F.max, column)).drop(f"{column}_total")
 
 
+def with_row_numbers(
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], name: str
+) -> DataFrame:
+    """Numbers the rows of each group from 0, in the column `name`."""
+    counted = with_running(rows.withColumn(name, F.lit(1)), group, order, Running(F.sum, name))
+    return counted.select(*rows.columns, F.nvl(f"{name}_before", F.lit(0)).alias(name))
+
+
 def value_statistics(
     counts: DataFrame, group: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:

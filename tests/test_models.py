@@ -5,7 +5,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from chalkline.models.categories import project_category_model
+from chalkline.models.categories import (
+    project_category_model,
+    propose_categories,
+    train_category_model,
+)
 from chalkline.models.completion import (
     completion_features,
     project_completion_model,
@@ -108,6 +112,22 @@ def test_every_other_project_gets_a_known_area(spark, hostile_dir, make_tables):
         assert row.predicted_area == area
 
 
+def test_one_rare_word_decides_among_very_many_areas_and_words(spark):
+    def projects(rows, words):
+        return rows.selectExpr(
+            "string(id) AS project_id",
+            "concat('area ', id) AS given_area",
+            f"array({words}, '<project>') AS words",
+        )
+
+    own_words = ", ".join(f"concat('{letter}', id)" for letter in "abcdefghijklmno")
+    model = train_category_model(projects(spark.range(20_000), f"'school', {own_words}"))
+    unseen = projects(spark.range(19_997, 20_000), "'school', 'unheard', concat('o', id)")
+    proposed = propose_categories(model, unseen).collect()
+    assert len(proposed) == 3 and all(row.predicted_area == row.given_area for row in proposed)
+    assert all(row.confidence == pytest.approx(0.7, abs=0.001) for row in proposed)
+
+
 def assert_effects_are_settled(spark, data_dir):
     finished = [
         (row["entity_id"], row["created_by"], row["points_based_percentage_score"])
@@ -255,11 +275,20 @@ def test_a_small_library_gives_fewer_recommendations(spark, hostile_dir):
         ],
         "user_id string, template string",
     )
-    assert sorted(row[:3] for row in recommend(choices, 5).collect()) == [
-        ("one", 1, "c"),
-        ("one", 2, "b"),
-        ("two", 1, "b"),
-    ]
+    offered = recommend(choices, 5).collect()
+    assert sorted(row[:2] for row in offered) == [("one", 1), ("one", 2), ("two", 1)]
+    assert sorted(row[:3:2] for row in offered) == [("one", "b"), ("one", "c"), ("two", "b")]
+
+
+def test_all_choices_of_a_very_heavy_user_are_learned_from(spark):
+    def chose(user, *numbers):
+        return spark.range(*numbers).selectExpr(f"{user} AS user_id", "string(id) AS template")
+
+    halves = chose("concat('heavy ', id % 2)", 4000)
+    newcomers = chose("string(id)", 0, 4000, 101)
+    offered = recommend(halves.union(newcomers), 5, tastes=2).where("user_id NOT LIKE 'heavy%'")
+    pairs = offered.select("user_id", "project_template_id").collect()
+    assert len(pairs) == 200 and all(int(own) % 2 == int(other) % 2 for own, other in pairs)
 
 
 def test_an_account_that_tried_nearly_all_of_a_large_library_gets_the_rest(spark):
@@ -289,7 +318,7 @@ def test_planted_topics_are_found(spark, make_tables):
         visit(n, answer("q", text("answer"), "text", remarks=text("remark"))) for n in range(60)
     ]
     odd = visit(
-        "odd", answer("q", 3, "text", remarks="unheard"), answer("q", "roof", remarks="  "), None
+        "odd", answer("q", 3, "text", remarks="It is"), answer("q", "roof", remarks="  "), None
     )
     projects = [
         {"project_id": str(n), "tasks": [None, {"remarks": text("task_remark")}]} for n in range(60)
@@ -302,7 +331,19 @@ def test_planted_topics_are_found(spark, make_tables):
 
     rows = remark_topics(spark, tables, topics=4).collect()
 
-    assert [(row.text, row.topic) for row in rows if row.source == "survey"] == [("unheard", None)]
+    assert [(row.text, row.topic) for row in rows if row.source == "survey"] == [("It is", None)]
     tagged = [row for row in rows if row.source != "survey"]
     assert Counter(row.kind for row in tagged) == dict.fromkeys(themes, 60)
     assert all(row.topic_terms.split(", ")[0] in themes[row.kind].split() for row in tagged)
+
+
+def test_every_text_and_every_rare_word_is_trained_on(spark, make_tables, tmp_path):
+    projects = [
+        {"project_id": str(n), "tasks": [{"remarks": f"word{n}x{task}"} for task in range(100)]}
+        for n in range(410)
+    ]
+    tagged = remark_topics(spark, make_tables(projects=projects), 2, output_dir=str(tmp_path))
+
+    assert tagged.where("topic IS NOT NULL AND topic_terms IS NOT NULL").count() == 41_000
+    allocation = ModelStore(spark, f"{tmp_path}/remark_topics_model").load().stages[-1]
+    assert allocation.topicsMatrix().toArray().sum() == pytest.approx(41_000)
