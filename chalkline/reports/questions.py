@@ -16,6 +16,8 @@ from chalkline.operators.shape import having, named
 from chalkline.settings import Site
 from chalkline.sources.tables import Tables
 
+_REPLIES_TRACKED = 750
+
 
 def question_option_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each option of each choice question was picked, unpicked options included.
@@ -96,24 +98,24 @@ def frequent_text_answers_approx(
 ) -> DataFrame:
     """Free-text replies that make up at least `min_share` of a question's, as candidate options.
 
-    Case and outer spaces are ignored. The counts are exact: frequent replies collapse in the
-    partial aggregation, and the rare ones spread evenly by their own text.
+    Case and outer spaces are ignored. Each task sums up a question's replies in a frequent-items
+    sketch, so rare replies are never shuffled. Counts are off by less than 0.5% of all replies.
     """
     answers = _finished_answers(Tables(spark, data_dir), "value")
     texts = answers.where((F.col("response_type") == "text") & is_filled("question_id"))
     replies = texts.select(
         "question_id", folded(json_values.string_content("value")).alias("reply")
     )
-    counted = (
+    commonest = F.expr(f"approx_top_k(reply, {_REPLIES_TRACKED}, {_REPLIES_TRACKED})")
+    sketched = (
         replies.where(is_filled("reply"))
-        .groupBy("question_id", "reply")
-        .agg(F.count("*").alias("occurrences"))
+        .groupBy("question_id")
+        .agg(*named(commonest=commonest, replies=F.count("*")))
     )
-    totals = counted.groupBy("question_id").agg(F.sum("occurrences").alias("replies"))
-    return (
-        join_summary(counted, totals, "question_id")
-        .where(F.col("occurrences") >= F.col("replies") * min_share)
+    listed = sketched.selectExpr(
+        "question_id", "inline(commonest) AS (reply, occurrences)", "replies"
     )
+    return listed.where(F.col("occurrences") >= F.col("replies") * min_share)
 
 
 def survey_answer_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:

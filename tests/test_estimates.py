@@ -8,8 +8,9 @@ import pytest
 
 from chalkline.audits.conduct import field_audit_sample
 from chalkline.reports.participation import active_users_approx, rolling_entities_approx
+from chalkline.reports.questions import frequent_text_answers_approx
 from chalkline.reports.schools import score_quantiles_approx
-from tests.support.tables import read_rows, utc, write_tables
+from tests.support.tables import answer, read_rows, utc, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -148,3 +149,26 @@ def test_the_audit_sample_is_complete_repeatable_and_even(spark, make_tables):
     quarters = Counter(int(row.submission_id) // 50 for row in draws if row.district_id == "large")
     assert all(25 <= quarters[quarter] <= 55 for quarter in range(4))
     assert len({row.submission_id for row in draws}) > 90
+
+
+def test_frequent_replies_stand_out_of_a_long_tail(spark, make_tables):
+    counts = {"often": 6000, "three percent": 1200, "under two percent": 799}
+    replies = [f" {reply.upper()}" for reply, count in counts.items() for _ in range(count)]
+    replies += [f"unique {number}" for number in range(40_000 - len(replies))]
+    random.Random(1).shuffle(replies)
+    forms = [
+        {
+            "submission_id": str(start),
+            "completed_date": utc("2024-05-01"),
+            "answers": [answer("q", reply, "text") for reply in (*replies[start::100], " ", 3)],
+        }
+        for start in range(100)
+    ]
+    tables = make_tables(observation_submissions=forms[:30], survey_submissions=forms[30:])
+
+    rows = frequent_text_answers_approx(spark, tables).collect()
+
+    assert sorted(row.reply for row in rows) == ["often", "three percent"]
+    assert all(
+        row.replies == 40_000 and abs(row.occurrences - counts[row.reply]) <= 400 for row in rows
+    )
