@@ -104,22 +104,25 @@ def json_members(text: ColumnOrName) -> Column:
 
 
 def json_objects(text: ColumnOrName) -> Column:
-    """The elements of a JSON list as `json_members`, with null for any that is no object."""
+    """The objects of a JSON list as maps to plain forms, with null for any other element.
+
+    Of a repeated key the last value counts.
+    """
 
     def members(element: Column, marked: Column) -> Column:
         return F.when(marked.startswith("{"), F.from_json(element, "map<string,string>"))
 
-    # A list of objects that hold only scalars is read in one go, and numbers keep their spelling.
+    def one_by_one(flat: Column) -> Column:
+        marked = F.from_json(_mark_strings(flat), "array<string>")
+        return F.zip_with(F.from_json(flat, "array<string>"), marked, members)
+
+    # The parser would spell numbers and nested values anew, so they are made strings beforehand.
     member = rf'"{_CONTENT}"{_SPACE}:{_SPACE}(?:{_SCALAR})'
     flat_object = rf"\{{{_comma_separated(member)}\}}"
     all_flat = _is_exactly(text, rf"\[{_comma_separated(flat_object)}\]")
     in_one_go = F.from_json(_quote_numbers(text), "array<map<string,string>>")
-    one_by_one = F.zip_with(
-        F.from_json(text, "array<string>"),
-        F.from_json(_mark_strings(text), "array<string>"),
-        members,
-    )
-    objects = F.when(all_flat, in_one_go).when(opens_list(text) & is_json(text), one_by_one)
+    flattened = arrays.bind(_quote_numbers(_quote_nested(text, depth=3)), one_by_one)
+    objects = F.when(all_flat, in_one_go).when(opens_list(text) & is_json(text), flattened)
     return F.transform(objects, _without_repeated_keys)
 
 
@@ -145,6 +148,23 @@ def quoted(content: ColumnOrName) -> Column:
     return F.btrim(F.to_json(F.array(content)), F.lit("[]"))
 
 
+def encoded(value: ColumnOrName) -> Column:
+    """A value of any type as JSON."""
+    return F.regexp_extract(F.to_json(F.array(value)), r"(?s)\A.(.*).\z", 1)
+
+
+def merged_objects(first: Column, second: Column) -> Column:
+    """The members of two compact JSON objects in one. The second may be empty or null."""
+    more = F.nullif(F.substr(second, F.lit(2)), F.lit("}"))
+    return F.coalesce(F.concat(F.regexp_replace(first, r"\}\z", ","), more), first)
+
+
+def replace_numbers(text: ColumnOrName, before: str, after: str, integers: bool = True) -> Column:
+    """Puts each number of JSON text between two regex replacements, or each but the `integers`."""
+    skipped = rf'"{_CONTENT}"|[^"0-9-]++' + ("" if integers else f"|{_INTEGER}(?![.eE])")
+    return F.regexp_replace(text, rf"\G((?:{skipped})*+)({_NUMBER})", f"$1{before}$2{after}")
+
+
 def one_line(text: ColumnOrName) -> Column:
     """JSON text on a single line, or JSON null where it doesn't parse."""
     return F.when(is_json(text), F.regexp_replace(text, r"[\r\n]", " ")).otherwise("null")
@@ -170,7 +190,24 @@ def _mark_strings(text: ColumnOrName) -> Column:
 
 def _quote_numbers(text: ColumnOrName) -> Column:
     """Turns numbers into strings, which the parser doesn't spell anew."""
-    return F.regexp_replace(text, rf'\G((?:"{_CONTENT}"|[^"0-9-]++)*+)({_NUMBER})', '$1"$2"')
+    return replace_numbers(text, '"', '"')
+
+
+def _quote_nested(text: ColumnOrName, depth: int) -> Column:
+    """Turns each list or object at `depth`, counted from 1, into a string of its text."""
+
+    def advance(so_far: Column, token: Column) -> Column:
+        opens, closes = token.isin("[", "{"), token.isin("]", "}")
+        level = so_far["level"] + opens.cast("int")
+        first = F.when(opens & (level == depth), 1).otherwise(2)
+        after_last = F.length(quoted(token)) + (closes & (level == depth)).cast("int")
+        escaped = F.substring(quoted(token), first, after_last - first)
+        written = F.concat(so_far["text"], F.when(level < depth, token).otherwise(escaped))
+        return F.struct((level - closes.cast("int")).alias("level"), written.alias("text"))
+
+    brackets_and_runs = rf'[\[\]{{}}]|(?:"{_CONTENT}"|[^"\[\]{{}}]++)++'
+    tokens = F.regexp_extract_all(text, F.lit(brackets_and_runs), 0)
+    return F.aggregate(tokens, F.expr("struct(0 AS level, '' AS text)"), advance)["text"]
 
 
 def _without_repeated_keys(members: Column) -> Column:

@@ -12,7 +12,7 @@ from chalkline.operators.telemetry import PLACE_KEYS, member_columns, telemetry_
 from chalkline.operators.users import role_assignments
 from chalkline.settings import Settings
 from chalkline.sinks.published import Export
-from chalkline.sources.documents import document_reading
+from chalkline.sources.documents import document_reading, with_wrapped_fractions
 from chalkline.sources.json_exports import read_entity_pages, read_json_lines, read_user_pages
 from chalkline.sources.schemas import TABLES, table_key, table_schema
 from chalkline.sources.tables import NAMED_COLLECTIONS, Tables
@@ -60,7 +60,7 @@ def import_documents(
 ) -> tuple[DataFrame, DataFrame]:
     """`land` a collection as the database exports it, in the shape of the input table."""
     reading = document_reading(collection)
-    lines = read_json_lines(spark, lines_dir, reading.source_type)
+    lines = read_json_lines(spark, lines_dir, reading.source_type, with_wrapped_fractions)
     return land(lines.withColumn("document", reading.convert(F.col("document"))), landing_dir)
 
 
@@ -70,12 +70,14 @@ def import_collection(
     """Replace an input table by an export of one of the `COLLECTIONS`, or `merge` it in.
 
     The named collections and the entity pages each fill only part of a table, so they are always
-    merged.
+    merged. Entities that are exported without telemetry keep the telemetry that is stored.
     """
     tables, table = Tables(spark, settings.data_dir), COLLECTIONS[collection]
     documents, damaged_lines = _read_export(tables, settings, collection, path)
     stored = tables.imported(table)
     latest = _latest_versions(having(documents, *stored.key), table)
+    if collection == "entities" and (stored.exists() or tables.has_plain(table)):
+        latest = _with_stored_telemetry(latest, tables.read(table))
     if merge or collection in (*NAMED_COLLECTIONS, ENTITY_PAGES):
         if not stored.exists() and tables.has_plain(table):
             stored.replace(_latest_versions(tables.read(table), table))
@@ -130,6 +132,15 @@ def _read_export(
     return documents, damaged.count()
 
 
+def _with_stored_telemetry(entities: DataFrame, stored: DataFrame) -> DataFrame:
+    indexed = stored.selectExpr("entity_id", "telemetry_entities AS stored_telemetry")
+    return (
+        entities.join(indexed, "entity_id", "left")
+        .withColumn("telemetry_entities", F.coalesce("telemetry_entities", "stored_telemetry"))
+        .drop("stored_telemetry")
+    )
+
+
 def _latest_versions(documents: DataFrame, table: str) -> DataFrame:
     """One row per document, although a user may have any number of search hits."""
     if table == "user_roles":

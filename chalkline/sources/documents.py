@@ -22,7 +22,9 @@ from pyspark.sql.types import (
 )
 
 from chalkline.functions.arrays import bind
+from chalkline.functions.json_values import replace_numbers
 from chalkline.functions.text import parsed_as
+from chalkline.functions.times import iso_micros
 from chalkline.operators.answers import MATRIX
 from chalkline.sources.schemas import table_schema
 from chalkline.sources.tables import NAMED_COLLECTIONS
@@ -57,7 +59,9 @@ SOURCE_KEYS = {
     "user_profiles.org_name": "orgname",
 }
 
-_WRAPPED_ID = r'\{"\$oid":("[0-9a-f]{24}")\}'
+_WRAPPED_NUMBER = r'\{"\$number[A-Za-z]+":"?(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"?\}'
+_WRAPPED_STRING = r'\{"\$(?:oid|date|number[A-Za-z]+)":("[^"\\]*")\}'
+_WRAPPED_MILLIS = r'\{"\$date":(-?[0-9]{1,15})\}'
 _WRAPPED_SCALAR = r'\A(?:\{"\$(?:oid|date|number[A-Za-z]+)":)+"?([^"{}]*)"?\}+\z'
 
 
@@ -74,6 +78,11 @@ def document_reading(collection: str) -> Reading:
     return _struct(collection, table_schema(table))
 
 
+def with_wrapped_fractions(line: Column) -> Column:
+    """Wraps numbers such as 2.0 the way an export may, so that parsing doesn't make them 2."""
+    return replace_numbers(line, r'{"\$numberDouble":"', '"}', integers=False)
+
+
 def source_key(parent: str, field: str) -> str:
     first, *others = field.split("_")
     return SOURCE_KEYS.get(f"{parent}.{field}", first + "".join(word.title() for word in others))
@@ -88,7 +97,7 @@ def _reading(name: str, shape: DataType) -> Reading:
         case "question_ids", ArrayType():
             return _listed(_under("_id", Reading(StringType(), _text)))
         case "value", _:
-            return Reading(VariantType(), lambda value: F.to_json(value))
+            return Reading(VariantType(), lambda value: bind(F.to_json(value), _value))
         case _, StructType():
             return _struct(name, shape)
         case _, ArrayType():
@@ -147,11 +156,27 @@ def _entry(shape: StructType) -> Reading:
 
 
 def _text(source: Column) -> Column:
-    """A scalar without its wrapper. An object or list stays JSON text, with plain ids inside."""
-    unwrapped = F.regexp_replace(F.regexp_replace(source, _WRAPPED_SCALAR, "$1"), _WRAPPED_ID, "$1")
+    """A scalar without its wrapper. An object or list stays JSON text, with plain values inside."""
+    unwrapped = _unwrapped(F.regexp_replace(source, _WRAPPED_SCALAR, "$1"))
     return F.when(source.contains('{"$'), unwrapped).otherwise(source)
 
 
+def _unwrapped(text: Column) -> Column:
+    return F.regexp_replace(F.regexp_replace(text, _WRAPPED_NUMBER, "$1"), _WRAPPED_STRING, "$1")
+
+
+def _value(text: Column) -> Column:
+    """JSON text in which wrapped numbers are numbers as written, and ids and times are strings."""
+
+    def with_iso_time(part: Column) -> Column:
+        millis = parsed_as(F.regexp_extract(part, _WRAPPED_MILLIS, 1), "long")
+        time = F.concat(F.lit('"'), iso_micros(F.timestamp_millis(millis)), F.lit('"'))
+        return F.coalesce(F.regexp_replace(part, F.lit(_WRAPPED_MILLIS), time), part)
+
+    parts = F.transform(F.split(_unwrapped(text), f"(?={_WRAPPED_MILLIS})"), with_iso_time)
+    return F.when(text.contains('{"$'), F.array_join(parts, "")).otherwise(text)
+
+
 def _instant(source: Column) -> Column:
     """ISO text with an offset, or milliseconds since 1970."""
     text = _text(source)

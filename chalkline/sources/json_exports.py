@@ -1,6 +1,8 @@
 """JSON files that other systems export: documents one to a line, and pages of search results."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -19,12 +21,17 @@ _USER_HIT = "userId string, roles array<struct<roleId string, code string, entit
 _ENTITY_HIT = "_id string, telemetry_entities string"
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_json_lines(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    prepare: Callable[[Column], Column] = lambda line: line,
+) -> DataFrame:
     """One row per line that isn't blank: either its `document`, or the raw `damaged_line`.
 
     Undeclared fields are ignored. A line is damaged if it isn't one JSON object or a value
     doesn't fit its declared type, and then nothing of it is kept as a document. Times without
-    an offset are taken as UTC.
+    an offset are taken as UTC. `prepare` may rewrite a line before it is parsed.
     """
     # Spark's parser ignores whatever follows the first value. Inside an envelope that ends with a
     # mark, one parse shows that the line was a single value.
@@ -35,7 +42,7 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
         .add(_UNREADABLE, "string")
     )
     line, mark = F.col("value"), F.xxhash64("value")
-    enclosed = F.concat(F.lit('{"documents":['), line, F.lit('],"mark":'), mark, F.lit("}"))
+    enclosed = F.format_string('{"documents":[%s],"mark":%s}', prepare(line), mark)
     lines = spark.read.text(path).where(line.rlike(r"\S"))
     parsed = lines.withColumn("parsed", F.from_json(enclosed, envelope, _STRICT))
     document = arrays.first("parsed.documents")

@@ -3,9 +3,19 @@ import json
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from chalkline.plans.ingest import import_documents, ingest_projects, ingest_user_pages
+from chalkline.details.telemetry import entity_telemetry_conform, telemetry_key_inventory
+from chalkline.plans.backfill import survey_answer_backfill
+from chalkline.plans.ingest import (
+    import_collection,
+    import_documents,
+    ingest_entity_pages,
+    ingest_projects,
+    ingest_user_pages,
+)
+from chalkline.settings import Settings
 from chalkline.sinks.published import Export
 from chalkline.sources.json_exports import read_user_pages
+from chalkline.sources.tables import Tables
 from tests.support.compare import rows_of
 from tests.support.tables import utc
 
@@ -178,3 +188,62 @@ def test_exported_forms_and_profiles_become_rows(imported):
         "007",
         "o",
     )
+
+
+def test_wrapped_values_and_fractions_give_the_right_answer_records(spark, make_tables, tmp_path):
+    cases = [
+        ("choice", '{"$numberInt": "3"}', ["3"]),
+        ("choice", '{"$numberLong": "2"}', ["2"]),
+        ("choice", '[{"$numberInt": "1"}, 3, "2"]', ["1", "3"]),
+        ("choice", "2.0", []),
+        ("choice", '{"$numberDouble": "2.0"}', []),
+        ("free", "2.50", ["2.50"]),
+        ("free", '[1e3, {"$numberDouble": "NaN"}]', ['[1e3,"NaN"]']),
+        ("free", '{"$date": "2024-03-05T00:00:00.000Z"}', ["2024-03-05T00:00:00.000Z"]),
+        ("free", '{"$date": {"$numberLong": "1709251200000"}}', ["2024-03-01T00:00:00Z"]),
+        ("free", json.dumps('2.0 {"$numberInt":"3"}'), ['2.0 {"$numberInt":"3"}']),
+    ]
+    fields = '"responseType": "radio", "remarks": "", "fileName": [], "payload": {"labels": [1]}'
+    answers = (
+        f'"{n}": {{"qid": "{question}", "value": {value}, {fields}}}'
+        for n, (question, value, _) in enumerate(cases)
+    )
+    line = f'{{"_id": "s", "createdBy": "u", "answers": {{{", ".join(answers)}}}}}'
+    (tmp_path / "export.json").write_text(line)
+    options = [{"value": value} for value in "123"]
+    tables = make_tables(
+        questions=[{"question_id": "free"}, {"question_id": "choice", "options": options}],
+        user_profiles=[{"user_id": "u"}],
+    )
+    settings = Settings(tables, f"{tmp_path}/out")
+    import_collection(spark, settings, "survey_submissions", f"{tmp_path}/export.json")
+
+    records = survey_answer_backfill(spark, tables).select("answer_no", "question_answer").collect()
+    assert sorted(records) == [(n, text) for n, case in enumerate(cases, 1) for text in case[2]]
+
+
+def test_telemetry_stays_as_written_and_survives_entity_imports(spark, make_tables, tmp_path):
+    def take_in(collection, *lines, merge=False):
+        (tmp_path / collection).write_text("\n".join(lines))
+        import_collection(spark, settings, collection, str(tmp_path / collection), merge)
+
+    def hit(entity, members):
+        return f'{{"_source":{{"data":{{"_id":"{entity}","telemetry_entities":[{members}]}}}}}}'
+
+    tables = make_tables()
+    settings = Settings(tables, f"{tmp_path}/out")
+    hits = (
+        hit("a", '{"school_id": 1.50, "block_name": 1e3, "state_name": ["x", "y"]}'),
+        hit("b", '{"school_id": 1.50}'),
+    )
+    take_in("entity_pages", f'{{"hits": {{"hits": [{", ".join(hits)}]}}}}')
+    take_in("entities", '{"_id": "a"}', '{"_id": "b"}')
+    take_in("entities", '{"_id": "a", "entityType": "school"}', merge=True)
+
+    assert Tables(spark, tables).read("entities").where("entity_type = 'school'").count() == 1
+    from_pages = ingest_entity_pages(spark, f"{tmp_path}/entity_pages")
+    for objects in (from_pages, entity_telemetry_conform(spark, tables)):
+        places = objects.orderBy("entity_id").select("school_id", "block_name", "state_name")
+        assert places.collect() == [("1.50", "1e3", '["x", "y"]'), ("1.50", None, None)]
+    inventory = telemetry_key_inventory(spark, tables).where("key_name = 'school_id'").first()
+    assert (inventory.entity_count, inventory.distinct_values) == (2, 1)

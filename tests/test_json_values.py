@@ -133,3 +133,11 @@ def test_only_real_objects_count_in_a_list(spark):
     text = F.lit('[{"a":"1"}, "{\\"a\\":\\"1\\"}", 3, null, [], {}]')
     (found,) = spark.range(1).select(json_values.json_objects(text)).first()
     assert found == [{"a": "1"}, None, None, None, None, {}]
+
+
+def test_nested_values_and_the_numbers_beside_them_stay_as_written(spark):
+    nested = {"list": '["a", "]\\"",\n [1.50]]', "object": '{ "k": 1e3 }', "n": "1.50", "e": "1e3"}
+    members = ", ".join(f'"{key}": {value}' for key, value in nested.items())
+    text = F.lit(f'[[{{"x": 1}}], {{{members}, "s": "{{1.0", "z": null}}]')
+    (found,) = spark.range(1).select(json_values.json_objects(text)).first()
+    assert found == [None, {**nested, "s": "{1.0", "z": None}]
