@@ -6,12 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chalkline.functions.json_values import merged_objects
 from chalkline.operators.shape import named
 from chalkline.settings import Settings, Site
 from chalkline.sinks.daily_table import DAY, DailyTable, Interval
-from chalkline.sinks.published import Export
+from chalkline.sinks.published import JSON_TIME_OPTIONS, Export
 from chalkline.sources.tables import Tables
 
+# A list of (key, value) whose members each become a field of their own in the export.
+NEW_FIELDS = "new_fields"
+
 
 @dataclass(frozen=True)
 class DailyJob:
@@ -20,6 +24,7 @@ class DailyJob:
     `build` turns documents of the table `source` into rows of the declared columns. `document`,
     `user` and `updated` name the columns that hold a row's document, its user and its ISO update
     time. `export_keys` lists the columns that consumers of the export know under another name.
+    A job may build its rows `in_day_order`, and may give them `NEW_FIELDS`.
     """
 
     dataset: str
@@ -29,9 +34,11 @@ class DailyJob:
     user: str
     updated: str
     export_keys: Mapping[str, str]
+    in_day_order: bool = False
 
     def table(self, spark: SparkSession, settings: Settings) -> DailyTable:
-        return DailyTable(spark, f"{settings.output_dir}/datasets/{self.dataset}")
+        path = f"{settings.output_dir}/datasets/{self.dataset}"
+        return DailyTable(spark, path, self.in_day_order)
 
     def export(self, spark: SparkSession, settings: Settings) -> Export:
         return Export(spark, f"{settings.output_dir}/exports/{self.dataset}")
@@ -42,18 +49,28 @@ class DailyJob:
         """Replace the stored data set and the export, and return the stored rows.
 
         To correct some `days`, only the documents last updated on them are read and stored anew.
+        They take the place of all that was stored for those days, and of their own older versions.
         """
         tables, table = Tables(spark, settings.data_dir), self.table(spark, settings)
         documents = tables.read(self.source)
         if days:
             documents = documents.where(days.holds_instant("updated_at"))
         day = F.substring_index(self.updated, "T", 1).cast("date")
-        table.load(self.build(documents, tables, settings.site).withColumn(DAY, day), days)
+        rows = self.build(documents, tables, settings.site).withColumn(DAY, day)
+        table.load(rows, days, documents.select(self.document))
         stored = table.read().drop(DAY)
-        exported = stored.withColumnsRenamed(dict(self.export_keys))
-        self.export(spark, settings).replace(exported, "json", **settings.json_options())
+        self._publish(stored, settings)
         return stored
 
+    def export_names(self, stored: DataFrame) -> dict[str, str]:
+        """The key of each declared column. One whose usual key a new field has keeps its name."""
+        taken = []
+        if NEW_FIELDS in stored.columns:
+            clashes = F.array_intersect(f"{NEW_FIELDS}.key", F.lit([*self.export_keys.values()]))
+            taken = [key for (key,) in stored.select(F.explode(clashes)).distinct().collect()]
+        keys = {name: key for name, key in self.export_keys.items() if key not in taken}
+        return {name: keys.get(name, name) for name in stored.drop(NEW_FIELDS).columns}
+
     def summary(self, spark: SparkSession, settings: Settings) -> DataFrame:
         """One row that says how much the stored data set holds, and for which days."""
         documents = (
@@ -69,3 +86,13 @@ class DailyJob:
                 last_day=F.max(DAY),
             )
         )
+
+    def _publish(self, stored: DataFrame, settings: Settings) -> None:
+        export = self.export(stored.sparkSession, settings)
+        declared = named({key: f"`{name}`" for name, key in self.export_names(stored).items()})
+        if NEW_FIELDS in stored.columns:
+            own = F.to_json(F.struct(*declared), JSON_TIME_OPTIONS)
+            line = merged_objects(own, F.to_json(F.map_from_entries(NEW_FIELDS))).alias("value")
+            export.replace(stored.select(line), "text", **settings.json_options())
+        else:
+            export.replace(stored.select(declared), "json", **settings.json_options())

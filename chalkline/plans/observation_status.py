@@ -1,7 +1,10 @@
 """The daily status of every observation submission, with its creator's roles and places."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chalkline.functions.documents import app_name, methods_marked_not_applicable, solution_type
 from chalkline.functions.text import flag_text
@@ -9,11 +12,11 @@ from chalkline.functions.times import iso_seconds
 from chalkline.operators.shape import conform, named, union_aligned
 from chalkline.operators.telemetry import PLACE_KEYS, member_columns, telemetry_objects
 from chalkline.operators.users import PROFILE_PLACES, profile_columns
-from chalkline.plans.daily_job import DailyJob
+from chalkline.plans.daily_job import NEW_FIELDS, DailyJob
 from chalkline.plans.lookups import Lookups
-from chalkline.settings import Site
+from chalkline.settings import Settings, Site
 from chalkline.sources.tables import OBSERVATION, Tables
-from chalkline.workspace import one_off_settings
+from chalkline.workspace import one_off_settings, run_folder
 
 COLUMNS = """
     submission_id string, status string, entity_id string, entity_external_id string,
@@ -71,7 +74,8 @@ def _creators_by_app(lookups: Lookups, site: Site) -> DataFrame:
         return lookups.profiles.select("user_id", F.lit(app).alias("app_name"), *described)
 
     keys = {**PLACE_KEYS, **{key: key for key in site.extra_place_keys}}
-    indexed = telemetry_objects(lookups.entities).select("entity_id", *member_columns(keys))
+    places = member_columns(keys) + ([_new_fields(keys)] if site.discover_place_keys else [])
+    indexed = telemetry_objects(lookups.entities).select("entity_id", *places)
     posted = lookups.postings.join(indexed, "entity_id").drop("entity_id").distinct()
     return union_aligned(
         users_of(site.survey_app).join(posted, "user_id", "left"),
@@ -84,8 +88,19 @@ def _creators_by_app(lookups: Lookups, site: Site) -> DataFrame:
     )
 
 
+def _new_fields(keys: Mapping[str, str]) -> Column:
+    """The filled members that no column stands for. Sorted, so that equal objects compare equal."""
+    declared = {name.lower() for name in (*StructType.fromDDL(COLUMNS).names, *keys.values())}
+    new = F.map_filter(
+        "members", lambda key, value: value.isNotNull() & ~F.lower(key).isin(declared)
+    )
+    return F.nullif(F.sort_array(F.map_entries(new)), F.array()).alias(NEW_FIELDS)
+
+
 def _build(submissions: DataFrame, tables: Tables, site: Site) -> DataFrame:
     columns = ", ".join([COLUMNS, *(f"`{key}` string" for key in site.extra_place_keys)])
+    if site.discover_place_keys:
+        columns += f", {NEW_FIELDS} array<struct<key string, value string>>"
     return conform(status_rows(submissions, Lookups(tables, OBSERVATION), site), columns)
 
 
@@ -109,3 +124,16 @@ STATUS_JOB = DailyJob(
 def observation_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily status job once, and return the data set that it stored."""
     return STATUS_JOB.run(spark, one_off_settings(spark, data_dir))
+
+
+def status_place_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the status with every telemetry key as a field, and list each record's new fields."""
+    settings = Settings(data_dir, run_folder(spark), site=Site(discover_place_keys=True))
+    keys = STATUS_JOB.export_names(STATUS_JOB.run(spark, settings))
+    lines = spark.read.text(STATUS_JOB.export(spark, settings).folder())
+    records = lines.select(F.from_json("value", "map<string,string>").alias("members"))
+    new = F.map_entries(F.map_filter("members", lambda key, _value: ~key.isin(*keys.values())))
+    listed = F.sort_array(F.transform(new, lambda field: F.concat_ws("=", field.key, field.value)))
+    shown = ("submission_id", "status", "user_id", "app_name", "role_title", *PLACE_KEYS)
+    own = member_columns({name: keys[name] for name in shown})
+    return records.select(*own, listed.alias(NEW_FIELDS))

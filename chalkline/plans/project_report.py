@@ -30,33 +30,35 @@ COLUMNS = """
     school_external_id string, district_name string, block_name string, cluster_name string,
     state_name string, channel string, designation string, organisation_name string"""
 
+_ORDER = ["updated_at", "project_id"]
 _OWNER_FIELDS = {**PROFILE_PLACES, "channel": "root_org_id", "organisation_name": "org_name"}
 
 
 def project_rows(projects: DataFrame, profiles: DataFrame, site: Site) -> DataFrame:
     """Distinct rows per project, category, task, attachment and sub-task, for known owners.
 
-    An empty list leaves its columns null rather than dropping the project. Repeated projects are
-    removed while they are still compact. That also leaves each project in one partition, so the
-    much larger flat rows are made distinct without a shuffle.
+    An empty list leaves its columns null rather than dropping the project. Projects are put in the
+    order of their last update while they are still compact. The much larger flat rows are then made
+    distinct and stored by day right where they are.
     """
     owned = with_profile(projects, profiles, "user_id", job="user_sub_type", **_OWNER_FIELDS)
     # The project's own columns travel as one struct, which is copied whole instead of by the field.
     described = owned.select(
-        "project_id",
+        *_ORDER,
         F.struct(*_project_columns(site)).alias("project"),
         F.array_distinct("categories.name").alias("areas"),
         "tasks",
     )
     unfolded = (
-        described.dropDuplicates(["project_id"])
+        described.repartitionByRange(*_ORDER)
+        .dropDuplicates(_ORDER)
         .withColumn("task", F.explode_outer("tasks"))
         .withColumn("path", F.explode_outer(F.array_distinct("task.attachments.source_path")))
         .withColumn("child", F.explode_outer("task.children"))
     )
-    distinct = unfolded.select("project_id", "project", "areas", *_task_columns(site)).distinct()
+    distinct = unfolded.select(*_ORDER, "project", "areas", *_task_columns(site)).distinct()
     area = F.explode_outer("areas").alias("area_of_improvement")
-    return distinct.select("*", "project.*", area).drop("project", "areas")
+    return distinct.select("*", "project.*", area).drop("updated_at", "project", "areas")
 
 
 def _project_columns(site: Site) -> list[Column | str]:
@@ -126,6 +128,7 @@ PROJECT_JOB = DailyJob(
         "created_by": "createdBy",
         "school_external_id": "school_externalId",
     },
+    in_day_order=True,
 )
 
 

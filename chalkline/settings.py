@@ -18,6 +18,7 @@ class Site:
     geotag_radius_m: float = 200.0
     legacy_evidence_total: bool = False
     extra_place_keys: Sequence[str] = ()
+    discover_place_keys: bool = False
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,8 @@ class StreamSettings:
     max_messages_per_batch: int = 50_000
     trigger_seconds: float | None = None
     blank_missing: bool = False
+    consumer_blanks: bool = False
+    retry_early_messages: bool = False
 
     def __post_init__(self) -> None:
         for transport in (self.source, self.sink):

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,14 +41,20 @@ class DailyTable(PublishedFolder):
     """Rows with an `updated_day`, in a folder per month and sorted by day within each file.
 
     Removing days and loading their successors is a single publication, so neither can happen
-    without the other. Rows are gathered by month into full-sized files; Spark splits a large
-    month between tasks.
+    without the other. Rows are first gathered by month into full-sized files, unless they come
+    `in_day_order` already.
     """
 
-    def load(self, rows: DataFrame, days: Interval | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, in_day_order: bool = False):
+        super().__init__(spark, path)
+        self.in_day_order = in_day_order
+
+    def load(
+        self, rows: DataFrame, days: Interval | None = None, ids: DataFrame | None = None
+    ) -> None:
         """Replace the given days, or else everything."""
         if days:
-            self.replace_days(rows, days)
+            self.replace_days(rows, days, ids)
         else:
             self.reload(rows)
 
@@ -60,13 +66,21 @@ class DailyTable(PublishedFolder):
         self._publish(base, [load], schema=rows.schema.jsonValue())
         return removed
 
-    def replace_days(self, rows: DataFrame, days: Interval) -> None:
-        """Swap the stored rows of `days` for those among `rows`. Other days' files stay as is."""
+    def replace_days(self, rows: DataFrame, days: Interval, ids: DataFrame | None = None) -> None:
+        """Swap the stored rows of `days` for those among `rows`. Other days' files stay as is.
+
+        `ids` is one column that names the documents now on these days. Their older rows are hidden
+        too, on whatever day those are stored.
+        """
         if days.first > days.last:
             raise ValueError(f"the interval {days.label()} ends before it starts")
         base = self.manifest()
         load = self._write(base, rows.where(days.holds(DAY)), days)
-        load["limited_to"] = days.label()
+        if ids is None:
+            load["limited_to"] = days.label()
+        else:
+            ids.write.parquet(self._ids_path(load))
+            load["ids"] = ids.schema.jsonValue()
         kept = [older for older in base["loads"] if not _lies_within(older, days)]
         self._publish(base, [*kept, load], schema=rows.schema.jsonValue())
 
@@ -90,6 +104,10 @@ class DailyTable(PublishedFolder):
             for later in loads[position:]:
                 replaced = Interval.from_label(later["removed"]).holds(DAY)
                 rows = rows.where(F.col(DAY).isNull() | ~replaced)
+                if "ids" in later:
+                    id_schema = StructType.fromJson(later["ids"])
+                    moved = self.spark.read.schema(id_schema).parquet(self._ids_path(later))
+                    rows = rows.join(moved, id_schema.names, "left_anti").select(rows.columns)
             origin = {
                 "load_no": F.lit(load["number"]),
                 "removed_interval": F.lit(load["removed"]).cast("string"),
@@ -97,13 +115,20 @@ class DailyTable(PublishedFolder):
             parts.append(rows.drop(_MONTH).withColumns(origin))
         return reduce(DataFrame.unionByName, parts)
 
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are handed to the writer."""
+        by_month = rows.withColumn(_MONTH, F.trunc(DAY, "month"))
+        gathered = by_month if self.in_day_order else by_month.hint("rebalance", _MONTH)
+        return gathered.sortWithinPartitions(_MONTH, DAY)
+
     def _write(self, base: Manifest, rows: DataFrame, removed: Interval | None) -> Load:
         load = {**self._new_load(base), "removed": removed.label() if removed else None}
-        by_month = rows.withColumn(_MONTH, F.trunc(DAY, "month")).hint("rebalance", _MONTH)
-        arranged = by_month.sortWithinPartitions(_MONTH, DAY)
-        arranged.write.partitionBy(_MONTH).parquet(self._load_path(load))
+        self.arranged(rows).write.partitionBy(_MONTH).parquet(self._load_path(load))
         return load
 
+    def _ids_path(self, load: Load) -> str:
+        return f"{self._load_path(load)}/_reloaded/ids"
+
 
 def _lies_within(load: Load, days: Interval) -> bool:
     if "limited_to" not in load:

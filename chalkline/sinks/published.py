@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 from chalkline.storage import Storage
 from chalkline.workspace import run_folder
 
-LATEST = "latest.json"
+CURRENT = "current"
+_HOME = "_home"
 
 # Spark's default would cut timestamps to milliseconds and write them in the session's zone.
 JSON_TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -26,10 +27,7 @@ Load = dict[str, Any]
 
 
 class PublishedFolder:
-    """A folder of write-once `loads/`, and manifests that say which of them are current.
-
-    Other programs find a copy of the current manifest in `latest.json`.
-    """
+    """A folder of write-once `loads/`, and manifests that say which of them are current."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -75,7 +73,6 @@ class PublishedFolder:
         staged = f"{self.path}/manifests/_{uuid.uuid4().hex}"
         self._storage.write_text(staged, text)
         self._storage.commit(staged, self._manifest_path(version))
-        self._storage.write_text(f"{self.path}/{LATEST}", text)
 
     def _is_published(self, version: int) -> bool:
         return self._storage.exists(self._manifest_path(version))
@@ -85,7 +82,11 @@ class PublishedFolder:
 
 
 class Export(PublishedFolder):
-    """Files that every run replaces as a whole. Each task writes its own part."""
+    """Files that every run replaces as a whole, which any tool can read in the folder `current`.
+
+    Where there are symbolic links, `current` is a link that is switched in one step. Elsewhere
+    the loads change places by two renames, between which it is briefly absent but never mixed.
+    """
 
     def replace(
         self,
@@ -96,21 +97,36 @@ class Export(PublishedFolder):
     ) -> None:
         if file_format == "json":
             options = {**JSON_TIME_OPTIONS, **options}
+        self.repair()
         base = self.manifest()
         load = self._new_load(base)
         writer = rows.write.format(file_format).options(**options).partitionBy(*partition_by)
         writer.save(self._load_path(load))
         schema = rows.schema.jsonValue()
         self._publish(base, [load], format=file_format, options=options, schema=schema)
+        self.repair()
 
     def folder(self) -> str:
-        """Where the current files are."""
-        return self._load_path(self._published_manifest()["loads"][0])
+        """The fixed path of the current files."""
+        return f"{self.path}/{CURRENT}"
+
+    def repair(self) -> None:
+        """Make the fixed path show the published load, wherever a crash has left the switch."""
+        for load in self.manifest()["loads"]:
+            if self._storage.has_links:
+                self._storage.point(self.folder(), load["folder"])
+            elif self._storage.exists(waiting := self._load_path(load)):
+                self._storage.write_text(f"{waiting}/{_HOME}", load["folder"])
+                if self._storage.exists(self.folder()):
+                    home = self._storage.read_text(f"{self.folder()}/{_HOME}")
+                    self._storage.commit(self.folder(), f"{self.path}/{home}")
+                self._storage.commit(waiting, self.folder())
 
     def read(self) -> DataFrame:
         manifest = self._published_manifest()
+        home = self._load_path(manifest["loads"][0])
         return self.spark.read.load(
-            self._load_path(manifest["loads"][0]),
+            home if self._storage.exists(home) else self.folder(),
             manifest["format"],
             StructType.fromJson(manifest["schema"]),
             **manifest["options"],

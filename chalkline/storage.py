@@ -1,5 +1,6 @@
 """Small-file operations on whatever file system a path names."""
 
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +15,11 @@ class Storage:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def has_links(self) -> bool:
+        """True for local and mounted disks."""
+        return self._files.getUri().getScheme() == "file"
+
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
@@ -23,6 +29,11 @@ class Storage:
     def size_in_bytes(self, path: str) -> int:
         return self._files.getContentSummary(self._path(path)).getLength()
 
+    def state(self, path: str) -> tuple[int, int]:
+        """What changes when a file is rewritten, or a folder gains, loses or replaces a file."""
+        status = self._files.getFileStatus(self._path(path))
+        return status.getModificationTime(), self.size_in_bytes(path)
+
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 
@@ -60,3 +71,10 @@ class Storage:
             raise FileExistsError(f"{final} was written by another job in the meantime")
         if not self._files.rename(self._path(staged), self._path(final)):
             raise OSError(f"could not rename {staged} to {final}")
+
+    def point(self, link: str, target: str) -> None:
+        """Make a symbolic link lead to the relative path `target`, in one step."""
+        final = self._files.makeQualified(self._path(link)).toUri().getPath()
+        staged = f"{os.path.dirname(final)}/_{uuid.uuid4().hex}"
+        os.symlink(target, staged)
+        os.replace(staged, final)

@@ -8,7 +8,7 @@ import pytest
 
 from chalkline.plans.daily_run import run_daily_jobs
 from chalkline.plans.maintenance import CurrentProjects, load_status_days, reload_project_days
-from chalkline.plans.observation_status import STATUS_JOB
+from chalkline.plans.observation_status import STATUS_JOB, status_place_discovery
 from chalkline.plans.project_report import PROJECT_JOB
 from chalkline.settings import Settings, Site
 from chalkline.sinks.daily_table import DailyTable, Interval
@@ -79,9 +79,24 @@ def test_correcting_some_days_leaves_the_others_as_they_were(spark, make_tables,
     }
 
 
-def test_further_telemetry_keys_become_status_columns(spark, make_tables, tmp_path):
-    telemetry = [{"state_name": "North", "zone_name": zone} for zone in ("East", "West")]
-    tables = make_tables(
+def test_a_document_that_was_updated_again_is_stored_only_once(spark, make_tables, tmp_path):
+    def stored_after(updated_at, reloaded_day):
+        tables = make_tables(
+            projects=[project("moved", updated_at, status=updated_at), project("other")],
+            user_profiles=[OWNER],
+        )
+        days = reloaded_day and Interval.from_label(f"{reloaded_day}_{reloaded_day}")
+        rows = PROJECT_JOB.run(spark, Settings(tables, f"{tmp_path}/out"), days)
+        return sorted(rows.select("project_id", "status_of_project").collect())
+
+    stored_after("2024-05-01", None)
+    for updated, reloaded in (("05", "05"), ("09", "09"), ("09", "05")):
+        found = stored_after(f"2024-05-{updated}", f"2024-05-{reloaded}")
+        assert found == [("moved", f"2024-05-{updated}"), ("other", None)]
+
+
+def posted_observer(make_tables, telemetry):
+    return make_tables(
         observation_submissions=[
             {"submission_id": "s", "created_by": "u", "solution_id": "f", "program_id": "p"}
         ],
@@ -92,6 +107,26 @@ def test_further_telemetry_keys_become_status_columns(spark, make_tables, tmp_pa
         named_records=[{"record_id": "r", "collection": "roles"}],
         entities=[{"entity_id": "e", "telemetry_entities": json.dumps(telemetry)}],
     )
+
+
+def test_every_telemetry_key_reaches_the_export_by_itself(spark, make_tables, tmp_path):
+    new = {"Zone": "a", "zone": "b", 'a.b "c"': "[1.5]", "completedDate": "x"}
+    ignored = {"STATUS": "x", "School_ExternalID": "x", "hub": None}
+    tables = posted_observer(make_tables, [new | ignored, dict(reversed(new.items())), ignored, {}])
+    settings = Settings(tables, f"{tmp_path}/out", "none", Site(discover_place_keys=True))
+    STATUS_JOB.run(spark, settings)
+
+    parts = (tmp_path / "out/exports/observation_status/current").glob("part-*")
+    lines = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+    plain, full = sorted(lines, key=len)
+    assert full == plain | new and plain["submission_id"] == "s" and not plain.keys() & ignored
+    listed = sorted(row.new_fields for row in status_place_discovery(spark, tables).collect())
+    assert listed == [[], sorted(f"{key}={value}" for key, value in new.items())]
+
+
+def test_further_telemetry_keys_become_status_columns(spark, make_tables, tmp_path):
+    telemetry = [{"state_name": "North", "zone_name": zone} for zone in ("East", "West")]
+    tables = posted_observer(make_tables, telemetry)
     site = Site(extra_place_keys=["zone_name", "hub_name"])
     stored = STATUS_JOB.run(spark, Settings(tables, f"{tmp_path}/out", site=site))
     places = sorted(map(tuple, stored.select("state_name", "zone_name", "hub_name").collect()))

@@ -1,4 +1,3 @@
-import json
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -33,19 +32,43 @@ def pairs(spark):
     return lambda *rows: spark.createDataFrame(rows, "key string, value int")
 
 
-def test_an_export_is_replaced_under_one_name(spark, tmp_path):
+@pytest.fixture(params=["links", "renames"])
+def either_file_system(request, monkeypatch):
+    monkeypatch.setattr(Storage, "has_links", request.param == "links")
+
+
+def test_an_export_is_replaced_at_one_fixed_path(spark, tmp_path, either_file_system):
     export = Export(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         export.read()
     for run in range(1, 6):
         export.replace(spark.range(run, run + 1), "json")
         assert export.manifest()["version"] == run
+        assert contents(spark.read.json(f"{tmp_path}/current")) == [(run,)]
     assert contents(export.read()) == [(5,)]
-    (current,) = json.loads((tmp_path / "latest.json").read_text())["loads"]
-    assert export.folder() == f"{tmp_path}/{current['folder']}"
-    assert (
-        len(export.superseded_folders()) == 4 and export.folder() not in export.superseded_folders()
-    )
+    assert contents(spark.read.json(export.superseded_folders())) == [(1,), (2,), (3,), (4,)]
+
+
+def test_a_crash_in_the_switch_is_repaired_by_the_next_run_even_if_that_fails(
+    spark, tmp_path, either_file_system, monkeypatch
+):
+    def crashing(step, position):
+        def unless_fixed_path(storage, *paths):
+            if paths[position].endswith("current") and "loads/000002" in paths[1 - position]:
+                raise OSError("power cut")
+            step(storage, *paths)
+
+        return unless_fixed_path
+
+    export = Export(spark, str(tmp_path))
+    export.replace(spark.range(1, 2))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Storage, "point", crashing(Storage.point, 0))
+        patch.setattr(Storage, "commit", crashing(Storage.commit, 1))
+        export.replace(spark.range(2, 3))
+    with pytest.raises(PySparkException):
+        export.replace(spark.range(2).where(F.raise_error("broken").isNull()))
+    assert contents(spark.read.parquet(export.folder())) == [(2,)]
 
 
 def test_a_failed_run_leaves_the_last_output_and_other_files_alone(spark, tmp_path):
