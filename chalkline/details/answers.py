@@ -9,6 +9,7 @@ from chalkline.operators import forms, rubric
 from chalkline.operators.answers import LEAF_KEY, leaf_fields, leaves
 from chalkline.operators.places import GEOTAG_COLUMNS, with_entity_point, with_geotag
 from chalkline.operators.shape import named
+from chalkline.operators.themes import last_placements
 from chalkline.settings import Site
 from chalkline.sources.tables import Tables
 
@@ -110,7 +111,7 @@ def answer_domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The domain of each finished observation answer, and the submission's result in it."""
     tables = Tables(spark, data_dir)
     answers = leaves(tables.observations(answers=leaf_fields("criteria_id")).where(is_finished()))
-    placed = rubric.with_domain(answers, tables.read("solutions"))
+    placed = rubric.with_domain(answers, last_placements(tables.read("solutions")))
     return placed.select(*LEAF_KEY, "criteria_id", *rubric.DOMAIN_COLUMNS)
 
 

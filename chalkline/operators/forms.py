@@ -113,6 +113,12 @@ def points_columns() -> list[Column]:
     )
 
 
+def may_have_points() -> Column:
+    """Whether the solution is known, and not said to be scored in some other way."""
+    by_points = F.nvl("scoring_system", F.lit(POINTS_SCORING)) == POINTS_SCORING
+    return F.isnotnull("solution_known") & by_points
+
+
 @built_once
 def _layout_columns() -> list[Column]:
     def lists_by_section(_method: Column, sections: Column) -> Column:

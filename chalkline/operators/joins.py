@@ -10,6 +10,7 @@ from chalkline.operators.shape import named
 MAX_PUSHED_KEYS = 1_000
 MAX_PUSHED_BYTES = 128 * 1024
 MAX_PUSHED_RANGES = 64
+MAX_LISTED_FILES = 50_000
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 64
 
@@ -23,6 +24,7 @@ def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     The keys are measured first. A few go into the scan as a list, which lets Parquet skip row
     groups by dictionaries and Bloom filters. More are broadcast, so that the table is still not
     shuffled, and the ranges they lie in go into the scan. Beyond that both sides are shuffled.
+    In both cases the ids alone are searched first, and only files with a hit are read in full.
     """
     (name,) = keys.columns
     keys = keys.dropna()
@@ -37,7 +39,7 @@ def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
         f"`{name}` >= {_literal(part.low)} AND `{name}` <= {_literal(part.high)}" for part in ranges
     )
     keys = F.broadcast(keys) if total_bytes <= MAX_BROADCAST_BYTES else keys.distinct()
-    return table.where(" OR ".join(in_range)).join(keys, name, "left_semi")
+    return _files_with_hits(table.where(" OR ".join(in_range)), keys).join(keys, name, "left_semi")
 
 
 def join_summary(
@@ -75,6 +77,18 @@ def newer_than_stored(changes: DataFrame, stored: DataFrame, key: str, version:
     return compared.where(is_newer).drop("stored_version")
 
 
+def _files_with_hits(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spark applies a filter on the file's path before it opens the file."""
+    if len(table._jdf.inputFiles()) <= 1:
+        return table
+    ids = table.select(*keys.columns, "_metadata.file_path")
+    hits = ids.join(keys, keys.columns, "left_semi").select("file_path").distinct()
+    paths = [_literal(path) for (path,) in hits.take(MAX_LISTED_FILES + 1)]
+    if len(paths) > MAX_LISTED_FILES:
+        return table
+    return table.where(f"_metadata.file_path IN ({','.join(paths) or 'NULL'})")
+
+
 def _key_ranges(keys: DataFrame, name: str) -> list[Row]:
     """A few ranges that together hold all keys, each with the number and size of those in it.
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from chalkline.functions import arrays
 from chalkline.operators.shape import named
-from chalkline.operators.themes import last_placements
 
 DOMAIN_COLUMNS = (
     "domain_name",
@@ -54,9 +53,9 @@ def with_criterion_result(leaves: DataFrame) -> DataFrame:
     return described.drop("criteria", "result", *parts)
 
 
-def with_domain(leaves: DataFrame, solutions: DataFrame) -> DataFrame:
+def with_domain(leaves: DataFrame, placements: DataFrame) -> DataFrame:
     """Replaces `themes` by the domain of the leaf's criterion and the result in that domain."""
-    placed = last_placements(solutions).select(
+    placed = placements.select(
         "solution_id",
         "criteria_id",
         "domain_name",

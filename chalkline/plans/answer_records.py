@@ -19,14 +19,16 @@ from chalkline.operators.joins import join_wide
 from chalkline.operators.places import with_entity_point, with_geotag
 from chalkline.operators.shape import named
 from chalkline.plans.answer_checks import checked, reportable
+from chalkline.plans.consumer_blanks import FLAGS
 from chalkline.plans.lookups import Lookups
 from chalkline.plans.message_format import MessageFormat
 from chalkline.plans.submission_context import answer_context
 from chalkline.settings import Site
 from chalkline.sources.tables import OBSERVATION, SURVEY
 
-# Gives documents the `message_ids` under which they are reported, and spreads them over the tasks.
-Deliver = Callable[[DataFrame], DataFrame]
+# Gives documents the `message_ids` under which they are reported, spreads them over the tasks, and
+# joins the details of each submission to them where they then are.
+Deliver = Callable[[DataFrame, DataFrame], DataFrame]
 
 # The JSON that stands for the label of a number answer where the device showed none.
 _UNLABELLED_NUMBER = {OBSERVATION: "0", SURVEY: '""'}
@@ -44,10 +46,11 @@ _OBSERVATION_COLUMNS = (
 
 def answer_records(submissions: DataFrame, lookups: Lookups, site: Site) -> DataFrame:
     """The records of observations or of surveys, whichever `lookups` was read for."""
-    # The responses keep this partitioning, so joining their context doesn't move them.
+    # The responses keep this partitioning, so neither join moves them.
     documents = _documents(submissions, lookups, site).repartition("submission_id")
-    context = answer_context(submissions, lookups, site).drop("unforeseen_places")
-    return join_wide(_responses(documents, lookups, site), context, "submission_id")
+    responses = _responses(_with_points(documents, submissions, lookups), lookups, site)
+    context = answer_context(submissions, lookups, site)
+    return join_wide(responses.drop(*FLAGS), context.drop(*FLAGS), "submission_id")
 
 
 def answer_messages(
@@ -55,13 +58,13 @@ def answer_messages(
     deliver: Deliver,
     lookups: Lookups,
     site: Site,
-    blank_missing: bool = False,
+    message_format: MessageFormat,
 ) -> DataFrame:
     """The same records as messages. A context is encoded once, for all responses that share it."""
-    message_format = MessageFormat(lookups.topic, blank_missing)
     context = message_format.encode_context(answer_context(submissions, lookups, site))
-    documents = _documents(submissions, lookups, site).join(context.hint("merge"), "submission_id")
-    responses = _responses(deliver(documents), lookups, site, ["message_ids", "context_json"])
+    details = _with_points(context, submissions, lookups)
+    documents = deliver(_documents(submissions, lookups, site), details)
+    responses = _responses(documents, lookups, site, ["message_ids", "context_json"])
     return message_format.messages(responses)
 
 
@@ -71,12 +74,18 @@ def _documents(submissions: DataFrame, lookups: Lookups, site: Site) -> DataFram
     shared = ["submission_id", "solution_id", *forms.SUBMISSION_POINTS, "answers"]
     if lookups.topic == SURVEY:
         return due.select(*shared, files.direct_total("answers").alias("total_evidences"))
-
     count_files = files.legacy_total if site.legacy_evidence_total else files.direct_total
     total = count_files("answers").alias("total_evidences")
-    located = with_entity_point(due.select("submission_id", "entity_id"), lookups.entities)
-    documents = due.select(*shared, total, "criteria", "themes")
-    return documents.join(located.hint("shuffle_hash"), "submission_id")
+    return due.select(*shared, total, "criteria", "themes")
+
+
+def _with_points(rows: DataFrame, submissions: DataFrame, lookups: Lookups) -> DataFrame:
+    """Adds where each observation's entity lies, without moving the rows by entity."""
+    if lookups.topic == SURVEY:
+        return rows
+    observed = reportable(submissions, OBSERVATION).select("submission_id", "entity_id")
+    located = with_entity_point(observed, lookups.entities).drop("entity_id")
+    return rows.join(located.hint("shuffle_hash"), "submission_id")
 
 
 def _responses(
@@ -105,7 +114,7 @@ def _responses(
 def _described_leaves(
     documents: DataFrame, lookups: Lookups, site: Site, carried: Sequence[str]
 ) -> DataFrame:
-    answers = leaves(forms.with_form_layout(documents, lookups.solutions), forms.PARENT_FIELDS)
+    answers = leaves(documents.join(lookups.layouts, "solution_id", "left"), forms.PARENT_FIELDS)
     answers = checked(answers, lookups).where("reason IS NULL")
     answers = forms.with_question(answers, lookups.questions, forms.PARENT)
     answers = forms.with_criterion(answers, lookups.criteria, forms.PARENT)
@@ -117,7 +126,7 @@ def _described_leaves(
 
 
 def _rated_and_geotagged(answers: DataFrame, lookups: Lookups, site: Site) -> DataFrame:
-    rated = rubric.with_criterion_result(rubric.with_domain(answers, lookups.solutions))
+    rated = rubric.with_criterion_result(rubric.with_domain(answers, lookups.placements))
     placement = {
         "child_type": F.when(F.col("is_placed"), "criteria"),
         "child_external_id": F.when(F.col("is_placed"), F.col("criteria_id")),
@@ -156,6 +165,7 @@ def _leaf_columns(site: Site) -> list[Column | str]:
             question_response_type="response_type",
             evidences=F.when(file_count > 0, files.links(site.evidence_base_url, "file_name")),
             evidence_count=F.when(file_count > 0, file_count),
+            may_have_points=forms.may_have_points(),
         ),
         *forms.points_columns(),
     ]

@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chalkline.functions.text import parsed_as
+from chalkline.operators.answers import POSITION
+from chalkline.operators.shape import named, union_aligned
 from chalkline.plans.answer_records import answer_messages, answer_records
+from chalkline.plans.consumer_blanks import ruled_values
 from chalkline.plans.evidence_records import EVIDENCE_FIELDS, evidence_records
 from chalkline.plans.lookups import Lookups
 from chalkline.plans.message_format import MessageFormat
-from chalkline.settings import Settings, Site
+from chalkline.settings import Settings, Site, StreamSettings
 from chalkline.sinks.published import Export
-from chalkline.sources.tables import OBSERVATION, SURVEY, Tables
+from chalkline.sources.tables import OBSERVATION, SURVEY, TOPICS, Tables
+from chalkline.workspace import run_folder
 
 ANSWERS = "answers"
 EVIDENCE = "evidence"
@@ -27,21 +32,20 @@ def all_evidence_records(tables: Tables, topic: str, site: Site) -> DataFrame:
 
 
 def all_messages(
-    tables: Tables, topic: str, kind: str, site: Site, blank_missing: bool = False
+    tables: Tables, topic: str, kind: str, site: Site, stream: StreamSettings = StreamSettings()
 ) -> DataFrame:
     """All 'answers' or 'evidence' records of a topic as JSON messages without a message id."""
+    message_format = MessageFormat.of(topic, stream)
     if kind == ANSWERS:
-        lookups = Lookups(tables, topic)
-        submissions = tables.submissions(topic)
-        return answer_messages(submissions, _each_once, lookups, site, blank_missing)
-    records = _unannounced(all_evidence_records(tables, topic, site))
-    return MessageFormat(topic, blank_missing).messages(records)
+        submissions, lookups = tables.submissions(topic), Lookups(tables, topic)
+        return answer_messages(submissions, _each_once, lookups, site, message_format)
+    return message_format.messages(_unannounced(all_evidence_records(tables, topic, site)))
 
 
 def export_backfill(spark: SparkSession, settings: Settings, topic: str, kind: str) -> Export:
     """Publish `all_messages` under `<output_dir>/backfills`."""
     tables = Tables(spark, settings.data_dir)
-    messages = all_messages(tables, topic, kind, settings.site, settings.stream.blank_missing)
+    messages = all_messages(tables, topic, kind, settings.site, settings.stream)
     export = Export(spark, f"{settings.output_dir}/backfills/{topic}_{kind}")
     export.replace(messages, "text", **settings.json_options())
     return export
@@ -71,8 +75,31 @@ def survey_evidence_backfill(spark: SparkSession, data_dir: str, site: Site = Si
     return all_evidence_records(Tables(spark, data_dir), SURVEY, site)
 
 
-def _each_once(documents: DataFrame) -> DataFrame:
-    return _unannounced(documents.repartition("submission_id"))
+def answer_consumer_blanks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all answer messages with `consumer_blanks`, and list the keys each leaves empty."""
+    settings = Settings(data_dir, run_folder(spark), stream=StreamSettings(consumer_blanks=True))
+
+    def of_topic(topic: str) -> DataFrame:
+        key, message = MessageFormat(topic).key, F.col("message")
+        ruled = F.lit(sorted(map(key, ruled_values(topic))))
+        lines = export_backfill(spark, settings, topic, ANSWERS).read()
+        messages = lines.select(F.from_json("value", "map<string,string>").alias("message"))
+        present = F.array_intersect(ruled, F.map_keys(message))
+        return messages.select(
+            *named(source=F.lit(topic), submission_id=message[key("submission_id")]),
+            *named({name: parsed_as(message[key(name)], "int") for name in POSITION}),
+            *named(
+                blank_keys=F.filter(ruled, lambda name: message[name] == ""),
+                null_keys=F.filter(present, lambda name: message[name].isNull()),
+                absent_keys=F.array_except(ruled, F.map_keys(message)),
+            ),
+        ).fillna({"instance_no": 0})
+
+    return union_aligned(*map(of_topic, TOPICS))
+
+
+def _each_once(documents: DataFrame, details: DataFrame) -> DataFrame:
+    return _unannounced(documents.join(details.hint("merge"), "submission_id"))
 
 
 def _unannounced(rows: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from chalkline.operators.forms import form_layouts
 from chalkline.operators.joins import rows_with_keys
+from chalkline.operators.themes import last_placements
 from chalkline.operators.users import postings
 from chalkline.sources.tables import Tables
 
@@ -23,6 +25,14 @@ class Lookups:
     def solutions(self) -> DataFrame:
         return self.tables.read("solutions")
 
+    @cached_property
+    def layouts(self) -> DataFrame:
+        return self.tables.derived("solutions", form_layouts)
+
+    @cached_property
+    def placements(self) -> DataFrame:
+        return self.tables.derived("solutions", last_placements)
+
     @cached_property
     def questions(self) -> DataFrame:
         return self.tables.read("questions")

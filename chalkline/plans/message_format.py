@@ -11,6 +11,8 @@ from chalkline.functions import json_values
 from chalkline.functions.text import parsed_as
 from chalkline.operators.places import PLACE_TYPES
 from chalkline.operators.shape import named
+from chalkline.plans.consumer_blanks import FLAGS, ruled_values
+from chalkline.settings import StreamSettings
 from chalkline.sinks.batch_folder import BatchFolder
 
 # The keys that consumers of the output topics expect. Other columns keep their own name.
@@ -61,6 +63,7 @@ MESSAGE_KEYS = {
     "question_sequence": "questionSequenceByEcm",
     "evidence_method": "questionECM",
     "question_answer": "questionAnswer",
+    "answer_text": "questionAnswerText",
     "response_label": "questionResponseLabel",
     "number_label_json": "questionResponseLabel_number",
     "file_name": "fileName",
@@ -98,15 +101,25 @@ MESSAGE_KEYS = {
     "percentage_score": "percentageScore",
     "points_based_score_in_parent": "pointsBasedScoreInParent",
 }
+_NOT_KEYS = ("answer_json", "context_json", "unforeseen_places", *FLAGS)
 _UNRENAMED_RESPONSE_KEYS = ("section", "level", "remarks", "evidences")
 
 
 @dataclass(frozen=True)
 class MessageFormat:
-    """How the records of one `topic` are written. A missing value is null, or '' if asked for."""
+    """How the records of one `topic` are written.
+
+    A missing value is null, or '' with `blank_missing`. With `consumer_blanks`, the fields
+    of answer messages that have `ruled_values` follow those instead.
+    """
 
     topic: str
     blank_missing: bool = False
+    consumer_blanks: bool = False
+
+    @classmethod
+    def of(cls, topic: str, stream: StreamSettings) -> "MessageFormat":
+        return cls(topic, stream.blank_missing, stream.consumer_blanks)
 
     def key(self, column: str) -> str:
         if column == "submission_id":
@@ -117,7 +130,8 @@ class MessageFormat:
         """A record's columns as one line of JSON.
 
         In answer records the answer keeps its JSON type, the instance is a number inside a matrix
-        and '' outside, and only number answers have a number label.
+        and '' outside, and only number answers have a number label. An answer that was written with
+        line breaks or outer spaces, which one line of JSON can't keep, is repeated as text.
         """
         if "answer_json" not in columns:
             return self._object(columns)
@@ -126,11 +140,13 @@ class MessageFormat:
             "question_answer": json_values.one_line("answer_json"),
             "instance_no": F.when(instance > 0, instance.cast("string")).otherwise('""'),
             "number_label_json": F.col("number_label_json"),
+            **self._ruled(columns),
         }
+        if "question_answer" in columns:
+            is_spaced = F.col("answer_json").rlike(r"\A\s|\s\z|[\r\n]")
+            mixed["answer_text"] = F.when(is_spaced, json_values.quoted("question_answer"))
         context = [F.col("context_json")] if "context_json" in columns else []
-        typed = [name for name in columns if name not in (*mixed, "answer_json", "context_json")]
-        members = [self._member(name, text) for name, text in mixed.items()]
-        return _with_members(self._object(typed), *context, *members)
+        return self._composed(columns, mixed, *context)
 
     def messages(self, records: DataFrame) -> DataFrame:
         """Each record once for each of its `message_ids`, in the column that sinks take."""
@@ -144,22 +160,35 @@ class MessageFormat:
 
     def encode_context(self, context: DataFrame) -> DataFrame:
         """Replaces the context's columns by the part of a message they make: `context_json`."""
-        whole = self._object(context.drop("submission_id", "unforeseen_places").columns)
-        members = F.concat(F.btrim(whole, F.lit("{}")), F.lit(","))
-        if "unforeseen_places" in context.columns:
-            members = F.concat_ws("", _place_members(context.columns), members)
-        return context.select("submission_id", members.alias("context_json"))
+        columns = context.drop("submission_id").columns
+        members = F.btrim(self._composed(columns, self._ruled(columns)), F.lit("{}"))
+        return context.select("submission_id", F.concat(members, F.lit(",")).alias("context_json"))
 
     def read(self, sink: BatchFolder, columns: str) -> DataFrame:
         """The declared record columns, and `batch`, read back from a folder of messages."""
         wanted = StructType.fromDDL(columns)
         keys = {field.name: f"`{self.key(field.name)}`" for field in wanted}
-        messages = sink.read(", ".join(f"{key} string" for key in keys.values()), "json")
+        written = self.key("answer_text")
+        as_texts = ", ".join(f"{key} string" for key in (*keys.values(), written))
+        messages = sink.read(as_texts, "json")
+        if "question_answer" in keys:
+            keys["question_answer"] = F.coalesce(written, keys["question_answer"])
         texts = messages.select(*named(keys), "batch")
         typed = [field for field in wanted if field.dataType != StringType()]
         records = texts.withColumns({f.name: parsed_as(f.name, f.dataType) for f in typed})
         return records.fillna({"instance_no": 0}) if "instance_no" in keys else records
 
+    def _ruled(self, columns: Sequence[str]) -> dict[str, Column]:
+        values = ruled_values(self.topic) if self.consumer_blanks else {}
+        return {name: text for name, text in values.items() if name in columns}
+
+    def _composed(self, columns: Sequence[str], texts: dict[str, Column], *ready: Column) -> Column:
+        """An object of `ready` members, further places, JSON `texts` and the remaining columns."""
+        places = [_place_members(columns)] if "unforeseen_places" in columns else []
+        members = [self._member(name, text) for name, text in texts.items()]
+        remaining = [name for name in columns if name not in (*texts, *_NOT_KEYS)]
+        return _with_members(self._object(remaining), *ready, *places, *members)
+
     def _object(self, columns: Sequence[str]) -> Column:
         value = "coalesce(`{}`::variant, ''::variant)" if self.blank_missing else "`{}`"
         fields = ", ".join(f"{value.format(column)} AS `{self.key(column)}`" for column in columns)

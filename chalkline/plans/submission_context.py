@@ -50,8 +50,7 @@ def observation_context(submissions: DataFrame, lookups: Lookups, site: Site) ->
     described = with_solution(described, lookups.solutions).where("solution_known")
     described = with_profile(described, lookups.profiles, "created_by", channel="root_org_id")
     return (
-        _with_record_name(described, lookups)
-        .join(programs, "program_id", "left")
+        _with_program(_with_record_name(described, lookups), programs, "program_id")
         .withColumns({name: blank_if_null(name) for name in ("program_id", "program_external_id")})
         .drop("solution_known", "has_profile")
     )
@@ -82,12 +81,8 @@ def survey_context(submissions: DataFrame, lookups: Lookups, site: Site) -> Data
         organisation_name="org_name",
     )
     solutions = lookups.solutions.selectExpr("solution_id", "name AS solution_name")
-    return (
-        _with_record_name(described, lookups)
-        .join(solutions, "solution_id", "left")
-        .join(programs, "program_external_id", "left")
-        .drop("has_profile")
-    )
+    described = _with_record_name(described, lookups).join(solutions, "solution_id", "left")
+    return _with_program(described, programs, "program_external_id").drop("has_profile")
 
 
 def _shared_columns(site: Site) -> list[Column | str]:
@@ -107,6 +102,11 @@ def _shared_columns(site: Site) -> list[Column | str]:
     ]
 
 
+def _with_program(rows: DataFrame, programs: DataFrame, key: str) -> DataFrame:
+    joined = rows.join(programs.withColumn("program_is_unknown", F.lit(False)), key, "left")
+    return joined.withColumn("program_is_unknown", F.nvl("program_is_unknown", F.isnotnull(key)))
+
+
 def _with_record_name(rows: DataFrame, lookups: Lookups) -> DataFrame:
     topic = lookups.topic
     names = lookups.record_names.selectExpr(f"record_id AS {topic}_id", f"name AS {topic}_name")

@@ -1,12 +1,15 @@
 """A folder that a stream appends to exactly once per micro-batch."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.storage import Storage
 
+AddRows = Callable[[DataFrame], None]
+
 
 class BatchFolder:
     """Holds one `batch=<id>` folder per micro-batch.
@@ -32,10 +35,23 @@ class BatchFolder:
         partition_by: Sequence[str] = (),
         **options: str,
     ) -> None:
+        with self.in_parts(batch_id, file_format, partition_by, **options) as add:
+            add(rows)
+
+    @contextmanager
+    def in_parts(
+        self,
+        batch_id: int,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+        **options: str,
+    ) -> Iterator[AddRows]:
+        """Gives a function that adds rows to the batch, which appears when the block ends well."""
         if self.has(batch_id):
+            yield lambda _rows: None
             return
         staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        rows.write.format(file_format).options(**options).partitionBy(*partition_by).save(staged)
+        yield lambda rows: rows.write.save(staged, file_format, "append", partition_by, **options)
         self._storage.commit(staged, self._batch_path(batch_id))
 
     def read(self, columns: str, file_format: str = "parquet") -> DataFrame:

@@ -10,6 +10,7 @@ from chalkline.sinks.published import Load, Manifest, PublishedFolder
 
 _LOAD = "load_number"
 _DELETED = "key_deleted"
+_CLUSTERED_ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 
 class KeyedTable(PublishedFolder):
@@ -81,6 +82,7 @@ class KeyedTable(PublishedFolder):
         if self.clustered:
             rows = rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
             options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in self.key}
+            options["parquet.block.size"] = str(_CLUSTERED_ROW_GROUP_BYTES)
         load = self._new_load(base)
         numbered = rows.withColumn(_LOAD, F.lit(load["number"]))
         numbered.write.options(**options).parquet(self._load_path(load))

@@ -1,7 +1,8 @@
 """The input tables of one data folder."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Hashable, Iterable
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from chalkline.sinks.keyed_table import KeyedTable
 from chalkline.sources.schemas import table_key, table_schema
 from chalkline.storage import Storage
+from chalkline.workspace import materialize
 
 OBSERVATION = "observation"
 SURVEY = "survey"
@@ -43,12 +45,20 @@ class Tables:
         path = imported.path if imported.exists() else self.path(table)
         return Storage(self.spark, path).size_in_bytes(path)
 
+    def version(self, table: str) -> Hashable:
+        """Something that differs once the table has changed."""
+        imports = self.imported(table).manifest()["version"]
+        return imports or Storage(self.spark, self.folder).state(self.path(table))
+
     def read(self, table: str, **nested: Iterable[str]) -> DataFrame:
         schema, imported = table_schema(table, nested), self.imported(table)
         if imported.exists():
             return imported.read(schema)
         return self.spark.read.schema(schema).parquet(self.path(table))
 
+    def derived(self, table: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return derive(self.read(table))
+
     def submissions(self, topic: str, **nested: Iterable[str]) -> DataFrame:
         return self.read(f"{topic}_submissions", **nested)
 
@@ -73,3 +83,22 @@ class Tables:
         """`record_id` and `name` of all 'observations', 'surveys' or 'roles'."""
         records = self.read("named_records").where(F.col("collection") == collection)
         return records.select("record_id", "name")
+
+
+@dataclass(frozen=True)
+class ReusedTables(Tables):
+    """For streams: keeps a table's file list, and what is derived from it, until it changes."""
+
+    _kept: dict[Hashable, tuple[Hashable, DataFrame]] = field(default_factory=dict)
+
+    def read(self, table: str, **nested: Iterable[str]) -> DataFrame:
+        return self._reused(table, repr(nested), partial(super().read, table, **nested))
+
+    def derived(self, table: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return self._reused(table, derive, lambda: materialize(derive(self.read(table))))
+
+    def _reused(self, table: str, purpose: Hashable, make: Callable[[], DataFrame]) -> DataFrame:
+        key, version = (table, purpose), self.version(table)
+        if key not in self._kept or self._kept[key][0] != version:
+            self._kept[key] = version, make()
+        return self._kept[key][1]

@@ -1,16 +1,20 @@
 """What a raw message announces, and whether it can be used."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.json_values import is_json_object
-from chalkline.operators.joins import rows_with_keys
+from chalkline.operators.joins import MAX_BROADCAST_BYTES, rows_with_keys
+from chalkline.operators.ordered import with_row_numbers
 from chalkline.operators.shape import union_aligned
-from chalkline.sinks.batch_folder import BatchFolder
+from chalkline.sinks.batch_folder import AddRows, BatchFolder
 from chalkline.sources.tables import TOPICS, Tables
+from chalkline.storage import Storage
+from chalkline.workspace import scratch_space, shared_dir
 
 OK = "ok"
 UNKNOWN_SUBMISSION = "unknown_submission"
@@ -21,6 +25,7 @@ MAX_MESSAGES_PER_TASK = 20_000
 # A stretch is 1,024 messages in a row. Files and Kafka replay in the same order, so a task that is
 # run again cuts the same stretches.
 _STRETCH_BITS = 10
+_BUNDLE_BYTES = 96
 
 _OBJECT_ID = r"\A[0-9a-f]{24}\z"
 
@@ -38,29 +43,55 @@ def fetch_named(
     return union_aligned(*map(of_topic, topics))
 
 
-def deliveries(messages: DataFrame, documents: DataFrame) -> DataFrame:
+@contextmanager
+def bounded_parts(messages: DataFrame, most: int) -> Iterator[list[DataFrame]]:
+    """A batch in parts of at `most` so many messages, each part naming neighbouring submissions."""
+    parts = math.ceil(messages.count() / most)
+    if parts <= 1:
+        yield [messages]
+        return
+    spark = messages.sparkSession
+    with Storage(spark, shared_dir(spark)).temporary_folder(shared_dir(spark)) as folder:
+        with scratch_space(spark):
+            numbered = with_row_numbers(messages, [], ["submission_id"], "number")
+            dealt = numbered.withColumn("part", F.expr(f"number DIV {most}"))
+            dealt.write.parquet(f"{folder}/parts", partitionBy="part")
+        reader = spark.read.schema(messages.schema)
+        yield [reader.parquet(f"{folder}/parts/part={part}") for part in range(parts)]
+
+
+def deliveries(
+    messages: DataFrame, documents: DataFrame, details: DataFrame | None = None
+) -> DataFrame:
     """The documents that messages name, with their `message_ids`, dealt out evenly over the tasks.
 
     The messages in one stretch of the log that name the same submission share a row. A submission
     that is announced over and over is thus worked out once per stretch, each time by another task.
+    The submissions' `details` are dealt out alike and joined there, so documents move only once.
     """
     stretch = F.shiftright(F.monotonically_increasing_id(), _STRETCH_BITS)
-    bundles = (
-        messages.withColumn("stretch", stretch)
-        .groupBy("submission_id", "stretch")
-        .agg(F.collect_list("message_id").alias("message_ids"))
-    )
-    delivered = bundles.join(documents, "submission_id")
-    # By the two columns themselves, Spark would skip this shuffle and merge the small bundles.
-    dealt_out = delivered.repartition(_task_count(messages), F.xxhash64("submission_id", "stretch"))
-    return dealt_out.select(*documents.columns, "message_ids")
+    bundle = ["submission_id", "stretch"]
+    ids = F.collect_list("message_id").alias("message_ids")
+    bundles = messages.withColumn("stretch", stretch).groupBy(bundle).agg(ids)
+    count, id_bytes = messages.agg(F.count("*"), F.sum(F.octet_length("submission_id"))).first()
+    if (id_bytes or 0) + count * _BUNDLE_BYTES <= MAX_BROADCAST_BYTES:
+        bundles = F.broadcast(bundles)
+    tasks = _task_count(count, messages.sparkSession.sparkContext.defaultParallelism)
+
+    def dealt_out(rows: DataFrame) -> DataFrame:
+        return rows.join(bundles, "submission_id").repartition(tasks, *bundle)
 
+    delivered = dealt_out(documents)
+    if details is not None:
+        delivered = delivered.join(dealt_out(details).drop("message_ids").hint("merge"), bundle)
+    added = delivered.drop(*documents.columns, "stretch").columns
+    return delivered.select(*documents.columns, *added)
 
-def _task_count(messages: DataFrame) -> int:
+
+def _task_count(messages: int, cores: int) -> int:
     """Enough tasks to use the cores and keep each task small, but none with next to no work."""
-    count, cores = messages.count(), messages.sparkSession.sparkContext.defaultParallelism
-    worthwhile = math.ceil(count / MIN_MESSAGES_PER_TASK)
-    return max(1, min(cores, worthwhile), math.ceil(count / MAX_MESSAGES_PER_TASK))
+    worthwhile = math.ceil(messages / MIN_MESSAGES_PER_TASK)
+    return max(1, min(cores, worthwhile), math.ceil(messages / MAX_MESSAGES_PER_TASK))
 
 
 def with_outcome(messages: DataFrame, submissions: DataFrame, strict_ids: bool) -> DataFrame:
@@ -92,19 +123,21 @@ class MessageLedger:
     def __init__(self, spark: SparkSession, job_dir: str):
         self._folder = BatchFolder(spark, f"{job_dir}/messages")
 
-    def append(self, judged: DataFrame, batch_id: int) -> None:
+    def has(self, batch_id: int) -> bool:
+        return self._folder.has(batch_id)
+
+    @contextmanager
+    def in_parts(self, batch_id: int) -> Iterator[AddRows]:
+        """Takes a batch's messages `with_outcome`, and enters them when the block ends well."""
+
         def kept_unless(name: str, dropped: Column) -> Column:
             return F.when(~dropped, F.col(name)).alias(name)
 
         outcome = F.col("outcome")
-        rows = judged.select(
-            "message_id",
-            "topic",
-            kept_unless("submission_id", ~outcome.isin(OK, UNKNOWN_SUBMISSION)),
-            kept_unless("body", outcome == OK),
-            "outcome",
-        )
-        self._folder.append(rows, batch_id, partition_by=["outcome"])
+        submission = kept_unless("submission_id", ~outcome.isin(OK, UNKNOWN_SUBMISSION))
+        columns = ("message_id", "topic", submission, kept_unless("body", outcome == OK), outcome)
+        with self._folder.in_parts(batch_id, partition_by=["outcome"]) as add:
+            yield lambda judged: add(judged.select(*columns))
 
     def read(self) -> DataFrame:
         return self._folder.read(self.COLUMNS)

@@ -4,6 +4,7 @@ import logging
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from functools import lru_cache, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chalkline.functions.json_values import string_member
 from chalkline.settings import Settings
-from chalkline.sources.tables import Tables
+from chalkline.sources.tables import ReusedTables, Tables
 from chalkline.sources.topics import read_messages
 from chalkline.workspace import cached, one_off_settings
 
@@ -35,6 +36,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.settings = settings
         self.folder = f"{settings.output_dir}/streams/{self.name}"
+        self._tables_in = lru_cache(maxsize=2)(partial(ReusedTables, folder=settings.data_dir))
 
     @abstractmethod
     def handle(self, messages: DataFrame, tables: Tables, batch_id: int) -> None:
@@ -60,7 +62,7 @@ class StreamJob(ABC):
     def _decode_and_handle(self, batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
         with cached(batch.withColumn("submission_id", string_member("body", "_id"))) as messages:
-            self.handle(messages, Tables(batch.sparkSession, self.settings.data_dir), batch_id)
+            self.handle(messages, self._tables_in(batch.sparkSession), batch_id)
         log.info("%s: handled batch %d in %.1f s", self.name, batch_id, time.monotonic() - started)
 
     def _start_query(

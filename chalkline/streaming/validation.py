@@ -16,8 +16,8 @@ class MessageValidation(StreamJob):
         self.ledger = MessageLedger(spark, self.folder)
 
     def handle(self, messages: DataFrame, tables: Tables, batch_id: int) -> None:
-        judged = with_outcome(messages, fetch_named(messages, tables), strict_ids=True)
-        self.ledger.append(judged, batch_id)
+        with self.ledger.in_parts(batch_id) as enter:
+            enter(with_outcome(messages, fetch_named(messages, tables), strict_ids=True))
 
 
 def message_validation_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,26 +5,35 @@ other. Every announcement counts: a submission announced twice is reported twice
 """
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from chalkline.operators.shape import named, union_aligned
 from chalkline.plans.answer_checks import REJECT_COLUMNS, rejected_answers
-from chalkline.plans.answer_records import Deliver, answer_messages
+from chalkline.plans.answer_records import answer_messages
 from chalkline.plans.backfill import ANSWERS, EVIDENCE
 from chalkline.plans.evidence_records import EVIDENCE_FIELDS, evidence_records
 from chalkline.plans.lookups import BatchLookups
 from chalkline.plans.message_format import MessageFormat
 from chalkline.settings import Settings
-from chalkline.sinks.batch_folder import BatchFolder
+from chalkline.sinks.batch_folder import AddRows, BatchFolder
 from chalkline.sinks.topics import send_to_topic
 from chalkline.sources.tables import OBSERVATION, SURVEY, Tables
-from chalkline.streaming.announcements import MessageLedger, deliveries, fetch_named, with_outcome
+from chalkline.streaming.announcements import (
+    MessageLedger,
+    bounded_parts,
+    deliveries,
+    fetch_named,
+    with_outcome,
+)
+from chalkline.streaming.retries import Retries
 from chalkline.streaming.runner import StreamJob, run_together
-from chalkline.workspace import cached, one_off_settings, side_by_side
+from chalkline.workspace import cached, one_off_settings, run_folder, side_by_side
 
 _ANSWER_COLUMNS = """
     message_id bigint, submission_id string, answer_no int, instance_no int, member_no int,
@@ -44,31 +53,63 @@ class Worker(StreamJob):
     def __init__(self, spark: SparkSession, settings: Settings):
         super().__init__(spark, settings)
         self.topics = (self.topic,)
-        self.format = MessageFormat(self.topic, settings.stream.blank_missing)
+        self.format = MessageFormat.of(self.topic, settings.stream)
         self.ledger = MessageLedger(spark, self.folder)
+        self.retries = Retries(spark, self.folder, self.topic)
         self.sink = BatchFolder(spark, f"{self.folder}/records")
+        self._batches_read = 0
+        self._last_retried: Hashable = None
+
+    def start(self) -> list[StreamingQuery]:
+        """With `retry_early_messages`, waiting messages are retried now and at every trigger."""
+        stream = self.settings.stream
+        if not stream.retry_early_messages:
+            return super().start()
+        self.retry_waiting()
+        if stream.trigger_seconds is None:
+            return super().start()
+        clock = (
+            self.spark.readStream.load(format="rate")
+            .writeStream.option("checkpointLocation", run_folder(self.spark))
+            .trigger(processingTime=f"{stream.trigger_seconds} seconds")
+            .foreachBatch(lambda _ticks, _batch_id: self.retry_waiting())
+        )
+        return [*super().start(), clock.start()]
 
-    def handle(self, messages: DataFrame, tables: Tables, batch_id: int) -> None:
-        def keep_ledger() -> None:
-            self.ledger.append(with_outcome(messages, submissions, strict_ids=False), batch_id)
-
-        def report() -> None:
-            self.report(submissions, partial(deliveries, messages), tables, batch_id)
+    def retry_waiting(self) -> None:
+        """Report the messages that came before their submission, if that has been stored since."""
+        tables = self._tables_in(self.spark)
+        state = self._batches_read, tables.version(f"{self.topic}_submissions")
+        if state != self._last_retried:
+            self.retries.catch_up(tables, self.handle)
+            self._last_retried = state
 
-        with cached(fetch_named(messages, tables, self.topics, **self.fields_read)) as submissions:
-            side_by_side(tables.spark, [report, keep_ledger])
+    def handle(self, messages: DataFrame, tables: Tables, batch_id: int) -> None:
+        """Works on a bounded part at a time. Outputs appear when all are done, the ledger last."""
+        most = self.settings.stream.max_messages_per_batch
+        with bounded_parts(messages, most) as parts, ExitStack() as opened:
+            enter = opened.enter_context(self.ledger.in_parts(batch_id))
+            outputs = [opened.enter_context(output) for output in self.outputs(batch_id)]
+            for part in parts:
+                fetched = fetch_named(part, tables, self.topics, **self.fields_read)
+                with cached(fetched) as submissions:
+                    report = partial(self.report, part, submissions, tables, *outputs)
+                    judged = with_outcome(part, submissions, strict_ids=False)
+                    side_by_side(tables.spark, [report, partial(enter, judged)])
+        self._batches_read += 1
+
+    def outputs(self, batch_id: int) -> list[AbstractContextManager[AddRows]]:
+        """Where a batch's rows go. The first output takes the messages."""
+        stream = self.settings.stream
+        if stream.sink == "kafka":
+            return [nullcontext(partial(send_to_topic, stream=stream, worker=self.name))]
+        return [self.sink.in_parts(batch_id, "text", **self.settings.json_options())]
 
     @abstractmethod
     def report(
-        self, submissions: DataFrame, deliver: Deliver, tables: Tables, batch_id: int
+        self, messages: DataFrame, submissions: DataFrame, tables: Tables, *outputs: AddRows
     ) -> None:
-        """Build the messages of the batch's submissions and `send` them."""
-
-    def send(self, messages: DataFrame, batch_id: int) -> None:
-        if self.settings.stream.sink == "kafka":
-            send_to_topic(messages, self.settings.stream, self.name)
-        else:
-            self.sink.append(messages, batch_id, "text", **self.settings.json_options())
+        """Give each of the `outputs` its rows for the submissions that the messages name."""
 
     def records(self, columns: str) -> DataFrame:
         """The declared columns of all records in the worker's folder."""
@@ -95,16 +136,20 @@ class AnswerWorker(Worker):
         super().__init__(spark, settings)
         self._rejects = BatchFolder(spark, f"{self.folder}/rejected_answers")
 
+    def outputs(self, batch_id: int) -> list[AbstractContextManager[AddRows]]:
+        return [*super().outputs(batch_id), self._rejects.in_parts(batch_id)]
+
     def report(
-        self, submissions: DataFrame, deliver: Deliver, tables: Tables, batch_id: int
+        self, messages: DataFrame, submissions: DataFrame, tables: Tables, *outputs: AddRows
     ) -> None:
         def send_accepted() -> None:
-            site, blank_missing = self.settings.site, self.settings.stream.blank_missing
-            self.send(answer_messages(submissions, deliver, lookups, site, blank_missing), batch_id)
+            deliver = partial(deliveries, messages)
+            send(answer_messages(submissions, deliver, lookups, self.settings.site, self.format))
 
         def keep_rejected() -> None:
-            self._rejects.append(rejected_answers(submissions, lookups), batch_id)
+            keep(rejected_answers(submissions, lookups))
 
+        send, keep = outputs
         lookups = BatchLookups(tables, self.topic, submissions)
         side_by_side(tables.spark, [send_accepted, keep_rejected])
 
@@ -118,11 +163,11 @@ class EvidenceWorker(Worker):
     fields_read = {"answers": EVIDENCE_FIELDS}
 
     def report(
-        self, submissions: DataFrame, deliver: Deliver, tables: Tables, batch_id: int
+        self, messages: DataFrame, submissions: DataFrame, tables: Tables, *outputs: AddRows
     ) -> None:
-        questions = tables.read("questions")
+        (send,), questions = outputs, tables.read("questions")
         records = evidence_records(submissions, questions, self.topic, self.settings.site)
-        self.send(self.format.messages(deliver(records)), batch_id)
+        send(self.format.messages(deliveries(messages, records)))
 
 
 class ObservationAnswers(AnswerWorker):

@@ -5,10 +5,12 @@ import pytest
 
 from chalkline.details import answers as details
 from chalkline.operators.answers import LEAF_KEY
+from chalkline.operators.forms import POINTS_COLUMNS
 from chalkline.plans.backfill import (
     ANSWERS,
     all_answer_records,
     all_messages,
+    answer_consumer_blanks,
     observation_answer_backfill,
     survey_answer_backfill,
 )
@@ -16,7 +18,7 @@ from chalkline.plans.exports import answer_message_encoding
 from chalkline.plans.lookups import BatchLookups, Lookups
 from chalkline.plans.message_format import MessageFormat
 from chalkline.plans.submission_context import observation_context_by_role
-from chalkline.settings import Site
+from chalkline.settings import Site, StreamSettings
 from chalkline.sources.tables import Tables
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of
@@ -207,7 +209,9 @@ SHARED_MESSAGE = {
 
 
 def messages_of(spark, data_dir, topic, site=Site(), **options):
-    messages = all_messages(Tables(spark, data_dir), topic, ANSWERS, site, **options)
+    messages = all_messages(
+        Tables(spark, data_dir), topic, ANSWERS, site, StreamSettings(**options)
+    )
     return [
         json.loads(line, object_pairs_hook=without_repeated_keys) for (line,) in messages.collect()
     ]
@@ -307,15 +311,66 @@ def test_messages_say_what_the_table_of_records_says(spark, hostile_dir, topic):
     records = all_answer_records(Tables(spark, hostile_dir), topic, Site())
     encoded = records.select(MessageFormat(topic).message(records.columns))
     expected = [json.loads(line) for (line,) in encoded.collect()]
-    open_keys = {f"{kind}{part}" for kind in ("zone", "hub") for part in ("", "Name", "ExternalId")}
-    sent = [
-        {key: value for key, value in message.items() if key not in open_keys}
-        for message in messages_of(spark, hostile_dir, topic)
-    ]
+    sent = messages_of(spark, hostile_dir, topic)
+    assert topic == "survey" or any("zoneExternalId" in message for message in sent)
     canonical = partial(json.dumps, sort_keys=True)
     assert expected and sorted(map(canonical, sent)) == sorted(map(canonical, expected))
 
 
+def expected_blanks(topic, record, solution, program_is_unknown):
+    """Each key that has a rule, with its value or else 'absent'."""
+    key = MessageFormat(topic).key
+    by_points = solution is not None and solution["scoring_system"] in ("pointsBasedScoring", None)
+    if_null = dict.fromkeys(POINTS_COLUMNS, "" if by_points else "absent")
+    if_null |= dict.fromkeys(("evidences", "evidence_count"), "absent")
+    if_null |= dict.fromkeys(("program_id", "program_external_id"))
+    program = ["program_name"]
+    if topic == "observation":
+        names = "school_types administration_types criteria_level_report distance_in_meters"
+        if_null |= dict.fromkeys(names.split(), "")
+        program.append("program_description")
+    values = {
+        name: empty if record[name] is None else record[name] for name, empty in if_null.items()
+    }
+    for name in program:
+        blank = topic == "observation" and None in map(record.get, program)
+        values[name] = "absent" if program_is_unknown else "" if blank else record[name]
+    parents = ("id", "question", "response_type", "external_id", "sequence")
+    for name in ("instance_no", *(f"parent_{field}" for field in parents)):
+        values[name] = record[name] if record["instance_no"] else ""
+    kinds = {"blank_keys": "", "null_keys": None, "absent_keys": "absent"}
+    lists = {
+        kind: sorted(key(name) for name, value in values.items() if value == wanted)
+        for kind, wanted in kinds.items()
+    }
+    return {"source": topic, **{name: record[name] for name in LEAF_KEY}, **lists}
+
+
+def test_consumers_get_a_blank_a_null_or_no_key_field_by_field(spark, hostile_dir):
+    solutions = {row["solution_id"]: row for row in read_rows(hostile_dir, "solutions")}
+    expected = []
+    for topic, reference, program_key in (
+        ("observation", "program_id", "program_id"),
+        ("survey", "program_external_id", "external_id"),
+    ):
+        programs = {None, *(row[program_key] for row in read_rows(hostile_dir, "programs"))}
+        given = {
+            row["submission_id"]: row for row in read_rows(hostile_dir, f"{topic}_submissions")
+        }
+        for record in rows_of(all_answer_records(Tables(spark, hostile_dir), topic, Site())):
+            own = given[record["submission_id"]]
+            solution, is_unknown = solutions.get(own["solution_id"]), own[reference] not in programs
+            expected.append(expected_blanks(topic, record, solution, is_unknown))
+    assert_same_rows(rows_of(answer_consumer_blanks(spark, hostile_dir)), expected)
+    assert {"programName", "minScore"} <= {key for row in expected for key in row["absent_keys"]}
+
+
+def test_consumer_blanks_leave_filled_values_as_they_are(spark, one_matrix_answer):
+    (usual,) = messages_of(spark, one_matrix_answer, "observation")
+    (message,) = messages_of(spark, one_matrix_answer, "observation", consumer_blanks=True)
+    assert message == usual | {"administrationTypes": ""}
+
+
 FAN_OUT = [
     (answer("free", "hello"), [("hello", "shown")]),
     (answer("free", "hello", labels=[]), []),

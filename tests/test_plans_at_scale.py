@@ -1,13 +1,16 @@
 """Properties of the plans that matter on a cluster, checked with broadcasts turned off."""
 
 import re
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from chalkline.audits.conduct import field_audit_sample
 from chalkline.details.answers import answer_criteria_levels, answer_geo_validation
 from chalkline.operators.joins import join_summary, rows_with_keys
+from chalkline.plans.answer_records import answer_messages
 from chalkline.plans.backfill import (
     ANSWERS,
     all_answer_records,
@@ -15,10 +18,13 @@ from chalkline.plans.backfill import (
     observation_answer_backfill,
 )
 from chalkline.plans.lookups import Lookups
+from chalkline.plans.message_format import MessageFormat
 from chalkline.plans.observation_status import status_rows
-from chalkline.plans.project_report import project_rows
-from chalkline.settings import Site
+from chalkline.plans.project_report import PROJECT_JOB
+from chalkline.settings import Settings, Site
+from chalkline.sinks.daily_table import DailyTable
 from chalkline.sources.tables import Tables
+from chalkline.streaming.announcements import deliveries
 from tests.support.plans import final_plan
 
 NOTHING_IS_SMALL = {
@@ -61,11 +67,55 @@ def test_a_shared_account_is_split_in_the_status_job(spark, set_conf, large_samp
     assert "answers" not in plan
 
 
-def test_flat_project_rows_are_never_shuffled(spark, set_conf, sample_dir):
+def test_flat_project_rows_are_never_shuffled(spark, set_conf, sample_dir, tmp_path, monkeypatch):
+    def noting_the_plan(table, rows):
+        plans.append(final_plan(written := arranged(table, rows)))
+        return written
+
     set_conf(NOTHING_IS_SMALL)
+    plans, arranged = [], DailyTable.arranged
+    monkeypatch.setattr(DailyTable, "arranged", noting_the_plan)
+    PROJECT_JOB.run(spark, Settings(sample_dir, str(tmp_path)))
+    (plan,) = plans
+    above_explodes, _, below = plan.rpartition("Generate explode")
+    assert "Exchange" not in above_explodes and below.count("Exchange rangepartitioning") == 1
+    assert shuffle_keys(plan) == ["user_id", "user_id"]
+
+
+@pytest.mark.parametrize("topic", ["observation", "survey"])
+def test_a_batch_shuffles_its_nested_answers_once(spark, set_conf, sample_dir, capsys, topic):
     tables = Tables(spark, sample_dir)
-    plan = final_plan(project_rows(tables.read("projects"), tables.read("user_profiles"), Site()))
-    assert shuffle_keys(plan) == ["project_id", "user_id", "user_id"]
+    submissions = tables.submissions(topic)
+    messages = submissions.selectExpr("submission_id", "xxhash64(submission_id) AS message_id")
+    deliver, lookups = partial(deliveries, messages), Lookups(tables, topic)
+    answer_messages(
+        submissions, deliver, lookups, Site(), MessageFormat(topic)
+    ).explain("formatted")
+    moved = re.findall(r"Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum("answers#" in columns for columns in moved) == 1
+
+
+def test_only_files_with_a_hit_are_read_at_full_width(spark, set_conf, tmp_path):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    tables = Tables(spark, str(tmp_path))
+    surveys = spark.range(10_000, 26_000).selectExpr(
+        "concat('abc', id) AS submission_id", "md5(string(id)) AS created_by"
+    )
+    stored = tables.imported("survey_submissions")
+    stored.replace(surveys)
+    stored.upsert(surveys.where("submission_id = 'abc10000'"))
+    keys = surveys.where("submission_id NOT BETWEEN 'abc10600' AND 'abc25399'").drop("created_by")
+
+    # Made up for the test: the files in the middle get a column that can't be read as declared.
+    middle = sorted(tmp_path.glob("*/loads/000001-*/part-*"))[1:-1]
+    for path in middle:
+        ids = pq.read_table(path, columns=["submission_id", "load_number"])
+        pq.write_table(ids.append_column("created_by", ids["load_number"]), path)
+        path.with_name(f".{path.name}.crc").write_bytes(b"")
+
+    assert len(middle) == 6 and len(rows_with_keys(tables.surveys(), keys).collect()) == 1200
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        tables.surveys().collect()
 
 
 def test_only_the_needed_answer_fields_are_read(spark, set_conf, sample_dir):

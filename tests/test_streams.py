@@ -3,6 +3,7 @@
 import json
 import os
 import random
+import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -13,9 +14,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from chalkline.expected import expected_sql
-from chalkline.plans.backfill import export_backfill
+from chalkline.plans.backfill import export_backfill, survey_answer_backfill
 from chalkline.settings import Settings, StreamSettings
+from chalkline.sources.tables import ReusedTables
 from chalkline.sources.topics import from_kafka_records
+from chalkline.storage import Storage
 from chalkline.streaming import results, traffic, workers
 from chalkline.streaming.announcements import deliveries
 from chalkline.streaming.current_answers import CurrentAnswers
@@ -147,7 +150,8 @@ def test_a_worker_loses_and_repeats_nothing_after_a_crash(spark, hostile_dir, in
     settings = inbox.settings(hostile_dir)
     for messages in shuffled_thirds(hostile_dir):
         inbox.deliver(*messages)
-    crash_after(workers.SurveyEvidence(spark, settings), "send")
+    crash_after(workers.SurveyEvidence(spark, settings), "report")
+    crash_after(workers.SurveyEvidence(spark, settings), "handle")
     workers.SurveyEvidence(spark, settings).run()
     worker = workers.SurveyEvidence(spark, settings).run()
 
@@ -246,6 +250,7 @@ def test_unusable_messages_and_answers_are_set_aside_with_a_reason(spark, make_t
 
 def test_values_come_back_from_the_messages_as_they_were_written(spark, make_tables, inbox):
     written = ["2.50", "1e3", "-0", "1" * 30, "true", '["é", 1.0]', '{"a": [1.50]}']
+    written += [" 12 ", '[\n"a",\r\n"b"\n]']
     answers = [{**answer("q", None), "value": text} for text in written]
     tables = make_tables(
         survey_submissions=[{"submission_id": "s", "created_by": "ಕನ್ನಡ", "answers": answers}],
@@ -256,6 +261,93 @@ def test_values_come_back_from_the_messages_as_they_were_written(spark, make_tab
     worker = workers.SurveyAnswers(spark, inbox.settings(tables)).run()
     records = worker.records("answer_no int, question_answer string").collect()
     assert [row.question_answer for row in sorted(records)] == written
+    rebuilt = survey_answer_backfill(spark, tables).select("answer_no", "question_answer")
+    assert sorted(rebuilt.collect()) == sorted(records)
+
+
+def with_photo(submission_id):
+    return {"submission_id": submission_id, "answers": [answer("q", 1, file_name=[{"name": "a"}])]}
+
+
+def reported(worker):
+    return sorted(message_id for (message_id,) in worker.records("message_id bigint").collect())
+
+
+def test_a_large_file_is_worked_through_in_bounded_parts(spark, make_tables, inbox):
+    class Watched(workers.SurveyEvidence):
+        def report(self, messages, *others):
+            sizes.append(messages.count())
+            super().report(messages, *others)
+
+    sizes = []
+    tables = make_tables(survey_submissions=[with_photo(str(number)) for number in range(100)])
+    inbox.deliver(*(announcement(n, "survey", str(max(n - 150, 0))) for n in range(250)))
+    settings = inbox.settings(tables, max_messages_per_batch=100)
+    crash_after(workers.SurveyEvidence(spark, settings), "report")
+    worker = Watched(spark, settings).run()
+    assert sizes == [100, 100, 50] and reported(worker) == [*range(250)]
+    assert worker.ledger.read().where("outcome = 'ok'").count() == 250
+
+
+def store_surveys(data_dir, *ids):
+    path = Path(data_dir, "survey_submissions.parquet")
+    write_rows(path, "survey_submissions", [*map(with_photo, ids)])
+
+
+def test_early_messages_are_reported_once_across_imports_and_crashes(spark, make_tables, inbox):
+    def worker():
+        return workers.SurveyEvidence(spark, inbox.settings(tables, retry_early_messages=True))
+
+    def refuse_ledger(storage, staged, final):
+        if "/messages/" in final:
+            raise OSError("power cut")
+        commit(storage, staged, final)
+
+    tables, commit, (first, second, never) = make_tables(), Storage.commit, (c * 24 for c in "abc")
+    named = [(1, first), (1, first), (2, second), (3, never), (4, "short")]
+    inbox.deliver(*(announcement(number, "survey", id_) for number, id_ in named))
+    inbox.deliver(announcement(1, "survey", first))
+    assert reported(worker().run()) == []
+
+    store_surveys(tables, first)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Storage, "commit", refuse_ledger)
+        worker().run()
+    store_surveys(tables, first, second)
+    for _ in range(2):
+        assert reported(worker().run()) == [1, 1, 1, 2]
+    assert [row.message_id for row in worker().retries.waiting().collect()] == [3]
+
+
+def test_a_running_worker_retries_without_a_new_message(spark, make_tables, inbox):
+    tables = make_tables()
+    inbox.deliver(announcement(1, "survey", "a" * 24))
+    settings = inbox.settings(tables, retry_early_messages=True, trigger_seconds=0.2)
+    worker = workers.SurveyEvidence(spark, settings)
+    reading, clock = worker.start()
+    try:
+        reading.processAllAvailable()
+        store_surveys(tables, "a" * 24)
+        deadline = time.monotonic() + 120
+        while not worker.ledger.has(-1) and time.monotonic() < deadline:
+            clock.awaitTermination(0.2)
+    finally:
+        reading.stop()
+        clock.stop()
+    assert reported(worker) == [1]
+
+
+def test_a_stream_keeps_what_it_derives_from_a_table_until_the_table_changes(spark, make_tables):
+    def ids(rows):
+        return rows.select("submission_id")
+
+    tables = ReusedTables(spark, make_tables(survey_submissions=[with_photo("old")]))
+    first = tables.derived("survey_submissions", ids)
+    assert tables.derived(
+        "survey_submissions", ids
+    ) is first and tables.surveys() is tables.surveys()
+    store_surveys(tables.folder, "new")
+    assert tables.derived("survey_submissions", ids).collect() == [("new",)]
 
 
 def test_only_a_newer_message_replaces_current_answers(spark, make_tables, inbox):
