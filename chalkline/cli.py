@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from chalkline.catalog import Query, all_queries
 from chalkline.plans.backfill import ANSWERS, EVIDENCE, export_backfill
 from chalkline.plans.daily_run import DAILY_JOBS, run_daily_jobs
+from chalkline.plans.erasure import erase_users
 from chalkline.plans.ingest import COLLECTIONS, import_collection
 from chalkline.session import LARGE_STATE_CONF, build_session
 from chalkline.settings import Settings
@@ -85,6 +86,13 @@ def _import(spark: SparkSession, settings: Settings, arguments: argparse.Namespa
     print(f"{counts.documents} documents imported, {set_aside} lines set aside")
 
 
+def _erase(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> None:
+    requests = spark.read.text(arguments.users).selectExpr("trim(value) AS user_id")
+    tables = Tables(spark, settings.data_dir)
+    with scratch_space(spark):
+        print(erase_users(tables, requests.where("user_id != ''"), settings.output_dir).folder())
+
+
 def _query(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> None:
     query = all_queries()[arguments.name]
     options = _options(query, settings, arguments.set)
@@ -155,8 +163,11 @@ def _parser() -> argparse.ArgumentParser:
         "--merge", action="store_true", help="keep the documents that aren't exported"
     )
 
+    erase = command("erase", _erase, "take users out of the input tables and list their files")
+    erase.add_argument("users", help="a file or folder with one user id per line")
+
     superseded = command("superseded", _superseded, "list old loads that are safe to remove")
-    superseded.add_argument("folder", help="a folder with a latest.json, while no job writes to it")
+    superseded.add_argument("folder", help="a folder with manifests, while no job writes to it")
 
     query = command("query", _query, "run a query and publish its result")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the command list")

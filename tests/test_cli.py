@@ -46,7 +46,7 @@ def test_daily_runs_both_jobs_from_one_file(run, tmp_path, capsys):
     assert "observation_status" in capsys.readouterr().out
     published = {
         path.parent.relative_to(tmp_path / "out").as_posix()
-        for path in tmp_path.rglob("latest.json")
+        for path in tmp_path.rglob("manifests")
     }
     assert published == {
         f"{kind}/{name}"
@@ -220,3 +220,34 @@ def test_mistakes_in_the_settings_are_reported(run, mistake):
 def test_the_example_settings_are_the_defaults():
     example = Settings.from_file(str(Path(__file__).parent.parent / "settings.example.toml"))
     assert example == Settings(example.data_dir, example.output_dir)
+
+
+def test_erasing_users_lists_only_the_files_that_nobody_else_needs(
+    spark, run, make_tables, tmp_path, capsys
+):
+    def files(*paths):
+        return [{"source_path": path} for path in paths]
+
+    def erase(*users):
+        (tmp_path / "users.txt").write_text("\n".join(users))
+        run("erase", f"{tmp_path}/users.txt", data_dir=tables.folder)
+        return sorted(
+            path for (path,) in spark.read.parquet(capsys.readouterr().out.strip()).collect()
+        )
+
+    in_matrix = {"instances": [[{"file_name": files("member")}]], "file_name": files("shared", "")}
+    project = {
+        "project_id": "p", "user_id": "b", "tasks": [{"attachments": files("shared", "Own")}]
+    }
+    data_dir = make_tables(
+        observation_submissions=[{"submission_id": "o", "created_by": "a", "answers": [in_matrix]}],
+        survey_submissions=[{"submission_id": "s", "answers": [{"file_name": files("own")}]}],
+        projects=[project, project],
+        user_profiles=[{"user_id": "a"}, {"user_id": "b"}],
+    )
+    tables = Tables(spark, data_dir)
+
+    assert erase("a", "") == erase("a") == ["member"]
+    assert tables.observations().count() == 0 and tables.read("projects").count() == 2
+    assert tables.imported("user_profiles").manifest()["version"] == 1
+    assert erase("b") == ["Own", "member", "shared"] and tables.surveys().count() == 1
