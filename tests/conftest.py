@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from chalkline.session import build_session
+from tests.support.compare import rows_of
 from tests.support.hostile import hostile_tables
 from tests.support.tables import write_tables
 
@@ -29,14 +30,20 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _samples(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -76,3 +83,18 @@ def set_conf(spark) -> Iterator[Callable[[dict[str, str]], None]]:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def result_of(spark, make_tables) -> Callable[..., list[tuple]]:
+    """Runs a query on the given tables. Gives some columns, rounded and sorted with nulls first."""
+
+    def run(query: Callable, columns: str, **tables: list[dict]) -> list[tuple]:
+        rows = rows_of(query(spark, make_tables(**tables)).select(columns.split()))
+        rounded = (
+            tuple(round(value, 6) if isinstance(value, float) else value for value in row.values())
+            for row in rows
+        )
+        return sorted(rounded, key=lambda row: [(value is not None, value) for value in row])
+
+    return run

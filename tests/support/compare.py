@@ -1,6 +1,7 @@
 """Comparing results as bags of rows."""
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -13,10 +14,10 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
-def duckdb_rows(sql: str, data_dir: str) -> list[dict]:
+def duckdb_rows(sql: str, data_dir: str, tables: Iterable[str] = TABLES) -> list[dict]:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
+        for table in tables:
             path = Path(data_dir) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
