@@ -63,9 +63,9 @@ def infer_word_labels(batches: Sequence[tuple[Words, np.ndarray]]) -> list[np.nd
         seen = _stems_by_document(words, ~own[words.owners], 0) >> 32
         negatives += np.searchsorted(seen, candidates, "right") - np.searchsorted(seen, candidates)
 
-    # Long documents hold more stems, so chance is measured by stems as well as by documents.
-    chance = max(labels.mean(), positives.sum() / max(positives.sum() + negatives.sum(), 1))
-    chance = min(max(chance, 1e-6), _CUE_PRECISION)
+    # Long documents hold more stems, so chance is measured by words as well as by documents.
+    by_word = np.concatenate([own[words.owners] for words, own in batches])
+    chance = min(max(labels.mean(), by_word.sum() / (len(by_word) + 1), 1e-6), _CUE_PRECISION)
     evidence = positives * np.log(_CUE_PRECISION / chance)
     evidence += negatives * np.log((1 - _CUE_PRECISION) / (1 - chance))
     (strong,) = np.nonzero(evidence > np.log(len(candidates) + 1))
