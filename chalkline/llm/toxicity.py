@@ -1,11 +1,11 @@
-"""Finding toxic spans with a linear-chain conditional random field, and scoring documents by them."""
+"""Finding toxic spans with a conditional random field, and scoring documents by them."""
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.llm.batches import even_slices, with_text_results
@@ -13,6 +13,7 @@ from chalkline.llm.crf import ChainModel, fit_chain_model
 from chalkline.llm.frames import whole_text
 from chalkline.llm.letters import Alphabet
 from chalkline.llm.word_features import FEATURE_BITS, Words, infer_word_labels, words_of
+from chalkline.workspace import materialize
 
 _STEPS_PER_EPOCH = 64
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "probability": pa.float64()})
@@ -21,7 +22,10 @@ _RESULT = pa.struct({"score": pa.float64(), "toxic_spans": pa.list_(_SPAN)})
 
 @dataclass(frozen=True)
 class SampleBounds:
-    """The most that a model is fitted on. Within the bounds, documents are chosen by hash."""
+    """The most that a model is fitted on. Within the bounds, documents are chosen by hash.
+
+    A text that would take more than an eighth of the bytes is passed over, never cut.
+    """
 
     toxic_documents: int = 2500
     clean_documents: int = 7500
@@ -91,29 +95,35 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) -> pa.Table:
     """Distinct texts with `toxic`, and a `weight` that undoes the over-sampling of a class."""
-    annotated = dict(labels.dtypes).get("toxic_spans", "").startswith("array<struct")
-    merged = [F.max("toxic").alias("toxic")] + [F.max("toxic_spans").alias("toxic_spans")] * annotated
+    is_annotated = dict(labels.dtypes).get("toxic_spans", "").startswith("array<struct")
+    names = ["toxic", "toxic_spans"] if is_annotated else ["toxic"]
+    merged = [F.max(name).alias(name) for name in names]
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     known = known.withColumn("toxic", F.col("toxic").cast("boolean")).groupBy("doc_id").agg(*merged)
-    toxic_share = known.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
+    share = known.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
 
     by_lot = known.orderBy(F.xxhash64("doc_id"))
     toxic = by_lot.where("toxic").limit(bounds.toxic_documents)
     chosen = toxic.union(by_lot.where("NOT toxic").limit(bounds.clean_documents))
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    size = F.octet_length("text")
-    distinct = texts.where(size <= bounds.text_bytes // 8).groupBy("text").agg(*merged)
+    sample = _within_bytes(texts.groupBy("text").agg(*merged), bounds.text_bytes)
 
-    order = [F.xxhash64("text"), F.col("text")]
-    so_far = F.sum(size).over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
-    within = distinct.withColumn("so_far", so_far).where(F.col("so_far") <= bounds.text_bytes)
-    sample = within.toArrow().sort_by("so_far")
     is_toxic = sample["toxic"].to_numpy()
     sampled_share = (is_toxic.sum() + 0.5) / (len(sample) + 1)
-    weights = np.where(is_toxic, toxic_share / sampled_share, (1 - toxic_share) / (1 - sampled_share))
+    weights = np.where(is_toxic, share / sampled_share, (1 - share) / (1 - sampled_share))
     return sample.append_column("weight", pa.array(weights))
 
 
+def _within_bytes(chosen: DataFrame, budget: int) -> pa.Table:
+    """Fetches the sizes first, and then as many texts, in the order of their hashes, as fit."""
+    measured = chosen.withColumns({"lot": F.xxhash64("text"), "size": F.octet_length("text")})
+    stored = materialize(measured.where(F.col("size") <= budget // 8))
+    sizes = stored.select("lot", "size").toArrow().sort_by("lot")
+    fitting = sizes["lot"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= budget]
+    last_lot = int(fitting.max(initial=-(2**63)))
+    return stored.where(F.col("lot") <= last_lot).toArrow().sort_by("lot")
+
+
 def _words_in_spans(words: Words, spans: list[list[dict] | None]) -> np.ndarray:
     tags = np.zeros(len(words.owners), bool)
     edges = np.searchsorted(words.owners, np.arange(len(spans) + 1))
@@ -125,11 +135,14 @@ def _words_in_spans(words: Words, spans: list[list[dict] | None]) -> np.ndarray:
 
 
 def _summary(marginals: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
-    """Per text: a constant, its highest marginal, and the logs of its toxic words and all words."""
+    """Per text: a constant, its highest marginal, and the log of a soft count of its toxic words.
+
+    The count adds up squares, or the faint marginals of a long text would pass for toxic words.
+    """
     highest = np.zeros(texts)
     np.maximum.at(highest, owners, marginals)
-    expected, words = np.bincount(owners, marginals, texts), np.bincount(owners, minlength=texts)
-    return np.column_stack([np.ones(texts), highest, np.log1p(expected), np.log1p(words / 1000)])
+    count = np.bincount(owners, marginals**2, texts)
+    return np.column_stack([np.ones(texts), highest, np.log1p(count)])
 
 
 def _spans(words: Words, marginals: np.ndarray, texts: int) -> list[list[tuple]]:
