@@ -1,4 +1,4 @@
-"""Rejecting junk by fixed rules and as robust multivariate outliers, with built-in functions only."""
+"""Rejecting junk by fixed rules and as robust multivariate outliers, in plain Spark SQL."""
 
 from dataclasses import dataclass
 
@@ -12,13 +12,14 @@ from chalkline.workspace import materialize
 
 # The transformed statistics, each with the least standard deviation that a model may assume. Logs
 # and square roots even out the variances. The least deviations keep a single "%" or a repeated
-# heading from making an outlier in a source where most documents have none.
+# heading from making an outlier in a source where most documents have none. A share of a
+# handful of lines says little, so it is shrunk.
 _FEATURES = {
     "ln(n_words)": 0.5,
     "ln(word_chars / n_words)": 0.03,
     "sqrt(n_symbols / word_chars)": 0.025,
     "sqrt(n_capitals / word_chars)": 0.025,
-    "sqrt(n_dup_lines / n_lines)": 0.1,
+    "sqrt(n_dup_lines / (n_lines + 10))": 0.1,
     "sqrt(n_repeat_words / n_words)": 0.1,
 }
 
