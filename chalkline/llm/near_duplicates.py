@@ -11,10 +11,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.llm.batches import with_text_results
+from chalkline.llm.bucket_search import links_across_components
 from chalkline.llm.frames import broadcast_if_small, document_key
 from chalkline.llm.minhash import Signer, Similarity
 from chalkline.llm.stars import star_components
@@ -22,8 +23,9 @@ from chalkline.operators.joins import join_summary
 from chalkline.workspace import materialize
 
 _SKETCH = pa.struct({"n_shingles": pa.int64(), "set_digest": pa.binary(), "signature": pa.binary()})
-_PAIRS = pa.schema({"bucket": pa.int64(), "a": pa.int64(), "b": pa.int64(), "more": pa.bool_()})
-_PARTNERS_TRIED_FIRST = 4
+
+# In a tile, a long text takes the place of several short ones.
+_BYTES_PER_WEIGHT = 4096
 
 
 def near_duplicate_groups(
@@ -68,8 +70,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return among(special, "left_anti").union(among(repeated, "left_semi").dropDuplicates(["doc_id"]))
 
 
-def _link_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:
-    """(node, root) for the documents that stand for distinct sets."""
+def _link_sets(
+    sets: DataFrame, texts: DataFrame, similarity: Similarity, tile_size: int
+) -> DataFrame:
+    """Links between the documents that stand for distinct sets."""
     width = similarity.rows_per_band
     bands = sets.selectExpr("*", f"explode(sequence(0, {similarity.bands - 1})) AS band")
     bucket = f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket"
@@ -77,96 +81,20 @@ def _link_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity, tile_s
     shared = bands.groupBy("bucket").agg(
         F.min_by("set_no", "doc_id").alias("pivot"), F.count("*").alias("size")
     )
-    members = materialize(join_summary(bands, shared.where("size > 1"), "bucket"))
+    members = materialize(join_summary(bands.drop("doc_id"), shared.where("size > 1"), "bucket"))
 
     in_buckets = sets.join(members.select("set_no").distinct(), "set_no")
-    candidates = in_buckets.join(texts, "key").select("set_no", "doc_id", "signature", "text", "key")
-    candidates = materialize(candidates.dropDuplicates(["key"]).drop("key"))
+    weight = F.ceil(F.octet_length("text") / _BYTES_PER_WEIGHT).alias("weight")
+    fetched = in_buckets.join(texts, "key").dropDuplicates(["key"])
+    candidates = materialize(fetched.select("set_no", "doc_id", "signature", "text", weight))
 
     around_pivots = members.selectExpr("pivot AS a", "set_no AS b").where("a != b")
     roots = star_components(_confirmed(around_pivots, candidates, similarity))
-    members = members.where("size > 2 AND set_no != pivot")
-    # A few partners are usually enough to join two components. All are tried only where they weren't.
-    for partners in (_PARTNERS_TRIED_FIRST, None):
-        tiles = _tiles(members, roots, candidates.select("set_no", "signature"), tile_size)
-        pairs = materialize(_similar_pairs(tiles, similarity, partners))
-        found, unfinished = pairs.selectExpr("count(*)", "any(more)").first()
-        if found:
-            links = materialize(_confirmed(pairs, candidates, similarity))
-            roots = star_components(roots.union(links)) if links.count() else roots
-        if not unfinished:
-            break
-        members = join_summary(members, pairs.where("more").select("bucket").distinct(), "bucket")
-    return roots
-
-
-def _tiles(members: DataFrame, roots: DataFrame, signatures: DataFrame, size: int) -> DataFrame:
-    """Lists of about `size` `outsiders` and `others` that cover a bucket's pairs across components.
-
-    Outsiders are the members beyond the bucket's largest component. A bucket without any is done.
-    """
-    labelled = members.join(roots, F.col("doc_id") == F.col("node"), "left").selectExpr(
-        "bucket", "band", "set_no", "coalesce(root, doc_id) AS component"
+    labels = candidates.join(roots, F.col("doc_id") == F.col("node"), "left").selectExpr(
+        "set_no", "weight", "coalesce(root, doc_id) AS component"
     )
-    components = labelled.groupBy("bucket", "component").count()
-    buckets = components.groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / size).alias("rows"),
-        F.ceil(F.sum("count") / size).alias("columns"),
-    )
-    unsettled = join_summary(labelled, buckets.where("rows > 0"), "bucket").join(signatures, "set_no")
-
-    def cell(row: Column, column: Column, as_outsider: bool) -> Column:
-        return F.struct(row.alias("row"), column.alias("column"), F.lit(as_outsider).alias("side"))
-
-    def each(count: str) -> Column:
-        return F.sequence(F.lit(0), F.col(count) - 1)
-
-    own_row, own_column = (F.pmod(F.xxhash64("set_no"), count) for count in ("rows", "columns"))
-    is_outsider = F.col("component") != F.col("largest")
-    down = F.transform(each("rows"), lambda row: cell(row, own_column, False))
-    across = F.transform(each("columns"), lambda column: cell(own_row, column, True))
-    member = F.struct("set_no", "component", "signature", is_outsider.alias("is_outsider"))
-    cells = F.inline(F.when(is_outsider, F.concat(down, across)).otherwise(down))
-    placed = unsettled.select("bucket", "band", member.alias("member"), cells)
-    return placed.groupBy("bucket", "band", "row", "column").agg(
-        F.collect_list(F.when(F.col("side"), F.col("member"))).alias("outsiders"),
-        F.collect_list(F.when(~F.col("side"), F.col("member"))).alias("others"),
-    )
-
-
-def _similar_pairs(tiles: DataFrame, similarity: Similarity, partners: int | None) -> DataFrame:
-    """The pairs (a, b) of each tile that pass the signature test, from their first shared band only.
-
-    With a number of `partners`, each outsider gives its closest ones, and `more` if it has others.
-    """
-
-    def unpacked(members: pa.ListScalar) -> list[np.ndarray]:
-        numbers, components, signatures, outside = members.values.flatten()
-        minima = np.frombuffer(b"".join(signatures.to_pylist()), np.uint8)
-        by_band = minima.reshape(-1, similarity.bands, similarity.rows_per_band)
-        return [numbers.to_numpy(), components.to_numpy(), by_band, np.array(outside, bool)]
-
-    def pairs_in(bucket: int, band: int, outsiders: pa.ListScalar, others: pa.ListScalar) -> Iterator:
-        numbers, components, signatures, outside = unpacked(others)
-        for number, component, signature, _ in zip(*unpacked(outsiders)):
-            equal = signatures == signature
-            agreement = equal.sum(axis=(1, 2))
-            unseen = (components != component) & (~outside | (numbers < number))
-            (close,) = np.nonzero(unseen & (agreement >= similarity.least_agreement))
-            close = close[~equal[close, :band].all(axis=2).any(axis=1)]
-            chosen = close[np.lexsort((numbers[close], -agreement[close]))][:partners]
-            for partner in numbers[chosen]:
-                yield {"bucket": bucket, "a": number, "b": partner, "more": len(close) > len(chosen)}
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            where = batch["bucket"].to_pylist(), batch["band"].to_pylist()
-            for tile in zip(*where, batch["outsiders"], batch["others"]):
-                if pairs := list(pairs_in(*tile)):
-                    yield pa.RecordBatch.from_pylist(pairs, _PAIRS)
-
-    return tiles.mapInArrow(search, "bucket long, a long, b long, more boolean")
+    uncompared = members.where("size > 2 AND set_no != pivot").join(labels, "set_no")
+    return roots.union(links_across_components(uncompared, candidates, similarity, tile_size))
 
 
 def _confirmed(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
