@@ -28,7 +28,8 @@ WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
 MAX_WINDOW_SET_BYTES = 128 * 1024 * 1024
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Java looks single characters up in a table, but tests ranges one by one, at seven times the cost.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 
