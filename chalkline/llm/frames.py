@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
+# For steps that end in a stored table: pack it tightly, and give back their shuffle files at once.
+LEAN_ON_DISK = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -1,6 +1,5 @@
 """Removing every long passage that has already occurred in the corpus."""
 
-import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -10,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chalkline.llm.batches import in_batches
-from chalkline.llm.frames import whole_text
+from chalkline.llm.frames import LEAN_ON_DISK, session_settings, whole_text
 from chalkline.llm.suffix_index import SuffixIndex
 from chalkline.llm.window_matches import repeated_spans
+from chalkline.workspace import run_folder, scratch_space
 
 _LAST_ID = 2**63 - 1
-_TEXT_BYTES_PER_SHARD = 32 * 1024 * 1024
 _RESULT = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -46,25 +45,23 @@ def remove_repeats(
         F.hash(content).alias("variant"),
         content.alias("content"),
     )
-    batch_no = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
-    with SuffixIndex(docs.sparkSession, window, _shard_count(texts)) as index:
-        matched = [index.add(texts.where(batch_no == batch)) for batch in range(batches)]
+    spark, folder = docs.sparkSession, run_folder(docs.sparkSession)
+    with scratch_space(spark), session_settings(spark, LEAN_ON_DISK):
+        spans = repeated_spans(texts, _matched_suffixes(texts, window, batches), window, max_family)
+        in_order = F.sort_array(F.collect_list(F.array("start", "end"))).alias("spans")
+        spans.groupBy("doc_id", "variant").agg(in_order).write.parquet(folder)
 
-    # Both joins read the same shuffle of the texts.
-    spread = texts.repartition("doc_id", "variant")
-    spans = repeated_spans(spread, reduce(DataFrame.union, matched), window, max_family)
-    per_text = spans.groupBy("doc_id", "variant").agg(
-        F.sort_array(F.collect_list(F.array("start", "end"))).alias("spans")
-    )
-    joined = spread.join(per_text, ["doc_id", "variant"], "left")
-    return joined.select("given_id", "content", "spans").mapInArrow(_apply, from_arrow_schema(_RESULT))
+    joined = texts.join(spark.read.parquet(folder), ["doc_id", "variant"], "left")
+    to_cut = joined.select("given_id", "content", "spans")
+    return to_cut.mapInArrow(_apply, from_arrow_schema(_RESULT))
 
 
-def _shard_count(texts: DataFrame) -> int:
-    spark = texts.sparkSession
-    size = texts.agg(F.sum(F.length("content"))).first()[0] or 0
-    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(size / _TEXT_BYTES_PER_SHARD))
-    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+def _matched_suffixes(texts: DataFrame, window: int, batches: int) -> DataFrame:
+    capacity = texts.agg(F.sum(F.length("content"))).first()[0] or 0
+    batch_no = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
+    with SuffixIndex(texts.sparkSession, window, capacity) as index:
+        matched = [index.add(texts.where(batch_no == batch)) for batch in range(batches)]
+    return reduce(DataFrame.union, matched)
 
 
 def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,50 +1,56 @@
 """A growing index of a corpus as a logarithmic family of suffix arrays (Bentley and Saxe, 1980).
 
-Each batch of texts gets a suffix array, which is scanned together with the existing levels for
-suffixes that begin alike. Levels that hold equally many batches are merged, so n batches make at
-most log n levels and a suffix is rewritten at most log n times.
+Each batch of texts gets a suffix array, which is merge-scanned against every existing level for
+suffixes that begin alike. Levels that hold equally many batches are merged, so n batches make about
+log n levels and a suffix is rewritten at most log n times.
 
-A level is a table of shards, each sorted by the heads of its suffixes. All levels are sharded alike,
-so scans and merges go shard by shard and only a new batch is ever shuffled.
+A level is a bucketed table of small shards, each a sorted array packed into one row. All levels are
+sharded alike, so scans and merges join shard to shard, and only a new batch is ever shuffled.
 """
 
+import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from functools import reduce
 from typing import NamedTuple, Self
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.llm.frames import session_settings
-from chalkline.llm.suffix_sampling import SUFFIXES, suffix_array
+from chalkline.llm import suffix_sampling as arrays
+from chalkline.llm.frames import LEAN_ON_DISK, session_settings
 from chalkline.storage import Storage
 from chalkline.workspace import materialize, shared_dir
 
 _CHUNK_BYTES = 1024 * 1024
-_SHARD_KEY = ("head", "tie")
-_SHARD_BY_SHARD = {
-    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+_TEXT_BYTES_PER_SHARD = 2 * 1024 * 1024
+_SHARDS_PER_BUCKET = 16
+
+_SHARDS = "shard long, suffixes binary"
+_MATCHES = "family long, doc_id long, variant int, start int, end int"
+_FEW_ROWS_AT_ONCE = {
+    "spark.sql.parquet.columnarReaderBatchSize": "8",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
 
 class _Level(NamedTuple):
     batches: int
-    suffixes: DataFrame
+    shards: DataFrame
     storage: ExitStack
 
 
 class SuffixIndex:
-    """Use in a `with` block, at the end of which the tables that the index made are removed."""
+    """An index for about `capacity` bytes of text. Its tables are removed when its block ends."""
 
-    def __init__(self, spark: SparkSession, window: int, shards: int):
+    def __init__(self, spark: SparkSession, window: int, capacity: int):
         self._spark = spark
         self._window = window
-        self._shards = shards
+        self._shards = max(1, math.ceil(capacity / _TEXT_BYTES_PER_SHARD))
+        buckets = max(spark.sparkContext.defaultParallelism, self._shards // _SHARDS_PER_BUCKET)
+        self._buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
         self._levels: list[_Level] = []
 
     def __enter__(self) -> Self:
@@ -61,58 +67,90 @@ class SuffixIndex:
     def add(self, texts: DataFrame) -> DataFrame:
         """Indexes (doc_id, variant, content) and returns the suffixes that now have a match.
 
-        These are the new ones whose head occurs twice or more, and with them the old ones. Each has
-        a hash of its head as `family`. A suffix that an earlier call returned may be left out.
+        These are the new ones whose head occurs twice or more, and their old twins, unless an
+        earlier call has returned those. Each has a hash of its head as `family`.
         """
-        with session_settings(self._spark, _SHARD_BY_SHARD):
+        with session_settings(self._spark, LEAN_ON_DISK | _FEW_ROWS_AT_ONCE):
             self._merge_equal_levels()
-            sharded = self._suffixes(texts).repartition(self._shards, *_SHARD_KEY)
-            self._levels.append(self._store(sharded, batches=1))
-            return materialize(self._scan_newest())
-
-    def _suffixes(self, texts: DataFrame) -> DataFrame:
-        window = self._window
-
-        def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (suffix_array(chunk, window) for chunk in _chunks(batches, window))
-
-        columns = texts.select("doc_id", "variant", "content")
-        return columns.mapInArrow(build, from_arrow_schema(SUFFIXES))
-
-    def _scan_newest(self) -> DataFrame:
-        """Merges each shard of all levels in order and keeps the runs of equal heads.
-
-        A chunk's repeats of one head are matched already and differ in `tie`. So a run has at most
-        one suffix from each chunk, and the shards stay even when a passage is in every text.
-        """
-        newest = self._levels[-1]
-        tagged = (level.suffixes.withColumn("new", F.lit(level is newest)) for level in self._levels)
-        run = Window.partitionBy(*_SHARD_KEY)
-        has_match = F.max("new").over(run) & (F.col("repeated") | (F.count("*").over(run) > 1))
-        scanned = reduce(DataFrame.union, tagged).withColumn("has_match", has_match)
-        return scanned.where("has_match").select(
-            F.xxhash64("head").alias("family"), "doc_id", "variant", "offset", "lead", "windows"
-        )
+            self._levels.append(self._store(self._sorted_shards(texts), batches=1))
+            *older, new = self._levels
+            within = self._by_shard(_matched_within, _MATCHES, new)
+            across = (self._by_shard(_matched_across, _MATCHES, new, level) for level in older)
+            return materialize(reduce(DataFrame.union, across, within))
+
+    def _sorted_shards(self, texts: DataFrame) -> DataFrame:
+        """Tasks sort chunks of text and deal the runs out to the shards, which merge them."""
+        window, shards = self._window, self._shards
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in _chunks(batches, window):
+                array = arrays.suffix_array(chunk, window)
+                homes = arrays.shards_of(array, shards)
+                order = np.argsort(homes, kind="stable")
+                numbers, firsts = np.unique(homes[order], return_index=True)
+                runs = [run.tobytes() for run in np.split(array.take(order), firsts[1:])]
+                yield pa.record_batch({"shard": numbers, "suffixes": runs})
+
+        def merge(runs: pa.Table) -> pa.Table:
+            packed = b"".join(runs["suffixes"].to_pylist())
+            suffixes = np.frombuffer(packed, arrays.entry_type(window))
+            return pa.table(_merged_shard(runs["shard"][0].as_py(), suffixes))
+
+        runs = texts.select("doc_id", "variant", "content").mapInArrow(deal, _SHARDS)
+        by_shard = runs.repartition(self._buckets, "shard").groupBy("shard")
+        return by_shard.applyInArrow(merge, _SHARDS)
+
+    def _by_shard(self, step: Callable, schema: str, *levels: _Level) -> DataFrame:
+        """Calls `step` with the number of each shard and its array in each of the levels."""
+        entry = arrays.entry_type(self._window)
+
+        def each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for shard, *packed in zip(*batch.columns):
+                    own = (np.frombuffer(each.as_py() or b"", entry) for each in packed)
+                    yield step(shard.as_py(), *own)
+
+        sides = (level.shards.toDF("shard", f"level{i}") for i, level in enumerate(levels))
+        joined = reduce(lambda left, right: left.join(right, "shard", "full"), sides)
+        return joined.mapInArrow(each_shard, schema)
 
     def _merge_equal_levels(self) -> None:
         while len(self._levels) > 1 and self._levels[-1].batches == self._levels[-2].batches:
             older, newer = self._levels[-2:]
-            merged = self._store(older.suffixes.union(newer.suffixes), 2 * newer.batches)
-            self._levels[-2:] = [merged]
+            merged = self._by_shard(_merged_shard, _SHARDS, older, newer)
+            self._levels[-2:] = [self._store(merged, 2 * newer.batches)]
             older.storage.close()
             newer.storage.close()
 
-    def _store(self, sharded: DataFrame, batches: int) -> _Level:
+    def _store(self, shards: DataFrame, batches: int) -> _Level:
         spark, name = self._spark, f"chalkline_suffixes_{uuid.uuid4().hex}"
         with ExitStack() as storage:
             shared = shared_dir(spark)
             folder = storage.enter_context(Storage(spark, shared).temporary_folder(shared))
             storage.callback(spark.sql, f"DROP TABLE IF EXISTS {name}")
-            writer = sharded.write.bucketBy(self._shards, *_SHARD_KEY).sortBy(*_SHARD_KEY)
-            writer.saveAsTable(name, "parquet", path=f"{folder}/suffixes", compression="zstd")
+            writer = shards.write.bucketBy(self._buckets, "shard")
+            writer.saveAsTable(name, "parquet", path=f"{folder}/suffixes")
             return _Level(batches, spark.table(name), storage.pop_all())
 
 
+def _merged_shard(shard: int, *runs: np.ndarray) -> pa.RecordBatch:
+    packed = arrays.merged(np.concatenate(runs)).tobytes()
+    return pa.record_batch({"shard": [shard], "suffixes": [packed]})
+
+
+def _matched_within(_shard: int, new: np.ndarray) -> pa.RecordBatch:
+    return _as_matches(new[new["matched"]])
+
+
+def _matched_across(_shard: int, new: np.ndarray, old: np.ndarray) -> pa.RecordBatch:
+    return _as_matches(arrays.merge_scan(new, old))
+
+
+def _as_matches(suffixes: np.ndarray) -> pa.RecordBatch:
+    where = {name: suffixes[name].copy() for name in ("doc_id", "variant", "start", "end")}
+    return pa.record_batch({"family": arrays.families(suffixes).view(np.int64), **where})
+
+
 def _chunks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[list[tuple]]:
     """Lists of parts of texts. A long text is cut with overlaps, so each window is in one part."""
     chunk, size = [], 0

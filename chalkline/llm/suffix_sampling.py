@@ -1,93 +1,108 @@
-"""Sparse suffix arrays of a few texts at a time, sampled by minimizers.
+"""Sparse suffix arrays, sampled by minimizers, as NumPy records.
 
 Every window of a text picks the suffix inside it whose `head`, its first bytes, has the least hash.
 The choice depends only on the window's content, so two equal windows pick suffixes with equal heads
-at the same place (Grabowski and Raniszewski, 2015). An array of those suffixes therefore finds every
-repeated window, with about one entry for 35 bytes of text where a full array has one for each.
+at the same place (Grabowski and Raniszewski, 2015). An array of those suffixes therefore finds
+every repeated window, with about one entry for 35 bytes where a full array has one for each.
 """
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from chalkline.llm.batches import positions_in_runs
 
-# The suffix at `offset` stands for `windows` windows, of which the first starts `lead` bytes earlier.
-SUFFIXES = pa.schema(
-    {
-        "head": pa.binary(),
-        "tie": pa.int32(),
-        "repeated": pa.bool_(),
-        "doc_id": pa.int64(),
-        "variant": pa.int32(),
-        "offset": pa.int32(),
-        "lead": pa.int32(),
-        "windows": pa.int32(),
-    }
-)
-
 _ODD = np.uint32(0x9E3779B1)
+_ODD_64 = np.uint64(0x9E3779B97F4A7C15)
+_MAX_FOLDED_WINDOWS = 1024
 
 
-def head_bytes(window: int) -> int:
-    """The largest power of two in a third of a window: long enough to be rare, yet sparse."""
-    return 1 << (max(window // 3, 1).bit_length() - 1)
-
-
-def strings_at(content: np.ndarray, starts: np.ndarray, length: int) -> pa.Array:
-    rows = sliding_window_view(content, length)[starts]
-    return pa.Array.from_buffers(pa.binary(length), len(starts), [None, pa.py_buffer(rows)])
+def entry_type(window: int) -> np.dtype:
+    """A suffix stands for the windows from `start` to `end`. It is `matched` once a twin is known.
 
+    Its head is the largest power of two in a third of a window: long enough to be rare, yet sparse.
+    """
+    head_bytes = 1 << (max(window // 3, 1).bit_length() - 1)
+    where = [("doc_id", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("end", "<i4")]
+    return np.dtype([("head", f"S{head_bytes}"), *where, ("matched", "?")])
 
-def suffix_array(parts: list[tuple[int, int, int, bytes]], window: int) -> pa.RecordBatch:
-    """The sampled suffixes of (doc_id, variant, offset, text) parts, sorted by their heads.
 
-    Suffixes with equal heads are `repeated`, and numbered from 0 in `tie`. Every part must hold a
-    whole window.
-    """
+def suffix_array(parts: list[tuple[int, int, int, bytes]], window: int) -> np.ndarray:
+    """The sorted sampled suffixes of (doc_id, variant, offset, text) parts of a window or more."""
     doc_ids, variants, offsets, texts = zip(*parts)
     content = np.frombuffer(b"".join(texts), np.uint8)
     ends = np.cumsum([*map(len, texts)])
-    picks = _minimizers(content, window)
+    head = entry_type(window)["head"]
+    picks = _minimizers(content, head.itemsize, window)
     for end in ends[:-1]:
         picks[end - window + 1 : end] = -1
 
-    run_starts = np.flatnonzero(np.diff(picks, prepend=-2))
-    run_lengths = np.diff(run_starts, append=len(picks))
-    inside = picks[run_starts] >= 0
-    starts, windows = run_starts[inside], run_lengths[inside]
-    places = picks[starts]
-    part = np.searchsorted(ends, places, "right")
-    shift = np.array(offsets) - np.concatenate([[0], ends[:-1]])
-    unsorted = {
-        "head": strings_at(content, places, head_bytes(window)),
-        "doc_id": np.array(doc_ids)[part],
-        "variant": np.array(variants)[part],
-        "offset": places + shift[part],
-        "lead": places - starts,
-        "windows": windows,
-    }
-    array = pa.record_batch(unsorted).sort_by("head")
-
-    differs = np.array(pc.not_equal(array["head"][1:], array["head"][:-1]), bool)
-    equals = np.diff(np.flatnonzero(np.concatenate([[True], differs, [True]])))
-    array = array.append_column("tie", pa.array(positions_in_runs(equals)))
-    array = array.append_column("repeated", pa.array(np.repeat(equals > 1, equals)))
-    return array.select(SUFFIXES.names).cast(SUFFIXES)
-
-
-def _minimizers(content: np.ndarray, window: int) -> np.ndarray:
+    edges = np.flatnonzero(np.diff(picks, prepend=-2, append=-2))
+    inside = picks[edges[:-1]] >= 0
+    starts, stops = edges[:-1][inside], edges[1:][inside]
+    heads = sliding_window_view(content, head.itemsize)[picks[starts]].view(head).ravel()
+
+    # Periodic text picks the same head over and over. One suffix stands for a stretch of it.
+    goes_on = (heads[1:] == heads[:-1]) & (starts[1:] == stops[:-1])
+    goes_on &= np.diff(starts // _MAX_FOLDED_WINDOWS) == 0
+    firsts, lasts = np.flatnonzero(np.r_[True, ~goes_on]), np.flatnonzero(np.r_[~goes_on, True])
+
+    part = np.searchsorted(ends, starts[firsts], "right")
+    shift = (np.array(offsets) - np.r_[0, ends[:-1]])[part]
+    array = np.empty(len(firsts), entry_type(window))
+    array["head"], array["matched"] = heads[firsts], lasts > firsts
+    array["doc_id"], array["variant"] = np.array(doc_ids)[part], np.array(variants)[part]
+    array["start"], array["end"] = starts[firsts] + shift, stops[lasts] + window - 1 + shift
+    return merged(array)
+
+
+def merged(suffixes: np.ndarray) -> np.ndarray:
+    """Sorts suffixes, which merges any sorted runs among them, and matches equal neighbours."""
+    array = suffixes.take(np.argsort(suffixes["head"], kind="stable"))
+    equal = array["head"][1:] == array["head"][:-1]
+    array["matched"][1:] |= equal
+    array["matched"][:-1] |= equal
+    return array
+
+
+def merge_scan(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The suffixes of two sorted arrays that have a twin in the other, and had none so far."""
+    both = np.concatenate([left, right])
+    order = np.argsort(both["head"], kind="stable")
+    heads = both["head"][order]
+    equal = heads[1:] == heads[:-1]
+    found = both.take(order[np.r_[equal, False] | np.r_[False, equal]])
+    return found[~found["matched"]]
+
+
+def families(array: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each head."""
+    words = -(-array["head"].itemsize // 8)
+    hashes = np.zeros(len(array), np.uint64)
+    for word in array["head"].astype(f"S{8 * words}").view(np.uint64).reshape(-1, words).T:
+        hashes = (hashes ^ hashes >> 29 ^ word) * _ODD_64
+    return hashes
+
+
+def shards_of(array: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each suffix of a sorted array. Only the first with a head goes to its home.
+
+    The others are matched already. Scattering them keeps shards even if a passage is everywhere.
+    """
+    runs = np.diff(np.flatnonzero(np.r_[True, array["head"][1:] != array["head"][:-1], True]))
+    salted = families(array) + positions_in_runs(runs).astype(np.uint64)
+    return (((salted ^ salted >> 29) * _ODD_64 >> 32) % shards).astype(np.int64)
+
+
+def _minimizers(content: np.ndarray, head_bytes: int, window: int) -> np.ndarray:
     """For each window, where its leftmost head with the least hash starts. Both loops double."""
-    head = head_bytes(window)
     hashes, width = content.astype(np.uint32), 1
-    while width < head:
+    while width < head_bytes:
         mixed = hashes * _ODD
         hashes = (mixed ^ mixed >> 15)[:-width] * _ODD + hashes[width:]
         width *= 2
 
     ranked = (hashes * _ODD).astype(np.uint64) << 32 | np.arange(len(hashes), dtype=np.uint64)
-    choices, width = window - head + 1, 1
+    choices, width = window - head_bytes + 1, 1
     while width < choices:
         step = min(width, choices - width)
         ranked = np.minimum(ranked[:-step], ranked[step:])

@@ -6,18 +6,18 @@ family is never gathered: its equal pieces meet first, and then the windows of t
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from chalkline.llm.batches import positions_in_runs
-from chalkline.llm.suffix_sampling import strings_at
-from chalkline.operators.joins import join_summary
+from chalkline.llm.batches import even_slices, positions_in_runs
+from chalkline.llm.frames import broadcast_if_small
+from chalkline.workspace import materialize
 
 # A row without a `piece` is settled: its bytes from `start` to `end` are repeats.
 _PIECES = pa.schema(
@@ -30,55 +30,53 @@ _PIECES = pa.schema(
         "piece": pa.binary(),
     }
 )
-_PLACE = ["doc_id", "variant", "start"]
+_TEXT = ["doc_id", "variant"]
+_PLACE = [*_TEXT, "start"]
 _PIECES_CUT_AT_ONCE = 32_768
-_PIECES_COMPARED_AT_ONCE = 2048
+_WINDOWS_COMPARED_AT_ONCE = 65_536
 
 
-def repeated_spans(texts: DataFrame, suffixes: DataFrame, window: int, max_family: int) -> DataFrame:
+def repeated_spans(
+    texts: DataFrame, suffixes: DataFrame, window: int, max_family: int
+) -> DataFrame:
     """(doc_id, variant, start, end) of the windows of `suffixes` that also occur earlier.
 
     Spans may overlap. A family of more than `max_family` suffixes counts as crowded.
     """
-    crowded = suffixes.groupBy("family").count().where(F.col("count") > max_family)
-    marked = join_summary(suffixes, crowded, "family", "left").selectExpr(
-        "doc_id",
-        "variant",
-        "offset - lead AS start",
-        f"offset - lead + windows + {window - 1} AS end",
-        "IF(count IS NULL, family, NULL) AS family",
-    )
-    cuts = marked.groupBy("doc_id", "variant").agg(
-        F.collect_list(F.struct("start", "end", "family")).alias("cuts")
-    )
+    crowded = materialize(suffixes.groupBy("family").count().where(F.col("count") > max_family))
+    marked = suffixes.join(broadcast_if_small(crowded, row_bytes=32), "family", "left")
+    cut = F.struct("start", "end", F.when(F.isnull("count"), F.col("family")).alias("family"))
+    # Suffixes arrive in the order of their heads, so merging them before the shuffle gains nothing.
+    by_text = marked.select(*_TEXT, cut.alias("cut")).repartition(*_TEXT).groupBy(*_TEXT)
+    cuts = by_text.agg(F.collect_list("cut").alias("cuts"))
     schema = from_arrow_schema(_PIECES)
 
     def compared(pieces: DataFrame, last_round: bool) -> DataFrame:
-        settled_route = F.when(F.isnull("piece"), F.xxhash64(*_PLACE))
-        routed = pieces.withColumn("route", F.coalesce(settled_route, "family", F.xxhash64("piece")))
+        route = F.coalesce("family", F.xxhash64("piece"))
+        routed = pieces.where("piece IS NOT NULL").withColumn("route", route)
         in_order = routed.repartition("route").sortWithinPartitions("route", *_PLACE)
         return in_order.mapInArrow(lambda batches: _compare(batches, window, last_round), schema)
 
-    pieces = texts.join(cuts, ["doc_id", "variant"]).mapInArrow(_cut, schema)
-    return compared(compared(pieces, False), True).select(*_PLACE, "end")
+    pieces = materialize(texts.join(cuts, _TEXT).mapInArrow(_cut, schema))
+    windows = materialize(compared(pieces, last_round=False))
+    everything = pieces.union(windows).union(compared(windows, last_round=True))
+    return everything.where("piece IS NULL").select(*_PLACE, "end")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cuts the pieces out, and settles those that have an earlier copy close at hand."""
-
-    def each_piece() -> Iterator[tuple]:
-        for batch in batches:
-            for row in map(pa.StructScalar.as_py, batch.to_struct_array()):
-                for start, end, family in map(dict.values, row["cuts"]):
-                    piece = row["content"][start:end]
-                    yield row["doc_id"], row["variant"], start, end, family, piece
-
-    waiting = each_piece()
-    while rows := list(islice(waiting, _PIECES_CUT_AT_ONCE)):
-        pieces = _by_place(pa.record_batch([*zip(*rows)], schema=_PIECES))
-        is_later, is_first = _copies(pieces["piece"], _places(pieces))
-        yield pieces.filter(is_first)
-        yield _as_pieces(pieces.filter(is_later).select([*_PLACE, "end"]).columns)
+    for batch in batches:
+        for part in even_slices(batch["cuts"].value_lengths().to_numpy(), _PIECES_CUT_AT_ONCE):
+            texts = batch[part]
+            contents, owners = texts["content"].to_pylist(), pc.list_parent_indices(texts["cuts"])
+            starts, ends, families = texts["cuts"].flatten().flatten()
+            bounds = zip(*(column.to_numpy().tolist() for column in (owners, starts, ends)))
+            cut = [contents[owner][start:end] for owner, start, end in bounds]
+            columns = [*texts.select(_TEXT).take(owners).columns, starts, ends, families, cut]
+            pieces = _by_place(pa.record_batch(columns, schema=_PIECES))
+            is_later, is_first = _copies(pieces["piece"], _places(pieces))
+            yield pieces.filter(is_first)
+            yield _as_pieces(pieces.filter(is_later).select([*_PLACE, "end"]).columns)
 
 
 def _compare(
@@ -87,10 +85,9 @@ def _compare(
     """Works through the routes in blocks. The last route's distinct pieces go on to the next."""
     carried = None
     for batch in batches:
-        yield batch.filter(batch["piece"].is_null()).select(_PIECES.names).cast(_PIECES)
-        batch = batch.filter(batch["piece"].is_valid())
-        for first in range(0, len(batch), _PIECES_COMPARED_AT_ONCE):
-            block = batch.slice(first, _PIECES_COMPARED_AT_ONCE)
+        windows = pc.binary_length(batch["piece"]).to_numpy() - window + 1
+        for part in even_slices(windows, _WINDOWS_COMPARED_AT_ONCE):
+            block = batch[part]
             last_route = block["route"][-1]
             block = _by_place(block if carried is None else pa.concat_batches([carried, block]))
             is_later, is_first = _copies(block["piece"], _places(block))
@@ -107,14 +104,15 @@ def _compare_windows(pieces: pa.RecordBatch, window: int) -> Iterator[pa.RecordB
     counts = lengths - window + 1
     owner, shift = np.repeat(np.arange(len(pieces)), counts), positions_in_runs(counts)
     content = np.frombuffer(b"".join(pieces["piece"].to_pylist()), np.uint8)
-    windows = strings_at(content, (np.cumsum(lengths) - lengths)[owner] + shift, window)
+    rows = sliding_window_view(content, window)[(np.cumsum(lengths) - lengths)[owner] + shift]
+    windows = pa.Array.from_buffers(pa.binary(window), len(rows), [None, pa.py_buffer(rows)])
     doc_ids, variants, starts = (column[owner] for column in _places(pieces))
     starts = starts + shift
     is_later, is_first = _copies(windows, [doc_ids, variants, starts])
 
     continues = is_later[1:] & is_later[:-1] & (shift[1:] > 0)
-    opens = is_later & ~np.concatenate([[False], continues])
-    closes = is_later & ~np.concatenate([continues, [False]])
+    opens = is_later & ~np.r_[False, continues]
+    closes = is_later & ~np.r_[continues, False]
     yield _as_pieces([doc_ids[opens], variants[opens], starts[opens], starts[closes] + window])
 
     undecided = is_first & np.array(pieces["family"].is_null())[owner]
