@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chalkline.llm.minhash import Similarity
 from chalkline.operators.joins import join_summary
@@ -55,7 +56,7 @@ def links_across_components(
 
 
 def _in_tiles(members: DataFrame, size: int) -> DataFrame:
-    """Each member in one column of its bucket's tiles, and each outsider as a `seeker` in one row."""
+    """Puts each member in a column of tiles, and each outsider as a `seeker` in a row."""
     components = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
     buckets = components.groupBy("bucket").agg(
         F.max(F.struct("weight", "component"))["component"].alias("largest"),
@@ -80,7 +81,7 @@ def _in_tiles(members: DataFrame, size: int) -> DataFrame:
 
 
 def _for_each_tile(
-    members: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: object
+    members: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str
 ) -> DataFrame:
     def each_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

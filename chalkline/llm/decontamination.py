@@ -14,13 +14,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.functions.arrays import bind
 from chalkline.llm.frames import (
-    bind,
     broadcast_if_small,
     document_key,
     matches,
+    rows_with_text,
+    whole_row,
     whole_text,
-    with_text,
 )
 from chalkline.workspace import materialize
 
@@ -40,7 +41,7 @@ def benchmark_overlap(
     min_hit_percent: int = MIN_HIT_PERCENT,
     max_set_bytes: int = MAX_WINDOW_SET_BYTES,
 ) -> DataFrame:
-    """For each row: doc_id, n_words, n_hit, the `items` it quotes, and whether it is `contaminated`.
+    """For each row: doc_id, n_words, n_hit, the `items` it quotes, and if it is `contaminated`.
 
     `benchmark` has item_id and text. An item shorter than `window` is one window, and one without
     words has none. A word is hit if it lies in an occurrence of a window. `items` are the distinct
@@ -84,7 +85,7 @@ def cut_benchmark_passages(
 ) -> DataFrame:
     """All rows and columns, with each hit word and the separators after it cut out of the text."""
     hits = _hits(docs, benchmark, window, max_set_bytes).select("key", "places")
-    packed = docs.select(F.struct("*").alias("row"), document_key(docs).alias("key"))
+    packed = docs.select(whole_row(), document_key(docs).alias("key"))
     text = F.col("row.text")
 
     def without_hits(words: Column) -> Column:
@@ -94,9 +95,7 @@ def cut_benchmark_passages(
     opening = F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0)
     rest = bind(matches(text, f"{_WORD}[{_SEPARATORS}]*"), without_hits)
     cut = F.when(F.col("places").isNull(), text).otherwise(F.concat(opening, rest))
-    spare = "_" * (1 + max(map(len, docs.columns)))
-    rows = packed.join(hits, "key", "left").select("row.*", cut.alias(spare))
-    return with_text(rows, F.col(spare)).drop(spare)
+    return rows_with_text(packed.join(hits, "key", "left"), cut)
 
 
 def _is_contaminated(min_hit_percent: int) -> Column:
@@ -120,7 +119,7 @@ def _windows(rows: DataFrame, *carried: str | Column) -> DataFrame:
 def _hits(docs: DataFrame, benchmark: DataFrame, window: int, max_set_bytes: int) -> DataFrame:
     """For each document with hits: key, n_words, n_hit, the `places` of the hit words and items."""
     items = benchmark.select(F.col("item_id").cast("string"), _words())
-    items = items.withColumn("length", F.greatest(F.least(F.size("words"), F.lit(window)), F.lit(1)))
+    items = items.withColumn("length", F.expr(f"greatest(least(size(words), {window}), 1)"))
     wanted = materialize(_windows(items, "item_id").drop("start").distinct())
     row_bytes = F.octet_length(F.concat_ws("", "item_id", "gram")) + 16 * F.col("length") + 96
     lengths, size = wanted.agg(F.collect_set("length"), F.sum(row_bytes)).first()

@@ -1,12 +1,15 @@
 """Column expressions and DataFrame steps that several corpus operators share."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+from chalkline.operators.shape import named
+
+SPACES = r" \t\n\x0B\f\r"
+WORD = f"[^{SPACES}]+"
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 # For steps that end in a stored table: pack it tightly, and give back their shuffle files at once.
@@ -16,8 +19,8 @@ LEAN_ON_DISK = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def whole_text() -> Column:
@@ -28,11 +31,6 @@ def matches(text: Column, pattern: str = WORD) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with the value computed once even if the body uses it inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def document_key(docs: DataFrame) -> Column:
     """What ties a result back to its row. It is never null, and equal only for repeated rows."""
     return F.struct(
@@ -41,13 +39,19 @@ def document_key(docs: DataFrame) -> Column:
     )
 
 
-def with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """Replaces the texts, and brings `n_chars` up to date in the rows where they changed."""
-    changes = {"text": text}
-    if "n_chars" in docs.columns:
-        length = F.length(text).cast(docs.schema["n_chars"].dataType)
-        changes["n_chars"] = F.when(text != F.col("text"), length).otherwise(F.col("n_chars"))
-    return docs.withColumns(changes)
+def whole_row() -> Column:
+    """All columns as one struct, `row`, so that their names can't clash with an operator's own."""
+    return F.struct("*").alias("row")
+
+
+def rows_with_text(packed: DataFrame, text: Column, **added: Column) -> DataFrame:
+    """Unpacks `row` with a new text, and with `n_chars` brought up to date where that differs."""
+    changes, fields = {"text": text, **added}, packed.schema["row"].dataType
+    if "n_chars" in fields.names:
+        length = F.when(text != F.col("row.text"), F.length(text).cast(fields["n_chars"].dataType))
+        changes["n_chars"] = F.coalesce(length, "row.n_chars")
+    kept = {name: F.col("row")[name] for name in fields.names if name.lower() not in added}
+    return packed.select(named(kept | changes))
 
 
 def broadcast_if_small(stored: DataFrame, row_bytes: int) -> DataFrame:
@@ -58,14 +62,15 @@ def broadcast_if_small(stored: DataFrame, row_bytes: int) -> DataFrame:
     return F.broadcast(stored) if stored.count() * row_bytes <= MAX_BROADCAST_BYTES else stored
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Changes settings of the session until the end of the block."""
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a session of their own, so that no other query runs with these settings."""
+    spark, view = rows.sparkSession.newSession(), f"chalkline_{uuid.uuid4().hex}"
+    inherited = spark.conf.getAll
+    for key, value in {**rows.sparkSession.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
             spark.conf.set(key, value)
-        yield
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+        spark.catalog.dropGlobalTempView(view)

@@ -35,7 +35,7 @@ class Similarity:
 
     @property
     def least_agreement(self) -> int:
-        """Equal minima that a pair needs: five deviations below those of a pair at the threshold."""
+        """Equal minima that a pair needs: five deviations below those at the threshold."""
         share = self.percent / 100
         return math.floor(self.hashes * share - 5 * math.sqrt(self.hashes * share * (1 - share)))
 
@@ -54,8 +54,8 @@ class Signer:
     def __init__(self, similarity: Similarity):
         self._shingle_words = similarity.shingle_words
         random = np.random.default_rng(similarity.seed)
-        self._factors, self._offsets = random.integers(2**32, size=(2, similarity.hashes, 1), dtype=np.uint32)
-        self._factors |= 1
+        drawn = random.integers(2**32, size=(2, similarity.hashes, 1), dtype=np.uint32)
+        self._factors, self._offsets = drawn[0] | 1, drawn[1]
 
     def sketch(self, text: str) -> tuple[int, bytes | None, bytes | None]:
         """The number of distinct shingles, a 128-bit digest of their set, and the signature.

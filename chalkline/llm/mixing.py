@@ -12,21 +12,31 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chalkline.llm.frames import WORD, document_key, matches, whole_text, with_text
+from chalkline.llm.frames import (
+    SPACES,
+    WORD,
+    document_key,
+    matches,
+    rows_with_text,
+    whole_row,
+    whole_text,
+)
 from chalkline.operators.joins import join_summary
-from chalkline.operators.ordered import Running, with_running
+from chalkline.operators.ordered import Running, with_row_numbers, with_running
 from chalkline.workspace import materialize
 
 Weights = Callable[[Column, Column], Column]
 
 _POINTS_PER_CELL = 64
+_DOCUMENT = ["key", "origin", "entry"]
+_USE = ("epoch", "slot", "taken")
 
 
 class Mix(NamedTuple):
     """`documents` has one row per input row: doc_id, source, size, source_size, target and taken.
 
     `schedule` has one row per stretch of a document in a block: slot, source, doc_id, epoch,
-    first_word (from 0) and words. Both have `key`, and `entry`, which tells repeated rows apart.
+    first_word (from 0) and words. In both, key, origin and entry identify even a repeated row.
     """
 
     documents: DataFrame
@@ -60,11 +70,9 @@ def plan_mix(
     id is null or repeated. The same input and seed always give the same mix.
     """
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
-    origin = F.struct(F.col("source").cast("string").alias("source"))
-    sizes = materialize(
-        docs.select(document_key(docs).alias("key"), origin.alias("origin"), size.alias("size"))
-    )
-    sources = materialize(_with_blocks(_targets(sizes, weights, total_share, max_epochs), block_words))
+    sizes = materialize(docs.select(document_key(docs).alias("key"), _origin(), size.alias("size")))
+    targets = _targets(sizes, weights, total_share, max_epochs)
+    sources = materialize(_with_blocks(targets, block_words))
 
     shuffled = sizes.withColumn("lot", F.xxhash64(F.lit(seed), "key"))
     lined_up = with_running(shuffled, ["origin"], ["lot", "key"], Running(F.sum, "size"))
@@ -74,12 +82,11 @@ def plan_mix(
 
     stretches = _stretches(placed, max_epochs, block_words)
     schedule = materialize(stretches.join(_slots(sources), ["origin", "block"]).drop("block"))
-    identity = ["key", "origin", "entry"]
-    taken = schedule.groupBy(*identity).agg(F.sum("words").alias("taken"))
-    documents = placed.join(taken, identity, "left").fillna({"taken": 0})
-    common = ("key.doc_id", "origin.source", "key", "entry")
+    taken = schedule.groupBy(_DOCUMENT).agg(F.sum("words").alias("taken"))
+    documents = placed.join(taken, _DOCUMENT, "left").fillna({"taken": 0})
+    common = ("key.doc_id", "origin.source", "size", *_DOCUMENT)
     return Mix(
-        documents.select(*common, "size", "source_size", "target", "taken"),
+        documents.select(*common, "source_size", "target", "taken"),
         schedule.select(*common, "slot", "epoch", "first_word", "words"),
     )
 
@@ -90,36 +97,29 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     Adds the `slot` in which the document starts and its `taken` words. The one document of a source
     that is taken in part has its text cut after the last of them.
     """
-    uses = mix.schedule.groupBy("key", "source", "entry", "epoch").agg(
+    spells = mix.schedule.groupBy(*_DOCUMENT, "size", "epoch").agg(
         F.min("slot").alias("slot"), F.sum("words").alias("taken")
     )
-    source = F.col("source").cast("string")
-    rows = docs.select(F.struct("*").alias("row"), document_key(docs).alias("key"), source)
-    entries = mix.documents.where("size > 0").select("key", "source", "entry", "size")
-
-    def numbered(frame: DataFrame, order: Column) -> DataFrame:
-        copy = F.row_number().over(Window.partitionBy("identity").orderBy(order))
-        return frame.withColumn("identity", F.struct("key", "source")).withColumn("copy", copy)
-
-    uses = uses.select(F.struct("key", "source").alias("identity"), "entry", "epoch", "slot", "taken")
-    planned = numbered(entries, F.col("entry")).join(uses, ["identity", "entry"])
-    by_document = planned.groupBy("identity", "copy").agg(
-        F.collect_list(F.struct("epoch", "slot", "taken", "size")).alias("uses")
-    )
-    own_uses = by_document.withColumnRenamed("copy", "planned_copy")
-    # Comparing the copy numbers by their difference keeps them out of the join's key, so that the
-    # texts are shuffled once for both the numbering and the join.
-    joined = numbered(rows, F.lit(0)).join(own_uses, "identity").where("copy - planned_copy = 0")
-    used = joined.select("row", F.explode("uses").alias("use"))
-
-    kept = [f"row.`{name}`" for name in docs.columns if name not in ("epoch", "slot", "taken")]
-    spare = "_" * (1 + max(map(len, docs.columns)))
-    opening = F.slice(matches(F.col("row.text"), rf"[\x20\x09-\x0D]*+{WORD}"), 1, F.col("use.taken"))
-    text = F.when(F.expr("use.taken < use.size"), F.array_join(opening, "")).otherwise(
-        F.col("row.text")
-    )
-    flat = used.select(*kept, "use.epoch", "use.slot", "use.taken", text.alias(spare))
-    return with_text(flat, F.col(spare)).drop(spare)
+    uses = spells.groupBy(*_DOCUMENT, "size").agg(F.collect_list(F.struct(*_USE)).alias("uses"))
+    rows = docs.where("text != ''").select(whole_row(), document_key(docs).alias("key"), _origin())
+
+    # The n-th copy of a repeated row gets the uses of the n-th entry. Comparing the numbers by
+    # their difference keeps them out of the join's key, so the texts are shuffled only once.
+    copies = Window.partitionBy("key", "origin")
+    rows = rows.withColumn("copy", F.row_number().over(copies.orderBy("key")))
+    uses = uses.withColumn("planned_copy", F.row_number().over(copies.orderBy("entry")))
+    matched = rows.join(uses, ["key", "origin"]).where("copy - planned_copy = 0")
+
+    words = matches(F.col("row.text"), rf"\G[{SPACES}]*+{WORD}")
+    opening = F.array_join(F.slice(words, 1, F.col("taken")), "")
+    text = F.when(F.col("taken") < F.col("size"), opening).otherwise(F.col("row.text"))
+    used = matched.select("row", "size", F.inline("uses"))
+    return rows_with_text(used, text, **{name: F.col(name) for name in _USE})
+
+
+def _origin() -> Column:
+    """The source inside a struct, where null equals null in a join."""
+    return F.struct(F.col("source").cast("string").alias("source")).alias("origin")
 
 
 def _targets(sizes: DataFrame, weights: Weights, total_share: float, max_epochs: int) -> DataFrame:
@@ -163,7 +163,7 @@ def _slots(sources: DataFrame) -> DataFrame:
     """
     bits = max(1, ((sources.agg(F.sum("blocks")).first()[0] or 1) - 1).bit_length())
     mirrored = F.conv(F.reverse(F.lpad(F.bin("id"), bits, "0")), 2, 10).cast("long")
-    points = sources.sparkSession.range(2**bits).select(F.col("id").alias("slot"), mirrored.alias("point"))
+    points = sources.sparkSession.range(2**bits).select("id", mirrored).toDF("slot", "point")
 
     # Cells of neighbouring points turn the search for a point's source into an equi-join.
     first, last = "blocks_before", "(blocks_before + blocks - 1)"
@@ -172,9 +172,7 @@ def _slots(sources: DataFrame) -> DataFrame:
     located = points.withColumn("cell", F.expr(f"point DIV {_POINTS_PER_CELL}"))
     slots = join_summary(located, shares, "cell").where(f"point BETWEEN {first} AND {last}")
 
-    counted = slots.select("origin", "slot", F.lit(1).cast("long").alias("slots"))
-    ranked = with_running(counted, ["origin"], ["slot"], Running(F.sum, "slots"))
-    return ranked.select("origin", "slot", F.nvl("slots_before", F.lit(0)).alias("block"))
+    return with_row_numbers(slots.select("origin", "slot"), ["origin"], ["slot"], "block")
 
 
 def _stretches(placed: DataFrame, max_epochs: int, block_words: int) -> DataFrame:
@@ -185,9 +183,8 @@ def _stretches(placed: DataFrame, max_epochs: int, block_words: int) -> DataFram
     blocks = f"explode(sequence(low DIV {block_words}, (high - 1) DIV {block_words})) AS block"
     begins = f"greatest(low, block * {block_words})"
     return uses.selectExpr("*", blocks).selectExpr(
-        "key",
-        "origin",
-        "entry",
+        *_DOCUMENT,
+        "size",
         "epoch",
         "block",
         f"{begins} - low AS first_word",

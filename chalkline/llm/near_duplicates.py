@@ -64,10 +64,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         listed = broadcast_if_small(listed.select("listed"), row_bytes=32)
         return docs.join(listed, docs["doc_id"] == listed["listed"], how)
 
-    repeated = special.where("kept")
+    ordinary, repeated = among(special, "left_anti"), special.where("kept")
     if repeated.count() == 0:
-        return among(special, "left_anti")
-    return among(special, "left_anti").union(among(repeated, "left_semi").dropDuplicates(["doc_id"]))
+        return ordinary
+    return ordinary.union(among(repeated, "left_semi").dropDuplicates(["doc_id"]))
 
 
 def _link_sets(
@@ -100,9 +100,9 @@ def _link_sets(
 def _confirmed(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The ids of the pairs of sets (a, b) that pass the signature test and the exact test."""
     pairs = pairs.select("a", "b").distinct()
+    sides = candidates.select("set_no", F.struct("doc_id", "signature", "text"))
     for end in ("a", "b"):
-        sides = candidates.selectExpr(f"set_no AS {end}", f"struct(doc_id, signature, text) AS {end}_side")
-        pairs = pairs.join(sides, end)
+        pairs = pairs.join(sides.toDF(end, f"{end}_side"), end)
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = lru_cache(maxsize=2)(similarity.shingles)

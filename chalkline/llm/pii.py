@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from chalkline.llm import pii_parsers as parsers
 from chalkline.llm.batches import TextFunction, over_texts
-from chalkline.llm.frames import with_text
+from chalkline.llm.frames import rows_with_text, whole_row
 
 # For each kind of span: its parser and its lower-case anchors. Spans are listed in this order.
 _KINDS = {
@@ -98,7 +98,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     Overlapping spans become one mask. Texts without spans, null ones too, are left as they are.
     """
     masked = over_texts(_for_each_text(Scanner.masked), pa.string())
-    return with_text(docs, F.when(F.col("text").isNotNull(), masked))
+    return rows_with_text(docs.select(whole_row(), "text"), F.when(F.isnotnull("text"), masked))
 
 
 def _for_each_text(method: Callable[[Scanner, str], object]) -> Callable[[], TextFunction]:

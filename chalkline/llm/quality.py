@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.llm.frames import WORD, bind, broadcast_if_small, document_key, matches, whole_text
+from chalkline.functions.arrays import bind
+from chalkline.llm.frames import WORD, broadcast_if_small, document_key, matches, whole_text
 from chalkline.llm.robust import chi_square_quantile, fit_mcd
 from chalkline.operators.joins import join_summary
 from chalkline.workspace import materialize
@@ -126,7 +127,9 @@ def _scope(*columns: str) -> Column:
 def _narrowest_scopes(modelled: DataFrame, min_size: int) -> DataFrame:
     """For each group's `own_scope`, the first of its scopes that holds enough documents."""
     groups = modelled.groupBy("scopes").count()
-    options = groups.selectExpr("scopes[0] AS own_scope", "posexplode(scopes) AS (width, scope)", "count")
+    options = groups.selectExpr(
+        "scopes[0] AS own_scope", "posexplode(scopes) AS (width, scope)", "count"
+    )
     large = options.groupBy("scope").agg(F.sum("count").alias("size")).where(f"size >= {min_size}")
     usable = join_summary(options, large, "scope")
     return usable.groupBy("own_scope").agg(F.min_by("scope", "width").alias("scope"))

@@ -70,7 +70,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity and offending spans, learned from the labels that aren't held out."""
+    """Each document's toxicity and offending spans, learned from labels not held out."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     model = fit_toxicity_model(docs, labels.select("doc_id", "toxic").where(~_held_out()))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
@@ -111,7 +111,7 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix of 150% of the corpus takes from each document, in two epochs at most."""
+    """The words that a mix of 150% of the corpus takes from each document, twice at most."""
     mix = plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken")
 
@@ -124,7 +124,7 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _held_out() -> Column:
-    """True for a fixed fifth of all ids, and for rows without one. Models don't learn from these."""
+    """True for a fixed fifth of all ids, and for rows without one. Models learn from the rest."""
     in_fifth = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     return F.coalesce(in_fifth, F.lit(True)).alias("held_out")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chalkline.llm.batches import in_batches
-from chalkline.llm.frames import LEAN_ON_DISK, session_settings, whole_text
+from chalkline.llm.frames import whole_text
 from chalkline.llm.suffix_index import SuffixIndex
 from chalkline.llm.window_matches import repeated_spans
 from chalkline.workspace import run_folder, scratch_space
@@ -30,11 +30,13 @@ def remove_repeats(
 ) -> DataFrame:
     """For each row: doc_id, n_bytes, the `removed` runs of its UTF-8 text and the bytes `kept`.
 
-    A byte is removed if it lies in `window` consecutive bytes that also start earlier: in a document
-    with a smaller id, or further up in the same one. Matches never cross documents, and are judged
-    on the input. Cuts fall on bytes, so `kept` may hold part of a character; `make_valid_utf8` turns
-    it into a string. A null id comes last. Rows with the same id and text are one document and get
-    the same result, and different texts under one id are put in the order of their hashes.
+    A byte is removed if it lies in `window` consecutive bytes that also start earlier: in a
+    document with a smaller id, or further up in the same one. Matches never cross documents, and
+    are judged on the input. Cuts fall on bytes, so `kept` may hold part of a character;
+    `make_valid_utf8` turns it into a string.
+
+    A null id comes last. Rows with the same id and text are one document and get the same result,
+    and different texts under one id are put in the order of their hashes.
 
     The documents enter the index in `batches`. Neither that nor `max_family` changes the result.
     """
@@ -46,7 +48,7 @@ def remove_repeats(
         content.alias("content"),
     )
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession)
-    with scratch_space(spark), session_settings(spark, LEAN_ON_DISK):
+    with scratch_space(spark):
         spans = repeated_spans(texts, _matched_suffixes(texts, window, batches), window, max_family)
         in_order = F.sort_array(F.collect_list(F.array("start", "end"))).alias("spans")
         spans.groupBy("doc_id", "variant").agg(in_order).write.parquet(folder)
@@ -78,4 +80,6 @@ def _without(given_id: int | None, content: bytes, spans: list[list[int]] | None
             runs.append([start, end])
     edges = [0, *(edge for run in runs for edge in run), len(content)]
     kept = b"".join(content[start:end] for start, end in zip(edges[::2], edges[1::2]))
-    return {"doc_id": given_id, "n_bytes": len(content), "removed": [*map(tuple, runs)], "kept": kept}
+    return {
+        "doc_id": given_id, "n_bytes": len(content), "removed": [*map(tuple, runs)], "kept": kept
+    }

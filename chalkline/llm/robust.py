@@ -24,7 +24,7 @@ _IQR_IN_DEVIATIONS = 1.349
 
 
 class RobustModels:
-    """Per `scope`: centre m0.., the covariance's Cholesky factor l0_0.., and its log determinant."""
+    """Per `scope`: centre m0.., the covariance's Cholesky factor l0_0.., and its `log_det`."""
 
     def __init__(self, table: DataFrame, dimensions: int):
         self.table = materialize(table)
@@ -85,9 +85,8 @@ def _lower_triangle(dimensions: int) -> list[tuple[int, int]]:
 def _around_medians(points: DataFrame, dimensions: int) -> DataFrame:
     """Rounding leaves few distinct values, so exact quartiles need little memory."""
     axes = range(dimensions)
-    quartiles = points.groupBy("scope").agg(
-        *(F.percentile(F.rint(F.col(f"x{i}") * 200) / 200, [0.25, 0.5, 0.75]).alias(f"q{i}") for i in axes)
-    )
+    each = (f"percentile(rint(x{i} * 200) / 200, array(0.25, 0.5, 0.75)) AS q{i}" for i in axes)
+    quartiles = points.groupBy("scope").agg(*map(F.expr, each))
     return quartiles.selectExpr(
         "scope",
         *(f"q{i}[1] AS m{i}" for i in axes),
@@ -121,7 +120,7 @@ def _closest_moments(measured: DataFrame, dimensions: int, support: float) -> Da
 
 
 def _factorized(moments: DataFrame, ridge: Sequence[float]) -> DataFrame:
-    """Replaces the covariances by the Cholesky factor of covariance plus ridge, column by column."""
+    """Replaces the covariances by the Cholesky factor of covariance plus ridge."""
     axes = range(len(ridge))
 
     def remainder(i: int, j: int) -> str:

@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.llm import suffix_sampling as arrays
-from chalkline.llm.frames import LEAN_ON_DISK, session_settings
+from chalkline.llm.frames import LEAN_ON_DISK, with_settings
 from chalkline.storage import Storage
-from chalkline.workspace import materialize, shared_dir
+from chalkline.workspace import run_folder, shared_dir
 
 _CHUNK_BYTES = 1024 * 1024
 _TEXT_BYTES_PER_SHARD = 2 * 1024 * 1024
@@ -70,13 +70,14 @@ class SuffixIndex:
         These are the new ones whose head occurs twice or more, and their old twins, unless an
         earlier call has returned those. Each has a hash of its head as `family`.
         """
-        with session_settings(self._spark, LEAN_ON_DISK | _FEW_ROWS_AT_ONCE):
-            self._merge_equal_levels()
-            self._levels.append(self._store(self._sorted_shards(texts), batches=1))
-            *older, new = self._levels
-            within = self._by_shard(_matched_within, _MATCHES, new)
-            across = (self._by_shard(_matched_across, _MATCHES, new, level) for level in older)
-            return materialize(reduce(DataFrame.union, across, within))
+        self._merge_equal_levels()
+        texts = with_settings(texts, LEAN_ON_DISK | _FEW_ROWS_AT_ONCE)
+        self._levels.append(self._store(self._sorted_shards(texts), batches=1))
+        *older, new = self._levels
+        within = self._by_shard(_matched_within, _MATCHES, new)
+        across = (self._by_shard(_matched_across, _MATCHES, new, level) for level in older)
+        reduce(DataFrame.union, across, within).write.parquet(folder := run_folder(self._spark))
+        return self._spark.read.schema(_MATCHES).parquet(folder)
 
     def _sorted_shards(self, texts: DataFrame) -> DataFrame:
         """Tasks sort chunks of text and deal the runs out to the shards, which merge them."""
@@ -88,7 +89,9 @@ class SuffixIndex:
                 homes = arrays.shards_of(array, shards)
                 order = np.argsort(homes, kind="stable")
                 numbers, firsts = np.unique(homes[order], return_index=True)
-                runs = [run.tobytes() for run in np.split(array.take(order), firsts[1:])]
+                offsets = np.int32(np.r_[firsts, len(array)] * array.itemsize)
+                buffers = [None, pa.py_buffer(offsets), pa.py_buffer(array.take(order).tobytes())]
+                runs = pa.Array.from_buffers(pa.binary(), len(numbers), buffers)
                 yield pa.record_batch({"shard": numbers, "suffixes": runs})
 
         def merge(runs: pa.Table) -> pa.Table:
@@ -123,7 +126,7 @@ class SuffixIndex:
             newer.storage.close()
 
     def _store(self, shards: DataFrame, batches: int) -> _Level:
-        spark, name = self._spark, f"chalkline_suffixes_{uuid.uuid4().hex}"
+        spark, name = shards.sparkSession, f"chalkline_suffixes_{uuid.uuid4().hex}"
         with ExitStack() as storage:
             shared = shared_dir(spark)
             folder = storage.enter_context(Storage(spark, shared).temporary_folder(shared))

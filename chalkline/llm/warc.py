@@ -160,7 +160,7 @@ def _page_record(
 
 
 def _without_last_zero(member: bytes) -> bytes:
-    """A member ends with its size, whose last byte is zero below 16 MB. An empty one always fits."""
+    """A member ends with its size, so with a zero below 16 MB. Others get an empty one added."""
     return (member if member[-1] == 0 else member + gzip_member(b""))[:-1]
 
 

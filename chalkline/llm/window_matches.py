@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chalkline.llm.batches import even_slices, positions_in_runs
-from chalkline.llm.frames import broadcast_if_small
+from chalkline.llm.frames import LEAN_ON_DISK, broadcast_if_small, with_settings
 from chalkline.workspace import materialize
 
 # A row without a `piece` is settled: its bytes from `start` to `end` are repeats.
@@ -43,6 +43,7 @@ def repeated_spans(
 
     Spans may overlap. A family of more than `max_family` suffixes counts as crowded.
     """
+    texts, suffixes = (with_settings(rows, LEAN_ON_DISK) for rows in (texts, suffixes))
     crowded = materialize(suffixes.groupBy("family").count().where(F.col("count") > max_family))
     marked = suffixes.join(broadcast_if_small(crowded, row_bytes=32), "family", "left")
     cut = F.struct("start", "end", F.when(F.isnull("count"), F.col("family")).alias("family"))

@@ -18,7 +18,7 @@ _EXPLAINED_SHARE = 0.9
 
 
 class Words(NamedTuple):
-    """Where each word lies, and `hashes` (kind by word) of the word, its prefixes and its suffix."""
+    """Where each word lies, and `hashes` (kind by word) of it, its prefixes and its suffix."""
 
     hashes: np.ndarray
     owners: np.ndarray
@@ -74,7 +74,9 @@ def infer_word_labels(batches: Sequence[tuple[Words, np.ndarray]]) -> list[np.nd
     cues_in: list[list[int]] = [[] for _ in labels]
     for i in strong[np.argsort(-evidence[strong], kind="stable")]:
         own = documents[firsts[i] : firsts[i] + positives[i]]
-        companions = np.bincount([cue for document in own for cue in cues_in[document]], minlength=1)
+        companions = np.bincount(
+            [cue for document in own for cue in cues_in[document]], minlength=1
+        )
         if companions.max() < _EXPLAINED_SHARE * len(own):
             for document in own:
                 cues_in[document].append(len(cues))

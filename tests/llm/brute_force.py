@@ -64,7 +64,9 @@ def near_duplicate_components(texts: dict[int, str | None], size: int) -> dict[i
         shared = len(a & b)
         return shared > 0 and 5 * shared >= 4 * (len(a) + len(b) - shared)
 
-    return components(sets, (pair for pair in combinations(sets, 2) if linked(*map(sets.get, pair))))
+    return components(
+        sets, (pair for pair in combinations(sets, 2) if linked(*map(sets.get, pair)))
+    )
 
 
 def text_statistics(text: str | None) -> dict[str, int]:

@@ -4,7 +4,6 @@ from urllib.parse import urlparse
 
 import pytest
 
-from chalkline.llm import suffix_index
 from chalkline.llm.repeats import remove_repeats
 from chalkline.llm.suffix_index import SuffixIndex
 from chalkline.llm.suffix_sampling import suffix_array
@@ -74,12 +73,12 @@ def test_a_sparse_array_is_sorted_and_stands_for_every_window_once():
 
 
 def test_levels_merge_like_a_binary_counter_and_scans_shuffle_nothing(spark, monkeypatch):
-    def noting_the_plan(rows):
-        plans.append(final_plan(rows))
-        return materialize(rows)
+    def noting_the_plan(*arguments):
+        plans.append(final_plan(scan := by_shard(*arguments)))
+        return scan
 
-    plans, materialize, rng = [], suffix_index.materialize, random.Random(6)
-    monkeypatch.setattr(suffix_index, "materialize", noting_the_plan)
+    plans, by_shard, rng = [], SuffixIndex._by_shard, random.Random(6)
+    monkeypatch.setattr(SuffixIndex, "_by_shard", noting_the_plan)
     texts = [prose(rng, 100).encode() for _ in range(4)]
     sizes, matched = [], []
     with SuffixIndex(spark, window=100, capacity=10**7) as index:
