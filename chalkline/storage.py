@@ -75,6 +75,8 @@ class Storage:
     def point(self, link: str, target: str) -> None:
         """Make a symbolic link lead to the relative path `target`, in one step."""
         final = self._files.makeQualified(self._path(link)).toUri().getPath()
+        if os.path.lexists(final) and not os.path.islink(final):
+            raise FileExistsError(f"{link} is in the way, and is no link")
         staged = f"{os.path.dirname(final)}/_{uuid.uuid4().hex}"
         os.symlink(target, staged)
         os.replace(staged, final)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chalkline.sinks.batch_folder import BatchFolder
 from chalkline.sources.tables import Tables
+from chalkline.storage import Storage
 from chalkline.streaming.announcements import UNKNOWN_SUBMISSION, MessageLedger, fetch_named
 from chalkline.workspace import cached
 
@@ -24,6 +25,7 @@ class Retries:
         self._topic = topic
         self._ledger = MessageLedger(spark, job_dir)
         self._batches = BatchFolder(spark, f"{job_dir}/retries")
+        self._storage = Storage(spark, job_dir)
         self._next_id = -1
 
     def waiting(self) -> DataFrame:
@@ -44,7 +46,9 @@ class Retries:
 
     def _hand_over(self, tables: Tables, handle: Callable[[DataFrame, Tables, int], None]) -> None:
         while self._batches.has(self._next_id):
-            if not self._ledger.has(self._next_id):
+            done = f"{self._batches.path}/_done/{self._next_id}"
+            if not self._storage.exists(done):
                 batch = self._batches.read(_MESSAGE).where(F.col("batch") == self._next_id)
                 handle(batch, tables, self._next_id)
+                self._storage.write_text(done, "")
             self._next_id -= 1

@@ -4,7 +4,6 @@ import logging
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from functools import lru_cache, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +35,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.settings = settings
         self.folder = f"{settings.output_dir}/streams/{self.name}"
-        self._tables_in = lru_cache(maxsize=2)(partial(ReusedTables, folder=settings.data_dir))
+        self._tables: Tables | None = None
 
     @abstractmethod
     def handle(self, messages: DataFrame, tables: Tables, batch_id: int) -> None:
@@ -47,6 +46,7 @@ class StreamJob(ABC):
 
     def start(self) -> list[StreamingQuery]:
         """Go on from where the job last stopped."""
+        self._tables = None
         messages = read_messages(self.spark, self.settings, self.topics)
         return [self._start_query(messages, self._decode_and_handle, "progress")]
 
@@ -61,8 +61,9 @@ class StreamJob(ABC):
 
     def _decode_and_handle(self, batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
+        self._tables = self._tables or ReusedTables(batch.sparkSession, self.settings.data_dir)
         with cached(batch.withColumn("submission_id", string_member("body", "_id"))) as messages:
-            self.handle(messages, self._tables_in(batch.sparkSession), batch_id)
+            self.handle(messages, self._tables, batch_id)
         log.info("%s: handled batch %d in %.1f s", self.name, batch_id, time.monotonic() - started)
 
     def _start_query(

@@ -23,8 +23,9 @@ from chalkline.plans.message_format import MessageFormat
 from chalkline.settings import Settings
 from chalkline.sinks.batch_folder import AddRows, BatchFolder
 from chalkline.sinks.topics import send_to_topic
-from chalkline.sources.tables import OBSERVATION, SURVEY, Tables
+from chalkline.sources.tables import OBSERVATION, SURVEY, ReusedTables, Tables
 from chalkline.streaming.announcements import (
+    OK,
     MessageLedger,
     bounded_parts,
     deliveries,
@@ -57,6 +58,7 @@ class Worker(StreamJob):
         self.ledger = MessageLedger(spark, self.folder)
         self.retries = Retries(spark, self.folder, self.topic)
         self.sink = BatchFolder(spark, f"{self.folder}/records")
+        self._retry_tables = ReusedTables(spark, settings.data_dir)
         self._batches_read = 0
         self._last_retried: Hashable = None
 
@@ -78,18 +80,22 @@ class Worker(StreamJob):
 
     def retry_waiting(self) -> None:
         """Report the messages that came before their submission, if that has been stored since."""
-        tables = self._tables_in(self.spark)
-        state = self._batches_read, tables.version(f"{self.topic}_submissions")
+        state = self._batches_read, self._retry_tables.version(f"{self.topic}_submissions")
         if state != self._last_retried:
-            self.retries.catch_up(tables, self.handle)
+            self.retries.catch_up(self._retry_tables, self.handle)
             self._last_retried = state
 
     def handle(self, messages: DataFrame, tables: Tables, batch_id: int) -> None:
-        """Works on a bounded part at a time. Outputs appear when all are done, the ledger last."""
+        """Works on a bounded part at a time. When all are done the ledger appears, then the rest.
+
+        A replay goes by the ledger, so an import in between can't report a waiting message twice.
+        """
+        if self.ledger.has(batch_id):
+            messages = self.ledger.read().where(f"batch = {batch_id} AND outcome = '{OK}'")
         most = self.settings.stream.max_messages_per_batch
         with bounded_parts(messages, most) as parts, ExitStack() as opened:
-            enter = opened.enter_context(self.ledger.in_parts(batch_id))
             outputs = [opened.enter_context(output) for output in self.outputs(batch_id)]
+            enter = opened.enter_context(self.ledger.in_parts(batch_id))
             for part in parts:
                 fetched = fetch_named(part, tables, self.topics, **self.fields_read)
                 with cached(fetched) as submissions:

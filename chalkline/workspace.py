@@ -1,6 +1,8 @@
 """Working folders in the storage that all executors share."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -21,14 +23,19 @@ _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=N
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder in `spark.checkpoint.dir`. Only a local session may do without one."""
+    """The folder in `spark.checkpoint.dir`.
+
+    Only a local session may do without one. It gets a new folder, which goes when Python exits.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="chalkline-"))
+    own = tempfile.mkdtemp(prefix="chalkline-")
+    atexit.register(shutil.rmtree, own, ignore_errors=True)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 

@@ -294,29 +294,37 @@ def store_surveys(data_dir, *ids):
     write_rows(path, "survey_submissions", [*map(with_photo, ids)])
 
 
-def test_early_messages_are_reported_once_across_imports_and_crashes(spark, make_tables, inbox):
+@pytest.mark.parametrize("interrupted", ["/messages/", "/records/"])
+def test_early_messages_are_reported_once_across_imports_and_crashes(
+    spark, make_tables, inbox, interrupted
+):
     def worker():
         return workers.SurveyEvidence(spark, inbox.settings(tables, retry_early_messages=True))
 
-    def refuse_ledger(storage, staged, final):
-        if "/messages/" in final:
-            raise OSError("power cut")
-        commit(storage, staged, final)
+    def crash_at_commit(commit=Storage.commit):
+        def refuse(storage, staged, final):
+            if interrupted in final:
+                raise OSError("power cut")
+            commit(storage, staged, final)
 
-    tables, commit, (first, second, never) = make_tables(), Storage.commit, (c * 24 for c in "abc")
-    named = [(1, first), (1, first), (2, second), (3, never), (4, "short")]
-    inbox.deliver(*(announcement(number, "survey", id_) for number, id_ in named))
-    inbox.deliver(announcement(1, "survey", first))
-    assert reported(worker().run()) == []
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
+            patch.setattr(Storage, "commit", refuse)
+            worker().run()
 
+    tables, (first, second, third, never) = make_tables(), (letter * 24 for letter in "abcd")
+    named = [(1, first), (2, second), (2, second), (3, third), (4, never), (5, "short")]
+    inbox.deliver(*(announcement(number, "survey", id_) for number, id_ in named))
+    crash_at_commit()
     store_surveys(tables, first)
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="power cut"):
-        patch.setattr(Storage, "commit", refuse_ledger)
-        worker().run()
+    inbox.deliver(announcement(2, "survey", second))
+    assert reported(worker().run()) == [1]
+
     store_surveys(tables, first, second)
+    crash_at_commit()
+    store_surveys(tables, first, second, third)
     for _ in range(2):
-        assert reported(worker().run()) == [1, 1, 1, 2]
-    assert [row.message_id for row in worker().retries.waiting().collect()] == [3]
+        assert reported(worker().run()) == [1, 2, 2, 2, 3]
+    assert [row.message_id for row in worker().retries.waiting().collect()] == [4]
 
 
 def test_a_running_worker_retries_without_a_new_message(spark, make_tables, inbox):
@@ -329,7 +337,7 @@ def test_a_running_worker_retries_without_a_new_message(spark, make_tables, inbo
         reading.processAllAvailable()
         store_surveys(tables, "a" * 24)
         deadline = time.monotonic() + 120
-        while not worker.ledger.has(-1) and time.monotonic() < deadline:
+        while not worker.sink.has(-1) and time.monotonic() < deadline:
             clock.awaitTermination(0.2)
     finally:
         reading.stop()
@@ -337,6 +345,18 @@ def test_a_running_worker_retries_without_a_new_message(spark, make_tables, inbo
     assert reported(worker) == [1]
 
 
+def test_the_batches_of_one_run_share_their_tables(spark, empty_dir, inbox):
+    class Watched(MessageValidation):
+        def handle(self, messages, tables, batch_id):
+            seen.append(tables.surveys())
+
+    seen = []
+    for number in range(2):
+        inbox.deliver(announcement(number, "survey", "s"))
+    Watched(spark, inbox.settings(empty_dir)).run()
+    assert len(seen) == 2 and seen[0] is seen[1]
+
+
 def test_a_stream_keeps_what_it_derives_from_a_table_until_the_table_changes(spark, make_tables):
     def ids(rows):
         return rows.select("submission_id")
