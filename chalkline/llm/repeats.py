@@ -1,6 +1,7 @@
 """Removing every long passage that has already occurred in the corpus."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 from functools import reduce
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from chalkline.llm.batches import in_batches
 from chalkline.llm.frames import whole_text
 from chalkline.llm.suffix_index import SuffixIndex
 from chalkline.llm.window_matches import repeated_spans
-from chalkline.workspace import run_folder, scratch_space
+from chalkline.operators.joins import join_summary
 
 _LAST_ID = 2**63 - 1
 _RESULT = pa.schema(
@@ -40,30 +41,49 @@ def remove_repeats(
 
     The documents enter the index in `batches`. Neither that nor `max_family` changes the result.
     """
+    texts = _as_bytes(docs)
+    capacity = texts.agg(F.sum(F.length("content"))).first()[0] or 0
+    batch_no = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
+    with SuffixIndex(docs.sparkSession, window, capacity) as index:
+        matched = [index.add(texts.where(batch_no == batch)) for batch in range(batches)]
+    spans = repeated_spans(texts, reduce(DataFrame.union, matched), window, max_family)
+    return _without_spans(texts, spans)
+
+
+def remove_repeats_as_they_arrive(
+    batches: Iterable[DataFrame], capacity: int, window: int = 100, max_family: int = 1024
+) -> Iterator[DataFrame]:
+    """`remove_repeats` for each batch in turn, against itself and all batches before it.
+
+    Earlier batches are not indexed again. Ids have to rise from batch to batch, and `capacity` is
+    the bytes of text expected in all.
+    """
+    texts, matched = [], []
+    with ExitStack() as opened:
+        for docs in batches:
+            if not texts:
+                index = opened.enter_context(SuffixIndex(docs.sparkSession, window, capacity))
+            texts.append(_as_bytes(docs))
+            matched.append(index.add(texts[-1]))
+            touched = matched[-1].select("family").distinct()
+            suffixes = join_summary(reduce(DataFrame.union, matched), touched, "family")
+            spans = repeated_spans(reduce(DataFrame.union, texts), suffixes, window, max_family)
+            yield _without_spans(texts[-1], spans)
+
+
+def _as_bytes(docs: DataFrame) -> DataFrame:
     content = whole_text().cast("binary")
-    texts = docs.select(
+    return docs.select(
         F.col("doc_id").cast("long").alias("given_id"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_id"),
         F.hash(content).alias("variant"),
         content.alias("content"),
     )
-    spark, folder = docs.sparkSession, run_folder(docs.sparkSession)
-    with scratch_space(spark):
-        spans = repeated_spans(texts, _matched_suffixes(texts, window, batches), window, max_family)
-        in_order = F.sort_array(F.collect_list(F.array("start", "end"))).alias("spans")
-        spans.groupBy("doc_id", "variant").agg(in_order).write.parquet(folder)
-
-    joined = texts.join(spark.read.parquet(folder), ["doc_id", "variant"], "left")
-    to_cut = joined.select("given_id", "content", "spans")
-    return to_cut.mapInArrow(_apply, from_arrow_schema(_RESULT))
 
 
-def _matched_suffixes(texts: DataFrame, window: int, batches: int) -> DataFrame:
-    capacity = texts.agg(F.sum(F.length("content"))).first()[0] or 0
-    batch_no = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
-    with SuffixIndex(texts.sparkSession, window, capacity) as index:
-        matched = [index.add(texts.where(batch_no == batch)) for batch in range(batches)]
-    return reduce(DataFrame.union, matched)
+def _without_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    joined = texts.join(spans, ["doc_id", "variant"], "left").select("given_id", "content", "spans")
+    return joined.mapInArrow(_apply, from_arrow_schema(_RESULT))
 
 
 def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from chalkline.llm.batches import even_slices, positions_in_runs
 from chalkline.llm.frames import LEAN_ON_DISK, broadcast_if_small, with_settings
-from chalkline.workspace import materialize
+from chalkline.workspace import materialize, run_folder, scratch_space
 
 # A row without a `piece` is settled: its bytes from `start` to `end` are repeats.
 _PIECES = pa.schema(
@@ -39,11 +39,21 @@ _WINDOWS_COMPARED_AT_ONCE = 65_536
 def repeated_spans(
     texts: DataFrame, suffixes: DataFrame, window: int, max_family: int
 ) -> DataFrame:
-    """(doc_id, variant, start, end) of the windows of `suffixes` that also occur earlier.
+    """(doc_id, variant, spans), where the windows of `suffixes` that also occur earlier lie.
 
-    Spans may overlap. A family of more than `max_family` suffixes counts as crowded.
+    Spans are sorted pairs of start and end, and may overlap. A family of more than `max_family`
+    suffixes counts as crowded.
     """
+    spark, folder = texts.sparkSession, run_folder(texts.sparkSession)
     texts, suffixes = (with_settings(rows, LEAN_ON_DISK) for rows in (texts, suffixes))
+    in_order = F.sort_array(F.collect_list(F.array("start", "end"))).alias("spans")
+    with scratch_space(spark):
+        settled = _settle(texts, suffixes, window, max_family)
+        settled.groupBy(_TEXT).agg(in_order).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _settle(texts: DataFrame, suffixes: DataFrame, window: int, max_family: int) -> DataFrame:
     crowded = materialize(suffixes.groupBy("family").count().where(F.col("count") > max_family))
     marked = suffixes.join(broadcast_if_small(crowded, row_bytes=32), "family", "left")
     cut = F.struct("start", "end", F.when(F.isnull("count"), F.col("family")).alias("family"))
@@ -61,7 +71,7 @@ def repeated_spans(
     pieces = materialize(texts.join(cuts, _TEXT).mapInArrow(_cut, schema))
     windows = materialize(compared(pieces, last_round=False))
     everything = pieces.union(windows).union(compared(windows, last_round=True))
-    return everything.where("piece IS NULL").select(*_PLACE, "end")
+    return everything.where("piece IS NULL")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from chalkline.llm.repeats import remove_repeats
+from chalkline.llm.repeats import remove_repeats, remove_repeats_as_they_arrive
 from chalkline.llm.suffix_index import SuffixIndex
 from chalkline.llm.suffix_sampling import suffix_array
 from chalkline.workspace import shared_dir
@@ -57,6 +57,16 @@ def test_short_windows_over_a_tiny_alphabet(documents):
     assert_removal_is_exact(documents, texts, window=14, batches=2, max_family=150)
 
 
+def test_batches_that_arrive_one_by_one_get_the_same_result(documents):
+    rng = random.Random(7)
+    passages = [prose(rng, 50) for _ in range(40)]
+    texts = {i: " ".join(rng.choices(passages, k=2)) for i in range(30)}
+    batches = (documents({i: texts[i] for i in range(first, first + 10)}) for first in (0, 10, 20))
+    results = remove_repeats_as_they_arrive(batches, capacity=20_000)
+    found = {row.doc_id: row.kept for result in results for row in result.collect()}
+    assert found == {i: kept for i, (_, kept) in brute_force.without_repeats(texts, 100).items()}
+
+
 def test_repeated_rows_are_one_document_and_a_null_id_comes_last(documents):
     text = prose(random.Random(4), 80)
     rows = remove_repeats(documents([(None, text), (7, text), (7, text)]), batches=2).collect()
