@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chalkline.functions.arrays import bind
 from chalkline.llm.frames import (
     SPACES,
     WORD,
@@ -28,6 +29,7 @@ from chalkline.workspace import materialize
 Weights = Callable[[Column, Column], Column]
 
 _POINTS_PER_CELL = 64
+_SPACED_WORD = rf"\G[{SPACES}]*+{WORD}"
 _DOCUMENT = ["key", "origin", "entry"]
 _USE = ("epoch", "slot", "taken")
 
@@ -110,13 +112,38 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     uses = uses.withColumn("planned_copy", F.row_number().over(copies.orderBy("entry")))
     matched = rows.join(uses, ["key", "origin"]).where("copy - planned_copy = 0")
 
-    words = matches(F.col("row.text"), rf"\G[{SPACES}]*+{WORD}")
+    words = matches(F.col("row.text"), _SPACED_WORD)
     opening = F.array_join(F.slice(words, 1, F.col("taken")), "")
     text = F.when(F.col("taken") < F.col("size"), opening).otherwise(F.col("row.text"))
     used = matched.select("row", "size", F.inline("uses"))
     return rows_with_text(used, text, **{name: F.col(name) for name in _USE})
 
 
+def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
+    """The mix as text: one row per `slot`, with its source, its `words` and its `passages`.
+
+    A passage is (doc_id, text), the stretch of one document that lies in the block.
+    """
+    stretch = F.struct("slot", "source", "epoch", "entry", "first_word", "words")
+    stretches = mix.schedule.groupBy(_DOCUMENT).agg(F.collect_list(stretch).alias("stretches"))
+    texts = docs.select(document_key(docs).alias("key"), "text").dropDuplicates(["key"])
+
+    def with_texts(words: Column) -> Column:
+        def cut(own: Column) -> Column:
+            part = F.slice(words, own["first_word"] + 1, own["words"])
+            return own.withField("text", F.array_join(part, ""))
+
+        return F.transform("stretches", cut)
+
+    cut_up = F.inline(bind(matches(F.col("text"), _SPACED_WORD), with_texts))
+    passages = stretches.join(texts, "key").select("key.doc_id", cut_up)
+    passage = F.struct("epoch", "entry", F.struct("doc_id", "text").alias("passage"))
+    return passages.groupBy("slot", "source").agg(
+        F.sum("words").alias("words"),
+        F.sort_array(F.collect_list(passage))["passage"].alias("passages"),
+    )
+
+
 def _origin() -> Column:
     """The source inside a struct, where null equals null in a join."""
     return F.struct(F.col("source").cast("string").alias("source")).alias("origin")

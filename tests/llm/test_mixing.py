@@ -3,7 +3,13 @@ from collections import Counter
 
 import pytest
 
-from chalkline.llm.mixing import mixed_documents, plan_mix, weights_by_name, weights_in_turn
+from chalkline.llm.mixing import (
+    mixed_blocks,
+    mixed_documents,
+    plan_mix,
+    weights_by_name,
+    weights_in_turn,
+)
 from tests.llm import brute_force
 from tests.llm.corpus import prose
 
@@ -63,3 +69,15 @@ def test_the_mixed_texts_hold_exactly_the_planned_words(documents):
     for row in mixed:
         assert len(brute_force.words(row.text)) == row.taken and row.n_chars == len(row.text)
         assert any(doc_id == row.doc_id and text.startswith(row.text) for doc_id, text in rows)
+
+
+def test_the_blocks_in_slot_order_spell_out_every_document_once_per_epoch(documents):
+    rows = corpus({"a": 200, "b": 200})
+    docs = documents(rows)
+    mix = plan_mix(docs, weights_in_turn([1]), total_share=2.0, block_words=16)
+    blocks = mixed_blocks(docs, mix).orderBy("slot").collect()
+
+    assert [block.words for block in blocks] == [16] * 50
+    passages = [passage for block in blocks for passage in block.passages]
+    for doc_id, text, *_ in rows:
+        assert "".join(own.text for own in passages if own.doc_id == doc_id) == 2 * text
