@@ -29,6 +29,7 @@ from chalkline.llm.warc_format import (
     parse_record,
     unpack_members,
 )
+from chalkline.operators.joins import join_summary
 from chalkline.storage import Storage
 from chalkline.workspace import materialize
 
@@ -112,12 +113,27 @@ def read_archives(
     return loaded.union(streamed).mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
+def archived_pages(records: DataFrame) -> DataFrame:
+    """(page_id, url, html) of the responses and revisits among the rows of `read_archives`.
+
+    A revisit gets the html of a response with its digest, or null if there is none.
+    """
+    responses = records.where("record_type = 'response'")
+    revisits = records.where("record_type = 'revisit'").select("page_id", "url", "payload_digest")
+    digests = revisits.select("payload_digest").distinct()
+    revisited = join_summary(responses, digests, "payload_digest")
+    payloads = revisited.groupBy("payload_digest").agg(F.first("payload").alias("payload"))
+    restored = join_summary(revisits, payloads, "payload_digest", "left")
+    columns = "page_id", "url", F.make_valid_utf8(F.col("payload").cast("string")).alias("html")
+    return responses.select(*columns).union(restored.select(*columns))
+
+
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     """Adds the page that each one revisits. Only digests are shuffled to find the copies."""
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
-    pages = pages.select(
-        F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload")
-    ).withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    url = F.make_valid_utf8(F.col("url").cast("string")).alias("url")
+    pages = pages.select(F.col("page_id").cast("long"), url, payload.alias("payload"))
+    pages = pages.withColumn("digest", F.unhex(F.sha2("payload", 256)))
     copied = (
         pages.where(F.length("payload") >= min_bytes)
         .groupBy("digest")

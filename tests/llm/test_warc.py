@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.errors import PythonException
 
-from chalkline.llm.warc import read_archives, write_archives
+from chalkline.llm.warc import archived_pages, read_archives, write_archives
 from chalkline.llm.warc_format import labelled_digest, pack_record
 
 PAGES = "page_id long, url string, html string"
@@ -50,6 +50,14 @@ def test_pages_come_back_as_they_were_written(spark, tmp_path, max_loaded_bytes)
     assert len(files) == 3 and all(content.startswith(b"WARC/1.1\r\n") for content in files)
 
 
+def test_revisits_are_restored_to_whole_pages(spark, tmp_path):
+    pages = [(i, f"http://a.example/{i}", f"<p>{i % 3}é" * 400) for i in range(300)]
+    write_archives(spark.createDataFrame(pages, PAGES), f"{tmp_path}/out")
+    records = read_archives(spark, f"{tmp_path}/out")
+    assert records.where("record_type = 'response'").count() == 3
+    assert sorted(archived_pages(records).collect()) == pages
+
+
 def test_a_record_from_another_writer_is_read_at_its_offset(spark, tmp_path):
     digest = hashlib.sha256(b"hello").hexdigest()
     head = f"WARC/1.0\r\nwarc-type:\r\n resource\r\nWARC-Block-Digest: sha256:{digest}"
