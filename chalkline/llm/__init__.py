@@ -2,7 +2,7 @@
 
 They take DataFrames of documents with an integer `doc_id` and a `text`, and share these rules:
 
-- A null text is an empty text. Texts are always worked on in full.
+- Texts are always worked on in full. A null text is empty, and invalid UTF-8 reads as U+FFFD.
 - An empty table gives an empty result with the usual columns.
 - Other input columns are never read by accident, whatever their names. An operator that adds
   columns replaces those of the same name and passes the others through.

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from chalkline.llm.frames import whole_text
+
 BATCH_BYTES = 256 * 1024
 
 TextFunction = Callable[[list[str]], Sequence]
@@ -55,11 +57,11 @@ def over_texts(
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for texts in batches:
-            sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+            sizes = pc.binary_length(texts).to_numpy()
             for part in even_slices(sizes, batch_bytes):
-                yield pa.array(function(texts[part].fill_null("").to_pylist()), result)
+                yield pa.array(function(texts[part].to_pylist()), result)
 
-    return F.arrow_udf(compute, from_arrow_type(result))(F.col("text").cast("string"))
+    return F.arrow_udf(compute, from_arrow_type(result))(whole_text())
 
 
 def with_text_results(

@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def whole_text() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
 def matches(text: Column, pattern: str = WORD) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.llm.batches import BATCH_BYTES, even_slices, with_text_results
+from chalkline.llm.frames import whole_text
 from chalkline.llm.letters import Alphabet, Stretch, hash_slots
 
 UNDETERMINED = "und"
@@ -59,7 +60,7 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, bits: int = 18) -> LanguageModel:
     """Counts the n-grams of all texts per `lang`, in 2^bits slots. Rows without one are ignored."""
     alphabet = Alphabet()
-    labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
+    labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
     room = MAX_MODEL_BYTES // (4 << bits)
     found = labelled.where(F.col("text").rlike(r"\p{L}")).select("lang").distinct()
     languages = [lang for (lang,) in found.orderBy("lang").take(room + 1)]

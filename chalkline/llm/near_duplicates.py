@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chalkline.llm.batches import with_text_results
 from chalkline.llm.bucket_search import links_across_components
-from chalkline.llm.frames import broadcast_if_small, document_key
+from chalkline.llm.frames import broadcast_if_small, document_key, whole_text
 from chalkline.llm.minhash import Signer, Similarity
 from chalkline.llm.stars import star_components
 from chalkline.operators.joins import join_summary
@@ -85,8 +85,9 @@ def _link_sets(
 
     in_buckets = sets.join(members.select("set_no").distinct(), "set_no")
     weight = F.ceil(F.octet_length("text") / _BYTES_PER_WEIGHT).alias("weight")
+    text = whole_text().alias("text")
     fetched = in_buckets.join(texts, "key").dropDuplicates(["key"])
-    candidates = materialize(fetched.select("set_no", "doc_id", "signature", "text", weight))
+    candidates = materialize(fetched.select("set_no", "doc_id", "signature", text, weight))
 
     around_pivots = members.selectExpr("pivot AS a", "set_no AS b").where("a != b")
     roots = star_components(_confirmed(around_pivots, candidates, similarity))

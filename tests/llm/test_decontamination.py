@@ -52,3 +52,7 @@ def test_cutting_takes_out_the_passage_and_nothing_else(documents, benchmark):
     ).orderBy("doc_id").collect()
     assert [row.text for row in rows] == ['"Keep  This: And\nthis!', "", " untouched ", None]
     assert [row.n_chars for row in rows] == [22, 0, 11, 0]
+
+
+def test_an_empty_benchmark_contaminates_nothing(documents, benchmark):
+    assert benchmark_overlap(documents([ITEM]), benchmark()).collect() == [(0, 13, 0, [], False)]

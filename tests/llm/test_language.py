@@ -41,7 +41,9 @@ def test_mixtures_get_their_proportions_but_a_stray_word_adds_no_language(docume
 
 
 def test_only_texts_without_a_letter_are_undetermined(documents, model):
-    rows = identified(documents, model, [None, "", "12 + ½ 😀", "́", "漢字", "x" * 600_000])
+    rows = identified(
+        documents, model, [None, "", "12 + ½ 😀", "́", "漢字", "x" * 600_000 + "." * 600_000]
+    )
     assert [(row.lang_pred, row.score) for row in rows[:4]] == [("und", 0)] * 4
     assert all(row.lang_pred in SYLLABLES for row in rows[4:]) and rows[4].score < 0.7
     assert model.languages == sorted(SYLLABLES)

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark import inheritable_thread_target
@@ -32,6 +33,12 @@ CLASHING = """key row use uses words lines size entry slot epoch taken pii score
     node root content variant spans payload digest original languages n_tokens toxic length _"""
 
 
+def with_invalid_bytes(documents: pa.Table) -> pa.Table:
+    """Made up for the test: every "é" loses its second byte."""
+    cut = pc.replace_substring(documents["text"].cast(pa.binary()), "é".encode(), b"\xc3")
+    return documents.set_column(1, "text", cut.combine_chunks().view(pa.string()))
+
+
 @pytest.fixture(scope="module")
 def awkward_dir(sample_dir, tmp_path_factory):
     rng, folder = random.Random(1), tmp_path_factory.mktemp("awkward")
@@ -43,6 +50,8 @@ def awkward_dir(sample_dir, tmp_path_factory):
         if table == "documents":
             rows += [{**rows[6], "text": ""}, {**rows[7], "text": prose(rng, 60_000)}]
         awkward = pa.Table.from_pylist(rows, sample.schema)
+        if table == "documents":
+            awkward = with_invalid_bytes(awkward)
         for name in sorted({*CLASHING.split(), "toxic_spans", "a.b"} - {*sample.column_names}):
             awkward = awkward.append_column(name, pa.array(["extra"] * len(rows)))
         pq.write_table(awkward, folder / f"{table}.parquet")
@@ -92,9 +101,8 @@ def test_empty_tables_give_no_rows(results, no_rows_dir, name):
 def test_every_awkward_row_gets_one_result(results, awkward_dir, name):
     table, key = ("pages", "page_id") if name == "archive_round_trip" else ("documents", "doc_id")
     rows = results(name, awkward_dir)
-    assert Counter(row[key] for row in rows) == Counter(
-        row[key] for row in read_rows(awkward_dir, table)
-    )
+    given = pq.read_table(f"{awkward_dir}/{table}.parquet")[key].to_pylist()
+    assert Counter(row[key] for row in rows) == Counter(given)
     may_be_null = {key, "component_id", "distance", "refers_to"}
     assert all(
         value is not None or column in may_be_null for row in rows for column, value in row.items()
