@@ -45,12 +45,10 @@ def in_batches(rows: Iterable[dict], schema: pa.Schema, bulk: str) -> Iterator[p
         yield pa.RecordBatch.from_pylist(waiting, schema)
 
 
-def over_texts(
-    prepare: Callable[[], TextFunction], result: pa.DataType, batch_bytes: int = BATCH_BYTES
-) -> Column:
+def over_texts(prepare: Callable[[], TextFunction], result: pa.DataType) -> Column:
     """A column computed from `text` by a function that maps a list of texts to their results.
 
-    `prepare` makes that function once per task. Its lists hold about `batch_bytes` of text however
+    `prepare` makes that function once per task. Its lists hold about `BATCH_BYTES` of text however
     many rows that is, so memory depends on the longest text and not on the size of Spark's batches.
     """
 
@@ -58,18 +56,15 @@ def over_texts(
         function = prepare()
         for texts in batches:
             sizes = pc.binary_length(texts).to_numpy()
-            for part in even_slices(sizes, batch_bytes):
+            for part in even_slices(sizes, BATCH_BYTES):
                 yield pa.array(function(texts[part].to_pylist()), result)
 
     return F.arrow_udf(compute, from_arrow_type(result))(whole_text())
 
 
 def with_text_results(
-    docs: DataFrame,
-    prepare: Callable[[], TextFunction],
-    result: pa.StructType,
-    batch_bytes: int = BATCH_BYTES,
+    docs: DataFrame, prepare: Callable[[], TextFunction], result: pa.StructType
 ) -> DataFrame:
     """Like `over_texts` for a function with several results, each of which becomes a column."""
-    computed = over_texts(prepare, result, batch_bytes)
+    computed = over_texts(prepare, result)
     return docs.withColumns({field.name: computed[field.name] for field in result})

@@ -24,7 +24,7 @@ class _Encoder(NamedTuple):
 
 
 def with_token_counts(
-    docs: DataFrame, tokenizer_file: str, piece_chars: int = 16_384, batch_bytes: int = BATCH_BYTES
+    docs: DataFrame, tokenizer_file: str, piece_chars: int = 512, batch_bytes: int = 16_384
 ) -> DataFrame:
     """Adds `n_tokens`, by a `tokenizers` .json or a SentencePiece .model file on this machine.
 
@@ -32,6 +32,8 @@ def with_token_counts(
     treats it by default. A text longer than `piece_chars` is encoded in pieces, cut only where that
     can't change the count; a stretch without such a place is encoded whole. A null text has no
     tokens. Every row is counted by itself, so ids may be null and rows may repeat.
+
+    Encoding needs many times a text's size. The default sizes keep that in the processor's cache.
     """
     load = _LOADERS.get(os.path.splitext(tokenizer_file)[1])
     if load is None:
@@ -44,7 +46,7 @@ def with_token_counts(
         limit = piece_chars if _can_be_cut(encoder) else None
         return lambda texts: _count(encoder, texts, limit, batch_bytes)
 
-    return docs.withColumn("n_tokens", over_texts(prepare, pa.int64(), batch_bytes))
+    return docs.withColumn("n_tokens", over_texts(prepare, pa.int64()))
 
 
 def _count(encoder: _Encoder, texts: list[str], limit: int | None, batch_bytes: int) -> np.ndarray:
