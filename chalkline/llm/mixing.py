@@ -156,30 +156,24 @@ def _targets(sizes: DataFrame, weights: Weights, total_share: float, max_epochs:
     Every such guess gives a level at or below the true one, and one of the guesses is right.
     """
     sources = sizes.groupBy("origin").agg(F.sum("size").alias("source_size"))
-    rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("origin.source"))) - 1
-    weight, cap = F.col("weight"), F.col("source_size") * float(max_epochs)
-    weighted = sources.withColumn("rank", rank).withColumn(
-        "weight", F.greatest(weights(F.col("origin.source"), F.col("rank")), F.lit(0.0))
-    )
+    ranked = with_row_numbers(sources, [], [F.asc_nulls_last("origin.source")], "rank")
+    weight = F.greatest(weights(F.col("origin.source"), F.col("rank")), F.lit(0.0))
+    weighted = ranked.withColumns({"weight": weight, "cap": F.col("source_size") * max_epochs})
 
-    everything = Window.partitionBy()
-    filling = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "rank")
-    capped = F.sum(cap).over(filling) - cap
-    open_weight = F.sum(weight).over(everything) - F.sum(weight).over(filling) + weight
-    budget = total_share * F.sum("source_size").over(everything)
-    guess = F.when(weight > 0, F.try_divide(budget - capped, open_weight)).otherwise(0.0)
-    level = F.max("guess").over(everything)
-    return weighted.withColumn("guess", guess).select(
-        "origin", "rank", "source_size", F.least(cap, level * weight).alias("target")
-    )
+    filling = [F.try_divide("cap", "weight").asc_nulls_last(), "rank"]
+    summed = with_running(weighted, [], filling, Running(F.sum, "cap"), Running(F.sum, "weight"))
+    left_over = f"cap_total * {total_share / max_epochs}D - coalesce(cap_before, 0)"
+    guess = f"try_divide({left_over}, weight_total - coalesce(weight_before, 0))"
+    (level,) = summed.where("weight > 0").selectExpr(f"max({guess})").first()
+    target = F.least("cap", F.col("weight") * (level or 0.0)).alias("target")
+    return weighted.select("origin", "rank", "source_size", target)
 
 
 def _with_blocks(targets: DataFrame, block_words: int) -> DataFrame:
     """Adds a source's `quota` of words, its `blocks` and the blocks of all sources before it."""
     sized = targets.withColumn("quota", F.round("target").cast("long"))
     sized = sized.withColumn("blocks", F.expr(f"(quota + {block_words - 1}) DIV {block_words}"))
-    so_far = F.sum("blocks").over(Window.orderBy("rank"))
-    return sized.withColumn("blocks_before", so_far - F.col("blocks"))
+    return with_running(sized, [], ["rank"], Running(F.sum, "blocks")).fillna({"blocks_before": 0})
 
 
 def _slots(sources: DataFrame) -> DataFrame:

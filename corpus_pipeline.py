@@ -3,7 +3,7 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 Each stage's result is stored in the shared folder, so a lost executor costs part of one stage.
-Stages pass all columns through and accept empty tables, nulls and repeated rows.
+Every stage works on whole texts, passes extra columns through and leaves an empty table empty.
 """
 
 import argparse
@@ -22,27 +22,40 @@ from chalkline.workspace import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops null, short and repetitive texts, and the outliers of each language and source."""
+    """Drops null, empty, short and repetitive texts, and the outliers of each language and source.
+
+    A null language or source is a group of its own. Repeated rows stay or go together.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the least id of each group that is linked by sharing 80% of its five-word shingles."""
+    """Keeps the least id of each group that is linked by sharing 80% of its five-word shingles.
+
+    Of repeated rows one stays. Rows without an id or without words are linked to nothing and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents of which a twentieth or more is quoted from the benchmark."""
+    """Drops the documents of which a twentieth or more is quoted from the benchmark.
+
+    Each row is judged by its own text, whatever its id. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces personal data by the name of its kind. No row is dropped."""
+    """Replaces personal data by the name of its kind. All rows stay, and null texts stay null."""
     return mask_personal_data(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Gives each document once per epoch that takes it, with its `slot` in the training order."""
+    """Gives each document once per epoch that takes it, with its `slot` in the training order.
+
+    `epoch`, `slot` and `taken` replace columns of those names. Each repeated row is a document, a
+    null source is a source, and texts without words are left out.
+    """
     return mixed_documents(docs, plan_mix(docs, SOURCE_WEIGHTS))
 
 
