@@ -124,7 +124,8 @@ class Worker(StreamJob):
     def account(self) -> DataFrame:
         """One row: how many messages the worker has read, and how much is in its folder."""
         written = self.records("submission_id string").groupBy("submission_id").count()
-        return union_aligned(self.ledger.read().select("message_id"), written).agg(
+        from_topic = self.ledger.read().where("batch >= 0").select("message_id")
+        return union_aligned(from_topic, written).agg(
             *named(
                 topic=F.lit(self.topic),
                 worker=F.lit(self.kind),
