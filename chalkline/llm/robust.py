@@ -6,7 +6,7 @@ points closest to the current estimate, and estimate anew from those. As in the
 (Boudt et al., 2020), a ridge keeps the covariance invertible where a coordinate hardly varies.
 
 A step is one aggregation of moments by group and distance band, so a group of any size reaches a
-task as a few hundred rows. Models are a table with a row per group and never visit the driver.
+task as a few hundred rows. Models are a table with a row per group, and are never collected.
 """
 
 import math

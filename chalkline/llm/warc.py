@@ -167,12 +167,12 @@ def _page_record(
     http_head = _HTTP_HEAD % len(payload)
     if original is None:
         return pack_record(headers, http_head + payload)
-    reference = {
+    pointing_back = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": record_id(original),
         "Refers-To-Page-ID": original,
     }
-    return pack_record(headers | reference, http_head)
+    return pack_record(headers | pointing_back, http_head)
 
 
 def _without_last_zero(member: bytes) -> bytes:

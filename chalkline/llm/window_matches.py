@@ -62,15 +62,15 @@ def _settle(texts: DataFrame, suffixes: DataFrame, window: int, max_family: int)
     cuts = by_text.agg(F.collect_list("cut").alias("cuts"))
     schema = from_arrow_schema(_PIECES)
 
-    def compared(pieces: DataFrame, last_round: bool) -> DataFrame:
+    def compared(pieces: DataFrame, last_pass: bool) -> DataFrame:
         route = F.coalesce("family", F.xxhash64("piece"))
         routed = pieces.where("piece IS NOT NULL").withColumn("route", route)
         in_order = routed.repartition("route").sortWithinPartitions("route", *_PLACE)
-        return in_order.mapInArrow(lambda batches: _compare(batches, window, last_round), schema)
+        return in_order.mapInArrow(lambda batches: _compare(batches, window, last_pass), schema)
 
     pieces = materialize(texts.join(cuts, _TEXT).mapInArrow(_cut, schema))
-    windows = materialize(compared(pieces, last_round=False))
-    everything = pieces.union(windows).union(compared(windows, last_round=True))
+    windows = materialize(compared(pieces, last_pass=False))
+    everything = pieces.union(windows).union(compared(windows, last_pass=True))
     return everything.where("piece IS NULL")
 
 
@@ -91,7 +91,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(
-    batches: Iterator[pa.RecordBatch], window: int, last_round: bool
+    batches: Iterator[pa.RecordBatch], window: int, last_pass: bool
 ) -> Iterator[pa.RecordBatch]:
     """Works through the routes in blocks. The last route's distinct pieces go on to the next."""
     carried = None
@@ -104,7 +104,7 @@ def _compare(
             is_later, is_first = _copies(block["piece"], _places(block))
             yield _as_pieces(block.filter(is_later).select([*_PLACE, "end"]).columns)
             distinct = block.filter(is_first)
-            if not last_round:
+            if not last_pass:
                 yield from _compare_windows(distinct, window)
             carried = distinct.filter(pc.equal(distinct["route"], last_route))
 
