@@ -13,14 +13,16 @@ from tokenizers import Tokenizer
 
 from chalkline.llm.batches import BATCH_BYTES, TextFunction, even_slices, over_texts
 
-# One space between two letters: tokenizers that split into words first all start a new one there.
-_BOUNDARY = re.compile(r"(?<=[^\W\d_]) (?=[^\W\d_])")
+# Tokenizers that split into words first all start a new one at a single space between two letters
+# or digits. One that puts a space before every text needs that space left out of the next piece.
+_AT_SPACE = re.compile(r"(?<=[^\W_]) (?=[^\W_])")
+_BEFORE_SPACE_OR_LINE = re.compile(r"(?<=[^\W_])(?= [^\W_])|(?<=\S\n)(?=[^\W_])")
 _PROBE = "Cutting this line of the text into  two, or more parts,\nmust not change größe 中文 it's 12"
 
 
 class _Encoder(NamedTuple):
     lengths: Callable[[list[str]], list[int]]
-    adds_leading_space: bool
+    boundary: re.Pattern
 
 
 def with_token_counts(
@@ -50,18 +52,18 @@ def with_token_counts(
 
 
 def _count(encoder: _Encoder, texts: list[str], limit: int | None, batch_bytes: int) -> np.ndarray:
-    cut = [list(_pieces(text, limit, encoder.adds_leading_space)) for text in texts]
+    cut = [list(_pieces(text, limit, encoder.boundary)) for text in texts]
     pieces = [piece for own in cut for piece in own]
     batches = even_slices([len(piece.encode()) for piece in pieces], batch_bytes)
     lengths = [length for batch in batches for length in encoder.lengths(pieces[batch])]
     return np.add.reduceat(np.array(lengths, np.int64), np.cumsum([0, *map(len, cut[:-1])]))
 
 
-def _pieces(text: str, limit: int | None, drop_space: bool) -> Iterator[str]:
+def _pieces(text: str, limit: int | None, boundary: re.Pattern) -> Iterator[str]:
     start = 0
-    while limit and (boundary := _BOUNDARY.search(text, start + limit)):
-        yield text[start : boundary.start()]
-        start = boundary.start() + drop_space
+    while limit and (cut := boundary.search(text, start + limit)):
+        yield text[start : cut.start()]
+        start = cut.end()
     yield text[start:]
 
 
@@ -79,15 +81,16 @@ def _from_json(definition: bytes) -> _Encoder:
     tokenizer.no_padding()
     return _Encoder(
         lambda texts: [*map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False))],
-        adds_leading_space=False,
+        _BEFORE_SPACE_OR_LINE,
     )
 
 
 def _from_sentencepiece(definition: bytes) -> _Encoder:
     processor = SentencePieceProcessor(model_proto=definition)
+    adds_space = processor.encode("a", out_type=str)[0].startswith("▁")
     return _Encoder(
         lambda texts: [*map(len, processor.encode(texts, num_threads=1))],
-        adds_leading_space=processor.encode("a", out_type=str)[0].startswith("▁"),
+        _AT_SPACE if adds_space else _BEFORE_SPACE_OR_LINE,
     )
 
 

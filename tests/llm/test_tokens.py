@@ -1,10 +1,13 @@
 import os
 import random
+from pathlib import Path
 
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
 
+from chalkline.llm import tokens
 from chalkline.llm.batches import even_slices
 from chalkline.llm.tokens import with_token_counts
 from tests.llm.corpus import prose
@@ -31,6 +34,17 @@ def test_counts_in_tiny_pieces_equal_those_of_whole_texts(documents, name):
     assert found == count_with_library(path, [text or "" for text in texts])
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
+def test_the_usual_tokenizers_are_found_safe_to_cut(name):
+    path = Path(os.environ["TOKENIZER_DIR"], name)
+    assert tokens._can_be_cut(tokens._LOADERS[path.suffix](path.read_bytes()))
+
+
+def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts(documents, tmp_path):
+    Tokenizer(WordLevel({"?": 0}, unk_token="?")).save(path := f"{tmp_path}/whole.json")
+    assert with_token_counts(documents(["a b " * 500]), path).first().n_tokens == 1
+
+
 def test_an_unknown_kind_of_file_is_refused(documents):
     with pytest.raises(ValueError, match="neither"):
         with_token_counts(documents([]), "ranks.txt")
