@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from chalkline.llm.batches import BATCH_BYTES, even_slices, with_text_results
 from chalkline.llm.frames import whole_text
 from chalkline.llm.letters import Alphabet, Stretch, hash_slots
+from chalkline.operators.shape import conform
 
 UNDETERMINED = "und"
 MAX_MODEL_BYTES = 256 * 1024 * 1024
@@ -58,7 +59,10 @@ class LanguageModel:
 
 
 def fit_language_model(docs: DataFrame, bits: int = 18) -> LanguageModel:
-    """Counts the n-grams of all texts per `lang`, in 2^bits slots. Rows without one are ignored."""
+    """Counts the n-grams of all texts per `lang`, in 2^bits slots. Rows without one are ignored.
+
+    The model's size is fixed by the languages and slots, and is checked before anything is counted.
+    """
     alphabet = Alphabet()
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
     room = MAX_MODEL_BYTES // (4 << bits)
@@ -81,7 +85,8 @@ def fit_language_model(docs: DataFrame, bits: int = 18) -> LanguageModel:
         yield pa.record_batch({"language": language, "slot": slot, "n": counts[language, slot]})
 
     partial = labelled.mapInArrow(count, "language long, slot long, n long")
-    totals = partial.groupBy("language", "slot").agg(F.sum("n").alias("n")).toArrow()
+    summed = partial.groupBy("language", "slot").agg(F.sum("n").alias("n"))
+    totals = conform(summed, "language int, slot int, n float").toArrow()
     counts = np.zeros((2**bits, len(languages)), np.float32)
     counts[totals["slot"].to_numpy(), totals["language"].to_numpy()] = totals["n"].to_numpy()
     return LanguageModel(languages, _log_likelihoods(counts), alphabet)
