@@ -14,6 +14,7 @@ _PREFIXES = (5, 7)
 _SUFFIX = 4
 _BASE = 0x01000193
 _CUE_PRECISION = 0.9
+_FALSE_DISCOVERY_RATE = 0.5
 _EXPLAINED_SHARE = 0.9
 
 
@@ -50,8 +51,8 @@ def words_of(alphabet: Alphabet, texts: Sequence[str]) -> Words:
 def infer_word_labels(batches: Sequence[tuple[Words, np.ndarray]]) -> list[np.ndarray]:
     """Marks the words of positive documents that carry a cue: a word or prefix typical of them.
 
-    A cue's documents must be positive more often than chance would make the best of all stems. One
-    that occurs only along with a stronger cue is dropped, such as a rare word of a copied document.
+    A cue's documents must be positive more often than chance explains. One that occurs only along
+    with a stronger cue is dropped, such as a rare word of a copied document.
     """
     labels = np.concatenate([own for _, own in batches])
     stems, documents = _occurrences_in_positives(batches)
@@ -68,11 +69,10 @@ def infer_word_labels(batches: Sequence[tuple[Words, np.ndarray]]) -> list[np.nd
     chance = min(max(labels.mean(), by_word.sum() / (len(by_word) + 1), 1e-6), _CUE_PRECISION)
     evidence = positives * np.log(_CUE_PRECISION / chance)
     evidence += negatives * np.log((1 - _CUE_PRECISION) / (1 - chance))
-    (strong,) = np.nonzero(evidence > np.log(len(candidates) + 1))
 
     cues: list[int] = []
     cues_in: list[list[int]] = [[] for _ in labels]
-    for i in strong[np.argsort(-evidence[strong], kind="stable")]:
+    for i in _discoveries(evidence):
         own = documents[firsts[i] : firsts[i] + positives[i]]
         companions = np.bincount(
             [cue for document in own for cue in cues_in[document]], minlength=1
@@ -84,6 +84,14 @@ def infer_word_labels(batches: Sequence[tuple[Words, np.ndarray]]) -> list[np.nd
     return [np.isin(words.stems, cues).any(axis=0) & own[words.owners] for words, own in batches]
 
 
+def _discoveries(evidence: np.ndarray) -> np.ndarray:
+    """The log likelihood ratios that pass the e-BH test (Wang and Ramdas, 2022), greatest first."""
+    order = np.argsort(-evidence, kind="stable")
+    ranks = np.arange(1, len(order) + 1)
+    passes = evidence[order] >= np.log(len(order) / (_FALSE_DISCOVERY_RATE * ranks))
+    return order[: ranks[passes].max(initial=0)]
+
+
 def _occurrences_in_positives(
     batches: Sequence[tuple[Words, np.ndarray]],
 ) -> tuple[np.ndarray, np.ndarray]:
