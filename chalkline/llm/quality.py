@@ -16,7 +16,7 @@ from chalkline.workspace import materialize
 # heading from making an outlier in a source where most documents have none. A share of a
 # handful of lines says little, so it is shrunk.
 _FEATURES = {
-    "ln(n_words)": 0.5,
+    "ln(n_words)": 1.0,
     "ln(word_chars / n_words)": 0.03,
     "sqrt(n_symbols / word_chars)": 0.025,
     "sqrt(n_capitals / word_chars)": 0.025,
@@ -70,7 +70,7 @@ def quality_verdicts(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     The others are held against a robust model of their language and source. A group with too few
     documents uses its language's model, or failing that the corpus's; if even the corpus is too
     small, they are kept. A null language or source is a group like any other. Ids play no part, so
-    they may be null, and a repeated row counts each time.
+    they may be null. Copies get the same verdict, and count once in a model however many they are.
     """
     too_repetitive = f"100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     failed = F.expr(f"n_words < {max(rules.min_words, 1)} OR {too_repetitive}")
@@ -78,10 +78,11 @@ def quality_verdicts(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     features = [f"IF(base_failed, NULL, {x}) AS x{i}" for i, x in enumerate(_FEATURES)]
     scopes = [_scope("lang", "source"), _scope("lang"), F.lit(0).cast("long")]
 
-    modelled = statistics.where("NOT base_failed").withColumn("scopes", F.array(*scopes))
+    passed = statistics.where("NOT base_failed").withColumn("scopes", F.array(*scopes))
+    modelled = materialize(passed.selectExpr("scopes", *features).distinct())
     chosen = materialize(_narrowest_scopes(modelled, rules.min_group_size))
     in_use = chosen.select("scope").distinct()
-    points = modelled.selectExpr("explode(scopes) AS scope", *features)
+    points = modelled.withColumn("scope", F.explode("scopes")).drop("scopes")
     points = materialize(join_summary(points, in_use, "scope", "left_semi"))
     models = fit_mcd(points, [*_FEATURES.values()], rules.support)
 

@@ -47,6 +47,7 @@ def test_each_source_has_its_own_idea_of_normal_that_junk_cannot_shift(documents
     wanted += [(plain(), "en", None) for _ in range(200)] + [(plain(), None, "tiny")]
     junk = [(marked_up(), "en", "web") for _ in range(40)]
     junk += [(plain().upper(), "en", "tiny"), (plain(), "en", "code")]
+    junk += junk[:1] * 500
     docs = documents([(i, *row) for i, row in enumerate(wanted + junk)])
     assert sorted(drop_low_quality(docs).collect()) == docs.collect()[: len(wanted)]
 
