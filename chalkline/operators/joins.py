@@ -10,7 +10,7 @@ from chalkline.operators.shape import named
 MAX_PUSHED_KEYS = 1_000
 MAX_PUSHED_BYTES = 128 * 1024
 MAX_PUSHED_RANGES = 64
-MAX_LISTED_FILES = 50_000
+MAX_LISTED_FILES = 10_000
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 64
 
