@@ -18,7 +18,7 @@ from chalkline.llm.pii import mask_personal_data
 from chalkline.llm.quality import drop_low_quality
 from chalkline.llm.queries import SOURCE_WEIGHTS
 from chalkline.session import build_session
-from chalkline.workspace import materialize
+from chalkline.workspace import materialize, scratch_space
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,4 +81,6 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
     parser.add_argument("output_dir", help="a new folder for the mix")
     arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output_dir)
+    session = build_session("corpus pipeline")
+    with scratch_space(session):
+        run(session, arguments.data_dir).write.parquet(arguments.output_dir)
