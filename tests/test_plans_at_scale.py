@@ -21,6 +21,7 @@ from chalkline.plans.lookups import Lookups
 from chalkline.plans.message_format import MessageFormat
 from chalkline.plans.observation_status import status_rows
 from chalkline.plans.project_report import PROJECT_JOB
+from chalkline.plans.submission_context import answer_context
 from chalkline.settings import Settings, Site
 from chalkline.sinks.daily_table import DailyTable
 from chalkline.sources.tables import Tables
@@ -67,6 +68,22 @@ def test_a_shared_account_is_split_in_the_status_job(spark, set_conf, large_samp
     assert "answers" not in plan
 
 
+def test_a_shared_account_and_a_much_visited_school_are_split_in_the_answer_context(
+    spark, set_conf, large_sample_dir
+):
+    set_conf(ANY_SKEW_COUNTS)
+    tables = Tables(spark, large_sample_dir)
+    hot = {
+        "created_by": tables.read("user_profiles").first().user_id,
+        "entity_id": tables.read("entities").first().entity_id,
+    }
+    is_hot = F.hash("submission_id") % 3 == 0
+    skewed = {name: F.when(is_hot, value).otherwise(F.col(name)) for name, value in hot.items()}
+    submissions = tables.observations().repartition(8).withColumns(skewed)
+    plan = final_plan(answer_context(submissions, Lookups(tables, "observation"), Site()))
+    assert hot.keys() <= set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan))
+
+
 def test_flat_project_rows_are_never_shuffled(spark, set_conf, sample_dir, tmp_path, monkeypatch):
     def noting_the_plan(table, rows):
         plans.append(final_plan(written := arranged(table, rows)))

@@ -81,6 +81,13 @@ def test_a_failed_run_leaves_the_last_output_and_other_files_alone(spark, tmp_pa
     assert (tmp_path / "notes.txt").read_text() == "not ours"
 
 
+def test_a_file_that_is_in_the_way_of_the_fixed_path_is_not_replaced(spark, tmp_path):
+    (tmp_path / "current").write_text("not ours")
+    with pytest.raises(FileExistsError):
+        Export(spark, str(tmp_path)).replace(spark.range(2))
+    assert (tmp_path / "current").read_text() == "not ours"
+
+
 def test_of_two_racing_writers_the_slower_one_fails(spark, tmp_path, monkeypatch):
     slow, fast = Export(spark, str(tmp_path)), Export(spark, str(tmp_path))
     seen_at_start = slow.manifest()

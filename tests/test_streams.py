@@ -168,8 +168,9 @@ def test_a_worker_loses_and_repeats_nothing_after_a_crash(spark, hostile_dir, in
     assert sum(batches.values()) == topics.count("survey")
 
 
-def test_workers_write_what_the_backfill_writes(spark, hostile_dir, inbox):
-    settings = inbox.settings(hostile_dir)
+@pytest.mark.parametrize("consumer_blanks", [False, True])
+def test_workers_write_what_the_backfill_writes(spark, hostile_dir, inbox, consumer_blanks):
+    settings = inbox.settings(hostile_dir, consumer_blanks=consumer_blanks)
     ids = [
         (topic, row["submission_id"])
         for topic in ("observation", "survey")
