@@ -15,7 +15,7 @@ from chalkline.operators.joins import join_summary
 from chalkline.operators.scores import scored_visits
 from chalkline.operators.shape import named
 from chalkline.sources.tables import Tables
-from chalkline.workspace import materialize
+from chalkline.workspace import LatestState, materialize
 
 MAX_STEPS = 500
 
@@ -71,14 +71,14 @@ def _observer_effects(pairs: DataFrame, penalty: float, tolerance: float) -> Dat
             direction=F.lit(0.0),
         )
     )
-    last_error = None
+    latest, last_error = LatestState(), None
     for _ in range(MAX_STEPS):
         error, widest_gap = state.agg(F.sum(gap * F.col("residual")), F.max(F.abs(gap))).first()
         if error is None or widest_gap <= tolerance:
             return state
         momentum = error / last_error if last_error else 0.0
         state = state.withColumn("direction", gap + F.col("direction") * momentum)
-        state = materialize(_with_response(state, pairs))
+        state = latest.store(_with_response(state, pairs))
         step = error / state.agg(F.expr("sum(direction * response)")).first()[0]
         moved = {
             "effect": F.col("effect") + F.col("direction") * step,

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.operators.joins import join_summary
-from chalkline.workspace import materialize
+from chalkline.workspace import LatestState, materialize
 
 # Keeping an order for a few passes lets a hub, once it has an early leader, draw in all around it.
 _PASSES_PER_ORDER = 3
@@ -21,11 +21,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named after its least node. A node may be linked to itself only.
     """
     both_ways = F.inline(F.expr("array(struct(a, b), struct(b AS a, a AS b))"))
-    edges = materialize(links.select(both_ways).distinct())
+    graph = LatestState()
+    edges = graph.store(links.select(both_ways).distinct())
     passes: list[DataFrame] = []
     while not passes or not edges.isEmpty():
         passes.append(materialize(_leaders(edges, seed=len(passes) // _PASSES_PER_ORDER)))
-        edges = materialize(_contract(edges, passes[-1]))
+        edges = graph.store(_contract(edges, passes[-1]))
 
     labels = passes.pop()
     for earlier in reversed(passes):

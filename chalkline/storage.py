@@ -2,7 +2,7 @@
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -37,15 +37,20 @@ class Storage:
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 
-    @contextmanager
-    def temporary_folder(self, parent: str) -> Iterator[str]:
-        """Makes a new folder in `parent`, and removes that folder alone when the block ends."""
+    def own_folder(self, parent: str) -> tuple[str, Callable[[], object]]:
+        """Makes a new folder in `parent`, and gives it with a function that removes it alone."""
         own = f"{parent.rstrip('/')}/chalkline-{uuid.uuid4().hex}"
         self.make_folder(own)
+        return own, lambda: self._files.delete(self._path(own), True)
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """An `own_folder` that is removed when the block ends."""
+        own, remove = self.own_folder(parent)
         try:
             yield own
         finally:
-            self._files.delete(self._path(own), True)
+            remove()
 
     def names_in(self, folder: str) -> list[str]:
         statuses = self._files.listStatus(self._path(folder))

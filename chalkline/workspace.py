@@ -41,8 +41,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession) -> str:
     """A path in the shared folder that no other run uses."""
-    parent = _scratch_folder.get() or shared_dir(spark)
-    return f"{parent.rstrip('/')}/chalkline-{uuid.uuid4().hex}"
+    return f"{_working_dir(spark).rstrip('/')}/chalkline-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -67,10 +66,23 @@ def one_off_settings(spark: SparkSession, data_dir: str) -> Settings:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a shared table, which outlives the executors that wrote it."""
-    spark = rows.sparkSession
-    folder = run_folder(spark)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, run_folder(rows.sparkSession))
+
+
+class LatestState:
+    """Stores the states of an iteration, of which only two are ever on disk at once."""
+
+    def __init__(self) -> None:
+        self._remove_previous: Callable[[], object] = lambda: None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, and then removes the table that the call before returned."""
+        parent = _working_dir(rows.sparkSession)
+        folder, remove = Storage(rows.sparkSession, parent).own_folder(parent)
+        stored = _stored(rows, f"{folder}/state")
+        self._remove_previous()
+        self._remove_previous = remove
+        return stored
 
 
 @contextmanager
@@ -92,3 +104,12 @@ def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Result]]) ->
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in others]
         return [first(), *(step.result() for step in running)]
+
+
+def _working_dir(spark: SparkSession) -> str:
+    return _scratch_folder.get() or shared_dir(spark)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
