@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.operators.joins import join_summary
-from chalkline.workspace import materialize
+from chalkline.workspace import LatestState
 
 
 def star_components(edges: DataFrame) -> DataFrame:
@@ -18,9 +18,10 @@ def star_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns[:2]
     ordered = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(ordered.where("low < high").distinct())
+    graph = LatestState()
+    edges = graph.store(ordered.where("low < high").distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
+        edges = graph.store(_small_star(_large_star(edges)).distinct())
     return edges.selectExpr("high AS node", "low AS root")
 
 
