@@ -3,6 +3,7 @@
 The benchmark's word windows are hashed and broadcast. Every window of every document probes that
 set as the corpus is scanned, and a hit counts once its words are found equal too. Only hits are
 shuffled. A benchmark too large for one broadcast is split, and the corpus scanned once per part.
+A window is in the set once, even if it belongs to a prompt that thousands of items share.
 
 Words are runs of ASCII letters, digits and anything beyond ASCII, with A to Z in lower case.
 """
@@ -10,6 +11,7 @@ Words are runs of ASCII letters, digits and anything beyond ASCII, with A to Z i
 import math
 import string
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from chalkline.llm.frames import (
     whole_row,
     whole_text,
 )
+from chalkline.operators.joins import join_summary
 from chalkline.workspace import materialize
 
 WINDOW_WORDS = 13
@@ -34,6 +37,24 @@ _SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).i
 _WORD = f"[^{_SEPARATORS}]+"
 
 
+class _Search(NamedTuple):
+    """`found` has key, n_words, gram_no, start and length; `owners` has gram_no and item_id."""
+
+    found: DataFrame
+    owners: DataFrame
+
+    def hits(self) -> DataFrame:
+        """For each document with hits: key, n_words, the `places` of the hit words and n_hit."""
+        places = "explode(sequence(start, start + length - 1)) AS place"
+        by_document = self.found.selectExpr("key", "n_words", places).groupBy("key", "n_words")
+        hits = by_document.agg(F.collect_set("place").alias("places"))
+        return hits.withColumn("n_hit", F.size("places").cast("long"))
+
+    def quoted_items(self) -> DataFrame:
+        quoted = self.found.select("key", "gram_no").distinct().join(self.owners, "gram_no")
+        return quoted.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+
+
 def benchmark_overlap(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -48,13 +69,14 @@ def benchmark_overlap(
     ids as sorted strings; an item without an id causes hits but isn't listed. A document without
     words is clean. Ids of documents may be null or repeated: each row is judged by its own text.
     """
-    hits = _hits(docs, benchmark, window, max_set_bytes)
+    search = _search(docs, benchmark, window, max_set_bytes)
+    hits = search.hits().select("key", "n_hit").join(search.quoted_items(), "key")
     sizes = docs.select(
         "doc_id",
         document_key(docs).alias("key"),
         F.regexp_count(whole_text(), F.lit(_WORD)).cast("long").alias("n_words"),
     )
-    counted = sizes.join(hits.select("key", "n_hit", "items"), "key", "left").select(
+    counted = join_summary(sizes, hits, "key", "left").select(
         "doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
@@ -71,7 +93,7 @@ def drop_contaminated(
     max_set_bytes: int = MAX_WINDOW_SET_BYTES,
 ) -> DataFrame:
     """The rows that `benchmark_overlap` doesn't call contaminated, unchanged."""
-    hits = _hits(docs, benchmark, window, max_set_bytes)
+    hits = _search(docs, benchmark, window, max_set_bytes).hits()
     contaminated = hits.where(_is_contaminated(min_hit_percent)).select("key")
     unwanted = broadcast_if_small(materialize(contaminated), row_bytes=96)
     return docs.join(unwanted, document_key(docs) == unwanted["key"], "left_anti")
@@ -84,7 +106,7 @@ def cut_benchmark_passages(
     max_set_bytes: int = MAX_WINDOW_SET_BYTES,
 ) -> DataFrame:
     """All rows and columns, with each hit word and the separators after it cut out of the text."""
-    hits = _hits(docs, benchmark, window, max_set_bytes).select("key", "places")
+    hits = _search(docs, benchmark, window, max_set_bytes).hits().select("key", "places")
     packed = docs.select(whole_row(), document_key(docs).alias("key"))
     text = F.col("row.text")
 
@@ -116,12 +138,19 @@ def _windows(rows: DataFrame, *carried: str | Column) -> DataFrame:
     return grams.withColumn("hash", F.xxhash64("gram"))
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, window: int, max_set_bytes: int) -> DataFrame:
-    """For each document with hits: key, n_words, n_hit, the `places` of the hit words and items."""
+def _numbered_windows(benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """The benchmark's distinct windows, each with a `gram_no`, and the items that hold each."""
     items = benchmark.select(F.col("item_id").cast("string"), _words())
     items = items.withColumn("length", F.expr(f"greatest(least(size(words), {window}), 1)"))
-    wanted = materialize(_windows(items, "item_id").drop("start").distinct())
-    row_bytes = F.octet_length(F.concat_ws("", "item_id", "gram")) + 16 * F.col("length") + 96
+    windows = _windows(items, "item_id")
+    distinct = windows.select("hash", "gram", "length").distinct()
+    numbered = materialize(distinct.withColumn("gram_no", F.monotonically_increasing_id()))
+    return numbered, windows.join(numbered, "gram").select("gram_no", "item_id").distinct()
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, window: int, max_set_bytes: int) -> _Search:
+    wanted, owners = _numbered_windows(benchmark, window)
+    row_bytes = F.octet_length(F.concat_ws("", "gram")) + 16 * F.col("length") + 96
     lengths, size = wanted.agg(F.collect_set("length"), F.sum(row_bytes)).first()
     parts = math.ceil((size or 1) / max_set_bytes)
 
@@ -130,17 +159,11 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int, max_set_bytes: int
     seen = _windows(texts, "key", F.size("words").cast("long").alias("n_words"))
 
     def occurrences(part: int) -> DataFrame:
-        own = wanted.where(F.pmod(F.xxhash64("hash", "item_id"), F.lit(parts)) == part)
-        known = F.broadcast(own.selectExpr("hash", "gram AS wanted_gram", "item_id"))
+        own = wanted.where(F.pmod("hash", F.lit(parts)) == part)
+        known = F.broadcast(own.selectExpr("hash", "gram AS wanted_gram", "gram_no"))
         # Written as a plain equality, the words would become part of the hash table's key.
         same_words = F.array_contains(F.array("wanted_gram"), F.col("gram"))
         found = seen.join(known, "hash").where(same_words)
-        return materialize(found.select("key", "n_words", "item_id", "start", "length"))
+        return materialize(found.select("key", "n_words", "gram_no", "start", "length"))
 
-    found = reduce(DataFrame.union, map(occurrences, range(parts)))
-    hit_words = found.selectExpr("*", "explode(sequence(start, start + length - 1)) AS place")
-    per_document = hit_words.groupBy("key", "n_words").agg(
-        F.collect_set("place").alias("places"),
-        F.sort_array(F.collect_set("item_id")).alias("items"),
-    )
-    return per_document.withColumn("n_hit", F.size("places").cast("long"))
+    return _Search(reduce(DataFrame.union, map(occurrences, range(parts))), owners)

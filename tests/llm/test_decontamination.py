@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from chalkline.llm import decontamination
 from chalkline.llm.decontamination import (
     benchmark_overlap,
     cut_benchmark_passages,
@@ -56,3 +57,11 @@ def test_cutting_takes_out_the_passage_and_nothing_else(documents, benchmark):
 
 def test_an_empty_benchmark_contaminates_nothing(documents, benchmark):
     assert benchmark_overlap(documents([ITEM]), benchmark()).collect() == [(0, 13, 0, [], False)]
+
+
+def test_a_prompt_that_many_items_share_is_found_once_and_names_them_all(documents, benchmark):
+    items = benchmark(*((i, f"{ITEM} question{i}") for i in range(500)))
+    docs = documents([f"{ITEM} text{i}" for i in range(40)])
+    assert decontamination._search(docs, items, 13, 10**8).found.count() == 40
+    rows = benchmark_overlap(docs, items).collect()
+    assert [(row.n_hit, row["items"]) for row in rows] == [(13, sorted(map(str, range(500))))] * 40
