@@ -30,7 +30,8 @@ Weights = Callable[[Column, Column], Column]
 
 _POINTS_PER_CELL = 64
 _SPACED_WORD = rf"\G[{SPACES}]*+{WORD}"
-_DOCUMENT = ["key", "origin", "entry"]
+_ALIKE = ["key", "origin"]
+_DOCUMENT = [*_ALIKE, "entry"]
 _USE = ("epoch", "slot", "taken")
 
 
@@ -39,10 +40,12 @@ class Mix(NamedTuple):
 
     `schedule` has one row per stretch of a document in a block: slot, source, doc_id, epoch,
     first_word (from 0) and words. In both, key, origin and entry identify even a repeated row.
+    `repeated` lists each key and origin that several rows share.
     """
 
     documents: DataFrame
     schedule: DataFrame
+    repeated: DataFrame
 
 
 def weights_in_turn(cycle: Sequence[float]) -> Weights:
@@ -72,12 +75,12 @@ def plan_mix(
     id is null or repeated. The same input and seed always give the same mix.
     """
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
-    sizes = materialize(docs.select(document_key(docs).alias("key"), _origin(), size.alias("size")))
+    sizes = _told_apart(docs.select(document_key(docs).alias("key"), _origin(), size.alias("size")))
     targets = _targets(sizes, weights, total_share, max_epochs)
     sources = materialize(_with_blocks(targets, block_words))
 
     shuffled = sizes.withColumn("lot", F.xxhash64(F.lit(seed), "key"))
-    lined_up = with_running(shuffled, ["origin"], ["lot", "key"], Running(F.sum, "size"))
+    lined_up = with_running(shuffled, ["origin"], ["lot", "key", "row_no"], Running(F.sum, "size"))
     placed = materialize(
         lined_up.select("key", "origin", "size", F.nvl("size_before", F.lit(0)).alias("entry"))
     ).join(sources, "origin")
@@ -90,6 +93,7 @@ def plan_mix(
     return Mix(
         documents.select(*common, "source_size", "target", "taken"),
         schedule.select(*common, "slot", "epoch", "first_word", "words"),
+        sizes.groupBy(_ALIKE).count().where("count > 1").drop("count"),
     )
 
 
@@ -105,17 +109,10 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     uses = spells.groupBy(*_DOCUMENT, "size").agg(F.collect_list(F.struct(*_USE)).alias("uses"))
     rows = docs.where("text != ''").select(whole_row(), document_key(docs).alias("key"), _origin())
 
-    # The n-th copy of a repeated row gets the uses of the n-th entry. Comparing the numbers by
-    # their difference keeps them out of the join's key, so the texts are shuffled only once.
-    copies = Window.partitionBy("key", "origin")
-    rows = rows.withColumn("copy", F.row_number().over(copies.orderBy("key")))
-    uses = uses.withColumn("planned_copy", F.row_number().over(copies.orderBy("entry")))
-    matched = rows.join(uses, ["key", "origin"]).where("copy - planned_copy = 0")
-
     words = matches(F.col("row.text"), _SPACED_WORD)
     opening = F.array_join(F.slice(words, 1, F.col("taken")), "")
     text = F.when(F.col("taken") < F.col("size"), opening).otherwise(F.col("row.text"))
-    used = matched.select("row", "size", F.inline("uses"))
+    used = _with_uses(rows, uses, mix.repeated).select("row", "size", F.inline("uses"))
     return rows_with_text(used, text, **{name: F.col(name) for name in _USE})
 
 
@@ -144,6 +141,25 @@ def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
     )
 
 
+def _with_uses(rows: DataFrame, uses: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Joins rows to their uses. The n-th copy of a repeated row gets those of the n-th entry."""
+    repeated = materialize(repeated)
+    if repeated.isEmpty():
+        return rows.join(uses, _ALIKE)
+    single = join_summary(rows, uses.join(repeated, _ALIKE, "left_anti"), _ALIKE)
+
+    copies, entries = (side.join(repeated, _ALIKE, "left_semi") for side in (rows, uses))
+    copies = _told_apart(copies.withColumn("lot", F.xxhash64(F.col("row").cast("string"))))
+    copies = with_row_numbers(copies, _ALIKE, ["lot", "row_no"], "copy")
+    entries = with_row_numbers(entries, _ALIKE, ["entry"], "copy")
+    return single.union(copies.join(entries, [*_ALIKE, "copy"]).select(single.columns))
+
+
+def _told_apart(rows: DataFrame) -> DataFrame:
+    """Stores the rows with a `row_no`, by which a sort can spread equal ones over many tasks."""
+    return materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
+
+
 def _origin() -> Column:
     """The source inside a struct, where null equals null in a join."""
     return F.struct(F.col("source").cast("string").alias("source")).alias("origin")

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from chalkline.llm.mixing import (
     mixed_blocks,
@@ -71,6 +72,15 @@ def test_the_mixed_texts_hold_exactly_the_planned_words(documents):
         assert any(doc_id == row.doc_id and text.startswith(row.text) for doc_id, text in rows)
 
 
+def test_a_row_that_is_a_third_of_the_corpus_is_matched_copy_by_copy(spark):
+    docs = spark.range(120_000).selectExpr(
+        "IF(id % 3 = 0, NULL, id) AS doc_id", "'two words' AS text", "'web' AS source", "id AS mark"
+    )
+    mixed = mixed_documents(docs, plan_mix(docs, weights_in_turn([1])))
+    epochs = mixed.groupBy("mark").agg(F.sort_array(F.collect_list("epoch")).alias("epochs"))
+    assert sorted(epochs.groupBy("epochs").count().collect()) == [([0], 60_000), ([0, 1], 60_000)]
+
+
 def test_the_blocks_in_slot_order_spell_out_every_document_once_per_epoch(documents):
     rows = corpus({"a": 200, "b": 200})
     docs = documents(rows)
