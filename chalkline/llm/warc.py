@@ -95,7 +95,7 @@ def read_archives(
 
     `payload_bytes` and `payload_digest` (SHA-1 in hex) describe the full payload, also for a
     revisit, whose own `payload` is null. Damage fails the job if `strict`. Otherwise it gives a row
-    with `damage` filled, and reading goes on unless the compression itself is broken.
+    with `damage` filled, and reading goes on at the next sound record.
 
     Spark loads files up to `max_loaded_bytes`. Larger ones are streamed by Arrow's file systems.
     """
@@ -188,19 +188,16 @@ def _open(archive: str, content: bytes | None) -> BinaryIO:
 
 
 def _rows(archive: str, stream: BinaryIO, strict: bool) -> Iterator[dict]:
-    def damaged(error: DamagedArchive, offset: int | None) -> dict:
-        if strict:
-            raise DamagedArchive(f"{archive}: {error}") from error
-        return {"archive": archive, "offset": offset, "damage": str(error)}
-
-    try:
-        for offset, content in unpack_members(stream):
-            try:
-                yield {"archive": archive, "offset": offset, **_columns(parse_record(content))}
-            except DamagedArchive as error:
-                yield damaged(error, offset)
-    except DamagedArchive as error:
-        yield damaged(error, None)
+    for offset, content in unpack_members(stream):
+        try:
+            if isinstance(content, DamagedArchive):
+                raise content
+            columns = _columns(parse_record(content))
+        except DamagedArchive as error:
+            if strict:
+                raise DamagedArchive(f"{archive}: {error}") from error
+            columns = {"damage": str(error)}
+        yield {"archive": archive, "offset": offset, **columns}
 
 
 def _columns(record: Record) -> dict:
@@ -214,7 +211,8 @@ def _columns(record: Record) -> dict:
 
     def page(name: str) -> int | None:
         value = headers.get(name, "")
-        return int(value) if re.fullmatch("-?[0-9]{1,19}", value) else None
+        is_long = re.fullmatch("-?[0-9]{1,19}", value) and -(2**63) <= int(value) < 2**63
+        return int(value) if is_long else None
 
     return {
         "record_type": headers.get("warc-type"),

@@ -7,6 +7,7 @@ from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 _GZIP = 16 + zlib.MAX_WBITS
+_GZIP_START = b"\x1f\x8b\x08"
 _READ_BYTES = 16 * 1024
 _BLANK_LINE = b"\r\n\r\n"
 _ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
@@ -54,22 +55,25 @@ def pack_record(headers: Mapping[str, str | None], block: bytes) -> bytes:
     return gzip_member(head + _BLANK_LINE + block + _BLANK_LINE)
 
 
-def unpack_members(stream: BinaryIO) -> Iterator[tuple[int, bytes]]:
-    """The offset and content of each gzip member, holding only one of them at a time."""
-    position, waiting = 0, b""
-    while waiting := waiting or stream.read(_READ_BYTES):
-        offset, inflater, parts = position, zlib.decompressobj(_GZIP), []
-        while not inflater.eof:
-            if not (chunk := waiting or stream.read(_READ_BYTES)):
-                raise DamagedArchive(f"the gzip member at byte {offset} is cut off")
-            try:
-                parts.append(inflater.decompress(chunk))
-            except zlib.error as error:
-                raise DamagedArchive(f"the gzip member at byte {offset} is corrupt") from error
-            waiting = inflater.unused_data
-            position += len(chunk) - len(waiting)
-        if content := b"".join(parts):
-            yield offset, content
+def unpack_members(stream: BinaryIO) -> Iterator[tuple[int, bytes | DamagedArchive]]:
+    """The offset and content of each gzip member, holding only one of them at a time.
+
+    A stretch that can't be unpacked gives one error, and reading resumes at the next sound member.
+    """
+    source, in_damage = _Source(stream), False
+    while not source.at_end():
+        offset = source.position
+        try:
+            content = _inflate(source)
+        except DamagedArchive as error:
+            if not in_damage:
+                yield offset, error
+            in_damage = True
+            source.skip_to(_GZIP_START)
+        else:
+            in_damage = False
+            if content:
+                yield offset, content
 
 
 def parse_record(content: bytes) -> Record:
@@ -97,6 +101,53 @@ def declared_length(headers: Mapping[str, str]) -> int | None:
     return int(value) if value.isdecimal() and len(value) <= 18 else None
 
 
+class _Source:
+    """A stream that is read in small chunks, and takes back what was read too far."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream = stream
+        self._returned: list[bytes] = []
+        self.position = 0
+
+    def read(self) -> bytes:
+        chunk = self._returned.pop() if self._returned else self._stream.read(_READ_BYTES)
+        self.position += len(chunk)
+        return chunk
+
+    def unread(self, *chunks: bytes) -> None:
+        self._returned += filter(None, reversed(chunks))
+        self.position -= sum(map(len, chunks))
+
+    def at_end(self) -> bool:
+        self.unread(chunk := self.read())
+        return not chunk
+
+    def skip_to(self, marker: bytes) -> None:
+        seen = b""
+        while chunk := self.read():
+            seen = seen[-len(marker) :] + chunk
+            if marker in seen:
+                self.unread(seen[seen.index(marker) :])
+                return
+
+
+def _inflate(source: _Source) -> bytes:
+    """Unpacks one member. A broken one may have run into the next, so it uses up one byte only."""
+    offset, inflater = source.position, zlib.decompressobj(_GZIP)
+    chunks, parts, fault = [], [], "cut off"
+    try:
+        while not inflater.eof and (chunk := source.read()):
+            chunks.append(chunk)
+            parts.append(inflater.decompress(chunk))
+    except zlib.error:
+        fault = "corrupt"
+    if not inflater.eof:
+        source.unread(chunks[0][1:], *chunks[1:])
+        raise DamagedArchive(f"the gzip member at byte {offset} is {fault}")
+    source.unread(inflater.unused_data)
+    return b"".join(parts)
+
+
 def _parse_headers(head: bytes) -> dict[str, str]:
     unfolded = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
     fields = (line.partition(":") for line in unfolded.split("\r\n")[1:])

@@ -1,12 +1,15 @@
 import gzip
 import hashlib
+import io
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from chalkline.llm.warc import archived_pages, read_archives, write_archives
-from chalkline.llm.warc_format import labelled_digest, pack_record
+from chalkline.llm.warc_format import labelled_digest, pack_record, unpack_members
 
 PAGES = "page_id long, url string, html string"
 
@@ -83,3 +86,25 @@ def test_damage_is_reported_and_reading_goes_on_where_it_can(spark, tmp_path):
     assert [row.payload for row in rows if not row.damage] == [b"hello"]
     with pytest.raises(PythonException, match="DamagedArchive"):
         read_archives(spark, str(tmp_path)).collect()
+
+
+@settings(deadline=None, derandomize=True)
+@given(size=st.integers(0, 50_000), share_left=st.floats(0, 0.9), filler=st.binary(max_size=20))
+def test_a_broken_member_costs_no_other_record(size, share_left, filler):
+    # Made up for the test: a record that is cut short on purpose, with stray bytes after it.
+    first, last = record(b"first"), record(random.Random(0).randbytes(20_000))
+    whole = record(random.Random(size).randbytes(size))
+    broken = whole[: 1 + int(share_left * len(whole))] + filler
+
+    offsets, contents = zip(*unpack_members(io.BytesIO(first + broken + last)))
+
+    assert offsets == (0, len(first), len(first + broken))
+    assert contents[::2] == (gzip.decompress(first), gzip.decompress(last))
+    assert f"at byte {len(first)}" in str(contents[1])
+
+
+def test_a_page_id_that_is_no_long_integer_reads_as_null(spark, tmp_path):
+    members = (pack_record({"Page-ID": page}, b"") for page in (-(2**63), 2**63, "seven"))
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    rows = read_archives(spark, str(tmp_path)).collect()
+    assert [row.page_id for row in rows] == [-(2**63), None, None]
