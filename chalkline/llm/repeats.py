@@ -16,6 +16,7 @@ from chalkline.llm.window_matches import repeated_spans
 from chalkline.operators.joins import join_summary
 
 _LAST_ID = 2**63 - 1
+_STAND_IN_IDS = 2**40
 _RESULT = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -36,8 +37,9 @@ def remove_repeats(
     are judged on the input. Cuts fall on bytes, so `kept` may hold part of a character;
     `make_valid_utf8` turns it into a string.
 
-    A null id comes last. Rows with the same id and text are one document and get the same result,
-    and different texts under one id are put in the order of their hashes.
+    A null id counts as one of the 2^40 greatest, chosen by its text. Rows with the same id and text
+    are one document and get the same result, and different texts under one id are put in the order
+    of their hashes.
 
     The documents enter the index in `batches`. Neither that nor `max_family` changes the result.
     """
@@ -73,9 +75,11 @@ def remove_repeats_as_they_arrive(
 
 def _as_bytes(docs: DataFrame) -> DataFrame:
     content = whole_text().cast("binary")
+    # The 32 bits of a variant alone would confuse two texts among some 100,000 without an id.
+    stand_in = _LAST_ID - F.pmod(F.xxhash64(content), F.lit(_STAND_IN_IDS))
     return docs.select(
         F.col("doc_id").cast("long").alias("given_id"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_id"),
+        F.coalesce(F.col("doc_id").cast("long"), stand_in).alias("doc_id"),
         F.hash(content).alias("variant"),
         content.alias("content"),
     )

@@ -3,6 +3,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from chalkline.llm.repeats import remove_repeats, remove_repeats_as_they_arrive
 from chalkline.llm.suffix_index import SuffixIndex
@@ -103,3 +104,14 @@ def test_levels_merge_like_a_binary_counter_and_scans_shuffle_nothing(spark, mon
     assert matched == [set()] * 4 + [{0, 4}]
     assert not any("Exchange" in plan for plan in plans)
     assert not [*Path(urlparse(shared_dir(spark)).path).glob("*/suffixes")]
+
+
+def test_texts_without_ids_stay_apart_although_their_short_hashes_agree(spark, documents):
+    passage = "a passage that both texts hold "
+    texts = spark.range(400_000).selectExpr(f"concat('{passage}', md5(string(id))) AS text")
+    alike = texts.groupBy(F.hash("text")).agg(F.collect_list("text").alias("texts"))
+    pair = alike.where("size(texts) = 2").first().texts
+
+    rows = remove_repeats(documents([(None, text) for text in pair]), len(passage)).collect()
+
+    assert sorted(row.kept.startswith(passage.encode()) for row in rows) == [False, True]
