@@ -135,14 +135,16 @@ def _words_in_spans(words: Words, spans: list[list[dict] | None]) -> np.ndarray:
 
 
 def _summary(marginals: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
-    """Per text: a constant, its highest marginal, and the log of a soft count of its toxic words.
+    """Per text: a constant, its highest marginal, and the logs of its toxic words' count and rate.
 
-    The count adds up squares, or the faint marginals of a long text would pass for toxic words.
+    The count adds up squares, or the faint marginals of a long text would pass for toxic words. The
+    rate tells a short insult from a long text that happens to use an ambiguous word.
     """
     highest = np.zeros(texts)
     np.maximum.at(highest, owners, marginals)
     count = np.bincount(owners, marginals**2, texts)
-    return np.column_stack([np.ones(texts), highest, np.log1p(count)])
+    percent = 100 * count / np.maximum(np.bincount(owners, minlength=texts), 1)
+    return np.column_stack([np.ones(texts), highest, np.log1p(count), np.log1p(percent)])
 
 
 def _spans(words: Words, marginals: np.ndarray, texts: int) -> list[list[tuple]]:

@@ -10,11 +10,12 @@ from chalkline.llm.letters import Alphabet, Stretch, hash_slots
 
 FEATURE_BITS = 20
 
-_PREFIXES = (5, 7)
+_PREFIXES = (3, 5, 7)
 _SUFFIX = 4
 _BASE = 0x01000193
 _CUE_PRECISION = 0.9
 _FALSE_DISCOVERY_RATE = 0.5
+_CHANCE_OF_ANY_FALSE_CUE = 0.05
 _EXPLAINED_SHARE = 0.9
 
 
@@ -51,13 +52,15 @@ def words_of(alphabet: Alphabet, texts: Sequence[str]) -> Words:
 def infer_word_labels(batches: Sequence[tuple[Words, np.ndarray]]) -> list[np.ndarray]:
     """Marks the words of positive documents that carry a cue: a word or prefix typical of them.
 
-    A cue's documents must be positive more often than chance explains. One that occurs only along
-    with a stronger cue is dropped, such as a rare word of a copied document.
+    A cue must be met in positive documents more often than chance explains. Each distinct word of a
+    document counts once, so a stem gains by its many endings but a word not by being repeated. One
+    that occurs only along with a stronger cue is dropped, such as a rare word of a copied document.
+    So is a doubtful one, unless it accounts for a document that has no stronger cue.
     """
     labels = np.concatenate([own for _, own in batches])
     stems, documents = _occurrences_in_positives(batches)
     candidates, firsts, positives = np.unique(stems, return_index=True, return_counts=True)
-    recurring = positives > 1
+    recurring = documents[firsts] != documents[firsts + positives - 1]
     candidates, firsts, positives = candidates[recurring], firsts[recurring], positives[recurring]
     negatives = np.zeros(len(candidates))
     for words, own in batches:
@@ -70,14 +73,16 @@ def infer_word_labels(batches: Sequence[tuple[Words, np.ndarray]]) -> list[np.nd
     evidence = positives * np.log(_CUE_PRECISION / chance)
     evidence += negatives * np.log((1 - _CUE_PRECISION) / (1 - chance))
 
+    is_certain = evidence >= np.log1p(len(evidence) / _CHANCE_OF_ANY_FALSE_CUE)
     cues: list[int] = []
     cues_in: list[list[int]] = [[] for _ in labels]
     for i in _discoveries(evidence):
-        own = documents[firsts[i] : firsts[i] + positives[i]]
+        own = np.unique(documents[firsts[i] : firsts[i] + positives[i]])
         companions = np.bincount(
             [cue for document in own for cue in cues_in[document]], minlength=1
         )
-        if companions.max() < _EXPLAINED_SHARE * len(own):
+        is_needed = is_certain[i] or not all(cues_in[document] for document in own)
+        if is_needed and companions.max() < _EXPLAINED_SHARE * len(own):
             for document in own:
                 cues_in[document].append(len(cues))
             cues.append(candidates[i])
@@ -105,10 +110,13 @@ def _occurrences_in_positives(
 
 
 def _stems_by_document(words: Words, chosen: np.ndarray, first_document: int) -> np.ndarray:
-    """The distinct (stem, document) pairs of the chosen words, sorted, each in one integer."""
+    """(stem, document) for each distinct chosen word of a document, sorted, each in one integer."""
     documents = (words.owners[chosen] + first_document).astype(np.uint64)
-    pairs = np.sort(words.stems[:, chosen].astype(np.uint64) << 32 | documents, axis=None)
-    return np.concatenate([pairs[:1], pairs[1:][pairs[1:] != pairs[:-1]]])
+    pairs = words.stems[:, chosen].astype(np.uint64) << 32 | documents
+    pairs = pairs[:, np.unique(pairs[0], return_index=True)[1]]
+    # A short word is its own prefix, and mustn't count again as that.
+    whole, prefixes = pairs[0], pairs[1:]
+    return np.sort(np.concatenate([whole, prefixes[prefixes != whole]]))
 
 
 def _hashes(stretch: Stretch) -> np.ndarray:

@@ -9,6 +9,7 @@ import pytest
 from chalkline.llm import toxicity
 from chalkline.llm.crf import forward_backward
 from chalkline.llm.toxicity import SampleBounds, fit_toxicity_model, with_toxicity
+from chalkline.llm.word_features import words_of
 from tests.llm.corpus import prose
 
 INSULTS = ["zorblax", "quuxwit", "Mümpfling"]
@@ -44,6 +45,35 @@ def test_document_labels_are_enough_to_find_the_offending_words(spark, documents
     assert offending == [[], [], [], [], [], ["ZORBLAX"], ["mümpfling"]]
 
 
+def test_a_short_stem_is_learned_from_its_endings_in_a_few_documents(spark, documents):
+    rng = random.Random(4)
+    toxic = [" ".join(f"{prose(rng, 9)} zux{a}{b}" for b in "aeiouy") for a in "bcd"]
+    texts = toxic + [prose(rng, 60) for _ in range(200)]
+    labels = [(i, int(i < len(toxic))) for i in range(len(texts))]
+    model = fit_toxicity_model(documents(texts), spark.createDataFrame(labels, LABELS))
+
+    words = words_of(model.alphabet, [f"{prose(rng, 30)} zuxmmm"])
+    marginals, _ = model.tagger.marginals(words.chains())
+
+    assert marginals[-1] > 2 * marginals[:-1].max()
+
+
+def test_an_ambiguous_word_condemns_a_short_text_but_not_a_long_one(spark, documents):
+    rng = random.Random(5)
+
+    def using_it_once(words: int) -> str:
+        return f"{prose(rng, words // 2)} zorblax {prose(rng, words // 2)}"
+
+    toxic = [using_it_once(30) for _ in range(100)]
+    clean = [using_it_once(1500) for _ in range(8)] + [prose(rng, 60) for _ in range(400)]
+    labels = [(i, int(i < len(toxic))) for i in range(len(toxic + clean))]
+    model = fit_toxicity_model(documents(toxic + clean), spark.createDataFrame(labels, LABELS))
+
+    (short, _), (long, spans) = model.assess([using_it_once(30), using_it_once(1500)])
+
+    assert short > 0.5 > long and len(spans) == 1
+
+
 def test_annotated_spans_teach_phrases_whose_words_are_harmless_alone(spark, documents):
     rng, texts, labels = random.Random(3), [], []
     for i in range(600):
