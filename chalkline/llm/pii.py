@@ -1,8 +1,8 @@
 """Finding and masking personal data by anchor expansion.
 
-One Aho-Corasick pass finds the anchors in a text: at-signs, plus signs, digits, URL schemes and
-cue words such as "iban". Each anchor starts the parsers registered for it, which walk outwards to
-the boundaries of a value and validate it. No kind reads a stretch twice, so time is linear.
+One Aho-Corasick pass finds the anchors in a text: at-signs, plus signs, colons, digits, URL schemes
+and cue words such as "iban". Each anchor starts the parsers registered for it, which walk outwards
+to the boundaries of a value and validate it. No kind reads a stretch twice, so time is linear.
 """
 
 import string
@@ -26,6 +26,7 @@ _KINDS = {
     "card": (parsers.card_number, string.digits),
     "phone": (parsers.international_phone, ["+"]),
     "intl_email": (parsers.international_email, ["@"]),
+    "ipv6": (parsers.ipv6_address, [":"]),
     "handle": (parsers.handle, ["@"]),
     "url": (parsers.personal_url, ["http://", "https://", "ftp://", "sftp://", "ssh://"]),
     "local_phone": (parsers.local_phone, ["tel", "phone", "telephone", "mobile", "fax"]),

@@ -4,6 +4,7 @@ Each takes a text with A to Z in lower case and an anchor in it. It returns the
 what it read, and whether that is a valid value. The next value of its kind begins after that end.
 """
 
+import ipaddress
 import string
 from collections.abc import Callable
 from typing import NamedTuple
@@ -32,6 +33,7 @@ _is_digit = _one_of(string.digits)
 _is_alphanumeric = _one_of(_ALPHANUMERIC)
 _in_mailbox = _one_of(_ALPHANUMERIC + "._%+-")
 _in_host_label = _one_of(_ALPHANUMERIC + "-")
+_in_ipv6 = _one_of(_ALPHANUMERIC + ":.")
 _in_handle = _one_of(_ALPHANUMERIC + "_")
 _in_phone = _one_of(string.digits + " ().-")
 _in_url = _one_of(_ALPHANUMERIC + "-._~:/?#@!$&*+,;=%")
@@ -81,6 +83,19 @@ def ip_address(text: str, anchor: Anchor) -> Reading:
     return anchor.start, end, all(len(part) <= 3 and int(part) <= 255 for part in parts)
 
 
+def ipv6_address(text: str, anchor: Anchor) -> Reading:
+    """Needs three groups and a digit, which slices and scoped names in code hardly ever have."""
+    start = _skip_back(text, anchor, _is_alphanumeric)
+    group = text[start : anchor.start]
+    opens = 0 < len(group) <= 4 or text.startswith("::", start)
+    if not opens or group.strip(string.hexdigits):
+        return start, anchor.end, False
+    value = text[start : _skip(text, anchor.end, _in_ipv6)].rstrip(".")
+    value = value if value.endswith("::") else value.removesuffix(":")
+    groups = sum(map(bool, value.split(":"))) + ("." in value)
+    return start, start + len(value), groups >= 3 and bool(_digits(value)) and _is_ipv6(value)
+
+
 def card_number(text: str, anchor: Anchor) -> Reading:
     end = _skip_groups(text, anchor.start, _is_digit, " -")
     digits = _digits(text[anchor.start : end])
@@ -169,9 +184,7 @@ def secret(text: str, start: int, gap: str) -> tuple[int, bool]:
 def _mailbox_at_host(
     text: str, anchor: Anchor, in_mailbox: CharacterTest, in_label: CharacterTest
 ) -> Reading:
-    start = anchor.start
-    while start > anchor.floor and in_mailbox(text[start - 1]):
-        start -= 1
+    start = _skip_back(text, anchor, in_mailbox)
     end = _skip_groups(text, anchor.end, in_label, ".")
     if start == anchor.start or "." not in text[anchor.end : end]:
         return anchor.nothing
@@ -188,6 +201,13 @@ def _skip(text: str, position: int, accepts: CharacterTest) -> int:
     return position
 
 
+def _skip_back(text: str, anchor: Anchor, accepts: CharacterTest) -> int:
+    position = anchor.start
+    while position > anchor.floor and accepts(text[position - 1]):
+        position -= 1
+    return position
+
+
 def _skip_groups(text: str, start: int, accepts: CharacterTest, separators: str) -> int:
     """The end of runs of accepted characters with a single separator between each two."""
     end = _skip(text, start, accepts)
@@ -200,6 +220,14 @@ def _digits(value: str) -> str:
     return "".join(filter(_is_digit, value))
 
 
+def _is_ipv6(value: str) -> bool:
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
+        return False
+    return True
+
+
 def _passes_luhn(digits: str) -> bool:
     weighted = (int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(digits)))
     return sum(sum(divmod(value, 10)) for value in weighted) % 10 == 0

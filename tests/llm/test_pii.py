@@ -32,6 +32,10 @@ def test_base_spans_are_those_of_the_patterns(text):
             "zoë.b@mail.example",
             [("email", ".b@mail.example"), ("intl_email", "zoë.b@mail.example")],
         ),
+        ("ip:2001:DB8::7: refused", [("ipv6", "2001:DB8::7")]),
+        ("at [2001:db8:0:0:1:0:0:1]:80.", [("ipv6", "2001:db8:0:0:1:0:0:1")]),
+        ("::ffff:192.0.2.1.", [("ip", "192.0.2.1"), ("ipv6", "::ffff:192.0.2.1")]),
+        ("12:30:45, x[1::2], std::add, 00:1a:2b:3c:4d:5e, 2001:db8::7g", []),
         ("thanks @some_body!\n    @property\n", [("handle", "@some_body")]),
         (
             "at https://a.example/?uid=7&x=1, not https://a.example/?x=1",
@@ -50,7 +54,9 @@ def test_anchors_grow_to_exactly_the_valid_values(text, expected):
     assert [(kind, text[start:end]) for kind, start, end in SCANNER.spans(text)] == expected
 
 
-@pytest.mark.parametrize("unit", ["1", "0.", "a@", "+1", "http://", "token=", "tel ", "iban "])
+@pytest.mark.parametrize(
+    "unit", ["1", "0.", "a@", "+1", "http://", "token=", "tel ", "iban ", ":", "a:", "z:"]
+)
 def test_long_runs_of_anchors_take_linear_time(unit):
     started = time.process_time()
     SCANNER.spans(unit * 100_000 + "@")
