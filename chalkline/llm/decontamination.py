@@ -68,6 +68,9 @@ def benchmark_overlap(
     words has none. A word is hit if it lies in an occurrence of a window. `items` are the distinct
     ids as sorted strings; an item without an id causes hits but isn't listed. A document without
     words is clean. Ids of documents may be null or repeated: each row is judged by its own text.
+
+    A null text has no words, and a long one is scanned in full. A share exactly at the limit is
+    contaminated. Other columns are ignored. No documents give no rows, and no items give no hits.
     """
     search = _search(docs, benchmark, window, max_set_bytes)
     hits = search.hits().select("key", "n_hit").join(search.quoted_items(), "key")

@@ -99,6 +99,9 @@ def with_languages(docs: DataFrame, model: LanguageModel, penalty: float = 3.0)
     The score is the first language's share, times the chance that none of those left out fits the
     text better. Ties go to the first in code point order. A text without a letter, or any text if
     the model knows no language, is "und" with score 0. Only `text` is read, row by row.
+
+    So ids may be null and rows may repeat. A null text has no letter, and every word of a long one
+    counts. Columns with the three names are replaced, and an empty table stays empty.
     """
 
     def identify(texts: list[str]) -> list[tuple]:

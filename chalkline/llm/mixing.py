@@ -73,6 +73,9 @@ def plan_mix(
     and one document may be cut. A null source is a source of its own. Nothing is taken from a
     document without words or a source without weight. Every row is a document, whether or not its
     id is null or repeated. The same input and seed always give the same mix.
+
+    A null text has no words, and a long one runs over several blocks. Other columns are ignored,
+    and an empty table gives an empty mix.
     """
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
     sizes = _told_apart(docs.select(document_key(docs).alias("key"), _origin(), size.alias("size")))

@@ -35,6 +35,9 @@ def near_duplicate_groups(
 
     A text without words is linked to nothing. Rows that share an id are one node, linked through
     any of their texts. A row without an id takes no part: it is kept, with a null component.
+
+    A null text has no words, and a long one is shingled in full. A similarity exactly at the
+    threshold links. Other columns are ignored, and an empty table gives no rows.
     """
     signer = Signer(similarity)
     texts = docs.select(F.col("doc_id").cast("long"), "text", document_key(docs).alias("key"))

@@ -89,6 +89,9 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
 
     Spans of one kind never overlap, but those of different kinds may. A null or empty text has
     none. Every row is scanned by itself, so ids may be null and rows may repeat.
+
+    A text of any length is scanned to its end. A column named `pii` is replaced, all others pass
+    through, and an empty table stays empty.
     """
     return docs.withColumn("pii", over_texts(_for_each_text(Scanner.spans), _SPANS))
 

@@ -71,6 +71,9 @@ def quality_verdicts(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     documents uses its language's model, or failing that the corpus's; if even the corpus is too
     small, they are kept. A null language or source is a group like any other. Ids play no part, so
     they may be null. Copies get the same verdict, and count once in a model however many they are.
+
+    Null and empty texts are too short, and long ones are counted in full. A document exactly at a
+    limit is kept. Other columns are ignored, and an empty table gives no rows.
     """
     too_repetitive = f"100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     failed = F.expr(f"n_words < {max(rules.min_words, 1)} OR {too_repetitive}")

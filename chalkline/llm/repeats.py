@@ -42,6 +42,9 @@ def remove_repeats(
     of their hashes.
 
     The documents enter the index in `batches`. Neither that nor `max_family` changes the result.
+
+    A null text is empty, one shorter than the window is kept whole, and a long one is searched in
+    full. Other columns are ignored, and an empty table gives no rows.
     """
     texts = _as_bytes(docs)
     capacity = texts.agg(F.sum(F.length("content"))).first()[0] or 0

@@ -36,6 +36,8 @@ def with_token_counts(
     tokens. Every row is counted by itself, so ids may be null and rows may repeat.
 
     Encoding needs many times a text's size. The default sizes keep that in the processor's cache.
+
+    A column named `n_tokens` is replaced, all others pass through, and an empty table stays empty.
     """
     load = _LOADERS.get(os.path.splitext(tokenizer_file)[1])
     if load is None:

@@ -89,6 +89,9 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A span has its start and end in code points and its highest marginal probability. A text without
     words scores 0. Only `text` is read, row by row, so ids may be null and rows may repeat.
+
+    A null text has no words, and a long one is tagged as one chain. Columns with the two names are
+    replaced, all others pass through, and an empty table stays empty.
     """
     return with_text_results(docs, lambda: model.assess, _RESULT)
 

@@ -69,6 +69,9 @@ def write_archives(
     Of equal payloads with at least `min_revisit_bytes`, the one with the largest page id is stored
     as a response and the others as revisits of it. Rows that tie for that id, and rows without an
     id, are all responses. A null html is an empty payload, and a null url is left out.
+
+    A page of any length is one record. Other columns are ignored, and an empty table gives an
+    archive without records.
     """
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
