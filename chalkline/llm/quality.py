@@ -82,7 +82,9 @@ def quality_verdicts(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     scopes = [_scope("lang", "source"), _scope("lang"), F.lit(0).cast("long")]
 
     passed = statistics.where("NOT base_failed").withColumn("scopes", F.array(*scopes))
-    modelled = materialize(passed.selectExpr("scopes", *features).distinct())
+    # Different texts often have equal counts, clean ones most of all. Only the hash tells a copy.
+    texts = passed.selectExpr("scopes", "key.text_hash", *features).distinct()
+    modelled = materialize(texts.drop("text_hash"))
     chosen = materialize(_narrowest_scopes(modelled, rules.min_group_size))
     in_use = chosen.select("scope").distinct()
     points = modelled.withColumn("scope", F.explode("scopes")).drop("scopes")

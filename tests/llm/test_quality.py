@@ -52,6 +52,21 @@ def test_each_source_has_its_own_idea_of_normal_that_junk_cannot_shift(documents
     assert sorted(drop_low_quality(docs).collect()) == docs.collect()[: len(wanted)]
 
 
+def test_different_texts_with_equal_counts_each_weigh_in_the_model_and_copies_once(documents):
+    # The shuffled prose and the marked-up junk are made up for the test.
+    rng = random.Random(4)
+    drafts = [prose(rng, rng.randrange(60, 200)).split() for _ in range(10)]
+    clean = [" ".join(rng.sample(words, len(words))) for words in drafts for _ in range(24)]
+    junk = [prose(rng, rng.randrange(60, 200)).replace(" ", "<> ") for _ in range(60)]
+    assert len(set(clean)) == 240
+    assert len({tuple(brute_force.text_statistics(text).values()) for text in clean}) == 10
+
+    rows = quality_verdicts(documents(clean + junk + junk[:1] * 300)).collect()
+
+    assert len(rows) == 600 and not any(row.base_failed for row in rows)
+    assert sorted(row.doc_id for row in rows if row.kept) == list(range(len(clean)))
+
+
 def test_estimates_recover_a_correlated_normal_from_under_a_cluster_of_outliers(spark):
     rng = np.random.default_rng(3)
     covariance = np.array([[1.0, 0.8, 0.0], [0.8, 1.0, -0.3], [0.0, -0.3, 2.0]])
