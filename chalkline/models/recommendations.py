@@ -4,15 +4,16 @@ Implicit alternating least squares learns a few *tastes* from all choices: how m
 each, and how much each template appeals to it. No user's choices are ever paired with one another.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions import arrays
 from chalkline.functions.documents import is_live
 from chalkline.models.training import TRAIN_BEFORE, created_before
+from chalkline.operators.joins import join_summary
 from chalkline.operators.ordered import top_per, with_row_numbers
 from chalkline.operators.shape import conform, having
 from chalkline.sources.tables import Tables
@@ -20,7 +21,8 @@ from chalkline.workspace import materialize
 
 COLUMNS = "user_id string, choice_rank int, project_template_id string, score double"
 
-_TASTES_FOLLOWED = 2
+# A deep search fetches so many ranks with one shuffled row. Results don't depend on it.
+_PAGE_SIZE = 128
 
 
 def project_template_recommendations(
@@ -38,10 +40,11 @@ def project_template_recommendations(
 
 
 def recommend(choices: DataFrame, limit: int, tastes: int = 6) -> DataFrame:
-    """Offer each `user_id` the templates that lead their strongest tastes, best match first.
+    """Offer each `user_id` the `limit` untried templates that score highest, ties to the least id.
 
-    Users are never scored against the whole library. Someone with n choices finds `limit` untried
-    templates, or all there are, among the first n + `limit` of any taste's ranking.
+    Someone with n choices finds `limit` untried templates, or all there are, among the first
+    n + `limit` of any taste's ranking. The best of those make a shortlist. The rankings are then
+    searched as deep as a template could lie that beats the last on that list.
     """
     chosen = materialize(with_row_numbers(choices.distinct(), ["user_id"], ["template"], "place"))
     if chosen.isEmpty():
@@ -50,12 +53,19 @@ def recommend(choices: DataFrame, limit: int, tastes: int = 6) -> DataFrame:
     users = materialize(with_row_numbers(first_choices, [], ["user_id"], "user"))
     library = chosen.select("template").distinct()
     items = materialize(with_row_numbers(library, [], ["template"], "item"))
-    chosen = chosen.join(users, "user_id")
-    likings, appeals = _factorize(chosen.join(items, "template"), tastes)
-
-    offers = _offers(chosen.join(likings, "user"), items.join(appeals, "item"), limit)
-    untried = offers.join(chosen, ["user_id", "template"], "left_anti")
-    ranked = top_per(untried, ["user_id"], [F.desc("score"), "template"], limit, "choice_rank")
+    likings, appeals = _factorize(chosen.join(users, "user_id").join(items, "template"), tastes)
+    profiles = materialize(users.join(likings, "user").select("user_id", "liking"))
+    rankings = materialize(_rankings(items.join(appeals, "item")))
+
+    def best_untried(offers: DataFrame) -> DataFrame:
+        untried = offers.distinct().join(chosen, ["user_id", "template"], "left_anti")
+        return top_per(untried, ["user_id"], [F.desc("score"), "template"], limit, "choice_rank")
+
+    leaders = _leaders(chosen.join(profiles, "user_id"), rankings, limit, tastes)
+    shortlist = materialize(best_untried(leaders))
+    last = shortlist.where(F.col("choice_rank") == limit).join(profiles, "user_id")
+    challengers = _challengers(last, rankings, items.count(), tastes)
+    ranked = best_untried(shortlist.drop("choice_rank").unionByName(challengers))
     return conform(ranked.withColumnRenamed("template", "project_template_id"), COLUMNS)
 
 
@@ -67,17 +77,59 @@ def _factorize(choices: DataFrame, tastes: int) -> tuple[DataFrame, DataFrame]:
     return model.userFactors.toDF("user", "liking"), model.itemFactors.toDF("item", "appeal")
 
 
-def _offers(chosen: DataFrame, templates: DataFrame, limit: int) -> DataFrame:
-    """Each choice fetches one rank from its user's tastes, and their first choice `limit` more."""
+def _rankings(templates: DataFrame) -> DataFrame:
+    """Every template's `rank` from 0 in each `taste`, by the `weight` of its appeal to it."""
     weights = templates.selectExpr("template", "appeal", "posexplode(appeal) AS (taste, weight)")
-    best_first = [F.desc("weight"), "template"]
-    rankings = materialize(with_row_numbers(weights, ["taste"], best_first, "rank"))
+    return with_row_numbers(weights, ["taste"], [F.desc("weight"), "template"], "rank")
+
+
+def _score(appeal: Column | Sequence[Column], tastes: int) -> Column:
+    """Scores and their bounds share this sum, so rounding never lifts a score above its bound."""
+    return sum((F.col("liking")[taste] * appeal[taste]).cast("double") for taste in range(tastes))
+
 
-    by_strength = F.expr("sort_array(transform(liking, (x, i) -> struct(-x AS lack, i AS taste)))")
-    strongest = F.explode(F.slice(by_strength["taste"], 1, _TASTES_FOLLOWED)).alias("taste")
+def _leaders(chosen: DataFrame, rankings: DataFrame, limit: int, tastes: int) -> DataFrame:
+    """Each choice fetches one rank from every taste, and a user's first choice `limit` more."""
+    every_taste = F.explode(F.sequence(F.lit(0), F.lit(tastes - 1))).alias("taste")
     own_rank = F.col("place") + limit
     ranks = F.sequence(F.when(F.col("place") == 0, 0).otherwise(own_rank), own_rank)
-    wanted = chosen.select("user_id", "liking", strongest, F.explode(ranks).alias("rank"))
-    products = F.zip_with("liking", "appeal", lambda liking, appeal: liking * appeal)
-    score = arrays.total(products, lambda product: product, "double").alias("score")
-    return wanted.join(rankings, ["taste", "rank"]).select("user_id", "template", score).distinct()
+    wanted = chosen.select("user_id", "liking", every_taste, F.explode(ranks).alias("rank"))
+    score = _score(F.col("appeal"), tastes).alias("score")
+    return wanted.join(rankings, ["taste", "rank"]).select("user_id", "template", score)
+
+
+def _challengers(last: DataFrame, rankings: DataFrame, size: int, tastes: int) -> DataFrame:
+    """All of a library's `size` templates that beat the one in a user's row of `last`."""
+    depth = _search_depth(rankings, size, tastes).alias("depth")
+    searches = last.select("user_id", "liking", F.struct("score", "template").alias("last"), depth)
+    # Each ranking holds the whole library, so a search that goes to the end needs only one.
+    wanted = searches.selectExpr(
+        "*",
+        f"explode(sequence(0, IF(depth < {size}, {tastes - 1}, 0))) AS taste",
+        f"explode(sequence(0, (depth - 1) DIV {_PAGE_SIZE})) AS page",
+    )
+    pages = rankings.groupBy("taste", F.expr(f"rank DIV {_PAGE_SIZE}").alias("page")).agg(
+        F.collect_list(F.struct("template", "appeal")).alias("entries")
+    )
+    fetched = join_summary(wanted, pages, ["taste", "page"])
+    offers = fetched.select("user_id", "liking", "last", F.inline("entries"))
+    scored = offers.withColumn("score", _score(F.col("appeal"), tastes))
+    better = scored.where("score > last.score OR (score = last.score AND template < last.template)")
+    return better.select("user_id", "template", "score")
+
+
+def _search_depth(rankings: DataFrame, size: int, tastes: int) -> Column:
+    """How many ranks of each taste hold all templates that reach `score` for a `liking`.
+
+    A template that lies deeper in every ranking scores at most the sum of liking times weight at
+    that depth. The depth doubles until that bound falls short, or the whole library is less work.
+    """
+    doubling = (_PAGE_SIZE << step for step in range(size.bit_length()))
+    depths = [depth for depth in doubling if depth * tastes < size]
+    edges = rankings.where(F.col("rank").isin(depths)).select("rank", "taste", "weight").collect()
+    weights = {(rank, taste): F.lit(weight).cast("float") for rank, taste, weight in edges}
+
+    def is_enough(depth: int) -> Column:
+        return _score([weights[depth, taste] for taste in range(tastes)], tastes) < F.col("score")
+
+    return F.coalesce(*(F.when(is_enough(depth), depth) for depth in depths), F.lit(size))

@@ -300,6 +300,30 @@ def test_an_account_that_tried_nearly_all_of_a_large_library_gets_the_rest(spark
     assert len(templates) == 10_000 and set(map(len, templates)) == {5}
 
 
+def test_the_best_templates_are_offered_even_if_they_lead_no_taste(spark, monkeypatch):
+    # The factors are made up for the test. Whole numbers make the scores exact and ties common.
+    rng = np.random.default_rng(5)
+    specialists = np.repeat(np.eye(3), 200, axis=0) * rng.integers(48, 65, (600, 1))
+    all_rounders, dull = rng.integers(36, 45, (10, 3)), rng.integers(0, 9, (1390, 3))
+    appeals = rng.permutation(np.vstack([specialists, all_rounders, dull]))
+    likings = np.vstack([np.zeros(3), np.ones(3), np.eye(3), rng.integers(0, 9, (35, 3))])
+    factors = (
+        spark.createDataFrame([*enumerate(likings.tolist())], "user int, liking array<float>"),
+        spark.createDataFrame([*enumerate(appeals.tolist())], "item int, appeal array<float>"),
+    )
+    monkeypatch.setattr("chalkline.models.recommendations._factorize", lambda *_: factors)
+    choices = [(f"{item % 40:02}", f"{item:04}") for item in range(2000)]
+
+    offered = recommend(spark.createDataFrame(choices, "user_id string, template string"), 5, 3)
+
+    expected = []
+    for user, scores in enumerate(likings @ appeals.T):
+        untried = [item for item in np.argsort(-scores, kind="stable") if item % 40 != user]
+        for rank, item in enumerate(untried[:5], 1):
+            expected.append((f"{user:02}", rank, f"{item:04}", scores[item]))
+    assert sorted(map(tuple, offered.collect())) == expected
+
+
 def test_planted_topics_are_found(spark, make_tables):
     rng = random.Random(1)
     themes = {
