@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 
 from chalkline.llm.batches import with_text_results
 from chalkline.llm.bucket_search import links_across_components
-from chalkline.llm.frames import broadcast_if_small, document_key, whole_text
+from chalkline.llm.frames import (
+    broadcast_if_small,
+    document_key,
+    whole_text,
+    with_measured_broadcasts,
+)
 from chalkline.llm.minhash import Signer, Similarity
 from chalkline.llm.stars import star_components
 from chalkline.operators.joins import join_summary
@@ -41,6 +46,7 @@ def near_duplicate_groups(
     """
     signer = Signer(similarity)
     texts = docs.select(F.col("doc_id").cast("long"), "text", document_key(docs).alias("key"))
+    texts = with_measured_broadcasts(texts)
     sketched = with_text_results(texts, lambda: lambda batch: [*map(signer.sketch, batch)], _SKETCH)
     sketches = materialize(sketched.drop("text"))
 

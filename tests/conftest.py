@@ -7,6 +7,7 @@ from itertools import count
 import pytest
 from pyspark.sql import SparkSession
 
+from chalkline import workspace
 from chalkline.session import build_session
 from tests.support.compare import rows_of
 from tests.support.hostile import hostile_tables
@@ -85,6 +86,19 @@ def set_conf(spark) -> Iterator[Callable[[dict[str, str]], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """The plan of each working table, as Spark makes it before it has measured anything."""
+
+    def noting_the_plan(rows, folder):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows, folder)
+
+    plans, store = [], workspace._stored
+    monkeypatch.setattr(workspace, "_stored", noting_the_plan)
+    return plans
+
+
 @pytest.fixture
 def result_of(spark, make_tables) -> Callable[..., list[tuple]]:
     """Runs a query on the given tables. Gives some columns, rounded and sorted with nulls first."""
