@@ -18,13 +18,17 @@ _ROW_OVERHEAD_BYTES = 64
 _RANGE_LENGTHS = (3, 2)
 
 
-def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+def rows_with_keys(
+    table: DataFrame, keys: DataFrame, max_broadcast_keys: int | None = None
+) -> DataFrame:
     """The rows of `table` whose id is in `keys`, a single string column of the same name.
 
     The keys are measured first. A few go into the scan as a list, which lets Parquet skip row
     groups by dictionaries and Bloom filters. More are broadcast, so that the table is still not
     shuffled, and the ranges they lie in go into the scan. Beyond that both sides are shuffled.
     In both cases the ids alone are searched first, and only files with a hit are read in full.
+
+    More keys than `max_broadcast_keys` are shuffled too, and hashed so that no wide row is sorted.
     """
     (name,) = keys.columns
     keys = keys.dropna()
@@ -38,7 +42,10 @@ def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     in_range = (
         f"`{name}` >= {_literal(part.low)} AND `{name}` <= {_literal(part.high)}" for part in ranges
     )
-    keys = F.broadcast(keys) if total_bytes <= MAX_BROADCAST_BYTES else keys.distinct()
+    if max_broadcast_keys is not None and count > max_broadcast_keys:
+        keys = keys.distinct().hint("shuffle_hash")
+    else:
+        keys = F.broadcast(keys) if total_bytes <= MAX_BROADCAST_BYTES else keys.distinct()
     return _files_with_hits(table.where(" OR ".join(in_range)), keys).join(keys, name, "left_semi")
 
 

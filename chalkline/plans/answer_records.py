@@ -53,16 +53,28 @@ def answer_records(submissions: DataFrame, lookups: Lookups, site: Site) -> Data
     return join_wide(responses.drop(*FLAGS), context.drop(*FLAGS), "submission_id")
 
 
+def message_details(
+    submissions: DataFrame, lookups: Lookups, site: Site, message_format: MessageFormat
+) -> DataFrame:
+    """All that messages need of users, entities and names: a row per submission and context."""
+    context = message_format.encode_context(answer_context(submissions, lookups, site))
+    return _with_points(context, submissions, lookups)
+
+
 def answer_messages(
     submissions: DataFrame,
     deliver: Deliver,
     lookups: Lookups,
     site: Site,
     message_format: MessageFormat,
+    details: DataFrame | None = None,
 ) -> DataFrame:
-    """The same records as messages. A context is encoded once, for all responses that share it."""
-    context = message_format.encode_context(answer_context(submissions, lookups, site))
-    details = _with_points(context, submissions, lookups)
+    """The same records as messages. A context is encoded once, for all responses that share it.
+
+    Given the submissions' `message_details`, only the form definitions are looked up.
+    """
+    if details is None:
+        details = message_details(submissions, lookups, site, message_format)
     documents = deliver(_documents(submissions, lookups, site), details)
     responses = _responses(documents, lookups, site, ["message_ids", "context_json"])
     return message_format.messages(responses)

@@ -1,8 +1,10 @@
 """What a raw message announces, and whether it can be used."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from chalkline.operators.shape import union_aligned
 from chalkline.sinks.batch_folder import AddRows, BatchFolder
 from chalkline.sources.tables import TOPICS, Tables
 from chalkline.storage import Storage
-from chalkline.workspace import scratch_space, shared_dir
+from chalkline.workspace import cached, scratch_space, shared_dir, task_count
 
 OK = "ok"
 UNKNOWN_SUBMISSION = "unknown_submission"
@@ -31,33 +33,76 @@ _OBJECT_ID = r"\A[0-9a-f]{24}\z"
 
 
 def fetch_named(
-    messages: DataFrame, tables: Tables, topics: Sequence[str] = TOPICS, **nested: Sequence[str]
+    messages: DataFrame,
+    tables: Tables,
+    topics: Sequence[str] = TOPICS,
+    max_broadcast_keys: int | None = None,
+    **nested: Sequence[str],
 ) -> DataFrame:
     """Each submission that a batch of messages names, once, with its `topic`."""
 
     def of_topic(topic: str) -> DataFrame:
         ids = messages.where(F.col("topic") == topic).select("submission_id")
-        named = rows_with_keys(tables.submissions(topic, **nested), ids)
+        named = rows_with_keys(tables.submissions(topic, **nested), ids, max_broadcast_keys)
         return named.withColumn("topic", F.lit(topic))
 
     return union_aligned(*map(of_topic, topics))
 
 
+class Shares(NamedTuple):
+    """Rows about a batch's submissions: all of them, and those that each part needs."""
+
+    whole: DataFrame
+    parts: Sequence[DataFrame]
+
+
+class Parts(NamedTuple):
+    """Each part's `messages`, and a way to compute rows about their submissions once for all."""
+
+    messages: Sequence[DataFrame]
+    share_out: Callable[[DataFrame], Shares]
+
+
 @contextmanager
-def bounded_parts(messages: DataFrame, most: int) -> Iterator[list[DataFrame]]:
-    """A batch in parts of at `most` so many messages, each part naming neighbouring submissions."""
-    parts = math.ceil(messages.count() / most)
-    if parts <= 1:
-        yield [messages]
+def bounded_parts(messages: DataFrame, most: int) -> Iterator[Parts]:
+    """A batch in parts of at `most` so many messages, each part naming neighbouring submissions.
+
+    What is shared out is cached if there is only one part, and else stored in a folder per part.
+    """
+    count = math.ceil(messages.count() / most)
+    if count <= 1:
+        with ExitStack() as caches:
+
+            def keep(rows: DataFrame) -> Shares:
+                return Shares(caches.enter_context(cached(rows)), [rows])
+
+            yield Parts([messages], keep)
         return
-    spark = messages.sparkSession
+    spark, part = messages.sparkSession, F.col("part")
+    files = task_count(spark, most, MIN_MESSAGES_PER_TASK, MAX_MESSAGES_PER_TASK)
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path, partitionBy="part")
+        return spark.read.schema(rows.schema).parquet(path)
+
+    def split(stored: DataFrame, columns: list[str]) -> list[DataFrame]:
+        return [stored.where(part == number).select(columns) for number in range(count)]
+
+    def share_out(rows: DataFrame) -> Shares:
+        spans = dealt.groupBy("submission_id").agg(F.expr("sequence(min(part), max(part)) AS span"))
+        copies = rows.join(spans.hint("shuffle_hash"), "submission_id").select(
+            *rows.columns, F.posexplode("span").alias("copy_no", "part")
+        )
+        file_no = part * files + F.pmod(F.xxhash64("submission_id"), F.lit(files))
+        stored = store(copies.repartitionById(count * files, file_no.cast("int")))
+        return Shares(stored.where("copy_no = 0").select(rows.columns), split(stored, rows.columns))
+
     with Storage(spark, shared_dir(spark)).temporary_folder(shared_dir(spark)) as folder:
         with scratch_space(spark):
             numbered = with_row_numbers(messages, [], ["submission_id"], "number")
-            dealt = numbered.withColumn("part", F.expr(f"number DIV {most}"))
-            dealt.write.parquet(f"{folder}/parts", partitionBy="part")
-        reader = spark.read.schema(messages.schema)
-        yield [reader.parquet(f"{folder}/parts/part={part}") for part in range(parts)]
+            dealt = store(numbered.withColumn("part", F.expr(f"number DIV {most}")))
+        yield Parts(split(dealt, messages.columns), share_out)
 
 
 def deliveries(
@@ -76,7 +121,7 @@ def deliveries(
     count, id_bytes = messages.agg(F.count("*"), F.sum(F.octet_length("submission_id"))).first()
     if (id_bytes or 0) + count * _BUNDLE_BYTES <= MAX_BROADCAST_BYTES:
         bundles = F.broadcast(bundles)
-    tasks = _task_count(count, messages.sparkSession.sparkContext.defaultParallelism)
+    tasks = task_count(messages.sparkSession, count, MIN_MESSAGES_PER_TASK, MAX_MESSAGES_PER_TASK)
 
     def dealt_out(rows: DataFrame) -> DataFrame:
         return rows.join(bundles, "submission_id").repartition(tasks, *bundle)
@@ -88,12 +133,6 @@ def deliveries(
     return delivered.select(*documents.columns, *added)
 
 
-def _task_count(messages: int, cores: int) -> int:
-    """Enough tasks to use the cores and keep each task small, but none with next to no work."""
-    worthwhile = math.ceil(messages / MIN_MESSAGES_PER_TASK)
-    return max(1, min(cores, worthwhile), math.ceil(messages / MAX_MESSAGES_PER_TASK))
-
-
 def with_outcome(messages: DataFrame, submissions: DataFrame, strict_ids: bool) -> DataFrame:
     """Adds `outcome`: 'ok', or the first thing that is wrong with the message.
 

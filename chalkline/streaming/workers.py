@@ -15,10 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chalkline.operators.shape import named, union_aligned
 from chalkline.plans.answer_checks import REJECT_COLUMNS, rejected_answers
-from chalkline.plans.answer_records import answer_messages
+from chalkline.plans.answer_records import answer_messages, message_details
 from chalkline.plans.backfill import ANSWERS, EVIDENCE
 from chalkline.plans.evidence_records import EVIDENCE_FIELDS, evidence_records
-from chalkline.plans.lookups import BatchLookups
+from chalkline.plans.lookups import BatchLookups, Lookups
 from chalkline.plans.message_format import MessageFormat
 from chalkline.settings import Settings
 from chalkline.sinks.batch_folder import AddRows, BatchFolder
@@ -27,6 +27,8 @@ from chalkline.sources.tables import OBSERVATION, SURVEY, ReusedTables, Tables
 from chalkline.streaming.announcements import (
     OK,
     MessageLedger,
+    Parts,
+    Shares,
     bounded_parts,
     deliveries,
     fetch_named,
@@ -34,7 +36,7 @@ from chalkline.streaming.announcements import (
 )
 from chalkline.streaming.retries import Retries
 from chalkline.streaming.runner import StreamJob, run_together
-from chalkline.workspace import cached, one_off_settings, run_folder, side_by_side
+from chalkline.workspace import one_off_settings, run_folder, side_by_side
 
 _ANSWER_COLUMNS = """
     message_id bigint, submission_id string, answer_no int, instance_no int, member_no int,
@@ -88,6 +90,7 @@ class Worker(StreamJob):
     def handle(self, messages: DataFrame, tables: Tables, batch_id: int) -> None:
         """Works on a bounded part at a time. When all are done the ledger appears, then the rest.
 
+        The tables are searched once for the whole batch, and each part then reads its own share.
         A replay goes by the ledger, so an import in between can't report a waiting message twice.
         """
         if self.ledger.has(batch_id):
@@ -96,12 +99,11 @@ class Worker(StreamJob):
         with bounded_parts(messages, most) as parts, ExitStack() as opened:
             outputs = [opened.enter_context(output) for output in self.outputs(batch_id)]
             enter = opened.enter_context(self.ledger.in_parts(batch_id))
-            for part in parts:
-                fetched = fetch_named(part, tables, self.topics, **self.fields_read)
-                with cached(fetched) as submissions:
-                    report = partial(self.report, part, submissions, tables, *outputs)
-                    judged = with_outcome(part, submissions, strict_ids=False)
-                    side_by_side(tables.spark, [report, partial(enter, judged)])
+            fetched = fetch_named(messages, tables, self.topics, most, **self.fields_read)
+            submissions = parts.share_out(fetched)
+            report = partial(self.report_parts, parts, submissions, tables, *outputs)
+            judged = with_outcome(messages, submissions.whole, strict_ids=False)
+            side_by_side(tables.spark, [report, partial(enter, judged)])
         self._batches_read += 1
 
     def outputs(self, batch_id: int) -> list[AbstractContextManager[AddRows]]:
@@ -112,8 +114,8 @@ class Worker(StreamJob):
         return [self.sink.in_parts(batch_id, "text", **self.settings.json_options())]
 
     @abstractmethod
-    def report(
-        self, messages: DataFrame, submissions: DataFrame, tables: Tables, *outputs: AddRows
+    def report_parts(
+        self, parts: Parts, submissions: Shares, tables: Tables, *outputs: AddRows
     ) -> None:
         """Give each of the `outputs` its rows for the submissions that the messages name."""
 
@@ -146,20 +148,38 @@ class AnswerWorker(Worker):
     def outputs(self, batch_id: int) -> list[AbstractContextManager[AddRows]]:
         return [*super().outputs(batch_id), self._rejects.in_parts(batch_id)]
 
-    def report(
-        self, messages: DataFrame, submissions: DataFrame, tables: Tables, *outputs: AddRows
+    def report_parts(
+        self, parts: Parts, submissions: Shares, tables: Tables, *outputs: AddRows
     ) -> None:
         def send_accepted() -> None:
-            deliver = partial(deliveries, messages)
-            send(answer_messages(submissions, deliver, lookups, self.settings.site, self.format))
+            details = message_details(submissions.whole, lookups, self.settings.site, self.format)
+            shares = parts.share_out(details).parts if len(parts.messages) > 1 else [details]
+            for part in zip(parts.messages, submissions.parts, shares, strict=True):
+                self.report(*part, lookups, send)
 
         def keep_rejected() -> None:
-            keep(rejected_answers(submissions, lookups))
+            keep(rejected_answers(submissions.whole, lookups))
 
         send, keep = outputs
-        lookups = BatchLookups(tables, self.topic, submissions)
+        # A backlog names so many users and entities that it doesn't pay to pick them out first.
+        lookups = (
+            Lookups(tables, self.topic)
+            if len(parts.messages) > 1
+            else BatchLookups(tables, self.topic, submissions.whole)
+        )
         side_by_side(tables.spark, [send_accepted, keep_rejected])
 
+    def report(
+        self,
+        messages: DataFrame,
+        submissions: DataFrame,
+        details: DataFrame,
+        lookups: Lookups,
+        send: AddRows,
+    ) -> None:
+        deliver, site = partial(deliveries, messages), self.settings.site
+        send(answer_messages(submissions, deliver, lookups, site, self.format, details))
+
     def rejects(self) -> DataFrame:
         """The answers that gave no record, with the reason, once for each batch that met them."""
         return self._rejects.read(REJECT_COLUMNS)
@@ -169,10 +189,15 @@ class EvidenceWorker(Worker):
     kind = EVIDENCE
     fields_read = {"answers": EVIDENCE_FIELDS}
 
+    def report_parts(
+        self, parts: Parts, submissions: Shares, tables: Tables, *outputs: AddRows
+    ) -> None:
+        for part in zip(parts.messages, submissions.parts, strict=True):
+            self.report(*part, tables.read("questions"), *outputs)
+
     def report(
-        self, messages: DataFrame, submissions: DataFrame, tables: Tables, *outputs: AddRows
+        self, messages: DataFrame, submissions: DataFrame, questions: DataFrame, send: AddRows
     ) -> None:
-        (send,), questions = outputs, tables.read("questions")
         records = evidence_records(submissions, questions, self.topic, self.settings.site)
         send(self.format.messages(deliveries(messages, records)))
 
