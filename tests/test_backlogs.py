@@ -48,6 +48,11 @@ def run_without_rereading(worker):
     return worker
 
 
+def test_no_part_of_an_answer_backlog_reads_a_growing_table(spark, backlog):
+    worker = run_without_rereading(workers.ObservationAnswers(spark, backlog))
+    assert sorted(row.submission_id for row in worker.rejects().collect()) == ["a", "b", "c"]
+
+
 @pytest.mark.parametrize(
     "kind", [workers.ObservationEvidence, workers.SurveyAnswers, workers.SurveyEvidence]
 )
