@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chalkline.functions import arrays
 from chalkline.functions.documents import is_completed, project_created_type
 from chalkline.functions.files import link
 from chalkline.functions.text import flag_text, null_if_blank
@@ -12,7 +13,7 @@ from chalkline.operators.users import PROFILE_PLACES, with_profile
 from chalkline.plans.daily_job import DailyJob
 from chalkline.settings import Site
 from chalkline.sources.tables import Tables
-from chalkline.workspace import one_off_settings
+from chalkline.workspace import one_off_settings, task_count
 
 COLUMNS = """
     project_id string, project_created_type string, project_title string,
@@ -30,6 +31,12 @@ COLUMNS = """
     school_external_id string, district_name string, block_name string, cluster_name string,
     state_name string, channel string, designation string, organisation_name string"""
 
+MIN_FLAT_BYTES_PER_TASK = 4 * 1024 * 1024
+MAX_FLAT_BYTES_PER_TASK = 64 * 1024 * 1024
+
+# What a flat row takes in memory, apart from its project's description.
+_FLAT_ROW_BYTES = 1024
+
 _ORDER = ["updated_at", "project_id"]
 _OWNER_FIELDS = {**PROFILE_PLACES, "channel": "root_org_id", "organisation_name": "org_name"}
 
@@ -39,7 +46,7 @@ def project_rows(projects: DataFrame, profiles: DataFrame, site: Site) -> DataFr
 
     An empty list leaves its columns null rather than dropping the project. Projects are put in the
     order of their last update while they are still compact. The much larger flat rows are then made
-    distinct and stored by day right where they are.
+    distinct and stored by day right where they are, so their size decides the number of tasks.
     """
     owned = with_profile(projects, profiles, "user_id", job="user_sub_type", **_OWNER_FIELDS)
     # The project's own columns travel as one struct, which is copied whole instead of by the field.
@@ -50,7 +57,7 @@ def project_rows(projects: DataFrame, profiles: DataFrame, site: Site) -> DataFr
         "tasks",
     )
     unfolded = (
-        described.repartitionByRange(*_ORDER)
+        described.repartitionByRange(_partition_count(projects), *_ORDER)
         .dropDuplicates(_ORDER)
         .withColumn("task", F.explode_outer("tasks"))
         .withColumn("path", F.explode_outer(F.array_distinct("task.attachments.source_path")))
@@ -61,6 +68,19 @@ def project_rows(projects: DataFrame, profiles: DataFrame, site: Site) -> DataFr
     return distinct.select("*", "project.*", area).drop("updated_at", "project", "areas")
 
 
+def _partition_count(projects: DataFrame) -> int:
+    def rows(items: Column | str) -> Column:
+        return F.greatest(arrays.length(items), F.lit(1))
+
+    per_task = F.zip_with("tasks.attachments", "tasks.children", lambda a, b: rows(a) * rows(b))
+    per_area = F.greatest(arrays.total(per_task, lambda count: count), F.lit(1))
+    width = F.nvl(F.octet_length("description"), F.lit(0)) + _FLAT_ROW_BYTES
+    (flat_bytes,) = projects.agg(F.sum(rows("categories") * per_area * width)).first()
+    return task_count(
+        projects.sparkSession, flat_bytes or 0, MIN_FLAT_BYTES_PER_TASK, MAX_FLAT_BYTES_PER_TASK
+    )
+
+
 def _project_columns(site: Site) -> list[Column | str]:
     return [
         "program_id",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chalkline.audits.conduct import field_audit_sample
 from chalkline.details.answers import answer_criteria_levels, answer_geo_validation
 from chalkline.operators.joins import join_summary, rows_with_keys
+from chalkline.plans import project_report
 from chalkline.plans.answer_records import answer_messages
 from chalkline.plans.backfill import (
     ANSWERS,
@@ -27,6 +28,7 @@ from chalkline.sinks.daily_table import DailyTable
 from chalkline.sources.tables import Tables
 from chalkline.streaming.announcements import deliveries
 from tests.support.plans import final_plan
+from tests.support.tables import utc
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -99,6 +101,22 @@ def test_flat_project_rows_are_never_shuffled(spark, set_conf, sample_dir, tmp_p
     assert shuffle_keys(plan) == ["user_id", "user_id"]
 
 
+@pytest.mark.parametrize("count", [100, 400])
+def test_a_task_unfolds_no_more_project_rows_as_the_table_grows(
+    spark, make_tables, monkeypatch, count
+):
+    monkeypatch.setattr(project_report, "MAX_FLAT_BYTES_PER_TASK", 200 * 1024)
+    tasks = [{"children": [{"sub_task_id": str(n)} for n in range(20)]}]
+    projects = [
+        {"project_id": str(n), "user_id": "u", "updated_at": utc("2024-03-05"), "tasks": tasks}
+        for n in range(count)
+    ]
+    tables = Tables(spark, make_tables(projects=projects, user_profiles=[{"user_id": "u"}]))
+    rows = PROJECT_JOB.build(tables.read("projects"), tables, Site())
+    per_task = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 20 * count and max(per_task) <= 300
+
+
 @pytest.mark.parametrize("topic", ["observation", "survey"])
 def test_a_batch_shuffles_its_nested_answers_once(spark, set_conf, sample_dir, capsys, topic):
     tables = Tables(spark, sample_dir)
