@@ -6,6 +6,9 @@ from observer effects, which leaves a linear system in the latter. It is solved
 conjugate gradients: each step is two joins over the observer-entity pairs, and only a few sums
 ever leave the cluster. Plain alternation would need hundreds of steps where one account files
 thousands of reports on one school.
+
+All joins are merge joins. The stored tables look small enough to broadcast, which would gather them
+in one place several times in every step.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +35,7 @@ def observer_leniency_adjustment(
     pairs = materialize(_pairs(scores, penalty))
     observers = _observer_effects(pairs, penalty, tolerance)
     entities = (
-        pairs.join(observers.select("observer", "effect"), "observer")
+        pairs.join(observers.select("observer", "effect").hint("merge"), "observer")
         .groupBy("entity")
         .agg(
             F.sum("visits").alias("submissions"),
@@ -57,7 +60,7 @@ def _pairs(scores: DataFrame, penalty: float) -> DataFrame:
     entities = scores.groupBy(*named(entity="entity_id")).agg(
         *named(entity_weight=F.count("*") + penalty, entity_excess=excess)
     )
-    return join_summary(pairs, entities, "entity")
+    return join_summary(pairs, entities.hint("merge"), "entity")
 
 
 def _observer_effects(pairs: DataFrame, penalty: float, tolerance: float) -> DataFrame:
@@ -90,12 +93,13 @@ def _observer_effects(pairs: DataFrame, penalty: float, tolerance: float) -> Dat
 
 def _with_response(state: DataFrame, pairs: DataFrame) -> DataFrame:
     """Adds how far each residual falls when all observer effects move by their `direction`."""
-    moved = pairs.join(state.select("observer", "direction"), "observer")
+    moved = pairs.join(state.select("observer", "direction").hint("merge"), "observer")
     shifts = moved.groupBy("entity").agg(F.expr("sum(visits * direction / entity_weight) AS shift"))
     absorbed = (
-        join_summary(pairs, shifts, "entity")
+        join_summary(pairs, shifts.hint("merge"), "entity")
         .groupBy("observer")
         .agg(F.expr("sum(visits * shift) AS absorbed"))
+        .hint("merge")
     )
     response = F.expr("weight * direction - absorbed")
     return state.join(absorbed, "observer").withColumn("response", response).drop("absorbed")

@@ -167,6 +167,21 @@ def test_leniency_settles_when_one_account_keeps_reporting_on_one_school(spark,
     assert_effects_are_settled(spark, make_tables(observation_submissions=rows))
 
 
+def test_no_step_of_the_leniency_model_broadcasts_its_tables(spark, make_tables, stored_plans):
+    rows = [
+        {
+            "submission_id": str(n),
+            "completed_date": CUT_OFF,
+            "entity_id": f"e{n % 5}",
+            "created_by": f"u{n % 3}",
+            "points_based_percentage_score": float(n * n % 100),
+        }
+        for n in range(20)
+    ]
+    assert_effects_are_settled(spark, make_tables(observation_submissions=rows))
+    assert len(stored_plans) > 1 and not any("Broadcast" in plan for plan in stored_plans)
+
+
 def squared_distances(points, centres):
     return ((points[:, None] - centres[None]) ** 2).sum(axis=2)
 
