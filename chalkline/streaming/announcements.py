@@ -147,7 +147,7 @@ def with_outcome(messages: DataFrame, submissions: DataFrame, strict_ids: bool)
         .when(is_json_object("body"), "bad_id")
         .otherwise("malformed")
     )
-    matched = messages.join(known, ["topic", "submission_id"], "left")
+    matched = messages.join(known.hint("merge"), ["topic", "submission_id"], "left")
     return matched.withColumn("outcome", outcome).drop("is_known")
 
 

@@ -21,8 +21,9 @@ class Retries:
     stop the same batch is handed over again, just as Spark does with those from the topic.
     """
 
-    def __init__(self, spark: SparkSession, job_dir: str, topic: str):
+    def __init__(self, spark: SparkSession, job_dir: str, topic: str, max_broadcast_keys: int):
         self._topic = topic
+        self._max_broadcast_keys = max_broadcast_keys
         self._ledger = MessageLedger(spark, job_dir)
         self._batches = BatchFolder(spark, f"{job_dir}/retries")
         self._storage = Storage(spark, job_dir)
@@ -32,14 +33,14 @@ class Retries:
         unknown = self._ledger.read().where(F.col("outcome") == UNKNOWN_SUBMISSION)
         set_aside = unknown.withColumnRenamed("batch", "waited_in").drop("outcome")
         taken_up = self._batches.read(_MESSAGE)
-        return set_aside.join(taken_up, ["message_id", "waited_in"], "left_anti")
+        return set_aside.join(taken_up.hint("merge"), ["message_id", "waited_in"], "left_anti")
 
     def catch_up(self, tables: Tables, handle: Callable[[DataFrame, Tables, int], None]) -> None:
         """Finish any interrupted batch, then handle all messages whose submission is now stored."""
         self._hand_over(tables, handle)
         with cached(self.waiting()) as waiting:
-            stored = fetch_named(waiting, tables, [self._topic])
-            due = waiting.join(stored, "submission_id", "left_semi")
+            stored = fetch_named(waiting, tables, [self._topic], self._max_broadcast_keys)
+            due = waiting.join(stored.hint("merge"), "submission_id", "left_semi")
             if not due.isEmpty():
                 self._batches.append(due, self._next_id)
         self._hand_over(tables, handle)

@@ -58,7 +58,9 @@ class Worker(StreamJob):
         self.topics = (self.topic,)
         self.format = MessageFormat.of(self.topic, settings.stream)
         self.ledger = MessageLedger(spark, self.folder)
-        self.retries = Retries(spark, self.folder, self.topic)
+        self.retries = Retries(
+            spark, self.folder, self.topic, settings.stream.max_messages_per_batch
+        )
         self.sink = BatchFolder(spark, f"{self.folder}/records")
         self._retry_tables = ReusedTables(spark, settings.data_dir)
         self._batches_read = 0
