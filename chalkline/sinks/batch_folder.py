@@ -46,13 +46,27 @@ class BatchFolder:
         partition_by: Sequence[str] = (),
         **options: str,
     ) -> Iterator[AddRows]:
-        """Gives a function that adds rows to the batch, which appears when the block ends well."""
+        """Gives a function that adds rows to the batch, which appears when the block ends well.
+
+        Several threads may call it at once. Spark's writers can't share a folder, so each has its
+        own until the end.
+        """
+
+        def add(rows: DataFrame) -> None:
+            part = f"{staged}/{uuid.uuid4().hex}"
+            rows.write.save(part, file_format, partitionBy=partition_by, **options)
+            written.append(part)
+
         if self.has(batch_id):
             yield lambda _rows: None
             return
-        staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        yield lambda rows: rows.write.save(staged, file_format, "append", partition_by, **options)
-        self._storage.commit(staged, self._batch_path(batch_id))
+        written: list[str] = []
+        with self._storage.temporary_folder(f"{self.path}/_staging") as staged:
+            yield add
+            first, *others = written
+            for other in others:
+                self._storage.gather(other, first)
+            self._storage.commit(first, self._batch_path(batch_id))
 
     def read(self, columns: str, file_format: str = "parquet") -> DataFrame:
         """The declared columns of all rows so far, and the `batch` that wrote each."""

@@ -122,14 +122,19 @@ def deliveries(
     if (id_bytes or 0) + count * _BUNDLE_BYTES <= MAX_BROADCAST_BYTES:
         bundles = F.broadcast(bundles)
     tasks = task_count(messages.sparkSession, count, MIN_MESSAGES_PER_TASK, MAX_MESSAGES_PER_TASK)
+    task = F.pmod(F.hash(*bundle), F.lit(tasks))
 
+    # A join would raise a plain `repartition` to the session's number of shuffle partitions, which
+    # suits whole tables and not one part of a batch.
     def dealt_out(rows: DataFrame) -> DataFrame:
-        return rows.join(bundles, "submission_id").repartition(tasks, *bundle)
+        bundled = rows.join(bundles, "submission_id")
+        return bundled.withColumn("task", task).repartitionById(tasks, "task")
 
     delivered = dealt_out(documents)
     if details is not None:
-        delivered = delivered.join(dealt_out(details).drop("message_ids").hint("merge"), bundle)
-    added = delivered.drop(*documents.columns, "stretch").columns
+        alike = dealt_out(details).drop("message_ids")
+        delivered = delivered.join(alike.hint("merge"), [*bundle, "task"])
+    added = delivered.drop(*documents.columns, "stretch", "task").columns
     return delivered.select(*documents.columns, *added)
 
 

@@ -36,7 +36,10 @@ from chalkline.streaming.announcements import (
 )
 from chalkline.streaming.retries import Retries
 from chalkline.streaming.runner import StreamJob, run_together
-from chalkline.workspace import one_off_settings, run_folder, side_by_side
+from chalkline.workspace import one_off_settings, overlapping, run_folder, side_by_side
+
+# Planning a part and fetching its rows takes about as long as writing it, and needs few cores.
+PARTS_AT_ONCE = 4
 
 _ANSWER_COLUMNS = """
     message_id bigint, submission_id string, answer_no int, instance_no int, member_no int,
@@ -90,7 +93,7 @@ class Worker(StreamJob):
             self._last_retried = state
 
     def handle(self, messages: DataFrame, tables: Tables, batch_id: int) -> None:
-        """Works on a bounded part at a time. When all are done the ledger appears, then the rest.
+        """Works in bounded parts. When all are done the ledger appears, then the rest.
 
         The tables are searched once for the whole batch, and each part then reads its own share.
         A replay goes by the ledger, so an import in between can't report a waiting message twice.
@@ -103,7 +106,7 @@ class Worker(StreamJob):
             enter = opened.enter_context(self.ledger.in_parts(batch_id))
             fetched = fetch_named(messages, tables, self.topics, most, **self.fields_read)
             submissions = parts.share_out(fetched)
-            report = partial(self.report_parts, parts, submissions, tables, *outputs)
+            report = partial(self._report_batch, parts, submissions, tables, *outputs)
             judged = with_outcome(messages, submissions.whole, strict_ids=False)
             side_by_side(tables.spark, [report, partial(enter, judged)])
         self._batches_read += 1
@@ -139,6 +142,14 @@ class Worker(StreamJob):
             )
         )
 
+    def _report_batch(
+        self, parts: Parts, submissions: Shares, tables: Tables, send: AddRows, *others: AddRows
+    ) -> None:
+        """A folder takes several parts at once. Kafka gets them in turn."""
+        in_turn = len(parts.messages) == 1 or self.settings.stream.sink == "kafka"
+        with nullcontext(send) if in_turn else overlapping(send, PARTS_AT_ONCE) as send_part:
+            self.report_parts(parts, submissions, tables, send_part, *others)
+
 
 class AnswerWorker(Worker):
     kind = ANSWERS

@@ -1,11 +1,15 @@
 """Batches that are too large for one part."""
 
 from collections import Counter
+from contextlib import contextmanager
+from threading import Barrier
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from chalkline.settings import Settings, StreamSettings
 from chalkline.streaming import workers
+from chalkline.streaming.announcements import deliveries
 from tests.support.tables import announcement, answer, utc
 
 GROWING_TABLES = ("_submissions", "user_profiles", "user_roles", "entities", "named_records")
@@ -59,3 +63,46 @@ def test_no_part_of_an_answer_backlog_reads_a_growing_table(spark, backlog):
 def test_every_worker_accounts_for_a_backlog_that_it_fetched_once(spark, backlog, kind):
     account = run_without_rereading(kind(spark, backlog)).account()
     assert tuple(account.first()) == (kind.topic, kind.kind, 7, 6, 3)
+
+
+def before_each_write(worker, step):
+    @contextmanager
+    def watched(*arguments, **options):
+        with in_parts(*arguments, **options) as add:
+            yield lambda rows: (step(), add(rows))
+
+    in_parts, worker.sink.in_parts = worker.sink.in_parts, watched
+    return worker
+
+
+def test_the_parts_of_a_backlog_are_written_at_once(spark, backlog):
+    all_begun = Barrier(3, timeout=120)
+    worker = before_each_write(workers.SurveyEvidence(spark, backlog), all_begun.wait).run()
+    records = worker.records("message_id bigint, submission_id string").collect()
+    assert sorted(map(tuple, records)) == [*enumerate(NAMED[:-1])]
+
+
+def test_nothing_of_a_backlog_appears_if_its_last_part_fails(spark, backlog):
+    def fail_at_last():
+        if next(writes) == 3:
+            raise OSError("disk full")
+
+    writes = iter([1, 2, 3])
+    worker = before_each_write(workers.SurveyEvidence(spark, backlog), fail_at_last)
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        worker.run()
+    assert not worker.sink.has(0) and not worker.ledger.has(0)
+
+
+def test_a_part_has_as_many_tasks_as_its_own_messages_call_for(spark, set_conf):
+    set_conf(
+        {
+            "spark.sql.shuffle.partitions": "40",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    messages = spark.range(200).selectExpr("id AS message_id", "string(id) AS submission_id")
+    details = messages.withColumnRenamed("message_id", "detail")
+    delivered = deliveries(messages, messages.select("submission_id"), details)
+    assert delivered.rdd.getNumPartitions() <= 2
+    assert sorted(map(tuple, delivered.collect())) == sorted((str(n), [n], n) for n in range(200))

@@ -190,3 +190,14 @@ def test_a_cluster_has_to_name_its_shared_folder():
 def test_a_local_session_gets_one_folder_of_its_own():
     local = session_without_folder("local[2]")
     assert Path(shared_dir(local)).is_dir() and shared_dir(local) == local.sparkContext.folder
+
+
+def test_the_parts_of_a_batch_end_up_in_the_same_folders(spark, tmp_path):
+    folder = BatchFolder(spark, str(tmp_path))
+    with folder.in_parts(0, partition_by=["kind"]) as add:
+        for first in (0, 2, 4):
+            add(spark.range(first, first + 2).selectExpr("id", "id DIV 3 AS kind"))
+        assert not folder.has(0)
+    stored = folder.read("id bigint, kind bigint").select("id", "kind", "batch")
+    assert contents(stored) == [(number, number // 3, 0) for number in range(6)]
+    assert not any((tmp_path / "_staging").iterdir())
