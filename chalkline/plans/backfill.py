@@ -1,10 +1,12 @@
 """Rebuilding in one batch what the stream jobs write, for history or after a fix."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.text import parsed_as
-from chalkline.operators.answers import POSITION
+from chalkline.operators.answers import LEAF_KEY, POSITION
 from chalkline.operators.shape import named, union_aligned
 from chalkline.plans.answer_records import answer_messages, answer_records
 from chalkline.plans.consumer_blanks import ruled_values
@@ -80,24 +82,35 @@ def answer_consumer_blanks(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = Settings(data_dir, run_folder(spark), stream=StreamSettings(consumer_blanks=True))
 
     def of_topic(topic: str) -> DataFrame:
-        key, message = MessageFormat(topic).key, F.col("message")
-        ruled = F.lit(sorted(map(key, ruled_values(topic))))
-        lines = export_backfill(spark, settings, topic, ANSWERS).read()
-        messages = lines.select(F.from_json("value", "map<string,string>").alias("message"))
-        present = F.array_intersect(ruled, F.map_keys(message))
-        return messages.select(
-            *named(source=F.lit(topic), submission_id=message[key("submission_id")]),
-            *named({name: parsed_as(message[key(name)], "int") for name in POSITION}),
-            *named(
-                blank_keys=F.filter(ruled, lambda name: message[name] == ""),
-                null_keys=F.filter(present, lambda name: message[name].isNull()),
-                absent_keys=F.array_except(ruled, F.map_keys(message)),
-            ),
-        ).fillna({"instance_no": 0})
+        return empty_keys(spark, export_backfill(spark, settings, topic, ANSWERS).folder(), topic)
 
     return union_aligned(*map(of_topic, TOPICS))
 
 
+def empty_keys(spark: SparkSession, folder: str, topic: str) -> DataFrame:
+    """For each answer message in a folder, the keys with a rule that are '', null or absent.
+
+    Only those keys' values are decoded. They are read as variants, which tell null from no key.
+    """
+
+    def keys_that(test: Callable[[Column], Column]) -> Column:
+        return F.array_compact(F.array(*(F.when(test(F.col(name)), name) for name in ruled)))
+
+    key = MessageFormat(topic).key
+    ruled = sorted(map(key, ruled_values(topic)))
+    kinds = dict.fromkeys(map(key, LEAF_KEY), "string") | dict.fromkeys(ruled, "variant")
+    messages = spark.read.json(folder, ", ".join(f"{name} {kind}" for name, kind in kinds.items()))
+    return messages.select(
+        *named(source=F.lit(topic), submission_id=key("submission_id")),
+        *named({name: parsed_as(F.col(key(name)).cast("string"), "int") for name in POSITION}),
+        *named(
+            blank_keys=keys_that(lambda value: value.cast("string") == ""),
+            null_keys=keys_that(F.is_variant_null),
+            absent_keys=keys_that(F.isnull),
+        ),
+    ).fillna({"instance_no": 0})
+
+
 def _each_once(documents: DataFrame, details: DataFrame) -> DataFrame:
     return _unannounced(documents.join(details.hint("merge"), "submission_id"))
 

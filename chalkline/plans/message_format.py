@@ -186,6 +186,10 @@ class MessageFormat:
         """An object of `ready` members, further places, JSON `texts` and the remaining columns."""
         places = [_place_members(columns)] if "unforeseen_places" in columns else []
         members = [self._member(name, text) for name, text in texts.items()]
+        if self.consumer_blanks:
+            # With the rules, one generated method for a whole message is too long for the JVM to
+            # compile. Around a list filter, Spark generates many short ones instead.
+            members = [F.array_compact(F.array(*members))]
         remaining = [name for name in columns if name not in (*texts, *_NOT_KEYS)]
         return _with_members(self._object(remaining), *ready, *places, *members)
 

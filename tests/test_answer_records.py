@@ -11,6 +11,7 @@ from chalkline.plans.backfill import (
     all_answer_records,
     all_messages,
     answer_consumer_blanks,
+    empty_keys,
     observation_answer_backfill,
     survey_answer_backfill,
 )
@@ -371,6 +372,24 @@ def test_consumer_blanks_leave_filled_values_as_they_are(spark, one_matrix_answe
     assert message == usual | {"administrationTypes": ""}
 
 
+def test_only_a_messages_own_keys_count_as_blank_null_or_absent(spark, tmp_path):
+    message = {
+        "surveySubmissionId": "s",
+        "answerNo": 2,
+        "instanceId": 3,
+        "memberNo": 4,
+        "questionAnswer": {"evidences": "", "evidence_count": None},
+        "programId": "",
+        "programExternalId": None,
+        "programName": "null",
+        "minScore": 0.5,
+    }
+    (tmp_path / "messages.txt").write_text(json.dumps(message))
+    ((*found, absent),) = empty_keys(spark, str(tmp_path), "survey").collect()
+    assert found == ["survey", "s", 2, 3, 4, ["programId"], ["programExternalId"]]
+    assert {"evidences", "evidence_count"} <= set(absent) and not message.keys() & absent
+
+
 FAN_OUT = [
     (answer("free", "hello"), [("hello", "shown")]),
     (answer("free", "hello", labels=[]), []),

@@ -23,7 +23,7 @@ from chalkline.plans.message_format import MessageFormat
 from chalkline.plans.observation_status import status_rows
 from chalkline.plans.project_report import PROJECT_JOB
 from chalkline.plans.submission_context import answer_context
-from chalkline.settings import Settings, Site
+from chalkline.settings import Settings, Site, StreamSettings
 from chalkline.sinks.daily_table import DailyTable
 from chalkline.sources.tables import Tables
 from chalkline.streaming.announcements import deliveries
@@ -198,6 +198,19 @@ def test_the_code_for_answers_is_small_enough_for_the_jvm_to_compile(
     assert 0 < min(sizes) and max(sizes) < 8000
 
 
+@pytest.mark.parametrize("topic", ["observation", "survey"])
+def test_the_code_for_consumer_blanks_is_small_enough_for_the_jvm_to_compile(
+    spark, set_conf, make_tables, capsys, topic
+):
+    set_conf({"spark.sql.adaptive.enabled": "false"})
+    tables, stream = Tables(spark, make_tables()), StreamSettings(consumer_blanks=True)
+    all_messages(tables, topic, ANSWERS, Site(), stream).explain("codegen")
+    sizes = [
+        int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)
+    ]
+    assert 0 < min(sizes) and max(sizes) < 8000
+
+
 @pytest.mark.parametrize("topic", ["observation", "survey"])
 def test_nested_answers_are_never_broadcast(spark, sample_dir, capsys, topic):
     tables = Tables(spark, sample_dir)
